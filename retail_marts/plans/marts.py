@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -21,6 +22,8 @@ from retail_marts.sources.warehouse import TABLE, VIEW, Warehouse
 
 log = logging.getLogger(__name__)
 
+PLACEHOLDER = re.compile(r"\{(\w+\.\w+)\}")
+
 
 class MartError(RuntimeError):
     """A mart could not be rebuilt. It and all marts after it are as they were."""
@@ -34,8 +37,8 @@ class MartError(RuntimeError):
 class Mart:
     """A stored table or a live view, and the warehouse objects it `reads`.
 
-    For a table, `build` takes those as DataFrames and returns a DataFrame. For a view, it takes
-    them as SQL relations and returns a query.
+    For a table, `build` takes those as DataFrames and returns a DataFrame. For a view, and for a
+    table that is written `in_sql`, it takes them as SQL relations and returns a query.
     """
 
     name: str
@@ -43,6 +46,18 @@ class Mart:
     build: Callable[..., DataFrame | str]
     reads: Sequence[str]
     layer: str = "mart"
+    in_sql: bool = False
+
+    @classmethod
+    def from_sql(cls, name: str, kind: str, query: str) -> Mart:
+        """A mart defined by Spark SQL in which placeholders such as `{raw.deal_uses}` name what it reads."""
+        reads = sorted(set(PLACEHOLDER.findall(query)))
+
+        def fill_in(*relations: str) -> str:
+            by_name = dict(zip(reads, relations, strict=True))
+            return PLACEHOLDER.sub(lambda placeholder: by_name[placeholder[1]], query)
+
+        return cls(name, kind, fill_in, reads, in_sql=True)
 
     @property
     def full_name(self) -> str:
@@ -163,5 +178,9 @@ def _relation(warehouse: Warehouse, name: str) -> str:
 
 
 def _write_draft(warehouse: Warehouse, mart: Mart) -> Version:
-    inputs = (warehouse.spark.sql(f"SELECT * FROM {_relation(warehouse, name)}") for name in mart.reads)
-    return warehouse.write_draft(mart.full_name, mart.build(*inputs))
+    relations, run = [_relation(warehouse, name) for name in mart.reads], warehouse.spark.sql
+    if mart.in_sql:
+        rows = run(mart.build(*relations))
+    else:
+        rows = mart.build(*(run(f"SELECT * FROM {relation}") for relation in relations))
+    return warehouse.write_draft(mart.full_name, rows)
