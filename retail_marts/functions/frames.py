@@ -20,9 +20,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | St
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def stack(*frames: DataFrame) -> DataFrame:
+def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), others, first.select("*"))
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
 def run_sql(query: str, **frames: DataFrame) -> DataFrame:
     """Run SQL whose `{name}` placeholders stand for DataFrames."""
     spark = next(iter(frames.values())).sparkSession
-    # Spark uncaches whatever it binds to a placeholder, so bind a projection and spare the caller's cache.
-    return spark.sql(query, **{name: frame.select("*") for name, frame in frames.items()})
+    # Spark uncaches whatever it binds to a placeholder, so bind a derived frame and spare the caller's cache.
+    return spark.sql(query, **{name: frame.where("true") for name, frame in frames.items()})
 
 
 def with_row_counts(listing: DataFrame, key: str, frames: Mapping[str, DataFrame]) -> DataFrame:

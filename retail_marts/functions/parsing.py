@@ -12,7 +12,6 @@ from retail_marts.functions.columns import quoted
 DAY_MONTH_YEAR = r"^[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
 WHOLE_NUMBER = r"^-?[0-9]+\z"
 PLAIN_DECIMAL = r"^-?[0-9]+(?:[.,][0-9]*)?\z"
-LEADING_ZERO = r"^0[0-9]"
 
 
 def parse_sql(text: str, data_type: DataType) -> str:
@@ -45,19 +44,3 @@ def is_filled(text: Column) -> Column:
 
 def blank_to_null(text: Column) -> Column:
     return F.when(F.trim(text) != "", text)
-
-
-def csv_fields(line: Column, sep: Column) -> Column:
-    """The unquoted fields of one CSV line, whose one-character separator may differ from row to row.
-
-    `from_csv` needs one fixed dialect and width, and hides how many fields a line really has.
-    """
-    literal_sep = F.concat(F.lit(r"\Q"), sep, F.lit(r"\E"))
-    field_then_sep = F.concat(F.lit(r'(?s)("(?:[^"]++|"")*+"|.*?)'), literal_sep)
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
-
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(line, sep), field_then_sep), unquoted)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, F.concat(F.lit("\\"), sep)))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.frames import run_sql
 
-RANGE_BITS = 16
-MIN_ROWS_PER_RANGE = 10_000
+SEARCH_STEPS = 14
+MIN_ROWS_PER_RANGE = 20_000
 
 
 def rank_summary(summary: DataFrame, *order: Column) -> DataFrame:
@@ -27,24 +27,22 @@ def number_rows_sql(relation: str, sort_key: str, min_rows_per_range: int = MIN_
     A window without partitions would sort everything in one task. Here the keys with the lowest
     hashes cut the key space into ranges of about equal size, however skewed the values are. Each
     range is numbered by itself and shifted by the rows before it. The cuts depend on the data
-    alone, so a retried task finds the same ones. The binary search yields at most 2 ** RANGE_BITS
-    ranges, which bounds the broadcast shifts.
+    alone, so a retried task finds the same ones. A row finds its range by binary search, and there
+    are at most `2 ** SEARCH_STEPS` ranges, which bounds both the cuts and the broadcast shifts.
     """
-    steps = ", ".join(str(2**bit) for bit in reversed(range(RANGE_BITS)))
+    highest_cut_hash = 2**64 // min_rows_per_range - 2**63 - 1
+    steps = ", ".join(str(2**bit) for bit in reversed(range(SEARCH_STEPS)))
+    cuts_passed = f"aggregate(array({steps}), 0, (at, step) -> at + if(get(cuts, at + step - 1) <= key, step, 0))"
+    # `transform` only names the key, which would otherwise be computed anew in every step of the search.
     return f"""
         WITH keyed AS (SELECT *, struct({sort_key}) AS sort_key FROM {relation}),
-        cut_rate AS (
-            SELECT 1 / greatest(count(*) / {2 ** (RANGE_BITS - 1)}, {min_rows_per_range}) AS rate FROM keyed
-        ),
         cuts AS (
-            SELECT sort_array(collect_list(sort_key)) AS cuts FROM keyed
-            WHERE shiftrightunsigned(xxhash64(sort_key), 1) / pow(2, 63) < (SELECT rate FROM cut_rate)
+            SELECT sort_key FROM keyed WHERE xxhash64(sort_key) <= {highest_cut_hash}
+            ORDER BY xxhash64(sort_key), sort_key LIMIT {2**SEARCH_STEPS - 1}
         ),
         ranged AS (
-            SELECT * EXCEPT (cuts), aggregate(
-                array({steps}), 0, (passed, step) -> if(get(cuts, passed + step - 1) <= sort_key, passed + step, passed)
-            ) AS key_range
-            FROM (SELECT *, (SELECT cuts FROM cuts) AS cuts FROM keyed)
+            SELECT * EXCEPT (cuts), transform(array(sort_key), key -> {cuts_passed})[0] AS key_range
+            FROM (SELECT *, (SELECT sort_array(collect_list(sort_key)) FROM cuts) AS cuts FROM keyed)
         ),
         shifts AS (
             SELECT key_range, sum(count(*)) OVER (ORDER BY key_range) - count(*) AS rows_before
@@ -52,7 +50,7 @@ def number_rows_sql(relation: str, sort_key: str, min_rows_per_range: int = MIN_
         )
         SELECT /*+ BROADCAST(shifts) */ * EXCEPT (sort_key, key_range, rows_before),
             rows_before + row_number() OVER (PARTITION BY key_range ORDER BY sort_key) AS position
-        FROM ranged JOIN shifts USING (key_range)
+        FROM ranged LEFT JOIN shifts USING (key_range)
     """
 
 

@@ -22,6 +22,18 @@ def rounded_ratio_sql(numerator: str, denominator: str, places: int, *, scale: i
     return f"({units} / {10**places})"
 
 
+def row_rate_sql(part: str, whole: str, places: int, *, half_even: bool = False) -> str:
+    """SQL for a rounded percentage of two counts that is cheap enough to compute for every row of a table.
+
+    Scaling before the one division keeps it exact for a `part` of up to a hundred billion: a tie is
+    then a double itself, and any other quotient lies too far from one to be rounded onto it.
+    """
+    units = f"({part}) * {100 * 10**places}D / nullif({whole}, 0)"
+    rounded = f"rint({units})" if half_even else f"signum({units}) * floor(abs({units}) + 0.5D)"
+    # Adding zero turns -0.0 into 0.0.
+    return f"({rounded} / {10**places} + 0D)"
+
+
 def rounded_ratio(numerator: str, denominator: str, places: int, *, half_even: bool = False) -> Column:
     return F.expr(rounded_ratio_sql(numerator, denominator, places, half_even=half_even))
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,29 +34,32 @@ def shared_owners(
     tiles = max(1, math.ceil(items / items_per_tile))
     shards = max(1, math.ceil(rows / tiles / rows_per_shard))
 
-    def multiply(block: pd.DataFrame) -> pd.DataFrame:
-        owner, _ = pd.factorize(block["owner"])
-        item, names = pd.factorize(block["item"], sort=True)
+    def multiply(key: tuple, block: pa.Table) -> pa.Table:
+        names = pc.unique(block["item"]).sort()
+        item = pc.index_in(block["item"], names).to_numpy()
+        owner = pc.index_in(block["owner"], pc.unique(block["owner"])).to_numpy()
         counts = np.zeros((len(names), len(names)))
         for first in range(0, owner.max() + 1, OWNERS_PER_PRODUCT):
             chosen = (owner >= first) & (owner < first + OWNERS_PER_PRODUCT)
             matrix = np.zeros((owner[chosen].max() - first + 1, len(names)), np.float32)
             matrix[owner[chosen] - first, item[chosen]] = 1
             counts += matrix.T @ matrix
+
+        _, low_tile, high_tile = key
+        if low_tile != high_tile:
+            # Two items of one tile are counted by the block that holds that tile alone.
+            tile = np.empty(len(names), np.int64)
+            tile[item] = block["tile"].to_numpy()
+            counts[tile[:, None] == tile] = 0
         a, b = np.nonzero(np.triu(counts, 1))
-        # Two items of one tile are counted by the block that holds that tile alone.
-        tile = np.empty(len(names), np.int64)
-        tile[item] = block["tile"]
-        mine = (tile[a] != tile[b]) | (block["tile"].iat[0] == block["partner"].iat[0])
-        a, b = a[mine], b[mine]
-        return pd.DataFrame({"item_a": names[a], "item_b": names[b], "owners": counts[a, b].astype(np.int64)})
+        return pa.table({"item_a": names.take(a), "item_b": names.take(b), "owners": counts[a, b].astype(np.int64)})
 
     return (
         holdings.withColumns({"shard": F.pmod(F.xxhash64("owner"), shards), "tile": F.pmod(F.xxhash64("item"), tiles)})
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
         .groupBy("shard", "low_tile", "high_tile")
-        .applyInPandas(multiply, "item_a string, item_b string, owners long")
+        .applyInArrow(multiply, "item_a string, item_b string, owners long")
         .groupBy("item_a", "item_b")
         .agg(F.sum("owners").alias("owners"))
     )

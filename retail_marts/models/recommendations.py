@@ -23,6 +23,9 @@ from retail_marts.operators.affinity import customer_deals, customers_per_deal,
 SMOOTHING = 5
 POPULARITY_EXPONENT = 0.3
 
+# Votes are whole numbers of this many units, so they add up exactly and equal scores are really equal.
+VOTE_UNITS = 10**12
+
 # Up to this many deals, all votes are broadcast as one matrix of at most 32 MB.
 MAX_DEALS_IN_MATRIX = 2_000
 CUSTOMERS_PER_PRODUCT = 2_000
@@ -42,7 +45,7 @@ def deal_recommendations(
     votes = (
         deal_pairs(used)
         .selectExpr("customers_both", f"{both_ways} AS (pricing_code, customers_a, candidate, customers_b)")
-        .selectExpr("pricing_code", "candidate", f"{vote} AS vote")
+        .selectExpr("pricing_code", "candidate", f"rint({vote} * {VOTE_UNITS}) AS vote")
     )
     by_popularity = customers_per_deal(used).orderBy(F.desc("customers"), "pricing_code")
     codes = [deal.pricing_code for deal in by_popularity.take(max_deals_in_matrix + 1)]

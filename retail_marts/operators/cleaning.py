@@ -40,8 +40,8 @@ def parse_date_columns(records: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def coerce_numeric_columns(records: DataFrame) -> DataFrame:
     """Turn the text columns that hold only numbers into numbers. Codes with leading zeros stay text."""
-    profiles = profile_columns(records).select("column_name", "is_date", "is_numeric", "not_whole", "not_money")
-    return convert_columns(records, {column.column_name: inferred_type(column) for column in profiles.collect()})
+    profiles = profile_columns(records).collect()
+    return convert_columns(records, {column.column_name: inferred_type(column) for column in profiles})
 
 
 def inferred_type(column: Row) -> DataType:
@@ -52,7 +52,8 @@ def inferred_type(column: Row) -> DataType:
         return TEXT
     if column.not_whole == 0:
         return WHOLE
-    return MONEY if column.not_money == 0 else REAL
+    fits_money = column.places <= MONEY.scale and column.largest < 10 ** (MONEY.precision - MONEY.scale)
+    return MONEY if fits_money else REAL
 
 
 def as_table_rows(records: DataFrame, schema: StructType, keep: Iterable[str] = ()) -> DataFrame:

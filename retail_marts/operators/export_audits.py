@@ -11,43 +11,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import not_null, sum_or_zero
+from retail_marts.functions.csv_lines import blank_line_pattern, csv_fields, field_count, undouble_quotes
 from retail_marts.functions.frames import stack
-from retail_marts.functions.parsing import csv_fields, is_filled
+from retail_marts.functions.parsing import is_filled
 from retail_marts.operators.profiling import profile_cells
 
+BYTE_ORDER_MARK = "\ufeff"
 LINE_CLASSES = ("blank", "short", "long", "good")
 
 
 def export_layouts(export_files: DataFrame) -> DataFrame:
-    """Add the `header_fields` of each export, and its named `columns` as (`position`, `column_name`, `is_date`)."""
-    header = F.regexp_replace("header", "^﻿", "")
+    """Add what each export's header says.
+
+    That is its `header_fields` and their number, the `width`; its named `columns` as (`position`,
+    `column_name`, `is_date`); and the `blank_pattern` of lines with no value in any of those.
+    """
+    header = F.ltrim("header", F.lit(BYTE_ORDER_MARK))
 
     def describe(name: Column, position: Column) -> Column:
         is_date = F.array_contains("date_columns", name).eqNullSafe(True)
         return F.struct(position.alias("position"), name.alias("column_name"), is_date.alias("is_date"))
 
     named = F.filter(F.transform("header_fields", describe), lambda column: is_filled(column["column_name"]))
-    return export_files.withColumn("header_fields", csv_fields(header, F.col("sep"))).withColumn("columns", named)
+    return (
+        export_files.withColumn("header_fields", F.transform(csv_fields(header, F.col("sep")), undouble_quotes))
+        .withColumn("columns", named)
+        .withColumn("width", F.size("header_fields"))
+        .withColumn("blank_pattern", blank_line_pattern(F.transform("header_fields", is_filled), F.col("sep")))
+    )
 
 
-def split_lines(layouts: DataFrame, export_lines: DataFrame) -> DataFrame:
-    """The lines of the exports in `layouts`, each with that layout and its own `fields`. Works on a stream too."""
-    # Coming out of a generator, the fields are split once and not again inside every later filter.
-    fields = F.explode(F.array(csv_fields(F.col("line"), F.col("sep"))))
-    return export_lines.join(layouts, "export_name").withColumn("fields", fields)
+def is_blank_line() -> Column:
+    """For a line joined to its row of `export_layouts`."""
+    return F.rlike("line", "blank_pattern")
 
 
-def has_record() -> Column:
-    """Whether a row of `split_lines` has a value in a named column."""
-    return F.exists("columns.position", lambda position: is_filled(F.get("fields", position)))
+def line_fields() -> Column:
+    """For a line joined to its row of `export_layouts`."""
+    return csv_fields(F.col("line"), F.col("sep"))
 
 
 def classify_lines(export_files: DataFrame, export_lines: DataFrame) -> DataFrame:
     """Each line with its `line_class`: blank, else short or long against the header's width, else good."""
-    surplus = F.size("fields") - F.size("header_fields")
-    line_class = F.when(~has_record(), "blank").when(surplus < 0, "short").when(surplus > 0, "long").otherwise("good")
-    lines = split_lines(export_layouts(export_files), export_lines)
-    return lines.select("export_name", "line_id", line_class.alias("line_class"), "line")
+    surplus = F.col("surplus")
+    line_class = F.when(is_blank_line(), "blank").when(surplus < 0, "short").when(surplus > 0, "long").otherwise("good")
+    return (
+        export_lines.join(export_layouts(export_files), "export_name")
+        .withColumn("surplus", field_count(F.col("line"), F.col("sep")) - F.col("width"))
+        .select("export_name", "line_id", line_class.alias("line_class"), "line")
+    )
 
 
 def malformed_lines(export_files: DataFrame, export_lines: DataFrame) -> DataFrame:
@@ -59,7 +71,7 @@ def structure_report(export_files: DataFrame, export_lines: DataFrame) -> DataFr
     copies = F.col("copies")
     texts = classify_lines(export_files, export_lines).groupBy("export_name", "line_class", "line")
     widths = export_layouts(export_files).selectExpr(
-        "export_name", "size(columns) AS named_columns", "size(header_fields) - size(columns) AS unnamed_columns"
+        "export_name", "size(columns) AS named_columns", "width - size(columns) AS unnamed_columns"
     )
     return (
         stack(widths, texts.agg(F.count("*").alias("copies")))
@@ -136,7 +148,8 @@ def _profile(layouts: DataFrame, export_lines: DataFrame, dates: bool | None = N
     if dates is not None:
         layouts = layouts.withColumn("columns", F.filter("columns", lambda column: column["is_date"] == dates))
     cells = (
-        split_lines(layouts, export_lines)
+        export_lines.join(layouts, "export_name")
+        .withColumn("fields", line_fields())
         .select("export_name", "fields", F.inline("columns"))
         .withColumn("value", F.get("fields", F.col("position")))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retail_marts.functions.columns import as_doubles, not_null, sum_or_zero, sums
 from retail_marts.functions.frames import stack
 from retail_marts.functions.ranking import top_n
-from retail_marts.functions.ratios import percent, rounded_percent, rounded_ratio
+from retail_marts.functions.ratios import percent, rounded_percent, rounded_ratio, row_rate_sql
 
 # Each rate and the count it is made of.
 RATES = {"open_rate": "opens", "click_rate": "clicks", "bounce_rate": "bounces", "unsubscribe_rate": "unsubscribers"}
@@ -16,7 +16,7 @@ RATES = {"open_rate": "opens", "click_rate": "clicks", "bounce_rate": "bounces",
 
 def newsletter_rates(newsletters: DataFrame) -> DataFrame:
     """Every mailing with its open, click, bounce and unsubscribe rate."""
-    rates = (rounded_percent(count, "sent", 1, half_even=True).alias(rate) for rate, count in RATES.items())
+    rates = (F.expr(row_rate_sql(count, "sent", 1, half_even=True)).alias(rate) for rate, count in RATES.items())
     return newsletters.select("date", "campaign", "sent", *RATES.values(), *rates)
 
 

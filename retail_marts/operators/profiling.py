@@ -6,14 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from retail_marts.functions.columns import quoted
-from retail_marts.functions.parsing import LEADING_ZERO, PLAIN_DECIMAL, parse, parse_date
-from retail_marts.sources.tables import MONEY, REAL, WHOLE
-
-# A plain decimal that the money type holds without rounding.
-FITS_MONEY = rf"^-?[0-9]{{1,{MONEY.precision - MONEY.scale}}}(?:[.,][0-9]{{0,{MONEY.scale}}})?\z"
+from retail_marts.functions.parsing import PLAIN_DECIMAL, parse_date
 
 
 def text_columns(records: DataFrame) -> list[str]:
@@ -24,41 +19,50 @@ def profile_cells(cells: DataFrame, *column_key: str) -> DataFrame:
     """Summarise cells, rows of a text `value` and whether its column `is_date`, into one row per column.
 
     - `cells` counts them all and `filled` those that are not blank.
-    - `leading_zero`, `not_numeric`, `not_whole` and `not_money` count the values that speak against
-      a number type. The column `is_numeric` if it has values and none of the first two kinds, and
-      then `total` is their sum.
+    - `leading_zero`, `not_numeric` and `not_whole` count the values that speak against a number
+      type. The column `is_numeric` if it has values and none of the first two kinds. Then `total`
+      is their sum, `largest` their largest size and `places` their most decimal places.
     - For date columns, `bad_dates` counts the values that are no day-month-year date, and
       `first_date` and `last_date` span the others.
 
     Spark computes only the figures that the caller goes on to select.
     """
-    value, is_plain = F.col("value"), F.col("is_plain")
-    filled = F.count(value)
+    value, plain, number = F.col("value"), F.col("plain"), F.col("number")
+    # Most text fails on its first character, and comparing that is far cheaper than matching a pattern.
+    is_plain = value.between("-", ":") & value.rlike(PLAIN_DECIMAL)
+    has_leading_zero = (value >= "00") & (value < "0:")
+    has_point = plain.contains(".")
+    filled = F.count_if(value != "")
     is_numeric = (F.col("filled") > 0) & (F.col("leading_zero") + F.col("not_numeric") == 0)
-    # Decimals add up to the same total in any order. Floating point is for the values that they cannot hold.
-    exact_total = F.when(F.max(F.length(value)) <= 14, F.try_sum(parse("value", DecimalType(38, 12))).cast("double"))
+    # The true sum has no more places than its terms, so rounding to those removes the floating-point noise.
+    unit = F.pow(10, "places")
+    total = F.when(F.col("places") <= 9, F.rint(F.col("total") * unit) / unit + 0.0).otherwise(F.col("total"))
     return (
-        cells.withColumn("value", F.nullif(F.trim(value), F.lit("")))
-        .withColumns({"is_plain": value.rlike(PLAIN_DECIMAL), "day": F.when(F.col("is_date"), parse_date("value"))})
+        cells.withColumn("value", F.trim(value))
+        .withColumn("plain", F.when(is_plain, F.replace(value, F.lit(","), F.lit("."))))
+        .withColumns({"number": plain.cast("double"), "day": F.when(F.col("is_date"), parse_date("value"))})
         .groupBy(*column_key, "is_date")
         .agg(
             F.count("*").alias("cells"),
             filled.alias("filled"),
-            F.count_if(value.startswith("0") & value.rlike(LEADING_ZERO)).alias("leading_zero"),
-            F.count_if(~is_plain).alias("not_numeric"),
-            (filled - F.count(F.when(is_plain, parse("value", WHOLE)))).alias("not_whole"),
-            F.count_if(~(is_plain & value.rlike(FITS_MONEY))).alias("not_money"),
-            F.coalesce(exact_total, F.sum(F.when(is_plain, parse("value", REAL)))).alias("total"),
+            F.count_if(has_leading_zero).alias("leading_zero"),
+            (filled - F.count(plain)).alias("not_numeric"),
+            (filled - F.count(F.when(~has_point, plain.try_cast("long")))).alias("not_whole"),
+            F.sum(number).alias("total"),
+            F.max(F.abs(number)).alias("largest"),
+            F.max(F.when(has_point, F.length(plain) - F.instr(plain, ".")).otherwise(0)).alias("places"),
             (filled - F.count("day")).alias("bad_dates"),
             F.min("day").alias("first_date"),
             F.max("day").alias("last_date"),
         )
-        .withColumns({"is_numeric": is_numeric, "total": F.when(is_numeric, F.col("total"))})
+        .withColumns({"is_numeric": is_numeric, "total": F.when(is_numeric, total)})
     )
 
 
 def profile_columns(records: DataFrame, date_columns: Sequence[str] = ()) -> DataFrame:
     """`profile_cells` for the text columns of one export, by `column_name`, in a single pass."""
-    by_name = F.create_map(*(part for name in text_columns(records) for part in (F.lit(name), F.col(quoted(name)))))
-    cells = records.select(F.explode(by_name).alias("column_name", "value"))
-    return profile_cells(cells.withColumn("is_date", F.col("column_name").isin(list(date_columns))), "column_name")
+    names, position = text_columns(records), F.col("position")
+    is_date = position.isin([index for index, name in enumerate(names) if name in date_columns])
+    cells = records.select(F.posexplode(F.array(*map(quoted, names))).alias("position", "value"))
+    profiles = profile_cells(cells.withColumn("is_date", is_date), "position")
+    return profiles.select(F.get(F.lit(names), position).alias("column_name"), "*").drop("position")

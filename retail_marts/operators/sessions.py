@@ -139,7 +139,7 @@ class Traffic:
         """
         slots = (
             with_slot(self.events, self.gap)
-            .groupBy("period", "user_id", "date", "slot", "device")
+            .groupBy("user_id", "slot", "date", "period", "device")
             .agg(
                 *time_span(),
                 first_event("source"),
@@ -148,14 +148,14 @@ class Traffic:
                 *(F.bool_or(is_event(goal)).alias(goal) for goal in GOALS),
             )
         )
-        return number_sessions(slots, self.gap, owner=("period", "user_id"))
+        return number_sessions(slots, self.gap, owner=("user_id", "period"))
 
     @cached_property
     def sessions(self) -> DataFrame:
         """One row per session. It is `engaged` if it has two or more events or a purchase."""
         return (
             self.visits.where(not_null("user_id"))
-            .groupBy("period", "user_id", "session_no")
+            .groupBy("user_id", "period", "session_no")
             .agg(
                 F.min("first_event")["source"].alias("source"),
                 ((F.min("lowest_id") < F.max("highest_id")) | F.bool_or("purchase")).alias("engaged"),

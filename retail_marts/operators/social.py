@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import month_of
 from retail_marts.functions.frames import run_sql
-from retail_marts.functions.ranking import number_rows, number_rows_sql
-from retail_marts.functions.ratios import rounded_ratio_sql
+from retail_marts.functions.ranking import MIN_ROWS_PER_RANGE, number_rows, number_rows_sql, top_n
+from retail_marts.functions.ratios import rounded_ratio_sql, row_rate_sql
 
 # One missing part leaves a post's engagement unknown, while its views still count.
 ENGAGEMENT = "likes + comments + shares + saves"
 ENGAGEMENT_RATE = rounded_ratio_sql("engagement", "views", 2, scale=100)
 
+# The order and the labels of the post picker.
+NEWEST_FIRST = ("date IS NULL", "-unix_date(date)", "engagement_rate IS NULL", "-engagement_rate", "post_id")
+LABEL = "concat(title, ' (', date_format(date, 'dd-MM-yyyy'), ')')"
+
 DESCRIPTION = ("date", "platform", "post_type", "title", "category")
 COUNTS = ("views", "likes", "comments", "shares", "saves", "engagement")
 
@@ -60,13 +64,10 @@ def post_type_performance(posts: DataFrame) -> DataFrame:
 
 def post_performance_sql(posts: str) -> str:
     """`post_performance` as SQL over a named relation, so that it can also be a live view."""
-    engaged = f"(SELECT *, {ENGAGEMENT} AS engagement FROM {posts})"
-    rated = f"(SELECT *, {ENGAGEMENT_RATE} AS engagement_rate FROM {engaged})"
-    newest_then_most_engaging = "date IS NULL, -unix_date(date), engagement_rate IS NULL, -engagement_rate, post_id"
     return f"""
-        SELECT post_id, position, concat(title, ' (', date_format(date, 'dd-MM-yyyy'), ')') AS label,
-            {", ".join(DESCRIPTION + COUNTS)}, engagement_rate, watch_time, skip_rate
-        FROM ({number_rows_sql(rated, newest_then_most_engaging)})
+        SELECT post_id, position, {LABEL} AS label, {", ".join(DESCRIPTION + COUNTS)},
+            engagement_rate, watch_time, skip_rate
+        FROM ({number_rows_sql(_rated_posts_sql(posts), ", ".join(NEWEST_FIRST))})
     """
 
 
@@ -75,9 +76,18 @@ def post_performance(posts: DataFrame) -> DataFrame:
     return run_sql(post_performance_sql("{posts}"), posts=posts)
 
 
-def post_detail(performance: DataFrame, position: int) -> DataFrame:
-    """The counts of the post picked from `post_performance`; position 1 is the newest."""
-    return performance.where(F.col("position") == position).select("post_id", "position", "label", *COUNTS)
+def post_detail(posts: DataFrame, position: int) -> DataFrame:
+    """The counts of the post at one `position` of `post_performance`; position 1 is the newest.
+
+    Near the top of the list this is a top-k search, and the other posts need not be numbered.
+    """
+    if 1 <= position <= MIN_ROWS_PER_RANGE:
+        rated = run_sql(_rated_posts_sql("{posts}"), posts=posts).withColumn("label", F.expr(LABEL))
+        numbered = top_n(rated, position, *map(F.expr, NEWEST_FIRST))
+    else:
+        numbered = post_performance(posts)
+    picked = numbered.where(F.col("position") == position)
+    return picked.select("post_id", F.col("position").cast("long"), "label", *COUNTS)
 
 
 def top_posts(posts: DataFrame) -> DataFrame:
@@ -86,5 +96,10 @@ def top_posts(posts: DataFrame) -> DataFrame:
     return number_rows(engaged, "views IS NULL, -views, post_id").select("post_id", "position", *DESCRIPTION, *COUNTS)
 
 
+def _rated_posts_sql(posts: str) -> str:
+    engaged = f"SELECT *, {ENGAGEMENT} AS engagement FROM {posts}"
+    return f"(SELECT *, {row_rate_sql('engagement', 'views', 2)} AS engagement_rate FROM ({engaged}))"
+
+
 def _reach() -> list[Column]:
     return [F.sum("views").alias("views"), F.sum(F.expr(ENGAGEMENT)).alias("engagement")]

@@ -71,7 +71,7 @@ FROM (SELECT *, {rounded("100 * engagement", "views", 2)} AS engagement_rate FRO
 
 def post_detail(spark: SparkSession, data_dir: str, position: int = 1) -> DataFrame:
     """The cards of one picked post; by default the newest."""
-    return social.post_detail(post_performance(spark, data_dir), position)
+    return social.post_detail(read_table(spark, data_dir, "posts"), position)
 
 
 POST_DETAIL_SQL = f"""

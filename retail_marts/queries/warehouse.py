@@ -15,7 +15,7 @@ from retail_marts.queries.shared_sql import DEAL_FIELDS, INBOX, as_date, as_numb
 from retail_marts.sources.csv_export import CsvExport, ExportError
 from retail_marts.sources.inbox import unpack_exports
 from retail_marts.sources.paths import ScratchFolder
-from retail_marts.sources.tables import DEAL_EXPORT_TYPES, read_table, read_tables
+from retail_marts.sources.tables import DEAL_EXPORT_TYPES, SCHEMAS, read_table, read_tables
 from retail_marts.sources.warehouse import VIEW, Warehouse, scratch_warehouse
 
 
@@ -113,18 +113,26 @@ def append_and_rebuild(spark: SparkSession, data_dir: str, as_of: date = TODAY)
     return warehouse.table("mart.coupon_performance").drop("redemption_pct")
 
 
+_COUPON_COUNTS = ", ".join(map(field, ("sent", "redeemed", "expired", "outstanding")))
+
 APPEND_AND_REBUILD_SQL = f"""
 WITH {INBOX},
 batches AS (
-    SELECT *, [{as_whole("v")} FOR v IN fields[4:7]] AS counts,
-        [{as_number("v", "DECIMAL(18, 2)")} FOR v IN fields[8:9]] AS amounts
-    FROM lines WHERE target_table = 'coupons' AND load_mode = 'append' AND is_record AND names = [
-        'date', 'coupon_code', 'campaign', 'sent', 'redeemed', 'expired', 'outstanding', 'discount', 'revenue'
-    ]
+    SELECT *, [{_COUPON_COUNTS}] AS count_texts, [{field("discount")}, {field("revenue")}] AS amount_texts
+    FROM lines WHERE target_table = 'coupons' AND load_mode = 'append' AND is_record
+        AND [name FOR name IN names IF name IS NOT NULL] = {SCHEMAS["coupons"].names}
+),
+typed AS (
+    SELECT *, [{as_whole("v")} FOR v IN count_texts] AS counts,
+        [{as_number("v", "DECIMAL(18, 2)")} FOR v IN amount_texts] AS amounts
+    FROM batches
 ),
 accepted AS (
-    SELECT fields[1], fields[2], fields[3], counts[1], counts[2], counts[3], counts[4], amounts[1], amounts[2] FROM batches
-    QUALIFY bool_and(list_count(counts) + list_count(amounts) = list_count(fields[4:9])) OVER (PARTITION BY export_name)
+    SELECT {field("date")}, {field("coupon_code")}, {field("campaign")},
+        counts[1], counts[2], counts[3], counts[4], amounts[1], amounts[2]
+    FROM typed
+    QUALIFY bool_and(list_count(counts) + list_count(amounts) = list_count(count_texts || amount_texts))
+        OVER (PARTITION BY export_name)
 )
 SELECT coupon_code, campaign, sum(sent)::BIGINT AS sent, sum(redeemed)::BIGINT AS redeemed,
     sum(expired)::BIGINT AS expired, sum(outstanding)::BIGINT AS outstanding,

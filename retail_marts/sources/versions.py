@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 from retail_marts.sources.paths import SharedPath
@@ -24,6 +25,10 @@ class Version:
     folder: SharedPath
     details: dict[str, Any]
 
+    @property
+    def made_at(self) -> datetime:
+        return datetime.fromisoformat(self.details["made_at"])
+
     def publish(self) -> None:
         (self.folder / MARKER).write_text(json.dumps(self.details, indent=2))
 
@@ -35,7 +40,7 @@ class VersionedFolder:
     def draft(self, **details: Any) -> Version:
         """The next version; fill its folder, then publish it."""
         last = max((int(folder.name[1:]) for folder in self._folders()), default=0)
-        return Version(self.folder / f"v{last + 1:08d}", details)
+        return Version(self.folder / f"v{last + 1:08d}", {"made_at": datetime.now(UTC).isoformat(), **details})
 
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""

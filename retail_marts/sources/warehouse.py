@@ -164,11 +164,10 @@ class Warehouse:
         return version
 
     def _restore_catalog(self) -> None:
-        layers = sorted((child.name for child in self.root.children()), key=lambda layer: layer == "mart")
-        for kind in (TABLE, VIEW):
-            for layer in layers:
-                for name in self.names(layer, kind):
-                    self._restore(name)
+        """Declare all objects in the order they were made, which puts each view after the views it reads."""
+        current = {name: self._current(name) for layer in self.root.children() for name in self.names(layer.name)}
+        for name in sorted(current, key=lambda name: (current[name].details["kind"] == VIEW, current[name].made_at)):
+            self._restore(name)
 
     def _restore(self, name: str) -> None:
         try:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_marts.functions.csv_lines import undouble_quotes
 from retail_marts.functions.frames import persisted, stack
 from retail_marts.functions.parsing import blank_to_null, parse
-from retail_marts.operators.export_audits import export_layouts, has_record, split_lines
+from retail_marts.operators.export_audits import export_layouts, is_blank_line, line_fields
 from retail_marts.sources.tables import DEAL_EXPORT_TYPES, TEXT
 from retail_marts.sources.warehouse import Warehouse
 from retail_marts.streaming.job import StreamJob
@@ -24,14 +25,18 @@ def parse_deal_lines(export_files: DataFrame, export_lines: DataFrame) -> DataFr
     positions = {f"{name}_at": F.array_position("header_fields", name).cast("int") - 1 for name in DEAL_EXPORT_TYPES}
     layouts = export_layouts(export_files.where(F.col("target_table") == "deal_uses")).withColumns(positions)
     texts = {f"{name}_text": blank_to_null(F.get("fields", F.col(f"{name}_at"))) for name in DEAL_EXPORT_TYPES}
-    values = {name: parse(f"{name}_text", data_type) for name, data_type in DEAL_EXPORT_TYPES.items()}
+    values = {
+        name: undouble_quotes(F.col(f"{name}_text")) if kind == TEXT else parse(f"{name}_text", kind)
+        for name, kind in DEAL_EXPORT_TYPES.items()
+    }
     failed = " OR ".join(
         f"({name}_text IS NOT NULL AND {name} IS NULL)" for name, kind in DEAL_EXPORT_TYPES.items() if kind != TEXT
     )
     status = F.when(F.expr(failed), "quarantined").otherwise("loaded")
     return (
-        split_lines(layouts, export_lines)
-        .where(has_record())
+        export_lines.join(layouts, "export_name")
+        .where(~is_blank_line())
+        .withColumn("fields", line_fields())
         .withColumns(texts)
         .withColumns(values)
         .select("line_id", "export_name", status.alias("status"), *values, "line")

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.sources.tables import SCHEMAS, read_table
+from retail_marts.sources.tables import SCHEMAS, read_table, table_path
 
 ROWS_WORTH_A_FILE = 250_000
 
@@ -17,12 +17,17 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """Backfill from a stored table: copy it unchanged to the new `folder`, cut into about `batches` micro-batches."""
-    rows = read_table(spark, data_dir, table)
-    rows_per_batch = max(1, math.ceil(rows.count() / batches))
-    # Enough files to keep the cluster busy in each batch, but no tiny ones.
-    files_per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(rows_per_batch / ROWS_WORTH_A_FILE))
-    rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, table, max(1, math.ceil(files / batches)))
+def replay_table(spark: SparkSession, data_dir: str, table: str, spare_folder: str, batches: int = 3) -> DataFrame:
+    """Backfill from a stored table, in about `batches` micro-batches.
+
+    A micro-batch takes whole files. So a table is read where it lies if it has enough of them, and
+    is otherwise first cut, unchanged, into smaller files in the new `spare_folder`.
+    """
+    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    if len(rows.inputFiles()) < max(batches, 2):
+        rows_per_batch = max(1, math.ceil(rows.count() / batches))
+        # Enough files to keep the cluster busy in each batch, but no tiny ones.
+        files_per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(rows_per_batch / ROWS_WORTH_A_FILE))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(spare_folder)
+        rows, folder = spark.read.schema(rows.schema).parquet(spare_folder), spare_folder
+    return watch_folder(spark, folder, table, max(1, round(len(rows.inputFiles()) / batches)))
