@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from retail_marts.session import build_session
 from retail_marts.sources.warehouse import Warehouse
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,20 @@ def small_data(data_root: Path) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder, seed=0)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

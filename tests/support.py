@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from retail_marts.sources.tables import SCHEMAS
+from retail_marts.sources.warehouse import Warehouse
 
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -33,6 +34,29 @@ def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(arrow_table(table, rows), path)
 
 
+def write_csv(path: Path, *lines: str) -> str:
+    """A file as a spreadsheet saves it: with a byte order mark, CRLF line ends and none after the last line."""
+    path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    return str(path)
+
+
+def failing_rows(spark: SparkSession) -> DataFrame:
+    """Rows whose last task fails after the others have been written."""
+    return spark.range(0, 4, 1, 4).selectExpr("if(id = 3, raise_error('simulated failure'), id) AS id")
+
+
+def stop(*args: object, **kwargs: object) -> None:
+    """Stands in for the step at which a job is killed."""
+    raise InterruptedError("simulated stop")
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new process without a metastore finds it."""
+    for database in warehouse.spark.catalog.listDatabases(f"{warehouse.name}_*"):
+        warehouse.spark.sql(f"DROP DATABASE {database.name} CASCADE")
+    return Warehouse(warehouse.spark, str(warehouse.root))
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a folder as views."""
     connection = duckdb.connect()
@@ -42,6 +66,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 
