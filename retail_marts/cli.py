@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
 import typing
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,14 @@ from retail_marts.plans import imports, marts, snapshot, updates
 from retail_marts.queries.catalog import all_queries
 from retail_marts.session import build_session
 from retail_marts.sources.csv_export import CsvExport, ExportError
-from retail_marts.sources.tables import MissingTableError, read_tables
+from retail_marts.sources.tables import MissingTableError, read_table, read_tables
 from retail_marts.sources.warehouse import TABLE, VIEW, Warehouse
+from retail_marts.streaming.deal_exports import DealExportIngest
+from retail_marts.streaming.feeds import watch_folder
+from retail_marts.streaming.followers import CurrentFollowers
+from retail_marts.streaming.job import StreamJob
+from retail_marts.streaming.revenue import CityRevenue
+from retail_marts.streaming.web import AbandonedCarts, HourlyFunnel, WebSessions
 
 log = logging.getLogger("retail_marts")
 
@@ -37,14 +43,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
 
 
-def list_queries(options: argparse.Namespace) -> bool:
+def list_queries(options: Namespace) -> bool:
     """List the queries and what each is for."""
     for name, query in all_queries().items():
         print(f"{name:28} {inspect.getdoc(query)}")
     return True
 
 
-def run_query(options: argparse.Namespace) -> bool:
+def run_query(options: Namespace) -> bool:
     """Run one query on a folder of raw tables."""
     settings = {name: getattr(options, name) for name in _query_settings(options.query)}
     result = options.query(_spark(options), options.data_dir, **settings)
@@ -55,13 +61,13 @@ def run_query(options: argparse.Namespace) -> bool:
     return True
 
 
-def attach(options: argparse.Namespace) -> bool:
+def attach(options: Namespace) -> bool:
     """Start a warehouse from a folder of raw Parquet tables, without copying them."""
     _warehouse(options).attach_raw_tables(options.data_dir, marts.raw_tables_of(marts.standard_marts(options.as_of)))
     return True
 
 
-def import_csv(options: argparse.Namespace) -> bool:
+def import_csv(options: Namespace) -> bool:
     """Replace a table by a CSV export, rebuild all marts and check the mart views."""
     warehouse, export = _warehouse(options), CsvExport(options.csv, options.table, options.date_columns, options.sep)
     if options.no_refresh:
@@ -71,50 +77,62 @@ def import_csv(options: argparse.Namespace) -> bool:
     return _all_ok(findings)
 
 
-def append_csv(options: argparse.Namespace) -> bool:
+def append_csv(options: Namespace) -> bool:
     """Append the CSV batches that fit a raw table, and rebuild all marts."""
     batches = [CsvExport(path, options.table, sep=options.sep) for path in options.csv]
     results = updates.append_and_rebuild(_warehouse(options), batches, options.as_of, _extra_marts(options))
     return all(result.status != "refused" for result in results)
 
 
-def merge_csv(options: argparse.Namespace) -> bool:
+def merge_csv(options: Namespace) -> bool:
     """Merge a CSV export that overlaps the stored members or appointments."""
     MERGES[options.table](_warehouse(options), CsvExport(options.csv, options.table, sep=options.sep))
     return True
 
 
-def add_late_deals(options: argparse.Namespace) -> bool:
+def add_late_deals(options: Namespace) -> bool:
     """Append late deal uses and redo only their months of the monthly totals."""
     export = CsvExport(options.csv, "deal_uses", sep=options.sep)
     updates.MonthlyRevenueMart(_warehouse(options)).add_late_uses(export).where("refreshed").orderBy("month").show()
     return True
 
 
-def refresh(options: argparse.Namespace) -> bool:
+def refresh(options: Namespace) -> bool:
     """Rebuild staging and all marts."""
     marts.refresh_marts(_warehouse(options), options.as_of, _extra_marts(options))
     return True
 
 
-def check(options: argparse.Namespace) -> bool:
+def check(options: Namespace) -> bool:
     """Read from every mart view and report those that fail."""
     return _all_ok(marts.mart_health_check(_warehouse(options)))
 
 
-def show(options: argparse.Namespace) -> bool:
+def show(options: Namespace) -> bool:
     """Print the first rows of a table or view of the warehouse."""
     _warehouse(options).table(options.object).show(options.rows, truncate=60)
     return True
 
 
-def publish(options: argparse.Namespace) -> bool:
+def publish(options: Namespace) -> bool:
     """Publish all datasets of the dashboard as one snapshot."""
     tables = read_tables(_spark(options), options.data_dir, *snapshot.SOURCE_TABLES)
     snapshot.publish_snapshot(tables, options.as_of, options.pilot, options.output).orderBy("dataset").show(100, False)
     return True
 
 
+def stream(options: Namespace) -> bool:
+    """Keep a table current from the Parquet files that land in a folder."""
+    spark = _spark(options)
+    job = options.make_job(spark, options)
+    feed = watch_folder(spark, options.landing, job.source_table, options.files_per_batch)
+    if options.every:
+        job.start(feed, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(feed).show(options.rows, truncate=60)
+    return True
+
+
 def period(text: str) -> Period:
     """Read '2025-06-01..2025-06-30'."""
     return Period(*map(date.fromisoformat, text.split("..")))
@@ -134,17 +152,17 @@ SETTING_TYPES = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="retail_marts", description="Retail and marketing analytics on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="retail_marts", description="Retail and marketing analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, such as local[*]; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, function: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=function.__doc__, description=function.__doc__)
         added.set_defaults(command=function)
         return added
 
-    store, today, dialect, extras, preview = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    store, today, dialect, extras, preview = (ArgumentParser(add_help=False) for _ in range(5))
     store.add_argument("warehouse", help="the warehouse's folder")
     store.add_argument("--name", help="the prefix of its databases in the catalog")
     today.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DAY", help="today's date")
@@ -187,24 +205,55 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("data_dir")
     publishing.add_argument("output")
     publishing.add_argument("--pilot", type=pilot, required=True, metavar=SETTING_TYPES[Pilot][1])
+    _add_stream_jobs(command("stream", stream), store, preview)
     return parser
 
 
+def _add_stream_jobs(parser: ArgumentParser, store: ArgumentParser, preview: ArgumentParser) -> None:
+    feed = ArgumentParser(add_help=False, parents=[preview])
+    feed.add_argument("landing", help="the folder in which new files appear")
+    feed.add_argument("folder", help="the job's own folder; give the same one to resume")
+    feed.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
+    feed.add_argument("--files-per-batch", type=int, metavar="N")
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+
+    def job(name: str, job_type: type[StreamJob], *shared: ArgumentParser, more=lambda spark, options: []):
+        added = jobs.add_parser(name, parents=[feed, *shared], help=inspect.getdoc(job_type).partition(".")[0])
+        added.set_defaults(make_job=lambda spark, options: job_type(spark, options.folder, *more(spark, options)))
+        return added
+
+    def lateness(spark: SparkSession, options: Namespace) -> list:
+        return [timedelta(days=options.max_days_late) if options.max_days_late else None]
+
+    def members(spark: SparkSession, options: Namespace) -> list:
+        return [_warehouse(options).table("raw.members")]
+
+    def listing(spark: SparkSession, options: Namespace) -> list:
+        return [_warehouse(options), read_table(spark, options.data_dir, "export_files")]
+
+    job("followers", CurrentFollowers)
+    job("abandoned-carts", AbandonedCarts)
+    job("funnel", HourlyFunnel, more=lateness).add_argument("--max-days-late", type=float, metavar="DAYS")
+    job("sessions", WebSessions, more=lateness).add_argument("--max-days-late", type=float, metavar="DAYS")
+    job("city-revenue", CityRevenue, store, more=members)
+    job("deal-lines", DealExportIngest, store, more=listing).add_argument("data_dir", help="where export_files lies")
+
+
 def _query_settings(query: Callable) -> dict[str, tuple[object, object]]:
     """The type and default of each parameter after `spark` and `data_dir`."""
     types, parameters = typing.get_type_hints(query), list(inspect.signature(query).parameters.values())
     return {parameter.name: (types[parameter.name], parameter.default) for parameter in parameters[2:]}
 
 
-def _spark(options: argparse.Namespace) -> SparkSession:
+def _spark(options: Namespace) -> SparkSession:
     return build_session(options.master)
 
 
-def _warehouse(options: argparse.Namespace) -> Warehouse:
+def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(_spark(options), options.warehouse, options.name)
 
 
-def _extra_marts(options: argparse.Namespace) -> list[marts.Mart]:
+def _extra_marts(options: Namespace) -> list[marts.Mart]:
     files = [(TABLE, path) for path in options.extra_table] + [(VIEW, path) for path in options.extra_view]
     return [marts.Mart.from_sql(path.stem, kind, path.read_text()) for kind, path in files]
 

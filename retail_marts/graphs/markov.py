@@ -86,8 +86,8 @@ class AbsorbingChain:
         """
         leaving = self.moves.where(F.col("state") != F.col("next_state")).join(self._states, "state")
         steps = materialize(leaving.selectExpr("state", "next_state", "moves / departures AS chance"), "steps")
-        per_stay = rewards.join(self._states, "state").selectExpr("goal", "state", "value * visits / departures AS value")
-        per_stay = materialize(per_stay, "rewards")
+        per_visit = rewards.join(self._states, "state")
+        per_stay = materialize(per_visit.selectExpr("goal", "state", "value * visits / departures AS value"), "rewards")
 
         values, stored = stack(per_stay, self._states.selectExpr("state", "1D AS value")), None
         while True:

@@ -46,7 +46,8 @@ def cancellation_prediction(appointments: DataFrame, cutoff: date) -> DataFrame:
     # After grouping, even the house card has at most one row per day and service.
     of_customer = Window.partitionBy("customer_id")
     with_records = groups.withColumns({f"customer_{name}": F.sum(own).over(of_customer) for name, own in past.items()})
-    with_records = with_records.join(services, F.col("service").eqNullSafe(F.col("recorded_service")))
+    same_service = F.col("service").eqNullSafe(F.col("recorded_service"))
+    with_records = materialize(with_records.join(services, same_service), "booking-records")
 
     anonymous = F.isnull("customer_id")
     features = [

@@ -71,8 +71,9 @@ def _rank_by_matrix(used: DataFrame, votes: DataFrame, codes: pa.Array, n: int)
                 scores = np.where(has_used, -1, has_used @ shared_matrix.value)
                 for position in range(1, n + 1):
                     best = scores.argmax(axis=1)
-                    picks = [customers, np.full(len(rows), position, np.int32), codes.take(best)]
-                    yield pa.record_batch(picks, ["customer_id", "position", "pricing_code"]).filter(scores[rows, best] >= 0)
+                    positions = np.full(len(rows), position, np.int32)
+                    picks = {"customer_id": customers, "position": positions, "pricing_code": codes.take(best)}
+                    yield pa.record_batch(picks).filter(scores[rows, best] >= 0)
                     scores[rows, best] = -1
 
     baskets = used.groupBy("customer_id").agg(F.collect_list("pricing_code"))

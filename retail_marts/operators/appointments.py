@@ -1,6 +1,6 @@
 """Appointments in the shops. There is no booking id, so equal rows are different bookings.
 
-Cancelled bookings count as bookings everywhere except in `appointment_followup`.
+Cancelled bookings count as bookings in all of these reports.
 """
 
 from __future__ import annotations
@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_marts.functions.columns import month_of, not_null, sum_or_zero, sums
-from retail_marts.functions.frames import side_by_side, stack
+from retail_marts.functions.columns import month_of, sum_or_zero
+from retail_marts.functions.frames import side_by_side
 from retail_marts.functions.ranking import rank_summary, top_n
-from retail_marts.functions.ratios import percent, ratio, rounded_percent
+from retail_marts.functions.ratios import rounded_percent
 
 
 def is_cancelled() -> Column:
@@ -63,51 +63,6 @@ def appointment_kpis(appointments: DataFrame) -> DataFrame:
     return side_by_side(totals, appointments_monthly_mean(appointments), busiest_service(appointments))
 
 
-def appointment_followup(appointments: DataFrame, deal_uses: DataFrame, days: int = 30) -> DataFrame:
-    """Per service, how often and how soon a kept appointment is followed by a deal use within `days` days.
-
-    Bookings and uses are reduced to customer days and looked up along one timeline per customer,
-    so even the house card has at most a few rows for each day of the calendar.
-    """
-    kept = (
-        appointments.where(not_null("customer_id", "date") & ~is_cancelled().eqNullSafe(True))
-        .groupBy("customer_id", "date", "service")
-        .agg(F.count("*").alias("bookings"))
-    )
-    uses = deal_uses.where(not_null("customer_id", "date")).selectExpr("customer_id", "date", "date AS used", "revenue")
-    days_ahead = Window.partitionBy("customer_id").orderBy(F.unix_date("date")).rangeBetween(0, days)
-    outlook = (
-        stack(uses, kept.select("customer_id", "date"))
-        .groupBy("customer_id", "date")
-        .agg(F.min("used").alias("used"), *sums("revenue"))
-        .select(
-            "customer_id",
-            "date",
-            F.datediff(F.min("used").over(days_ahead), "date").alias("days_to_use"),
-            F.sum("revenue").over(days_ahead).alias("revenue"),
-        )
-    )
-    bookings = F.col("bookings")
-    return (
-        kept.join(outlook, ["customer_id", "date"])
-        .groupBy("service")
-        .agg(
-            *sums("bookings"),
-            sum_or_zero(F.when(not_null("days_to_use"), bookings)).alias("followed"),
-            F.sum(bookings * F.col("days_to_use")).alias("days_waited"),
-            sum_or_zero(bookings * F.col("revenue")).cast("double").alias("revenue"),
-        )
-        .select(
-            "service",
-            "bookings",
-            "followed",
-            percent("followed", "bookings").alias("followed_pct"),
-            ratio("days_waited", "followed").alias("mean_days"),
-            "revenue",
-        )
-    )
-
-
 def _bookings_per_service(appointments: DataFrame) -> DataFrame:
     return appointments.groupBy("service").agg(F.count("*").alias("bookings"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import as_doubles, month_of, not_null, sum_or_zero, sums
@@ -60,7 +60,8 @@ def deal_totals(deal_uses: DataFrame) -> DataFrame:
 
 def revenue_kpis(deal_uses: DataFrame) -> DataFrame:
     """One row: the revenue of all uses, with or without a code."""
-    return deal_uses.agg(F.sum("revenue").cast("double").alias("revenue"))
+    # Going by month lets a report that also shows `revenue_trend` read the revenue only once.
+    return _revenue_per_month(deal_uses).agg(F.sum("revenue").cast("double").alias("revenue"))
 
 
 def customer_kpis(deal_uses: DataFrame) -> DataFrame:
@@ -70,10 +71,9 @@ def customer_kpis(deal_uses: DataFrame) -> DataFrame:
 
 def revenue_monthly(deal_uses: DataFrame) -> DataFrame:
     """Revenue per month and its change against the previous month with uses. Undated uses form one row."""
-    dated_months_in_order = Window.partitionBy(F.isnull("month")).orderBy("month")
     return (
         _revenue_per_month(deal_uses)
-        .withColumn("previous", F.lag("revenue").over(dated_months_in_order))
+        .withColumn("previous", F.lag("revenue").over(_dated_months_in_order()))
         .select("month", F.col("revenue").cast("double"), percent_change("revenue", "previous").alias("change_pct"))
     )
 
@@ -81,10 +81,11 @@ def revenue_monthly(deal_uses: DataFrame) -> DataFrame:
 def revenue_trend(deal_uses: DataFrame) -> DataFrame:
     """The latest month against the one before it, labelled for display. A lone month is compared with itself."""
     return (
-        _revenue_per_month(deal_uses.where(not_null("date")))
-        .withColumn("previous", F.first("revenue").over(Window.orderBy("month").rowsBetween(-1, 0)))
+        _revenue_per_month(deal_uses)
+        .withColumn("previous", F.first("revenue").over(_dated_months_in_order().rowsBetween(-1, 0)))
         .orderBy(F.desc("month"))
         .limit(1)
+        .where(not_null("month"))
         .select("month", F.col("revenue").cast("double"), percent_change("revenue", "previous").alias("change_pct"))
         .withColumns({"direction": change_direction(F.col("change_pct")), "label": change_text(F.col("change_pct"))})
     )
@@ -164,3 +165,7 @@ def revenue_by_segment(till_sales: DataFrame, customer_segments: DataFrame) -> D
 
 def _revenue_per_month(deal_uses: DataFrame) -> DataFrame:
     return deal_uses.groupBy(month_of("date")).agg(*sums("revenue"))
+
+
+def _dated_months_in_order() -> WindowSpec:
+    return Window.partitionBy(F.isnull("month")).orderBy("month")

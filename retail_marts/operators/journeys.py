@@ -18,6 +18,7 @@ from retail_marts.functions.ratios import percent
 from retail_marts.graphs.markov import AbsorbingChain
 from retail_marts.operators.sessions import (
     FUNNEL_STEPS,
+    GOALS,
     first_event,
     is_event,
     session_slots,
@@ -42,6 +43,7 @@ def ordered_session_funnel(web_events: DataFrame, steps: Sequence[str] = FUNNEL_
         can_reach = F.transform(slot["chain_starts"], lambda start, index: F.when(start <= reached + 1, index + 1))
         return F.greatest(reached, F.array_max(can_reach))
 
+    # At most 48 entries for each day that a session lasts, however many events it has.
     slots_in_order = F.sort_array(F.collect_list(F.struct("slot", "chain_starts")))
     sessions = (
         _step_chains(web_events, steps)
@@ -63,6 +65,21 @@ def ordered_session_funnel(web_events: DataFrame, steps: Sequence[str] = FUNNEL_
     )
 
 
+def landing_pages(web_events: DataFrame) -> DataFrame:
+    """Per page that sessions start on: their number, and the shares that go on to each goal."""
+    reached = [F.bool_or(is_event(goal)).alias(goal) for goal in GOALS]
+    return (
+        session_slots(tracked_events(web_events), first_event("page_path"), *reached)
+        .groupBy(*SESSION)
+        .agg(F.min("first_event")["page_path"].alias("page_path"), *(F.bool_or(goal).alias(goal) for goal in GOALS))
+        .groupBy("page_path")
+        .agg(
+            F.count("*").alias("sessions"),
+            *(percent(f"count_if({goal})", "count(*)").alias(f"{goal}_pct") for goal in GOALS),
+        )
+    )
+
+
 def purchase_attribution(web_events: DataFrame, lookback: timedelta = timedelta(days=30)) -> DataFrame:
     """Credit each purchase to the last event from a real source that its browser had within `lookback`."""
     is_touch = ~is_event("purchase") & ~F.col("source").isin("", DIRECT, NOT_SET)

@@ -10,7 +10,6 @@ busiest browser has only 48 slots a day.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 from datetime import timedelta
 from functools import cached_property
 
@@ -18,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import interval, not_null
-from retail_marts.functions.frames import persisted
 from retail_marts.periods import Period, Pilot
+from retail_marts.sources.paths import SharedPath
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -121,9 +120,12 @@ class Traffic:
     def around(cls, web_events: DataFrame, pilot: Pilot, gap: timedelta = SESSION_GAP) -> Traffic:
         return cls(web_events, {"before": pilot.before, "after": pilot.after}, gap)
 
-    def persisted(self) -> AbstractContextManager:
-        """Keep both summaries while several reports run, so that each is computed once."""
-        return persisted(self.visits, self.event_counts)
+    def stored(self, folder: SharedPath) -> Traffic:
+        """The same traffic with both summaries computed once, into a new folder, for running many reports."""
+        traffic = Traffic(self.events, self.periods, self.gap)
+        traffic.visits = (folder / "visits").hold(self.visits)
+        traffic.event_counts = (folder / "event_counts").hold(self.event_counts)
+        return traffic
 
     @cached_property
     def event_counts(self) -> DataFrame:

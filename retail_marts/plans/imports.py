@@ -22,6 +22,7 @@ from retail_marts.plans.marts import Mart, mart_health_check, refresh_marts
 from retail_marts.sources.csv_export import FILE_ORDER, CsvExport, ExportError, read_export
 from retail_marts.sources.paths import ScratchFolder
 from retail_marts.sources.tables import DATE, LOAD_POSITION_COLUMNS, SCHEMAS, TEXT, WHOLE
+from retail_marts.sources.versions import Version
 from retail_marts.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,8 @@ class ProfiledExport:
 
     def warn_of_unreadable_values(self, types: Mapping[str, DataType]) -> None:
         for name, count in self.unreadable_values(types).items():
-            log.warning("%s: %d values of '%s' are no %s and become null", self.name, count, name, types[name].typeName())
+            wanted = types[name].simpleString()
+            log.warning("%s: %d values of '%s' are no %s and become null", self.name, count, name, wanted)
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,8 @@ def import_export(
     text, as do codes with leading zeros. `types` overrides this; values that do not fit become null.
     """
     table, profiled = f"{schema}.{export.table}", profile_export(warehouse.spark, export)
-    types = {name: (types or {}).get(name) or cleaning.inferred_type(column) for name, column in profiled.columns.items()}
+    given = types or {}
+    types = {name: given.get(name, cleaning.inferred_type(column)) for name, column in profiled.columns.items()}
     report = ImportReport(
         table=table,
         records=profiled.record_count,
@@ -118,8 +121,7 @@ def import_export(
     with ScratchFolder(warehouse.spark, "import") as scratch:
         if position_column and position_column not in types:
             rows = _with_load_position(rows, position_column, scratch)
-        notes = {"export": export.name, "records": report.records, "columns": len(types)}
-        warehouse.replace(table, rows.drop(FILE_ORDER), notes=notes)
+        warehouse.replace(table, rows.drop(FILE_ORDER), source=export.name)
     log.info("%s now has %d records in %d columns: %s", table, report.records, len(types), report.column_types)
     return report
 
@@ -181,22 +183,25 @@ def _with_load_position(rows: DataFrame, name: str, scratch: ScratchFolder) -> D
 def _import_in_turn(warehouse: Warehouse, exports: Sequence[CsvExport]) -> list[tuple]:
     """The rows of `import_backlog` for the exports of one table."""
     table = exports[0].table
-    history = warehouse.notes(f"raw.{table}")
-    loaded = {notes.get("export"): notes for notes in history}
+    history = warehouse.history(f"raw.{table}")
+    loaded = {version.details.get("source"): version for version in reversed(history)}
     in_backlog = {export.name for export in exports}
-    state = next((notes for notes in history if notes.get("export") not in in_backlog), {})
 
+    def size_of(version: Version) -> tuple[int, int]:
+        stored = warehouse.read_version(version)
+        return stored.count(), sum(name != LOAD_POSITION_COLUMNS.get(table) for name in stored.columns)
+
+    from_before = (version for version in history if version.details.get("source") not in in_backlog)
+    rows, columns = next(map(size_of, from_before), (None, None))
     attempts = []
     for export in exports:
         try:
             if export.name not in loaded:
-                import_export(warehouse, export)
-                loaded[export.name] = warehouse.notes(f"raw.{table}")[0]
+                loaded[export.name] = warehouse.history(import_export(warehouse, export).table)[0]
         except ExportError as error:
             log.warning("refused: %s", error)
-            status, records = "refused", 0
+            attempts.append((export.name, table, "refused", 0, rows, columns))
         else:
-            state = loaded[export.name]
-            status, records = "loaded", state["records"]
-        attempts.append((export.name, table, status, records, state.get("records"), state.get("columns")))
+            rows, columns = size_of(loaded[export.name])
+            attempts.append((export.name, table, "loaded", rows, rows, columns))
     return attempts

@@ -26,7 +26,7 @@ from retail_marts.operators import (
 )
 from retail_marts.operators.sessions import Traffic
 from retail_marts.periods import Period, Pilot
-from retail_marts.sources.paths import SharedPath
+from retail_marts.sources.paths import ScratchFolder, SharedPath
 from retail_marts.sources.tables import MissingTableError
 from retail_marts.sources.versions import VersionedFolder
 
@@ -50,19 +50,20 @@ def publish_snapshot(tables: Mapping[str, DataFrame], as_of: date, pilot_periods
     """
     if missing := [name for name in SOURCE_TABLES if name not in tables]:
         raise MissingTableError(f"the snapshot cannot be made without the source tables {missing}")
-    spark = tables["web_events"].sparkSession
-    recent = Traffic.during(tables["web_events"], Period.looking_back(as_of))
-    around_pilot = Traffic.around(tables["web_events"], pilot_periods)
-    datasets = {**_web_datasets(recent, around_pilot), **_shop_datasets(tables, as_of)}
+    web_events = tables["web_events"]
+    spark = web_events.sparkSession
     draft = VersionedFolder(SharedPath(spark, folder)).draft(as_of=as_of.isoformat())
 
-    def write(name: str) -> dict:
-        rows = datasets[name]()
-        rows.write.parquet(str(draft.folder / name))
-        return rows.schema.jsonValue()
+    def write(name: str, build: Callable[[], DataFrame]) -> dict:
+        return (draft.folder / name).hold(build()).schema.jsonValue()
 
-    with recent.persisted(), around_pilot.persisted(), JobPool(spark) as pool:
-        draft.details["schemas"] = dict(zip(datasets, pool.map(write, datasets), strict=True))
+    with ScratchFolder(spark, "traffic") as scratch, JobPool(spark) as pool:
+        recent = pool.submit(Traffic.during(web_events, Period.looking_back(as_of)).stored, scratch / "recent")
+        around_pilot = pool.submit(Traffic.around(web_events, pilot_periods).stored, scratch / "pilot")
+        writes = {name: pool.submit(write, name, build) for name, build in _shop_datasets(tables, as_of).items()}
+        for name, build in _web_datasets(recent.result(), around_pilot.result()).items():
+            writes[name] = pool.submit(write, name, build)
+        draft.details["schemas"] = {name: written.result() for name, written in writes.items()}
     draft.publish()
     return snapshot_manifest(spark, folder)
 

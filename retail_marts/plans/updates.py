@@ -6,6 +6,7 @@ Each job can be run again after a stop without applying anything twice.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -90,7 +91,7 @@ def merge_member_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
     with JobPool(warehouse.spark) as pool:
         list(pool.map(warehouse.replace, [REJECTED_MEMBERS, MEMBER_CHANGES], [rejected, changes]))
     if rejections := warehouse.table(REJECTED_MEMBERS).count():
-        log.warning("%s: rejected %d records without a valid %s; see %s", export.name, rejections, key, REJECTED_MEMBERS)
+        log.warning("%s: rejected %d records without a valid id; see %s", export.name, rejections, REJECTED_MEMBERS)
 
     changes = warehouse.table(MEMBER_CHANGES)
     warehouse.replace(name, merging.apply_changes(members, changes, key))
@@ -110,8 +111,7 @@ def merge_appointment_export(warehouse: Warehouse, export: CsvExport) -> DataFra
     additions = warehouse.table(ADDED_BOOKINGS)
     if not additions.isEmpty():
         # The comparison already keeps a rerun from adding anything, and a grown export may come under its old name.
-        merges = len(warehouse.notes(ADDED_BOOKINGS))
-        warehouse.append(name, merging.repeat_rows(additions, "added"), f"merge-{merges}")
+        warehouse.append(name, merging.repeat_rows(additions, "added"), f"merge-{uuid.uuid4().hex}")
     return merging.count_copies(warehouse.table(name), additions)
 
 
@@ -125,9 +125,8 @@ class MonthlyRevenueMart:
     def __init__(self, warehouse: Warehouse, raw_table: str = "raw.deal_uses"):
         self.warehouse = warehouse
         self.raw_table = raw_table
-        self.table = KeyedTable(
-            warehouse.root / "mart" / "monthly_totals", "month date, uses long, customers long, revenue double", ["month"]
-        )
+        columns = "month date, uses long, customers long, revenue double"
+        self.table = KeyedTable(warehouse.root / "mart" / "monthly_totals", columns, ["month"])
 
     def rebuild(self) -> None:
         """Compute every month; needed at the start and after the raw table was replaced."""

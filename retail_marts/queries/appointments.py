@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.operators import appointments
+from retail_marts.operators import appointments, followup
 from retail_marts.queries.shared_sql import month, percent_even
 from retail_marts.sources.tables import read_table, read_tables
 
@@ -53,7 +53,7 @@ FROM appointments
 
 def appointment_followup(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Which services lead to a deal purchase in the month after the visit."""
-    return appointments.appointment_followup(**read_tables(spark, data_dir, "appointments", "deal_uses"), days=days)
+    return followup.appointment_followup(**read_tables(spark, data_dir, "appointments", "deal_uses"), days=days)
 
 
 APPOINTMENT_FOLLOWUP_SQL = """

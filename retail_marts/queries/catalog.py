@@ -18,6 +18,7 @@ from retail_marts.queries import (
     models,
     newsletters,
     pilot,
+    quality,
     social,
     streams,
     warehouse,
@@ -25,7 +26,7 @@ from retail_marts.queries import (
 )
 
 MODULES = (deals, coupons, members, newsletters, social, appointments, web, pilot, journeys, models)
-MODULES += (exports, warehouse, streams)
+MODULES += (quality, exports, warehouse, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -88,7 +88,8 @@ WITH cards AS (
     UNION ALL SELECT 'appointments', count(*) FROM appointments
 ),
 grouped AS (
-    SELECT *, replace(format('{{:,}}', {rounded("value", "1", 0, half_even=True)}::BIGINT), ',', '.') AS whole FROM cards
+    SELECT *, replace(format('{{:,}}', {rounded("value", "1", 0, half_even=True)}::BIGINT), ',', '.') AS whole
+    FROM cards
 )
 SELECT metric, value,
     coalesce(

@@ -63,7 +63,8 @@ cells AS (
     SELECT export_name, column_name, trim(fields[i], ' ') AS text, {as_number("fields[i]")} AS number
     FROM named LEFT JOIN lines USING (export_name) WHERE NOT list_contains(named.date_columns, column_name)
 )
-SELECT export_name, column_name, count(text) AS filled, count(*) FILTER (regexp_matches(text, '^0[0-9]')) AS leading_zero,
+SELECT export_name, column_name, count(text) AS filled,
+    count(*) FILTER (regexp_matches(text, '^0[0-9]')) AS leading_zero,
     count(text) - count(number) AS not_numeric, filled > 0 AND leading_zero = 0 AND not_numeric = 0 AS is_numeric,
     CASE WHEN is_numeric THEN fsum(number) END AS total
 FROM cells GROUP BY 1, 2
@@ -78,7 +79,8 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_SCHEMA_DRIFT_SQL = f"""
 WITH {INBOX},
 successions AS (
-    SELECT export_name, lag(export_name) OVER (PARTITION BY target_table ORDER BY received, export_name) AS previous_export
+    SELECT export_name,
+        lag(export_name) OVER (PARTITION BY target_table ORDER BY received, export_name) AS previous_export
     FROM export_files WHERE load_mode = 'replace' AND export_name IN (SELECT export_name FROM lines WHERE is_record)
     QUALIFY previous_export IS NOT NULL
 ),

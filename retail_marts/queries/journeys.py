@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.operators import identity, journeys
+from retail_marts.operators import followup, identity, journeys
 from retail_marts.queries.shared_sql import EVENTS, FUNNEL_STEPS, with_sessions
-from retail_marts.sources.tables import read_table
+from retail_marts.sources.tables import read_table, read_tables
 
 
 def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,45 @@ FROM counts JOIN {FUNNEL_STEPS} USING (step)
 """
 
 
+def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where sessions start, and which of those pages lead on to carts and purchases."""
+    return journeys.landing_pages(read_table(spark, data_dir, "web_events"))
+
+
+LANDING_PAGES_SQL = f"""
+SELECT page_path, count(*) AS sessions,
+    avg(if(list_contains(names, 'add_to_cart'), 100, 0)) AS add_to_cart_pct,
+    avg(if(list_contains(names, 'begin_checkout'), 100, 0)) AS begin_checkout_pct,
+    avg(if(list_contains(names, 'purchase'), 100, 0)) AS purchase_pct
+FROM (
+    SELECT first(page_path ORDER BY ts, event_id) AS page_path, list(event_name) AS names
+    FROM {with_sessions(EVENTS)} GROUP BY user_id, session_no
+)
+GROUP BY page_path
+"""
+
+
+def web_followup(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Which traffic sources bring customers who go on to use a member deal within a week."""
+    return followup.web_followup(**read_tables(spark, data_dir, "web_events", "deal_uses"), days=days)
+
+
+WEB_FOLLOWUP_SQL = """
+WITH visits AS (
+    SELECT customer_id, ts::DATE AS day, first(source ORDER BY ts, event_id) AS source
+    FROM web_events WHERE customer_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+),
+outcomes AS (
+    SELECT source, min(date - day) AS wait, sum(revenue) AS revenue
+    FROM visits LEFT JOIN deal_uses u ON u.customer_id = visits.customer_id AND date BETWEEN day AND day + 7
+    GROUP BY visits.customer_id, day, source
+)
+SELECT source, count(*) AS visit_days, count(wait) AS followed, 100 * count(wait) / count(*) AS followed_pct,
+    avg(wait) AS mean_days, coalesce(sum(revenue), 0)::DOUBLE AS revenue
+FROM outcomes GROUP BY source
+"""
+
+
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic source that gets the credit for each web purchase."""
     return journeys.purchase_attribution(read_table(spark, data_dir, "web_events"))

@@ -125,7 +125,8 @@ def member_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MEMBER_GROWTH_MONTHLY_SQL = f"""
 WITH months AS (
-    SELECT {month("signup_date")} AS month, count(*) AS new_members FROM members WHERE signup_date IS NOT NULL GROUP BY 1
+    SELECT {month("signup_date")} AS month, count(*) AS new_members
+    FROM members WHERE signup_date IS NOT NULL GROUP BY 1
 )
 SELECT month, new_members, {percent_even("new_members - base", "base")} AS growth_pct,
     (sum(new_members) OVER (ORDER BY month))::BIGINT AS cumulative_members

@@ -78,7 +78,8 @@ def pilot_uplift(spark: SparkSession, data_dir: str, periods: Pilot = SITE_PILOT
 
 PILOT_UPLIFT_SQL = f"""
 WITH counts AS (
-    SELECT metric, count(*) FILTER (period = 'before') AS before_count, count(*) FILTER (period = 'after') AS after_count
+    SELECT metric, count(*) FILTER (period = 'before') AS before_count,
+        count(*) FILTER (period = 'after') AS after_count
     FROM (
         SELECT event_name AS metric, period FROM {FUNNEL_STEPS} LEFT JOIN {_EVENTS} USING (event_name) WHERE step >= 3
         UNION ALL SELECT 'mobile_sessions', period FROM {_SESSIONS} WHERE list_contains(devices, 'mobile')

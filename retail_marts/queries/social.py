@@ -123,7 +123,8 @@ WITH latest AS (
     QUALIFY row_number() OVER (PARTITION BY platform ORDER BY date DESC, seq DESC) = 1
 )
 SELECT latest.platform, latest.date AS latest_date, latest.followers, base.date AS base_date,
-    base.followers AS base_followers, {percent_even("latest.followers - base.followers", "base.followers")} AS growth_pct
+    base.followers AS base_followers,
+    {percent_even("latest.followers - base.followers", "base.followers")} AS growth_pct
 FROM latest LEFT JOIN follower_counts base ON base.platform = latest.platform AND base.date <= latest.date - 30
 QUALIFY row_number() OVER (PARTITION BY latest.platform ORDER BY base.date DESC, base.seq DESC) = 1
 """
@@ -135,7 +136,8 @@ def post_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POST_REACH_SQL = """
-SELECT post_id, f.date AS snapshot_date, followers, CASE WHEN followers > 0 THEN 100 * views / followers END AS reach_pct
+SELECT post_id, f.date AS snapshot_date, followers,
+    CASE WHEN followers > 0 THEN 100 * views / followers END AS reach_pct
 FROM posts p LEFT JOIN (SELECT * FROM follower_counts WHERE followers IS NOT NULL) f
     ON lower(trim(f.platform, ' ')) = lower(trim(p.platform, ' ')) AND f.date <= p.date
 QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY f.date DESC, seq DESC) = 1

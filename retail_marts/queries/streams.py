@@ -20,16 +20,16 @@ def _job_folder(spark: SparkSession) -> str:
     return str(ScratchFolder(spark, "stream"))
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> DataFrame:
+def _replay(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
     with ScratchFolder(spark, "feed") as feed:
-        return job.catch_up(replay_table(spark, data_dir, table, str(feed)))
+        return job.catch_up(replay_table(spark, data_dir, job.source_table, str(feed)))
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all deal exports, typed as they arrive, with the bad ones quarantined."""
     export_files = read_table(spark, data_dir, "export_files")
     job = DealExportIngest(spark, _job_folder(spark), scratch_warehouse(spark), export_files)
-    return _replay(spark, data_dir, "export_lines", job)
+    return _replay(spark, data_dir, job)
 
 
 _CHECKED_FIELDS = ("customer_id", "date", "discount", "revenue")
@@ -50,7 +50,7 @@ FROM typed
 def stream_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running mart of deal revenue per month and member city."""
     job = CityRevenue(spark, _job_folder(spark), read_table(spark, data_dir, "members"))
-    return _replay(spark, data_dir, "deal_uses", job)
+    return _replay(spark, data_dir, job)
 
 
 STREAM_REVENUE_MONTHLY_SQL = f"""
@@ -63,7 +63,7 @@ GROUP BY 1, 2
 
 def stream_current_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running table of each account's current and peak followers."""
-    return _replay(spark, data_dir, "follower_counts", CurrentFollowers(spark, _job_folder(spark)))
+    return _replay(spark, data_dir, CurrentFollowers(spark, _job_folder(spark)))
 
 
 STREAM_CURRENT_FOLLOWERS_SQL = """
@@ -75,7 +75,7 @@ FROM follower_counts WHERE platform IS NOT NULL AND date IS NOT NULL AND followe
 
 def stream_funnel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of funnel events per hour and device."""
-    return _replay(spark, data_dir, "web_events", HourlyFunnel(spark, _job_folder(spark)))
+    return _replay(spark, data_dir, HourlyFunnel(spark, _job_folder(spark)))
 
 
 STREAM_FUNNEL_HOURLY_SQL = f"""
@@ -86,7 +86,7 @@ FROM {EVENTS} JOIN {FUNNEL_STEPS} USING (event_name) WHERE ts IS NOT NULL GROUP
 
 def stream_web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running table of web sessions."""
-    return _replay(spark, data_dir, "web_events", WebSessions(spark, _job_folder(spark)))
+    return _replay(spark, data_dir, WebSessions(spark, _job_folder(spark)))
 
 
 STREAM_WEB_SESSIONS_SQL = f"""
@@ -99,7 +99,7 @@ FROM {with_sessions(EVENTS)} GROUP BY user_id, session_no
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running list of cart additions to send a reminder about."""
-    return _replay(spark, data_dir, "web_events", AbandonedCarts(spark, _job_folder(spark)))
+    return _replay(spark, data_dir, AbandonedCarts(spark, _job_folder(spark)))
 
 
 STREAM_ABANDONED_CARTS_SQL = f"""

@@ -40,7 +40,8 @@ def _stocked_warehouse(spark: SparkSession, data_dir: str, definitions: list[mar
 
 def import_export(spark: SparkSession, data_dir: str, export_name: str = "members_delta") -> DataFrame:
     """Load any export with inferred types, and describe the table that came of it."""
-    return imports.import_export(scratch_warehouse(spark), _waiting_export(spark, data_dir, export_name)).as_frame(spark)
+    report = imports.import_export(scratch_warehouse(spark), _waiting_export(spark, data_dir, export_name))
+    return report.as_frame(spark)
 
 
 def import_deal_export(spark: SparkSession, data_dir: str, export_name: str = "deals_full") -> DataFrame:

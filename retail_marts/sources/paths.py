@@ -64,6 +64,11 @@ class SharedPath:
         writer.parquet(str(draft))
         draft._rename(self)
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Store rows in this new folder and read them back, so that losing an executor loses none of them."""
+        rows.write.parquet(self.location)
+        return self.spark.read.schema(rows.schema).parquet(self.location)
+
     def _hidden_sibling(self) -> SharedPath:
         return SharedPath(self.spark, f"{self.location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
 
@@ -96,14 +101,9 @@ class ScratchFolder(SharedPath):
         system, path = self._resolve()
         system.delete(path, True)
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Store rows here and read them back: their lineage is cut, and losing an executor loses nothing."""
-        rows.write.parquet(self.location)
-        return self.spark.read.schema(rows.schema).parquet(self.location)
-
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, into scratch space, for a job that reads them several times."""
+    """Compute rows once, into scratch space. This cuts their lineage, for a job that reads them several times."""
     return ScratchFolder(rows.sparkSession, purpose).hold(rows)
 
 

@@ -12,9 +12,8 @@ import hashlib
 import logging
 import re
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
-from typing import Any
 from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
@@ -76,12 +75,18 @@ class Warehouse:
         version, rows = self._current(name), self.table(name)
         if version.details.get("by_month_of") != date_column:
             return rows.where(is_among(month_of(date_column), months))
-        files = self.spark.read.schema(f"{version.details['columns']}, {MONTH_FOLDER} DATE").parquet(str(version.folder))
+        reader = self.spark.read.schema(f"{version.details['columns']}, {MONTH_FOLDER} DATE")
+        files = reader.parquet(str(version.folder))
         return files.where(is_among(F.col(MONTH_FOLDER), months)).select(*map(quoted, rows.columns))
 
-    def notes(self, name: str) -> list[dict[str, Any]]:
-        """What was noted with each version of a table, newest first."""
-        return [version.details.get("notes", {}) for version in self._versions(name).history()]
+    def history(self, name: str) -> list[Version]:
+        """The versions of a table, newest first."""
+        return list(self._versions(name).history())
+
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of any version of a table that has not been cleaned away."""
+        reader = self.spark.read.schema(version.details["columns"]).option("recursiveFileLookup", True)
+        return reader.parquet(version.details.get("location", str(version.folder)))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no current table reads; safe to delete once running queries have finished."""
@@ -106,17 +111,20 @@ class Warehouse:
     def define_view(self, name: str, query: str) -> None:
         self.publish(name, self._versions(name).draft(kind=VIEW, query=query))
 
-    def replace(self, name: str, rows: DataFrame, **options: Any) -> None:
-        """Store rows as a table, with the options of `write_draft`. An old table stays until they are all written."""
-        self.publish(name, self.write_draft(name, rows, **options))
+    def replace(self, name: str, rows: DataFrame, *, by_month_of: str | None = None, source: str | None = None) -> None:
+        """Store rows as a table; see `write_draft` for the options. An old table stays until they are all written."""
+        self.publish(name, self.write_draft(name, rows, by_month_of=by_month_of, source=source))
 
     def write_draft(
-        self, name: str, rows: DataFrame, *, by_month_of: str | None = None, notes: Mapping[str, Any] | None = None
+        self, name: str, rows: DataFrame, *, by_month_of: str | None = None, source: str | None = None
     ) -> Version:
-        """Write a table's next version without showing it, optionally in one folder per month of a date column."""
-        draft = self._versions(name).draft(
-            kind=TABLE, columns=_column_list(rows.schema), by_month_of=by_month_of, notes=dict(notes or {})
-        )
+        """Write a table's next version without showing it.
+
+        `by_month_of` names a date column whose months each get a folder. `source` is kept with the
+        version and says where the rows came from.
+        """
+        columns = _column_list(rows.schema)
+        draft = self._versions(name).draft(kind=TABLE, columns=columns, by_month_of=by_month_of, source=source)
         _writer(rows, draft).parquet(str(draft.folder / "batch=base"))
         return draft
 

@@ -44,7 +44,9 @@ def parse_deal_lines(export_files: DataFrame, export_lines: DataFrame) -> DataFr
 
 
 class DealExportIngest(StreamJob):
-    """Appends good lines to `LOADED_LINES` and bad ones, with their raw text, to `QUARANTINED_LINES`."""
+    """Typed lines of deal exports. Good ones go to `LOADED_LINES`, bad ones with their text to `QUARANTINED_LINES`."""
+
+    source_table = "export_lines"
 
     def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse, export_files: DataFrame):
         """`export_files` must list an export by the time its lines arrive."""

@@ -10,8 +10,9 @@ from retail_marts.streaming.job import UpsertJob
 
 
 class CurrentFollowers(UpsertJob):
-    """One row of state per account. An old count that arrives late is counted but never becomes the current one."""
+    """Current and peak followers per account. An old count that arrives late is counted but never becomes current."""
 
+    source_table = "follower_counts"
     columns = "platform string, date date, followers long, peak_followers long, snapshots long"
     keys = ("platform",)
     output_mode = "update"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from retail_marts.sources.keyed_table import KeyedTable
 from retail_marts.sources.paths import SharedPath
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting_a_query = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query with a folder for its checkpoint and tables. Use the same folder again to resume."""
 
+    source_table: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -46,7 +53,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", str(self.folder / "_checkpoint"))
             .foreachBatch(self._store_once)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_defaults(stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through all that has arrived, stop, and return the `result`."""
@@ -84,8 +92,8 @@ class UpsertJob(StreamJob):
 def first_deliveries(web_events: DataFrame, max_lateness: timedelta | None) -> DataFrame:
     """A stream of events without the ones that are delivered again.
 
-    By default every id is remembered, so nothing is ever too late; run that on the RocksDB state
-    store. With `max_lateness`, older ids are forgotten and events later than that are dropped.
+    By default every id is remembered, on disk, so nothing is ever too late. With `max_lateness` the
+    state is bounded: older ids are forgotten, and events later than that are dropped.
     """
     if max_lateness is None:
         return web_events.dropDuplicates(["event_id"])
@@ -95,3 +103,26 @@ def first_deliveries(web_events: DataFrame, max_lateness: timedelta | None) -> D
         .dropDuplicates(["event_id", "event_time"])
         .drop("event_time")
     )
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a query keeps for the life of its checkpoint, wherever the session has not chosen any.
+
+    State belongs on disk and not on the heap, and adaptive execution cannot resize its partitions later.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting_a_query:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

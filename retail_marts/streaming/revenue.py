@@ -22,6 +22,7 @@ class CityRevenue(UpsertJob):
     per customer, then joined, then added to the totals it touches.
     """
 
+    source_table = "deal_uses"
     columns = "month date, city string, uses long, revenue decimal(38, 2), discount decimal(38, 2)"
     keys = ("month", "city")
 

@@ -27,6 +27,7 @@ ONE_DAY = timedelta(days=1)
 class HourlyFunnel(UpsertJob):
     """Funnel events per hour, device and step. See `first_deliveries` for `max_lateness`."""
 
+    source_table = "web_events"
     columns = "hour_start timestamp_ntz, device string, event_name string, events long"
     keys = ("hour_start", "device", "event_name")
     output_mode = "update"
@@ -54,6 +55,7 @@ class WebSessions(UpsertJob):
     reports, and merged with the stored sessions of the browsers in it.
     """
 
+    source_table = "web_events"
     columns = (
         "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, "
         "events long, page_views long, purchases long, engaged boolean"
@@ -119,6 +121,7 @@ class AbandonedCarts(UpsertJob):
     Neither table is changed by an event that comes twice, so no ids have to be remembered.
     """
 
+    source_table = "web_events"
     columns = "event_id long, user_id long, ts timestamp_ntz, page_path string, customer_id long, abandoned boolean"
     keys = ("event_id",)
 
@@ -138,11 +141,11 @@ class AbandonedCarts(UpsertJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Nothing in the batch reaches further back than a day, so Parquet can skip the history before that.
         first_day = F.lit(batch.agg(F.date_sub(F.min("ts").cast("date"), 1)).first()[0]).cast("date")
-        days_in_reach = F.isnull("day") | (F.col("day") >= first_day)
-        self.purchase_days.upsert(batch_id, _changed_purchase_days(batch, self.purchase_days.read().where(days_in_reach)))
+        in_reach = F.isnull("day") | (F.col("day") >= first_day)
+        self.purchase_days.upsert(batch_id, _changed_purchase_days(batch, self.purchase_days.read().where(in_reach)))
 
         undecided = self.table.read().where(~F.col("abandoned") | (F.col("ts") >= first_day.cast("timestamp_ntz")))
-        self.table.upsert(batch_id, _changed_additions(batch, undecided, self.purchase_days.read().where(days_in_reach)))
+        self.table.upsert(batch_id, _changed_additions(batch, undecided, self.purchase_days.read().where(in_reach)))
 
     def result(self) -> DataFrame:
         return self.table.read().where("abandoned").drop("abandoned")

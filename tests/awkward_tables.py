@@ -21,6 +21,7 @@ CUSTOMERS = [None, None, -1, 0, 7, 7, 7, 7, *range(1, 40)]
 COUNTS = [None, 0, 0, 1, 1, 3, 8, 16, 80, 200, 2000, -16]
 AMOUNTS = [None, "0.00", "0.01", "-0.01", "1.00", "2.01", "-5.00", "12.50", "1234.50"]
 EDGE_DAYS = [date(2025, 6, 30) - timedelta(days) for days in (-20, -1, 0, 6, 7, 13, 14, 29, 30, 31, 90, 91, 365, 366)]
+MEMBER_DATES = ["signup_date", "first_purchase", "last_purchase"]
 
 DATE_FIELDS = ["7-5-2025", " 07-05-2025 ", "30-6-2025", "1-1-2024", "29-02-2024", "29-02-2025", "2025-05-07"]
 DATE_FIELDS += ["7-5-25", "7-5-2025 10:00", "007-5-2025", "1-1-0000", "", " "]
@@ -88,7 +89,8 @@ def web_events(chance: random.Random) -> list[dict]:
 
 def _shop_tables(chance: random.Random) -> dict[str, list[dict]]:
     def day() -> date | None:
-        return chance.choice([None, *EDGE_DAYS, *(date(2023, 1, 1) + timedelta(chance.randrange(910)) for _ in range(15))])
+        any_day = date(2023, 1, 1) + timedelta(chance.randrange(910))
+        return chance.choice([None, *EDGE_DAYS, *[any_day] * 15])
 
     def rows(count: int, **pools: list) -> list[dict]:
         drawn = [{name: chance.choice(pool) if pool else day() for name, pool in pools.items()} for _ in range(count)]
@@ -101,15 +103,16 @@ def _shop_tables(chance: random.Random) -> dict[str, list[dict]]:
     coupon_counts = dict.fromkeys(["sent", "redeemed", "expired", "outstanding"], COUNTS)
     mail_counts = dict.fromkeys(["sent", "opens", "clicks", "bounces", "unsubscribers"], COUNTS)
     post_values = dict.fromkeys(["likes", "views", "comments", "shares", "saves"], COUNTS)
-    post_values |= {"watch_time": [None, 1.5, 7.0], "skip_rate": [None, 20.0, float("nan")]}
+    post_values |= {"title": TEXTS, "watch_time": [None, 1.5, 7.0], "skip_rate": [None, 20.0, float("nan")]}
     amounts = {"discount": AMOUNTS, "revenue": AMOUNTS}
+    codes = [*TEXTS, "HELLO-05"]
     answers = [None, "", "Ja", " JA ", "Nee", "nee", "misschien"]
     return {
         "deal_uses": rows(250, customer_id=CUSTOMERS, date=days, pricing_code=TEXTS, category=few, **amounts),
-        "members": rows(45, customer_id=CUSTOMERS, city=TEXTS, signup_date=days, first_purchase=days, last_purchase=days),
-        "coupons": rows(80, date=DATE_FIELDS, coupon_code=[*TEXTS, "HELLO-05"], campaign=few, **coupon_counts, **amounts),
+        "members": rows(45, customer_id=CUSTOMERS, city=TEXTS, **dict.fromkeys(MEMBER_DATES, days)),
+        "coupons": rows(80, date=DATE_FIELDS, coupon_code=codes, campaign=few, **coupon_counts, **amounts),
         "newsletters": rows(80, date=days, campaign=TEXTS, **mail_counts),
-        "posts": numbered("post_id", rows(150, date=days, platform=accounts, post_type=TEXTS, title=TEXTS, **post_values)),
+        "posts": numbered("post_id", rows(150, date=days, platform=accounts, post_type=TEXTS, **post_values)),
         "follower_counts": numbered("seq", rows(70, date=days, platform=accounts, followers=COUNTS)),
         "appointments": rows(130, customer_id=CUSTOMERS, date=days, service=TEXTS, cancelled=answers, category=few),
         "till_sales": rows(90, customer_id=CUSTOMERS, revenue=AMOUNTS),
@@ -126,8 +129,7 @@ def _inbox(chance: random.Random) -> tuple[list[dict], list[dict]]:
     posts |= {"likes": ["1", "2,5", "1.000"], "views": COUNT_FIELDS}
     posts |= dict.fromkeys(["comments", "shares", "saves"], CLEAN_COUNT_FIELDS)
     posts |= {"watch_time": AMOUNT_FIELDS, "skip_rate": [""]}
-    member_dates = ["signup_date", "first_purchase", "last_purchase"]
-    members = {"customer_id": COUNT_FIELDS, "city": TEXT_FIELDS, **dict.fromkeys(member_dates, DATE_FIELDS)}
+    members = {"customer_id": COUNT_FIELDS, "city": TEXT_FIELDS, **dict.fromkeys(MEMBER_DATES, DATE_FIELDS)}
     bookings = {"customer_id": ["", "7", "x"], "date": ["30-6-2025", ""], "service": ["a", " "]}
     bookings |= {"cancelled": ["Ja", ""], "category": ["a", ""]}
     coupons = {"date": DATE_FIELDS, "coupon_code": TEXT_FIELDS, "campaign": ["a", ""]}
@@ -146,7 +148,7 @@ def _inbox(chance: random.Random) -> tuple[list[dict], list[dict]]:
         ("newsletters_full", "newsletters", "replace", mailings, ["date"]),
         ("posts_v1", "posts", "replace", {**without(posts, "saves"), "shares": TEXT_FIELDS}, ["date"]),
         ("posts_full", "posts", "replace", posts, ["date"]),
-        ("members_delta", "members", "merge", {**members, "postcode": ["0123", "4567"]}, member_dates),
+        ("members_delta", "members", "merge", {**members, "postcode": ["0123", "4567"]}, MEMBER_DATES),
         ("appointments_recent", "appointments", "merge", bookings, ["date"]),
         ("coupons: week 1/2", "coupons", "append", coupons, []),
         ("coupons_second", "coupons", "append", coupons, []),

@@ -1,8 +1,10 @@
 """The command line, run in this process. All files here are made up."""
 
+from datetime import date
+
 from retail_marts.cli import main
 from retail_marts.sources.warehouse import Warehouse
-from tests.support import write_csv
+from tests.support import write_csv, write_table
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -35,3 +37,10 @@ def test_a_warehouse_is_kept_from_command_to_command(spark, small_data, tmp_path
     assert main(["check", root]) == 1
     assert main(["import", root, str(tmp_path / "absent.csv"), "posts"]) == 1
     assert "revenue_by_segment is broken" in caplog.text and "missing or unreadable" in caplog.text
+
+
+def test_a_stream_catches_up_with_its_landing_folder(spark, tmp_path, capsys):
+    count = {"seq": 1, "date": date(2025, 6, 1), "platform": "kite", "followers": 4321}
+    write_table(tmp_path / "landing" / "first.parquet", "follower_counts", [count])
+    assert main(["stream", "followers", str(tmp_path / "landing"), str(tmp_path / "job")]) == 0
+    assert "4321" in capsys.readouterr().out

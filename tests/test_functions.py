@@ -3,6 +3,7 @@ import random
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from itertools import compress
 
 import pytest
 from hypothesis import given, settings
@@ -83,7 +84,7 @@ def test_csv_lines_survive_a_round_trip(spark, cases):
         F.rlike(line, csv_lines.blank_line_pattern(F.col("checked"), sep)),
     )
     assert tuples(read_back) == [
-        (fields, len(fields), not any(field.strip(" ") and counts for field, counts in zip(fields, checked, strict=False)))
+        (fields, len(fields), not any(field.strip(" ") for field in compress(fields, checked)))
         for fields, _, _, checked in cases
     ]
 

@@ -39,9 +39,10 @@ def test_walks_have_no_length_limit(spark):
 def test_components_of_long_chains_and_stars(spark, max_edges_in_memory):
     nodes = random.Random(0).sample(range(-5000, 5000), 1300)
     chain, star, pairs = nodes[:1000], nodes[1000:1200], list(zip(nodes[1200::2], nodes[1201::2], strict=True))
-    edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairs, *pairs]
+    links = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairs, *pairs]
+    edges = literal_rows(spark, links, "a long, b long")
     groups = defaultdict(set)
-    for node, component in tuples(connected_components(literal_rows(spark, edges, "a long, b long"), max_edges_in_memory)):
+    for node, component in tuples(connected_components(edges, max_edges_in_memory)):
         groups[component].add(node)
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, [chain, star, *pairs]))
 

@@ -70,7 +70,7 @@ def test_any_header_and_any_real_date_can_be_stored(warehouse, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "content"),
-    [("missing.csv", None), ("empty.csv", b""), ("header.csv", b"a;b"), ("blank.csv", b"a;b\n;\n"), ("bad.csv.gz", b"a")],
+    [("gone.csv", None), ("empty.csv", b""), ("head.csv", b"a;b"), ("blank.csv", b"a;b\n;\n"), ("bad.csv.gz", b"a")],
 )
 def test_an_export_with_nothing_to_load_leaves_the_table_as_it_was(spark, warehouse, tmp_path, name, content):
     warehouse.replace("raw.things", spark.range(2))
@@ -101,7 +101,7 @@ def test_a_stopped_backlog_resumes_and_reports_as_if_it_had_not_stopped(warehous
     publish = Warehouse.publish
 
     def publish_until_third(self, name, draft):
-        (stop if draft.details["notes"]["export"] == "third" else publish)(self, name, draft)
+        (stop if draft.details["source"] == "third" else publish)(self, name, draft)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "publish", publish_until_third)
@@ -122,7 +122,8 @@ def test_malformed_lines_are_set_aside_for_review(spark, warehouse):
     lines = dict(enumerate(["1;2;", '"1;2";3', "1;2;3;4", " ;;note", "1;2;"]))
     report = imports.validate_exports(warehouse, *inbox(spark, "a;b;", lines))
     assert tuples(report) == [("e", 2, 1, 5, 1, 1, 1, 2, 1, True)]
-    assert_same_rows(warehouse.table(imports.MALFORMED_LINES), [("e", 1, "short", lines[1]), ("e", 2, "long", lines[2])])
+    set_aside = warehouse.table(imports.MALFORMED_LINES)
+    assert_same_rows(set_aside, [("e", 1, "short", lines[1]), ("e", 2, "long", lines[2])])
 
 
 def test_the_import_query_describes_the_stored_columns(spark, awkward_data):

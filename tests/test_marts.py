@@ -19,6 +19,10 @@ STANDARD = {mart.name: mart for mart in marts.standard_marts(TODAY)}
 SQL = {name: plain_sql(query) for name, query in all_queries().items()} | {"staged_newsletters": "FROM newsletters"}
 
 
+def copy_of(source: str, name: str) -> Mart:
+    return Mart(name, TABLE, lambda rows: rows, [source])
+
+
 def assert_all_match_their_sql(spark, frames, data_dir):
     with JobPool(spark) as pool:
         list(pool.map(lambda name: assert_matches_sql(frames[name], SQL[name], data_dir), frames))
@@ -46,8 +50,8 @@ def test_tables_stay_frozen_while_views_follow_the_raw_tables(spark, warehouse):
 
 
 def test_a_refresh_stops_at_the_first_failing_mart_and_a_rerun_completes(spark, warehouse):
-    first, second, third = (Mart(name, TABLE, lambda rows: rows, ["raw.things"]) for name in ("first", "second", "third"))
-    fourth = Mart("fourth", TABLE, lambda rows: rows, ["mart.second"])
+    first, second, third = (copy_of("raw.things", name) for name in ("first", "second", "third"))
+    fourth = copy_of("mart.second", "fourth")
     warehouse.replace("raw.things", spark.range(1))
     marts.build_marts(warehouse, [first, second, third, fourth])
 
@@ -74,7 +78,8 @@ def test_marts_read_amounts_that_an_import_left_as_text(warehouse, tmp_path):
 def test_the_health_check_reports_every_broken_view(spark, warehouse):
     warehouse.replace("raw.things", spark.range(1, 2).selectExpr("id", "id AS other"))
     queries = {"a_lost_column": "other", "b_fails_on_data": "assert_true(id > 0) IS NULL AS fine", "c_sound": "id"}
-    marts.build_marts(warehouse, [Mart.from_sql(n, VIEW, f"SELECT {q} FROM {{raw.things}}") for n, q in queries.items()])
+    views = [Mart.from_sql(name, VIEW, f"SELECT {column} FROM {{raw.things}}") for name, column in queries.items()]
+    marts.build_marts(warehouse, views)
     warehouse.replace("raw.things", spark.range(1))
     for restart in (False, True):
         lost, failing, sound = marts.mart_health_check(reopened(warehouse) if restart else warehouse).collect()

@@ -148,8 +148,11 @@ def test_recommendations_fall_back_on_popularity_and_run_out(spark, max_deals_in
 
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, large_data):
     days = models.revenue_forecast(spark, large_data).toPandas()
-    recent = "SELECT category, sum(revenue)::DOUBLE / 28 FROM deal_uses WHERE date BETWEEN '2025-05-04' AND '2025-05-31'"
-    baseline = days.category.map(dict(sql_rows(f"{recent} GROUP BY 1", large_data))).fillna(0)
+    recent = """
+        SELECT category, sum(revenue)::DOUBLE / 28 FROM deal_uses
+        WHERE date BETWEEN '2025-05-04' AND '2025-05-31' GROUP BY 1
+    """
+    baseline = days.category.map(dict(sql_rows(recent, large_data))).fillna(0)
     assert (days.forecast - days.actual).abs().mean() <= 0.7 * (baseline - days.actual).abs().mean()
 
 

@@ -1,18 +1,20 @@
 """Properties of the physical plans that decide whether a report still works on a large cluster."""
 
+import inspect
 import re
 
 import pytest
 from pyspark.sql import DataFrame
 
 from retail_marts.operators import journeys
-from retail_marts.queries import appointments, coupons, deals, members, newsletters, pilot, social, web
+from retail_marts.queries import appointments, coupons, deals, members, newsletters, pilot, quality, social, web
 from retail_marts.queries.catalog import all_queries
 from retail_marts.sources.tables import read_table
 
-REPORT_MODULES = {module.__name__ for module in (appointments, coupons, deals, members, newsletters, pilot, social, web)}
-REPORTS = {name: query for name, query in all_queries().items() if query.__module__ in REPORT_MODULES}
-JOURNEYS = [journeys.ordered_session_funnel, journeys.purchase_attribution, journeys.page_moves, journeys.source_moves]
+REPORT_MODULES = (appointments, coupons, deals, members, newsletters, pilot, quality, social, web)
+REPORTS = {name: query for name, query in all_queries().items() if inspect.getmodule(query) in REPORT_MODULES}
+JOURNEYS = [journeys.ordered_session_funnel, journeys.purchase_attribution, journeys.landing_pages]
+JOURNEYS += [journeys.page_moves, journeys.source_moves]
 
 # Groupings in which one group may hold a third of a table. The kiosks' browser has a single endless session.
 HOT_GROUPINGS = [{"user_id", "period", "session_no"}]

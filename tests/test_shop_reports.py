@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from retail_marts.operators import appointments, coupons, deals, followers, home, members, newsletters, retention, social
+from retail_marts.operators import coupons, deals, followers, followup, home, members, newsletters, retention, social
 from retail_marts.operators.cleaning import stage_newsletters
 from retail_marts.periods import Period
 from tests.support import assert_same_rows, frame, tuples
@@ -51,13 +51,14 @@ def test_the_home_page_compares_a_lone_month_with_itself(spark):
 
 def test_a_customer_listed_twice_counts_a_sale_twice_and_strangers_count_once(spark):
     sales = frame(spark, "till_sales", [{"customer_id": customer, "revenue": "10.00"} for customer in (1, 2, None)])
-    segments = frame(spark, "customer_segments", [{"customer_id": customer, "segment": "x"} for customer in (1, 1, None)])
+    segments = frame(spark, "customer_segments", [{"customer_id": n, "segment": "x"} for n in (1, 1, None)])
     assert_same_rows(deals.revenue_by_segment(sales, segments), [("x", 20.0), (None, 20.0)])
 
 
 def test_coupon_rates_round_ties_up_and_newsletter_rates_to_even(spark):
     assert coupons.coupon_kpis(frame(spark, "coupons", [{"sent": 16, "redeemed": 1}])).first().redemption_pct == 6.3
-    assert newsletters.newsletter_rates(frame(spark, "newsletters", [{"sent": 16, "opens": 1}])).first().open_rate == 6.2
+    mailing = frame(spark, "newsletters", [{"sent": 16, "opens": 1}])
+    assert newsletters.newsletter_rates(mailing).first().open_rate == 6.2
 
 
 def test_the_scorecard_needs_positive_divisors_and_no_discount_column(spark):
@@ -167,5 +168,5 @@ def test_follower_growth_uses_the_latest_count_and_the_range_the_highest(spark):
 def test_a_follow_up_runs_from_the_day_of_a_kept_appointment_to_thirty_days_later(spark):
     bookings = [{"customer_id": 1, "date": days_ago(40), "cancelled": answer} for answer in ("Nee", None, " JA ")]
     uses = [{"customer_id": 1, "date": days_ago(days), "revenue": "1.00"} for days in (41, 40, 10, 9)]
-    followup = appointments.appointment_followup(frame(spark, "appointments", bookings), frame(spark, "deal_uses", uses))
-    assert tuples(followup) == [(None, 2, 2, 100.0, 0.0, 4.0)]
+    bookings, uses = frame(spark, "appointments", bookings), frame(spark, "deal_uses", uses)
+    assert tuples(followup.appointment_followup(bookings, uses)) == [(None, 2, 2, 100.0, 0.0, 4.0)]

@@ -53,7 +53,8 @@ def test_the_catalog_goes_back_to_the_old_table_if_publishing_fails(spark, wareh
 
 def test_a_batch_is_appended_once_and_only_with_the_same_columns(spark, warehouse):
     warehouse.replace("raw.things", spark.range(1))
-    assert [warehouse.append("raw.things", spark.range(1), batch) for batch in ("a/1", "a/1", "a 2")] == [True, False, True]
+    appended = [warehouse.append("raw.things", spark.range(1), batch) for batch in ("a/1", "a/1", "a 2")]
+    assert appended == [True, False, True]
     assert tuples(warehouse.table("raw.things")) == [(0,)] * 3
     with pytest.raises(SchemaMismatchError):
         warehouse.append("raw.things", spark.range(1).selectExpr("id", "id AS extra"), "wider")

@@ -33,26 +33,26 @@ def deliver(spark, tmp_path):
     """Lands rows as a new file and lets a newly made job, as after a restart, catch up with them."""
     numbers = count()
 
-    def deliver(job_type, table: str, rows: list[dict], *arguments) -> list[tuple]:
-        write_table(tmp_path / "landing" / f"{next(numbers)}.parquet", table, rows)
+    def deliver(job_type, rows: list[dict], *arguments) -> list[tuple]:
+        write_table(tmp_path / "landing" / f"{next(numbers)}.parquet", job_type.source_table, rows)
         job = job_type(spark, str(tmp_path / "job"), *arguments)
-        return tuples(job.catch_up(watch_folder(spark, str(tmp_path / "landing"), table)))
+        return tuples(job.catch_up(watch_folder(spark, str(tmp_path / "landing"), job.source_table)))
 
     return deliver
 
 
 def test_a_late_event_joins_two_sessions_and_leaves_no_outdated_row(deliver):
-    apart = deliver(WebSessions, "web_events", [event(1, 0), event(2, 60, "purchase"), event(3, 500)])
+    apart = deliver(WebSessions, [event(1, 0), event(2, 60, "purchase"), event(3, 500)])
     untouched = (1, at(500), at(500), 1, 1, 0, False)
     assert_same_rows(apart, [(1, at(0), at(0), 1, 1, 0, False), (1, at(60), at(60), 1, 0, 1, True), untouched])
-    assert_same_rows(deliver(WebSessions, "web_events", [event(1, 0)]), apart)
-    joined = deliver(WebSessions, "web_events", [event(4, 30), event(5, -30)])
+    assert_same_rows(deliver(WebSessions, [event(1, 0)]), apart)
+    joined = deliver(WebSessions, [event(4, 30), event(5, -30)])
     assert_same_rows(joined, [(1, at(-30), at(60), 4, 3, 1, True), untouched])
 
 
 def test_a_cart_is_abandoned_after_a_day_and_cleared_by_a_late_purchase(deliver):
     def abandoned_after(*events: dict) -> list[int]:
-        return sorted(row[0] for row in deliver(AbandonedCarts, "web_events", list(events)))
+        return sorted(row[0] for row in deliver(AbandonedCarts, list(events)))
 
     carts = [event(1, 0, "add_to_cart"), event(2, 0, "add_to_cart", user=2)]
     assert abandoned_after(*carts, event(3, 24 * 60, user=9)) == []
@@ -64,8 +64,8 @@ def test_a_cart_is_abandoned_after_a_day_and_cleared_by_a_late_purchase(deliver)
 @pytest.mark.parametrize(("max_lateness", "events_at_noon"), [(None, 2), (timedelta(days=1), 1)])
 def test_late_events_count_unless_a_limit_is_set(deliver, max_lateness, events_at_noon):
     weeks_later = 21 * 24 * 60
-    deliver(HourlyFunnel, "web_events", [event(1, 0), event(2, weeks_later)], max_lateness)
-    counts = deliver(HourlyFunnel, "web_events", [event(1, 0), event(2, weeks_later), event(3, 59)], max_lateness)
+    deliver(HourlyFunnel, [event(1, 0), event(2, weeks_later)], max_lateness)
+    counts = deliver(HourlyFunnel, [event(1, 0), event(2, weeks_later), event(3, 59)], max_lateness)
     assert_same_rows(counts, [(NOON, None, "page_view", events_at_noon), (at(weeks_later), None, "page_view", 1)])
 
 
@@ -73,14 +73,15 @@ def test_an_old_follower_count_is_counted_but_not_current(deliver):
     def count_of(seq: int, day: int, followers: int) -> list[dict]:
         return [{"seq": seq, "date": date(2025, 6, day), "platform": "kite", "followers": followers}]
 
-    deliver(CurrentFollowers, "follower_counts", count_of(1, 20, 100))
-    assert deliver(CurrentFollowers, "follower_counts", count_of(2, 1, 500)) == [("kite", date(2025, 6, 20), 100, 500, 2)]
+    deliver(CurrentFollowers, count_of(1, 20, 100))
+    current = deliver(CurrentFollowers, count_of(2, 1, 500))
+    assert current == [("kite", date(2025, 6, 20), 100, 500, 2)]
 
 
 def test_bad_deal_lines_are_quarantined_with_their_raw_text(spark, warehouse, deliver):
-    listing = {"export_name": "e", "target_table": "deal_uses", "sep": ",", "header": "revenue,deal", "date_columns": []}
+    listing = {"export_name": "e", "target_table": "deal_uses", "sep": ",", "header": "revenue,deal"}
     lines = [{"line_id": n, "export_name": "e", "line": text} for n, text in enumerate(['1.5,"a,""b"""', "n/a,c", ","])]
-    deliver(DealExportIngest, "export_lines", lines, warehouse, frame(spark, "export_files", [listing]))
+    deliver(DealExportIngest, lines, warehouse, frame(spark, "export_files", [listing]))
     assert tuples(warehouse.table(LOADED_LINES).select("revenue", "deal")) == [(1.5, 'a,"b"')]
     assert tuples(warehouse.table(QUARANTINED_LINES).select("revenue", "deal", "line")) == [(None, "c", "n/a,c")]
 
@@ -88,15 +89,15 @@ def test_bad_deal_lines_are_quarantined_with_their_raw_text(spark, warehouse, de
 def test_every_job_survives_a_crash_between_storing_a_batch_and_committing_it(spark, tmp_path, awkward_data):
     ingest_arguments = Warehouse(spark, str(tmp_path / "warehouse")), read_table(spark, awkward_data, "export_files")
     jobs = [
-        (DealExportIngest, ingest_arguments, "export_lines", streams.STREAM_EXPORT_INGEST_SQL),
-        (CityRevenue, [read_table(spark, awkward_data, "members")], "deal_uses", streams.STREAM_REVENUE_MONTHLY_SQL),
-        (CurrentFollowers, [], "follower_counts", streams.STREAM_CURRENT_FOLLOWERS_SQL),
-        (HourlyFunnel, [], "web_events", streams.STREAM_FUNNEL_HOURLY_SQL),
-        (WebSessions, [], "web_events", streams.STREAM_WEB_SESSIONS_SQL),
-        (AbandonedCarts, [], "web_events", streams.STREAM_ABANDONED_CARTS_SQL),
+        (DealExportIngest, ingest_arguments, streams.STREAM_EXPORT_INGEST_SQL),
+        (CityRevenue, [read_table(spark, awkward_data, "members")], streams.STREAM_REVENUE_MONTHLY_SQL),
+        (CurrentFollowers, [], streams.STREAM_CURRENT_FOLLOWERS_SQL),
+        (HourlyFunnel, [], streams.STREAM_FUNNEL_HOURLY_SQL),
+        (WebSessions, [], streams.STREAM_WEB_SESSIONS_SQL),
+        (AbandonedCarts, [], streams.STREAM_ABANDONED_CARTS_SQL),
     ]
 
-    def crash_and_resume(job_type, arguments, table, sql):
+    def crash_and_resume(job_type, arguments, sql):
         class Crashing(job_type):
             def store(self, batch, batch_id):
                 super().store(batch, batch_id)
@@ -104,7 +105,7 @@ def test_every_job_survives_a_crash_between_storing_a_batch_and_committing_it(sp
                     stop()
 
         folder = tmp_path / job_type.__name__
-        stream = replay_table(spark, awkward_data, table, str(folder / "feed"), batches=3)
+        stream = replay_table(spark, awkward_data, job_type.source_table, str(folder / "feed"), batches=3)
         with pytest.raises(StreamingQueryException, match="simulated stop"):
             Crashing(spark, str(folder), *arguments).catch_up(stream)
         assert_matches_sql(job_type(spark, str(folder), *arguments).catch_up(stream), sql, awkward_data)

@@ -52,7 +52,8 @@ def test_an_overlapping_appointment_export_adds_only_what_is_missing(spark, ware
 
     def merge(*services: str) -> list[tuple]:
         export = CsvExport(write_csv(tmp_path / "recent.csv", "service", *services), "appointments")
-        return tuples(updates.merge_appointment_export(reopened(warehouse), export).select("service", "copies", "added"))
+        merged = updates.merge_appointment_export(reopened(warehouse), export)
+        return tuples(merged.select("service", "copies", "added"))
 
     assert_same_rows(merge("kept", "grown", "grown", "grown"), [("kept", 2, 0), ("grown", 3, 2)])
     assert_same_rows(merge("kept", "grown", "grown", "grown"), [("kept", 2, 0), ("grown", 3, 0)])

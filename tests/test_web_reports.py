@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from itertools import count, pairwise, takewhile
+from itertools import pairwise, takewhile
 
 import numpy as np
 import pytest
@@ -19,7 +19,7 @@ JUNE = Period(date(2025, 6, 1), date(2025, 6, 30))
 
 
 def events(spark, rows):
-    return frame(spark, "web_events", [{"event_id": n, "ts": NOON, "user_id": 1, **row} for n, row in zip(count(), rows)])
+    return frame(spark, "web_events", [{"event_id": n, "ts": NOON, "user_id": 1, **row} for n, row in enumerate(rows)])
 
 
 def sessions_of(rows: list[dict], gap: timedelta = timedelta(minutes=30)) -> dict[int, list[list[dict]]]:
