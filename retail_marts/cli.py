@@ -17,6 +17,8 @@ from retail_marts.plans import imports, marts, snapshot, updates
 from retail_marts.queries.catalog import all_queries
 from retail_marts.session import build_session
 from retail_marts.sources.csv_export import CsvExport, ExportError
+from retail_marts.sources.inbox import unpack_exports
+from retail_marts.sources.paths import ScratchFolder
 from retail_marts.sources.tables import MissingTableError, read_table, read_tables
 from retail_marts.sources.warehouse import TABLE, VIEW, Warehouse
 from retail_marts.streaming.deal_exports import DealExportIngest
@@ -32,7 +34,7 @@ MERGES = {"members": updates.merge_member_export, "appointments": updates.merge_
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if it stopped, refused a batch or found a broken view."""
+    """Run a command. The exit status is 1 if it stopped, refused an export or found a broken view."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -77,6 +79,24 @@ def import_csv(options: Namespace) -> bool:
     return _all_ok(findings)
 
 
+def validate(options: Namespace) -> bool:
+    """Check the inbox of waiting exports, and set malformed lines aside in the warehouse."""
+    inbox = read_tables(_spark(options), options.data_dir, "export_files", "export_lines")
+    imports.validate_exports(_warehouse(options), **inbox).orderBy("export_name").show(1000, truncate=False)
+    return True
+
+
+def backlog(options: Namespace) -> bool:
+    """Import all full exports that wait in the inbox, oldest first."""
+    spark = _spark(options)
+    listing, lines = read_tables(spark, options.data_dir, "export_files", "export_lines").values()
+    with ScratchFolder(spark, "exports") as folder:
+        exports = unpack_exports(listing.where("load_mode = 'replace'"), lines, str(folder))
+        attempts = imports.import_backlog(_warehouse(options), exports)
+    attempts.show(1000, truncate=False)
+    return attempts.where("status = 'refused'").isEmpty()
+
+
 def append_csv(options: Namespace) -> bool:
     """Append the CSV batches that fit a raw table, and rebuild all marts."""
     batches = [CsvExport(path, options.table, sep=options.sep) for path in options.csv]
@@ -191,6 +211,8 @@ def _parser() -> ArgumentParser:
     importing.add_argument("--schema", default="raw", help="the layer to load into (default: %(default)s)")
     importing.add_argument("--date-columns", nargs="*", default=[], metavar="COLUMN")
     importing.add_argument("--no-refresh", action="store_true", help="only load; for filling a new warehouse")
+    command("validate", validate, store).add_argument("data_dir")
+    command("backlog", backlog, store).add_argument("data_dir")
     appending = command("append", append_csv, store, today, dialect, extras)
     appending.add_argument("csv", nargs="+")
     appending.add_argument("table")

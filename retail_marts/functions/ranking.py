@@ -32,16 +32,17 @@ def number_rows_sql(relation: str, sort_key: str, min_rows_per_range: int = MIN_
     """
     highest_cut_hash = 2**64 // min_rows_per_range - 2**63 - 1
     steps = ", ".join(str(2**bit) for bit in reversed(range(SEARCH_STEPS)))
-    cuts_passed = f"aggregate(array({steps}), 0, (at, step) -> at + if(get(cuts, at + step - 1) <= key, step, 0))"
-    # `transform` only names the key, which would otherwise be computed anew in every step of the search.
+    cuts_passed = f"aggregate(array({steps}), 0, (at, step) -> at + if(get(cuts, at + step - 1) <= sort_key, step, 0))"
+    # The generator keeps the key apart from the search. In a shared projection, Spark would either
+    # compute the key anew in every step or copy all the cuts into every row.
     return f"""
-        WITH keyed AS (SELECT *, struct({sort_key}) AS sort_key FROM {relation}),
+        WITH keyed AS (SELECT *, explode(array(struct({sort_key}))) AS sort_key FROM {relation}),
         cuts AS (
             SELECT sort_key FROM keyed WHERE xxhash64(sort_key) <= {highest_cut_hash}
             ORDER BY xxhash64(sort_key), sort_key LIMIT {2**SEARCH_STEPS - 1}
         ),
         ranged AS (
-            SELECT * EXCEPT (cuts), transform(array(sort_key), key -> {cuts_passed})[0] AS key_range
+            SELECT * EXCEPT (cuts), {cuts_passed} AS key_range
             FROM (SELECT *, (SELECT sort_array(collect_list(sort_key)) FROM cuts) AS cuts FROM keyed)
         ),
         shifts AS (

@@ -20,7 +20,8 @@ EXPORT_NAMES = {"newsletters": {"sent": "dispatched", "opens": "opened", "unsubs
 
 def drop_unnamed_columns(lines: DataFrame) -> DataFrame:
     """Drop a spreadsheet's padding columns, whatever notes they hold."""
-    return lines.drop(*(name for name in lines.columns if re.fullmatch(r"_c\d+| +\d*", name)))
+    # Spark makes up a name from the position for an empty header field, and adds the position to a repeated one.
+    return lines.drop(*(name for at, name in enumerate(lines.columns) if re.fullmatch(f"_c{at}| +({at})?", name)))
 
 
 def drop_blank_records(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ busiest browser has only 48 slots a day.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 from datetime import timedelta
 from functools import cached_property
 
@@ -21,6 +22,7 @@ from retail_marts.periods import Period, Pilot
 from retail_marts.sources.paths import SharedPath
 
 SESSION_GAP = timedelta(minutes=30)
+SECONDS_PER_DAY = 24 * 60 * 60
 
 # The events of the checkout funnel, in order.
 FUNNEL_STEPS = ("page_view", "view_item", "add_to_cart", "begin_checkout", "purchase")
@@ -33,9 +35,9 @@ def is_event(name: str) -> Column:
 
 
 def with_slot(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Add `slot`, counted in shop time so that the session's time zone cannot matter."""
-    elapsed = F.expr("ts - TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    return events.withColumn("slot", F.call_function("div", elapsed, interval(gap)))
+    """The events that have a time, with the start of their `slot`. Slots divide a day and are at most `gap` long."""
+    seconds = next(length for length in range(int(gap.total_seconds()), 0, -1) if SECONDS_PER_DAY % length == 0)
+    return events.withColumn("slot", F.window("ts", f"{seconds} seconds")["start"])
 
 
 def tracked_events(web_events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -105,12 +107,10 @@ class Traffic:
         self.spark = web_events.sparkSession
         self.periods = dict(periods)
         self.gap = gap
-        day = F.col("ts").cast("date")
-        name_of_period = F.coalesce(*(F.when(day.between(p.start, p.end), name) for name, p in periods.items()))
-        # Only the plain range can be pushed into the scan.
-        in_range = day.between(min(p.start for p in periods.values()), max(p.end for p in periods.values()))
-        tagged = web_events.where(in_range).withColumns({"date": day, "period": name_of_period})
-        self.events = tagged.where(not_null("period"))
+        in_range = F.col("ts").cast("date").between(
+            min(period.start for period in periods.values()), max(period.end for period in periods.values())
+        )
+        self._events_in_range = web_events.where(in_range)
 
     @classmethod
     def during(cls, web_events: DataFrame, period: Period, gap: timedelta = SESSION_GAP) -> Traffic:
@@ -122,11 +122,16 @@ class Traffic:
 
     def stored(self, folder: SharedPath) -> Traffic:
         """The same traffic with both summaries computed once, into a new folder, for running many reports."""
-        traffic = Traffic(self.events, self.periods, self.gap)
+        traffic = copy(self)
         traffic.visits = (folder / "visits").hold(self.visits)
         traffic.event_counts = (folder / "event_counts").hold(self.event_counts)
         return traffic
 
+    @cached_property
+    def events(self) -> DataFrame:
+        """The events themselves, each with its `period`."""
+        return self._with_period(self._events_in_range, F.col("ts").cast("date"))
+
     @cached_property
     def event_counts(self) -> DataFrame:
         """Events per period and name, with or without a browser."""
@@ -140,8 +145,8 @@ class Traffic:
         the aggregates is changed by a redelivered event, so no deduplication is needed.
         """
         slots = (
-            with_slot(self.events, self.gap)
-            .groupBy("user_id", "slot", "date", "period", "device")
+            with_slot(self._events_in_range, self.gap)
+            .groupBy("user_id", "slot", "device")
             .agg(
                 *time_span(),
                 first_event("source"),
@@ -149,8 +154,9 @@ class Traffic:
                 F.max("event_id").alias("highest_id"),
                 *(F.bool_or(is_event(goal)).alias(goal) for goal in GOALS),
             )
+            .withColumn("date", F.col("first_ts").cast("date"))
         )
-        return number_sessions(slots, self.gap, owner=("user_id", "period"))
+        return number_sessions(self._with_period(slots, F.col("date")), self.gap, owner=("user_id", "period"))
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -165,3 +171,7 @@ class Traffic:
                 *(F.bool_or(goal).alias(goal) for goal in GOALS),
             )
         )
+
+    def _with_period(self, rows: DataFrame, day: Column) -> DataFrame:
+        names = (F.when(day.between(period.start, period.end), name) for name, period in self.periods.items())
+        return rows.withColumn("period", F.coalesce(*names)).where(not_null("period"))

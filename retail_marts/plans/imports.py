@@ -53,7 +53,7 @@ class ProfiledExport:
     def warn_of_unreadable_values(self, types: Mapping[str, DataType]) -> None:
         for name, count in self.unreadable_values(types).items():
             wanted = types[name].simpleString()
-            log.warning("%s: %d values of '%s' are no %s and become null", self.name, count, name, wanted)
+            log.warning("%s: %d value(s) of '%s' do not read as %s and become null", self.name, count, name, wanted)
 
 
 @dataclass(frozen=True)

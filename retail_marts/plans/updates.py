@@ -125,25 +125,32 @@ class MonthlyRevenueMart:
     def __init__(self, warehouse: Warehouse, raw_table: str = "raw.deal_uses"):
         self.warehouse = warehouse
         self.raw_table = raw_table
-        columns = "month date, uses long, customers long, revenue double"
-        self.table = KeyedTable(warehouse.root / "mart" / "monthly_totals", columns, ["month"])
+
+    @property
+    def table(self) -> KeyedTable:
+        """The stored mart. It belongs to one version of the raw table, so a full import starts it afresh."""
+        raw_version = self.warehouse.history(self.raw_table)[0].folder.name
+        folder = self.warehouse.root / "mart" / "monthly_totals" / f"from-{raw_version}"
+        return KeyedTable(folder, "month date, uses long, customers long, revenue double", ["month"])
 
     def rebuild(self) -> None:
-        """Compute every month; needed at the start and after the raw table was replaced."""
-        self.table.replace(self.table.last_batch() + 1, monthly_totals(self.warehouse.table(self.raw_table)))
+        """Compute every month; needed when uses were appended by other means than `add_late_uses`."""
+        mart = self.table
+        mart.replace(mart.last_batch() + 1, monthly_totals(self.warehouse.table(self.raw_table)))
 
     def add_late_uses(self, export: CsvExport) -> DataFrame:
         """Append an export once, replace the months it touches, and return the mart with a `refreshed` flag."""
-        if self.table.last_batch() < 0:
-            self.rebuild()
         stored = self.warehouse.table(self.raw_table)
         late_uses = as_table_rows(_lenient_records(stored, export), stored.schema)
         self.warehouse.append(self.raw_table, late_uses, export.name)
 
         months = [row.month for row in late_uses.select(month_of("date")).distinct().collect()]
-        totals = monthly_totals(self.warehouse.months(self.raw_table, "date", months))
-        self.table.upsert(self.table.last_batch() + 1, totals)
-        return self.table.read().withColumn("refreshed", is_among(F.col("month"), months))
+        mart = self.table
+        if mart.last_batch() < 0:
+            self.rebuild()
+        else:
+            mart.upsert(mart.last_batch() + 1, monthly_totals(self.warehouse.months(self.raw_table, "date", months)))
+        return mart.read().withColumn("refreshed", is_among(F.col("month"), months))
 
 
 def _types(table: DataFrame) -> dict[str, DataType]:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import as_doubles, month_of, sum_or_zero, sums
 from retail_marts.functions.frames import stack
 from retail_marts.operators.members import member_cities
-from retail_marts.sources.paths import materialize
 from retail_marts.streaming.job import UpsertJob
 
 TOTALS = ("uses", "revenue", "discount")
 
 
 class CityRevenue(UpsertJob):
-    """Uses, revenue and discount per month and city. Cities are as `members` has them when the job is made.
+    """Uses, revenue and discount per month and city. Cities are as `members` has them at the job's first batch.
 
     A stream cannot be aggregated, joined and aggregated again, and joining single uses would send
     all of the house card's to one task. So the stored table is the state: each batch is reduced
@@ -28,7 +30,11 @@ class CityRevenue(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame):
         super().__init__(spark, folder)
-        self.cities = materialize(member_cities(members), "member-cities")
+        self.members = members
+
+    @cached_property
+    def cities(self) -> DataFrame:
+        return (self.folder / f"cities-{uuid.uuid4().hex}").hold(member_cities(self.members))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("customer_id", month_of("date"), "revenue", "discount")

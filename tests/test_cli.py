@@ -44,3 +44,11 @@ def test_a_stream_catches_up_with_its_landing_folder(spark, tmp_path, capsys):
     write_table(tmp_path / "landing" / "first.parquet", "follower_counts", [count])
     assert main(["stream", "followers", str(tmp_path / "landing"), str(tmp_path / "job")]) == 0
     assert "4321" in capsys.readouterr().out
+
+
+def test_the_inbox_is_validated_and_its_backlog_imported(spark, awkward_data, tmp_path):
+    root = str(tmp_path / "warehouse")
+    assert main(["validate", root, awkward_data]) == 0
+    assert main(["backlog", root, awkward_data]) == 1
+    assert Warehouse(spark, root).names("raw") == ["raw.deal_uses", "raw.newsletters", "raw.posts"]
+    assert Warehouse(spark, root).names("review") == ["review.malformed_lines"]

@@ -47,7 +47,7 @@ def test_a_spreadsheet_export_is_cleaned_typed_and_reported(warehouse, tmp_path,
             (None, "d", None, None, None, None, None, None),
         ],
     )
-    assert "1 values of 'day' are no date" in caplog.text and "no date column 'booked_on'" in caplog.text
+    assert "1 value(s) of 'day' do not read as date" in caplog.text and "no date column 'booked_on'" in caplog.text
 
 
 def test_the_cleaning_steps_also_work_one_by_one(spark, tmp_path):

@@ -81,3 +81,9 @@ def test_filters_and_column_choices_reach_the_parquet_scan(spark, small_data):
         plan = plan_of(report(spark, small_data))
         assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
         assert "ReadSchema: struct<ts:timestamp_ntz,user_id:bigint,device:string>" in plan
+
+
+@pytest.mark.parametrize("report", [social.top_posts, social.post_performance])
+def test_numbering_does_not_copy_the_range_cuts_into_every_row(spark, small_data, report):
+    plan = plan_of(report(spark, small_data))
+    assert "hashpartitioning(key_range" in plan and "AS cuts" not in plan

@@ -71,6 +71,7 @@ def test_late_uses_redo_only_their_months_also_after_a_stop(spark, warehouse, tm
     lines = ["customer_id;date;revenue", "1;1-2-2025;2,5", "2;1-2-2025;n/a", "2;someday;4"]
     export = CsvExport(write_csv(tmp_path / "late.csv", *lines), "deal_uses")
 
+    updates.MonthlyRevenueMart(warehouse).rebuild()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "upsert", stop)
         updates.MonthlyRevenueMart(warehouse).add_late_uses(export)
@@ -85,3 +86,11 @@ def test_late_uses_redo_only_their_months_also_after_a_stop(spark, warehouse, tm
     )
     last_written = spark.read.parquet(str(mart.table.folder.children()[-1]))
     assert_same_rows(last_written.select("month"), [(date(2025, 2, 1),), (None,)])
+
+
+def test_the_monthly_mart_starts_afresh_when_its_raw_table_is_replaced(spark, warehouse, tmp_path):
+    mart = updates.MonthlyRevenueMart(warehouse)
+    export = CsvExport(write_csv(tmp_path / "late.csv", "date", "1-3-2025"), "deal_uses")
+    for month in (date(2025, 1, 1), date(2025, 2, 1)):
+        warehouse.replace("raw.deal_uses", frame(spark, "deal_uses", [{"date": month}]))
+        assert_same_rows(mart.add_late_uses(export).select("month", "uses"), [(month, 1), (date(2025, 3, 1), 1)])
