@@ -7,7 +7,7 @@ import logging
 import typing
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,7 +144,7 @@ def publish(options: Namespace) -> bool:
 def stream(options: Namespace) -> bool:
     """Keep a table current from the Parquet files that land in a folder."""
     spark = _spark(options)
-    job = options.make_job(spark, options)
+    job = _stream_job(spark, options)
     feed = watch_folder(spark, options.landing, job.source_table, options.files_per_batch)
     if options.every:
         job.start(feed, processingTime=options.every).awaitTermination()
@@ -239,26 +239,26 @@ def _add_stream_jobs(parser: ArgumentParser, store: ArgumentParser, preview: Arg
     feed.add_argument("--files-per-batch", type=int, metavar="N")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
-    def job(name: str, job_type: type[StreamJob], *shared: ArgumentParser, more=lambda spark, options: []):
+    def job(name: str, job_type: type[StreamJob], *shared: ArgumentParser) -> ArgumentParser:
         added = jobs.add_parser(name, parents=[feed, *shared], help=inspect.getdoc(job_type).partition(".")[0])
-        added.set_defaults(make_job=lambda spark, options: job_type(spark, options.folder, *more(spark, options)))
+        added.set_defaults(job_type=job_type)
         return added
 
-    def lateness(spark: SparkSession, options: Namespace) -> list:
-        return [timedelta(days=options.max_days_late) if options.max_days_late else None]
-
-    def members(spark: SparkSession, options: Namespace) -> list:
-        return [_warehouse(options).table("raw.members")]
-
-    def listing(spark: SparkSession, options: Namespace) -> list:
-        return [_warehouse(options), read_table(spark, options.data_dir, "export_files")]
-
     job("followers", CurrentFollowers)
+    job("funnel", HourlyFunnel)
+    job("sessions", WebSessions)
     job("abandoned-carts", AbandonedCarts)
-    job("funnel", HourlyFunnel, more=lateness).add_argument("--max-days-late", type=float, metavar="DAYS")
-    job("sessions", WebSessions, more=lateness).add_argument("--max-days-late", type=float, metavar="DAYS")
-    job("city-revenue", CityRevenue, store, more=members)
-    job("deal-lines", DealExportIngest, store, more=listing).add_argument("data_dir", help="where export_files lies")
+    job("city-revenue", CityRevenue, store)
+    job("deal-lines", DealExportIngest, store).add_argument("data_dir", help="the folder that holds export_files")
+
+
+def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
+    if options.job_type is CityRevenue:
+        return CityRevenue(spark, options.folder, _warehouse(options).table("raw.members"))
+    if options.job_type is DealExportIngest:
+        export_files = read_table(spark, options.data_dir, "export_files")
+        return DealExportIngest(spark, options.folder, _warehouse(options), export_files)
+    return options.job_type(spark, options.folder)
 
 
 def _query_settings(query: Callable) -> dict[str, tuple[object, object]]:

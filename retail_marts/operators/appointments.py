@@ -16,8 +16,8 @@ from retail_marts.functions.ratios import rounded_percent
 
 def is_cancelled() -> Column:
     """The `cancelled` text as a boolean: Dutch 'Ja' or 'Nee' in any case, and null for anything else."""
-    answer = F.lower(F.trim("cancelled"))
-    return F.when(answer == "ja", True).when(answer == "nee", False)
+    answer = F.trim("cancelled")
+    return F.when(answer.rlike(r"(?i)^ja\z"), True).when(answer.rlike(r"(?i)^nee\z"), False)
 
 
 def appointment_total(appointments: DataFrame) -> DataFrame:

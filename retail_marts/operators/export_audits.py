@@ -43,7 +43,8 @@ def export_layouts(export_files: DataFrame) -> DataFrame:
 
 def is_blank_line() -> Column:
     """For a line joined to its row of `export_layouts`."""
-    return F.rlike("line", "blank_pattern")
+    # `rlike` would compile a pattern that comes from a column again for every row.
+    return F.regexp_instr("line", F.col("blank_pattern")) > 0
 
 
 def line_fields() -> Column:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import not_null, sum_or_zero, sums
-from retail_marts.functions.frames import stack
 from retail_marts.functions.ratios import percent, ratio
 from retail_marts.operators.appointments import is_cancelled
 
@@ -35,22 +34,29 @@ def purchase_followup(contacts: DataFrame, deal_uses: DataFrame, by: str, days:
     """How many contacts were `followed` by a deal use within `days` days, how soon, and with what revenue.
 
     The input has a number of `contacts` per `customer_id`, `date` and `by`. A use counts for every
-    contact it follows. Contacts and uses are not paired: they are looked up along one timeline of
-    days per customer, on which even the house card has just one row a day.
+    contact it follows. Uses are first summed per customer and day, and a contact meets only the one
+    or two stretches of the calendar that its days fall in, so the house card costs no more than others.
     """
-    uses = deal_uses.where(not_null("customer_id", "date")).selectExpr("customer_id", "date", "date AS used", "revenue")
-    days_ahead = Window.partitionBy("customer_id").orderBy(F.unix_date("date")).rangeBetween(0, days)
-    outlook = (
-        stack(uses, contacts.select("customer_id", "date", "contacts"))
-        .groupBy("customer_id", "date")
-        .agg(F.min("used").alias("used"), *sums("revenue", "contacts"))
-        .withColumns({"next_use": F.min("used").over(days_ahead), "revenue": F.sum("revenue").over(days_ahead)})
-        .where(not_null("contacts", "next_use"))
-        .select("customer_id", "date", F.datediff("next_use", "date").alias("days_to_use"), "revenue")
+
+    def stretch(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / (days + 1))
+
+    buying_days = (
+        deal_uses.where(not_null("customer_id", "date"))
+        .groupBy("customer_id", F.col("date").alias("used"))
+        .agg(*sums("revenue"))
+        .withColumn("stretch", stretch(F.col("used")))
     )
-    times = F.col("contacts")
+    waited, times = F.datediff("used", "date"), F.col("contacts")
+    follows = waited.between(0, days)
     return (
-        contacts.join(outlook, ["customer_id", "date"], "left")
+        contacts.withColumn("stretch", F.explode(F.sequence(stretch(F.col("date")), stretch(F.date_add("date", days)))))
+        .join(buying_days, ["customer_id", "stretch"], "left")
+        .groupBy("customer_id", "date", by, "contacts")
+        .agg(
+            F.min(F.when(follows, waited)).alias("days_to_use"),
+            F.sum(F.when(follows, F.col("revenue"))).alias("revenue"),
+        )
         .groupBy(by)
         .agg(
             *sums("contacts"),

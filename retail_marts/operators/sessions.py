@@ -83,6 +83,16 @@ def sessionize(web_events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     )
 
 
+def id_block() -> Column:
+    """Which run of 64 consecutive ids an event's id lies in."""
+    return F.shiftright("event_id", 6)
+
+
+def id_bit() -> Column:
+    """The one bit that stands for an event's id within its `id_block`."""
+    return F.expr("shiftleft(1L, CAST(event_id & 63 AS INT))")
+
+
 def count_events(events: DataFrame, *keys: str) -> DataFrame:
     """The exact number of different `events` per key; an event that was delivered again counts once.
 
@@ -90,8 +100,8 @@ def count_events(events: DataFrame, *keys: str) -> DataFrame:
     ids moves a fraction of what `count_distinct` would.
     """
     return (
-        events.groupBy(*keys, F.shiftright("event_id", 6))
-        .agg(F.expr("bit_or(shiftleft(1L, CAST(event_id & 63 AS INT)))").alias("seen"))
+        events.groupBy(*keys, id_block())
+        .agg(F.bit_or(id_bit()).alias("seen"))
         .groupBy(*keys)
         .agg(F.sum(F.bit_count("seen")).alias("events"))
     )

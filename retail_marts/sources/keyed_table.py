@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_marts.functions.frames import stack
 from retail_marts.sources.paths import SharedPath
 
 REMOVED = "_removed"
@@ -51,6 +52,15 @@ class KeyedTable:
         else:
             self.replace(batch, self._merge(full_copy, later, changes))
 
+    def accumulate(self, batch: int, rows: DataFrame, *totals: Column, among: Column | None = None) -> None:
+        """Upsert, for each key in `rows`, the `totals` over those rows and its stored row.
+
+        `among` is a filter that all those stored rows pass. It lets Parquet skip the rest of the table.
+        """
+        stored = self.read() if among is None else self.read().where(among)
+        both = stack(rows.withColumn("_arrived", F.lit(True)), stored)
+        self.upsert(batch, both.groupBy(*self.keys).agg(*totals, F.max("_arrived").alias("_arrived")).where("_arrived"))
+
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         (self.folder / f"{batch:012d}-full").write_parquet(rows.write)

@@ -5,18 +5,14 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from datetime import timedelta
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retail_marts.sources.keyed_table import KeyedTable
 from retail_marts.sources.paths import SharedPath
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 _starting_a_query = threading.Lock()
 
 
@@ -53,7 +49,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", str(self.folder / "_checkpoint"))
             .foreachBatch(self._store_once)
         )
-        with _state_defaults(stream.sparkSession):
+        with _state_partitions_that_fit(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -89,40 +85,15 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
 
-def first_deliveries(web_events: DataFrame, max_lateness: timedelta | None) -> DataFrame:
-    """A stream of events without the ones that are delivered again.
-
-    By default every id is remembered, on disk, so nothing is ever too late. With `max_lateness` the
-    state is bounded: older ids are forgotten, and events later than that are dropped.
-    """
-    if max_lateness is None:
-        return web_events.dropDuplicates(["event_id"])
-    return (
-        web_events.withColumn("event_time", F.col("ts").cast("timestamp"))
-        .withWatermark("event_time", f"{max_lateness.total_seconds():.0f} seconds")
-        .dropDuplicates(["event_id", "event_time"])
-        .drop("event_time")
-    )
-
-
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query keeps for the life of its checkpoint, wherever the session has not chosen any.
+def _state_partitions_that_fit(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a query with a partition per core unless the session has chosen a number.
 
-    State belongs on disk and not on the heap, and adaptive execution cannot resize its partitions later.
+    Adaptive execution cannot merge the partitions of a query's state, and each writes files in every batch.
     """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting_a_query:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    with _starting_a_query, ExitStack() as afterwards:
+        if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, context.defaultParallelism)
+            afterwards.callback(spark.conf.unset, setting)
+        yield

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import as_doubles, month_of, sum_or_zero, sums
-from retail_marts.functions.frames import stack
 from retail_marts.operators.members import member_cities
 from retail_marts.streaming.job import UpsertJob
 
@@ -42,15 +41,10 @@ class CityRevenue(UpsertJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = (
             batch.groupBy("customer_id", "month")
-            .agg(F.count("*").alias("uses"), *sums("revenue", "discount"), F.lit(True).alias("touched"))
+            .agg(F.count("*").alias("uses"), *sums("revenue", "discount"))
             .join(self.cities, "customer_id", "left")
         )
-        totals = (
-            stack(arrived, self.table.read())
-            .groupBy(*self.keys)
-            .agg(*(sum_or_zero(name).alias(name) for name in TOTALS), F.bool_or("touched").alias("touched"))
-        )
-        self.table.upsert(batch_id, totals.where("touched"))
+        self.table.accumulate(batch_id, arrived, *(sum_or_zero(name).alias(name) for name in TOTALS))
 
     def result(self) -> DataFrame:
         return self.table.read().withColumns(as_doubles("revenue", "discount"))

@@ -2,77 +2,102 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import interval, not_null, sums
-from retail_marts.functions.frames import persisted, stack
+from retail_marts.functions.frames import stack
 from retail_marts.operators.sessions import (
     FUNNEL_STEPS,
-    SESSION_GAP,
+    count_events,
+    id_bit,
+    id_block,
     is_event,
     number_sessions,
     time_span,
     with_slot,
 )
 from retail_marts.sources.keyed_table import REMOVED, KeyedTable
-from retail_marts.streaming.job import UpsertJob, first_deliveries
+from retail_marts.streaming.job import UpsertJob
 
 SESSION_COUNTS = ("events", "page_views", "purchases")
 ONE_DAY = timedelta(days=1)
 
 
-class HourlyFunnel(UpsertJob):
-    """Funnel events per hour, device and step. See `first_deliveries` for `max_lateness`."""
+class CountOnceJob(UpsertJob):
+    """A job that counts each web event once, however late it comes or comes again.
+
+    `dropDuplicates` would need either a watermark, which drops late events, or an entry of state
+    for every id ever seen. Here a second table keeps one bit per id. Ids rise with arrival, so a
+    batch reads only the stretch of that table that its own ids span.
+    """
 
     source_table = "web_events"
-    columns = "hour_start timestamp_ntz, device string, event_name string, events long"
-    keys = ("hour_start", "device", "event_name")
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: timedelta | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.max_lateness = max_lateness
+        self.seen_ids = KeyedTable(self.folder / "seen_ids", "block long, bits long", ["block"])
+
+    @abstractmethod
+    def count_in(self, events: DataFrame, batch_id: int, since: Column) -> None:
+        """Update the table with events that no earlier batch had, though they may repeat among themselves.
+
+        Nothing before the time `since` can be affected.
+        """
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        lowest, highest, day_before = batch.agg(F.min(id_block()), F.max(id_block()), _day_before_first_event()).first()
+        in_span = F.col("block").between(F.lit(lowest), F.lit(highest))
+        was_seen = (id_block() == F.col("block")) & (id_bit().bitwiseAND(F.col("bits")) != 0)
+        unseen = batch.join(self.seen_ids.read().where(in_span), was_seen, "left_anti")
+        self.count_in(unseen, batch_id, since=F.lit(day_before).cast("timestamp_ntz"))
+
+        # The ids are recorded last, so that a retry finds the same events unseen.
+        ids = batch.select(id_block().alias("block"), id_bit().alias("bits"))
+        self.seen_ids.accumulate(batch_id, ids, F.bit_or("bits").alias("bits"), among=in_span)
+
+    def is_stored(self, batch_id: int) -> bool:
+        return batch_id <= self.seen_ids.last_batch()
+
+
+class HourlyFunnel(CountOnceJob):
+    """Funnel events per hour, device and step. A late event counts in its own hour."""
+
+    columns = "hour_start timestamp_ntz, device string, event_name string, events long"
+    keys = ("hour_start", "device", "event_name")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         steps = stream.where(not_null("ts") & F.col("event_name").isin(*FUNNEL_STEPS))
-        # `date_trunc` would pass through the session's time zone.
-        hour_start = F.expr("CAST(CAST(ts AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(ts))")
-        return (
-            first_deliveries(steps.select("event_id", "ts", "device", "event_name"), self.max_lateness)
-            .groupBy(hour_start.alias("hour_start"), "device", "event_name")
-            .agg(F.count("*").alias("events"))
-        )
+        return steps.select("event_id", "ts", "device", "event_name")
 
+    def count_in(self, events: DataFrame, batch_id: int, since: Column) -> None:
+        counts = count_events(events.withColumn("hour_start", F.window("ts", "1 hour")["start"]), *self.keys)
+        self.table.accumulate(batch_id, counts, *sums("events"), among=F.col("hour_start") >= since)
 
-class WebSessions(UpsertJob):
-    """The table of sessions, open ones included. See `first_deliveries` for `max_lateness`.
+
+class WebSessions(CountOnceJob):
+    """The table of sessions, open ones included.
 
     `session_window` cannot take back a session that a late event joins to another, and it sorts all
     events of a browser in one task. Instead each batch is reduced to slots, as in the batch
     reports, and merged with the stored sessions of the browsers in it.
     """
 
-    source_table = "web_events"
     columns = (
         "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, "
         "events long, page_views long, purchases long, engaged boolean"
     )
     keys = ("user_id", "session_start")
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: timedelta | None = None):
-        super().__init__(spark, folder)
-        self.max_lateness = max_lateness
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        tracked = stream.where(not_null("user_id", "ts")).select("event_id", "user_id", "ts", "event_name")
-        return first_deliveries(tracked, self.max_lateness)
+        return stream.where(not_null("user_id", "ts")).select("event_id", "user_id", "ts", "event_name")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def count_in(self, events: DataFrame, batch_id: int, since: Column) -> None:
         slots = (
-            with_slot(batch)
+            with_slot(events.distinct())
             .groupBy("user_id", "slot")
             .agg(
                 *time_span(),
@@ -81,35 +106,9 @@ class WebSessions(UpsertJob):
                 F.count_if(is_event("purchase")).alias("purchases"),
             )
         )
-        with persisted(slots):
-            self.table.upsert(batch_id, _changed_sessions(slots, self._sessions_near(slots)))
-
-    def _sessions_near(self, slots: DataFrame) -> DataFrame:
-        """The stored sessions that the slots might touch. The literal bound lets Parquet skip older history."""
-        first_day = slots.agg((F.min("first_ts") - interval(SESSION_GAP)).cast("date")).first()[0]
-        recent = self.table.read().where(F.col("session_end") >= F.lit(first_day).cast("timestamp_ntz"))
-        return recent.join(slots, "user_id", "left_semi")
-
-
-def _changed_sessions(slots: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sessions that new slots start or extend, and a removal for each stored one that now starts earlier."""
-    old = stored.selectExpr("user_id", "session_start AS first_ts", "session_end AS last_ts", *SESSION_COUNTS)
-    is_new = not_null("slot")
-    former_start = F.when(is_new, F.col("session_start")).otherwise(F.col("first_ts"))
-    return (
-        number_sessions(stack(slots, old))
-        .withColumn("key", F.explode(F.array_distinct(F.array("session_start", former_start))))
-        .groupBy("user_id", "key")
-        .agg(
-            F.max("last_ts").alias("session_end"),
-            *sums(*SESSION_COUNTS),
-            F.bool_or(is_new).alias("changed"),
-            F.bool_or(F.col("key") != F.col("session_start")).alias(REMOVED),
-        )
-        .where(F.col("changed") | F.col(REMOVED))
-        .withColumnRenamed("key", "session_start")
-        .withColumn("engaged", (F.col("events") > 1) | (F.col("purchases") > 0))
-    )
+        recent = self.table.read().where(F.col("session_end") >= since)
+        nearby = recent.join(events.select("user_id").distinct(), "user_id")
+        self.table.upsert(batch_id, _changed_sessions(slots, nearby))
 
 
 class AbandonedCarts(UpsertJob):
@@ -139,10 +138,17 @@ class AbandonedCarts(UpsertJob):
         return tracked.select("event_id", "user_id", "ts", "page_path", "customer_id", "event_name")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Nothing in the batch reaches further back than a day, so Parquet can skip the history before that.
-        first_day = F.lit(batch.agg(F.date_sub(F.min("ts").cast("date"), 1)).first()[0]).cast("date")
+        first_day = F.lit(batch.agg(_day_before_first_event()).first()[0]).cast("date")
         in_reach = F.isnull("day") | (F.col("day") >= first_day)
-        self.purchase_days.upsert(batch_id, _changed_purchase_days(batch, self.purchase_days.read().where(in_reach)))
+        bought = is_event("purchase")
+        arrived = batch.select(
+            F.when(bought, F.col("user_id")).alias("user_id"),
+            F.when(bought, F.col("ts").cast("date")).alias("day"),
+            F.col("ts").alias("first_ts"),
+            F.col("ts").alias("last_ts"),
+        )
+        span = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        self.purchase_days.accumulate(batch_id, arrived, *span, among=in_reach)
 
         undecided = self.table.read().where(~F.col("abandoned") | (F.col("ts") >= first_day.cast("timestamp_ntz")))
         self.table.upsert(batch_id, _changed_additions(batch, undecided, self.purchase_days.read().where(in_reach)))
@@ -151,20 +157,29 @@ class AbandonedCarts(UpsertJob):
         return self.table.read().where("abandoned").drop("abandoned")
 
 
-def _changed_purchase_days(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    bought = is_event("purchase")
-    arrived = batch.select(
-        F.when(bought, F.col("user_id")).alias("user_id"),
-        F.when(bought, F.col("ts").cast("date")).alias("day"),
-        F.col("ts").alias("first_ts"),
-        F.col("ts").alias("last_ts"),
-        F.lit(True).alias("touched"),
-    )
+def _day_before_first_event() -> Column:
+    """No event reaches further back than a day. As a literal, this bound lets Parquet skip older history."""
+    return F.date_sub(F.min("ts").cast("date"), 1)
+
+
+def _changed_sessions(slots: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sessions that new slots start or extend, and a removal for each stored one that now starts earlier."""
+    old = stored.selectExpr("user_id", "session_start AS first_ts", "session_end AS last_ts", *SESSION_COUNTS)
+    is_new = not_null("slot")
+    former_start = F.when(is_new, F.col("session_start")).otherwise(F.col("first_ts"))
     return (
-        stack(arrived, stored)
-        .groupBy("user_id", "day")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("touched").alias("touched"))
-        .where("touched")
+        number_sessions(stack(slots, old))
+        .withColumn("key", F.explode(F.array_distinct(F.array("session_start", former_start))))
+        .groupBy("user_id", "key")
+        .agg(
+            F.max("last_ts").alias("session_end"),
+            *sums(*SESSION_COUNTS),
+            F.bool_or(is_new).alias("changed"),
+            F.bool_or(F.col("key") != F.col("session_start")).alias(REMOVED),
+        )
+        .where(F.col("changed") | F.col(REMOVED))
+        .withColumnRenamed("key", "session_start")
+        .withColumn("engaged", (F.col("events") > 1) | (F.col("purchases") > 0))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from retail_marts.concurrency import JobPool
 from retail_marts.queries import streams
+from retail_marts.sources.keyed_table import KeyedTable
 from retail_marts.sources.tables import read_table
 from retail_marts.sources.warehouse import Warehouse
 from retail_marts.streaming.deal_exports import LOADED_LINES, QUARANTINED_LINES, DealExportIngest
@@ -61,12 +62,26 @@ def test_a_cart_is_abandoned_after_a_day_and_cleared_by_a_late_purchase(deliver)
     assert abandoned_after(*carts) == [2]
 
 
-@pytest.mark.parametrize(("max_lateness", "events_at_noon"), [(None, 2), (timedelta(days=1), 1)])
-def test_late_events_count_unless_a_limit_is_set(deliver, max_lateness, events_at_noon):
+def test_an_event_that_is_weeks_late_counts_and_one_that_comes_again_does_not(deliver):
     weeks_later = 21 * 24 * 60
-    deliver(HourlyFunnel, [event(1, 0), event(2, weeks_later)], max_lateness)
-    counts = deliver(HourlyFunnel, [event(1, 0), event(2, weeks_later), event(3, 59)], max_lateness)
-    assert_same_rows(counts, [(NOON, None, "page_view", events_at_noon), (at(weeks_later), None, "page_view", 1)])
+    deliver(HourlyFunnel, [event(63, 0), event(64, weeks_later)])
+    deliver(HourlyFunnel, [event(65, 0, "scroll")])
+    counts = deliver(HourlyFunnel, [event(63, 0), event(64, weeks_later), event(127, 59), event(127, 59)])
+    assert_same_rows(counts, [(NOON, None, "page_view", 2), (at(weeks_later), None, "page_view", 1)])
+
+
+@pytest.mark.parametrize("failing_table", ["table", "seen_ids"])
+def test_a_stop_between_a_jobs_two_tables_neither_loses_nor_repeats_events(deliver, monkeypatch, failing_table):
+    deliver(HourlyFunnel, [event(1, 0)])
+    upsert = KeyedTable.upsert
+
+    def upsert_unless_failing(self, batch, rows):
+        (stop if self.folder.name == failing_table else upsert)(self, batch, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated stop"):
+        patch.setattr(KeyedTable, "upsert", upsert_unless_failing)
+        deliver(HourlyFunnel, [event(2, 0)])
+    assert deliver(HourlyFunnel, [event(2, 0), event(3, 0)]) == [(NOON, None, "page_view", 3)]
 
 
 def test_an_old_follower_count_is_counted_but_not_current(deliver):
