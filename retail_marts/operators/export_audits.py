@@ -26,7 +26,7 @@ def export_layouts(export_files: DataFrame) -> DataFrame:
     That is its `header_fields` and their number, the `width`; its named `columns` as (`position`,
     `column_name`, `is_date`); and the `blank_pattern` of lines with no value in any of those.
     """
-    header = F.ltrim("header", F.lit(BYTE_ORDER_MARK))
+    header = F.regexp_replace("header", f"^{BYTE_ORDER_MARK}", "")
 
     def describe(name: Column, position: Column) -> Column:
         is_date = F.array_contains("date_columns", name).eqNullSafe(True)

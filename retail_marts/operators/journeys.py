@@ -23,6 +23,7 @@ from retail_marts.operators.sessions import (
     is_event,
     session_slots,
     tracked_events,
+    with_slot,
 )
 from retail_marts.operators.web import NOT_SET
 
@@ -101,9 +102,10 @@ def purchase_attribution(web_events: DataFrame, lookback: timedelta = timedelta(
     )
     touch_in_slot = F.max(touch).over(Window.partitionBy(*SLOT).orderBy("ts"))
     credited = F.when(F.col("touch.ts") >= F.col("ts") - interval(lookback), F.col("touch"))
+    # Without the slot, removing copies is a step of its own, so Spark is free to split a skewed join before it.
+    near_purchases = events.join(buying_slots, SLOT).drop("slot").distinct()
     return (
-        events.join(buying_slots, SLOT)
-        .distinct()
+        with_slot(near_purchases)
         .withColumn("touch", F.coalesce(touch_in_slot, "earlier_touch"))
         .where(is_purchase)
         .select(

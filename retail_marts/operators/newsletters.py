@@ -25,7 +25,8 @@ def newsletter_overview(newsletters: DataFrame) -> DataFrame:
     return (
         newsletter_rates(newsletters)
         .select("date", "campaign", "sent", "opens", "clicks", "open_rate", "click_rate", "unsubscribers")
-        .orderBy(F.desc("date"), F.asc_nulls_last("campaign"))
+        # The last key lets the sort spread a mass of equal rows, such as blank ones, over several tasks.
+        .orderBy(F.desc("date"), F.asc_nulls_last("campaign"), F.spark_partition_id())
     )
 
 

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from retail_marts.functions.frames import stack
+from retail_marts.functions.frames import literal_rows, stack
 from retail_marts.sources.paths import SharedPath
 
 REMOVED = "_removed"
@@ -20,37 +21,46 @@ FULL_COPY_EVERY = 32
 
 
 class KeyedTable:
-    def __init__(self, folder: SharedPath, schema: str, keys: Sequence[str], full_copy_every: int = FULL_COPY_EVERY):
+    def __init__(self, folder: SharedPath, columns: str, keys: Sequence[str], full_copy_every: int = FULL_COPY_EVERY):
         """A table with one row per `keys`, in which null is a value. One job at a time may write to it.
 
         Every `full_copy_every`-th batch stores the whole table, which bounds what a read has to merge.
         """
         self.folder = folder
-        self.schema = schema
         self.keys = list(keys)
         self.full_copy_every = full_copy_every
+        self.schema = StructType.fromDDL(columns)
+        self._change_schema = StructType.fromDDL(f"{columns}, {REMOVED} boolean, _batch long")
 
     def last_batch(self) -> int:
         """The number of the latest stored batch; -1 if there is none."""
-        return max((_number(folder) for folder in self.folder.children()), default=-1)
+        return max(map(_number, self.folder.children()), default=-1)
 
     def read(self) -> DataFrame:
-        return self._merge(*self._current_folders())
+        """The current rows. A filter on them reaches the Parquet scan of the full copy."""
+        folders = self._current_folders()
+        if not folders:
+            return literal_rows(self.folder.spark, [], self.schema)
+        copied = self._read(folders[:1], self.schema)
+        return self._overlay(copied, self._read(folders[1:], self._change_schema)) if folders[1:] else copied
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace rows with distinct keys. Where a `REMOVED` column is true, delete the key instead.
 
         Batch numbers must rise. Repeating one that is stored changes nothing.
         """
-        if batch <= self.last_batch():
+        folders = self._current_folders()
+        if folders and batch <= _number(folders[-1]):
             return
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        changes = rows.withColumns({REMOVED: removed, "_batch": F.lit(batch)}).to(self._read_changes([]).schema)
-        full_copy, later = self._current_folders()
-        if full_copy and len(later) + 1 < self.full_copy_every:
+        changes = rows.withColumns({REMOVED: removed, "_batch": F.lit(batch)}).to(self._change_schema)
+        if not folders:
+            self.replace(batch, changes.where(~F.col(REMOVED)))
+        elif len(folders) < self.full_copy_every:
             (self.folder / f"{batch:012d}-changes").write_parquet(changes.write)
         else:
-            self.replace(batch, self._merge(full_copy, later, changes))
+            all_changes = self._read(folders[1:], self._change_schema).unionByName(changes)
+            self.replace(batch, self._overlay(self._read(folders[:1], self.schema), all_changes))
 
     def accumulate(self, batch: int, rows: DataFrame, *totals: Column, among: Column | None = None) -> None:
         """Upsert, for each key in `rows`, the `totals` over those rows and its stored row.
@@ -63,44 +73,26 @@ class KeyedTable:
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        (self.folder / f"{batch:012d}-full").write_parquet(rows.write)
+        (self.folder / f"{batch:012d}-full").write_parquet(rows.to(self.schema).write)
 
     def superseded_folders(self) -> list[str]:
         """The folders before the last full copy; safe to delete once running queries have finished."""
-        full_copy, _ = self._current_folders()
-        return [str(folder) for folder in self.folder.children() if _number(folder) < _number(full_copy)]
-
-    def _current_folders(self) -> tuple[SharedPath | None, list[SharedPath]]:
-        full_copy, later = None, []
-        for folder in self.folder.children():
-            if folder.name.endswith("-full"):
-                full_copy, later = folder, []
-            else:
-                later.append(folder)
-        return full_copy, later
-
-    def _read_changes(self, folders: Sequence[SharedPath]) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{self.schema}, {REMOVED} boolean, _batch long")
-        return reader.parquet(*map(str, folders))
-
-    def _merge(
-        self, full_copy: SharedPath | None, later: Sequence[SharedPath], unstored: DataFrame | None = None
-    ) -> DataFrame:
-        changes, batches = self._read_changes(later), len(later)
-        if unstored is not None:
-            changes, batches = changes.unionByName(unstored), batches + 1
-
-        latest = changes
-        if batches > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-            latest = changes.withColumn("_age", age).where("_age = 1")
-        rows = latest.where(~F.col(REMOVED)).drop(REMOVED, "_batch", "_age")
-        if full_copy is None:
-            return rows
-
-        copied = self.folder.spark.read.schema(self.schema).parquet(str(full_copy))
-        same_key = [copied[key].eqNullSafe(changes[key]) for key in self.keys]
-        return copied.join(changes, same_key, "left_anti").unionByName(rows) if batches else copied
+        current = {folder.name for folder in self._current_folders()}
+        return [str(folder) for folder in self.folder.children() if folder.name < min(current, default="")]
+
+    def _current_folders(self) -> list[SharedPath]:
+        """The last full copy and the changes since."""
+        folders = self.folder.children()
+        return folders[max((at for at, folder in enumerate(folders) if folder.name.endswith("-full")), default=0) :]
+
+    def _read(self, folders: Sequence[SharedPath], schema: StructType) -> DataFrame:
+        return self.folder.spark.read.schema(schema).parquet(*map(str, folders))
+
+    def _overlay(self, copied: DataFrame, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+        latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(REMOVED))
+        unchanged = copied.join(changes, [copied[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+        return unchanged.unionByName(latest.select(*self.schema.names))
 
 
 def _number(folder: SharedPath) -> int:

@@ -33,6 +33,10 @@ class SharedPath:
         system, path = self._resolve()
         return system.exists(path)
 
+    def mkdir(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+
     def children(self) -> list[SharedPath]:
         """What lies in this folder, by name, without the hidden entries that Spark skips too."""
         system, path = self._resolve()

@@ -106,7 +106,9 @@ class Warehouse:
     def create_if_missing(self, name: str, schema: StructType) -> None:
         """Start an empty table to append to."""
         if not self.exists(name):
-            self.publish(name, self._versions(name).draft(kind=TABLE, columns=_column_list(schema)))
+            draft = self._versions(name).draft(kind=TABLE, columns=_column_list(schema))
+            draft.folder.mkdir()
+            self.publish(name, draft)
 
     def define_view(self, name: str, query: str) -> None:
         self.publish(name, self._versions(name).draft(kind=VIEW, query=query))
