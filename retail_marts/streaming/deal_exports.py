@@ -9,7 +9,7 @@ from retail_marts.functions.csv_lines import undouble_quotes
 from retail_marts.functions.frames import persisted, stack
 from retail_marts.functions.parsing import blank_to_null, parse
 from retail_marts.operators.export_audits import export_layouts, is_blank_line, line_fields
-from retail_marts.sources.tables import DEAL_EXPORT_TYPES, TEXT
+from retail_marts.sources.tables import DEAL_EXPORT_TYPES, TEXT, WHOLE, columns
 from retail_marts.sources.warehouse import Warehouse
 from retail_marts.streaming.job import StreamJob
 
@@ -53,16 +53,14 @@ class DealExportIngest(StreamJob):
         super().__init__(spark, folder)
         self.warehouse = warehouse
         self.export_files = export_files
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        lines = parse_deal_lines(self.export_files, stream)
-        for name, rows in _by_table(lines).items():
-            self.warehouse.create_if_missing(name, rows.schema)
-        return lines
+        typed_line = {"line_id": WHOLE, "export_name": TEXT, **DEAL_EXPORT_TYPES}
+        warehouse.create_if_missing(LOADED_LINES, columns(**typed_line))
+        warehouse.create_if_missing(QUARANTINED_LINES, columns(**typed_line, line=TEXT))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch):
-            for name, rows in _by_table(batch).items():
+        lines = parse_deal_lines(self.export_files, batch)
+        with persisted(lines):
+            for name, rows in _by_table(lines).items():
                 self.warehouse.append(name, rows, self._batch_name(batch_id))
 
     def is_stored(self, batch_id: int) -> bool:

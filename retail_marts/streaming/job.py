@@ -25,9 +25,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = SharedPath(spark, folder)
 
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs on the stream."""
+        """The part of the work that runs on the stream, if any."""
+        return stream
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
