@@ -16,6 +16,9 @@ from retail_marts.sources.paths import materialize
 SERVICE_PRIOR_BOOKINGS = 30
 CUSTOMER_PRIOR_BOOKINGS = 5
 
+# The most that equal bookings weigh together in training. Thousands of them are one event, or one faulty load.
+MAX_GROUP_WEIGHT = 20
+
 
 def cancellation_prediction(appointments: DataFrame, cutoff: date) -> DataFrame:
     """Per customer, date and service from `cutoff` on: its bookings, its cancellations and the `risk` of one.
@@ -30,7 +33,8 @@ def cancellation_prediction(appointments: DataFrame, cutoff: date) -> DataFrame:
         "bookings",
     )
     is_past = F.col("date") < cutoff
-    past = {name: F.when(is_past, F.col(name)).otherwise(0) for name in ("bookings", "cancellations")}
+    weight = F.when(is_past, F.least("bookings", F.lit(MAX_GROUP_WEIGHT))).otherwise(0)
+    past = {"bookings": weight, "cancellations": F.rint(weight * F.col("cancellations") / F.col("bookings"))}
     bookings, cancellations = groups.agg(*map(sum_or_zero, past.values())).first()
     overall_rate = (cancellations + 1) / (bookings + 2)
 
@@ -56,5 +60,5 @@ def cancellation_prediction(appointments: DataFrame, cutoff: date) -> DataFrame:
         anonymous,
         *(F.weekday("date") == weekday for weekday in range(6)),
     ]
-    risk = fit_logistic(with_records.where(is_past), features, F.col("cancellations"), F.col("bookings"))
+    risk = fit_logistic(with_records.where(is_past), features, past["cancellations"], past["bookings"])
     return with_records.where(~is_past).select(*groups.columns, risk.alias("risk"))

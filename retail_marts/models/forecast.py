@@ -14,6 +14,9 @@ DAYS_IN_52_WEEKS = 364
 # The number of uses at which a category's own pattern weighs as much as that of all categories together.
 USES_FOR_HALF_WEIGHT = 2_000
 
+# A day counts for at most this multiple of its category's 99th percentile, so one faulty load cannot set the pattern.
+OUTLIER_FACTOR = 2
+
 # One year is thin evidence, so its step is trusted only within these factors.
 SEASONAL_STEP_LIMITS = (0.5, 2.0)
 
@@ -50,9 +53,11 @@ def _fit(history: DataFrame, period: Period) -> DataFrame:
     def revenue(on_days: Column) -> Column:
         return sum_or_zero(F.when(on_days, F.col("revenue")))
 
+    limit = OUTLIER_FACTOR * F.percentile_approx(F.abs("revenue"), 0.99).over(Window.partitionBy("category"))
     totals = (
         history.groupBy("category", "date")
-        .agg(F.count("*").alias("uses"), *sums("revenue"))
+        .agg(F.count("*").alias("uses"), sum_or_zero("revenue").alias("revenue"))
+        .withColumn("revenue", _clamp(F.col("revenue"), -limit, limit))
         .groupBy("category")
         .agg(
             *sums("uses"),
@@ -87,5 +92,5 @@ def _blend(part: str, whole: str, scale: float, evidence: str) -> Column:
     return weight * own + (1 - weight) * pooled
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
+def _clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

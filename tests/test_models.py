@@ -7,6 +7,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.models.cancellations import cancellation_prediction
@@ -35,6 +36,12 @@ def error_against_best_constant(risk: pd.Series, outcome: pd.Series) -> float:
     return ((risk - outcome) ** 2).mean() / outcome.var(ddof=0)
 
 
+def with_copies(rows: DataFrame, where: str, copies: int) -> DataFrame:
+    """The rows after a faulty load has repeated one of them many times."""
+    repeated = rows.where(where).limit(1).withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    return rows.unionByName(repeated.drop("copy"))
+
+
 def codes_per_customer(data_dir: str, when: str) -> dict[int, set[str]]:
     used = "SELECT customer_id, list(pricing_code) FROM deal_uses WHERE customer_id IS NOT NULL AND pricing_code <> ''"
     return {customer: set(codes) for customer, codes in sql_rows(f"{used} AND {when} GROUP BY 1", data_dir)}
@@ -59,8 +66,10 @@ def test_dormancy_risk_does_not_see_the_held_out_quarter(spark, awkward_data):
     assert sorted(tuples(with_hindsight.drop("dormant"))) == sorted(tuples(without.drop("dormant")))
 
 
-def test_cancellation_risk_ranks_and_fits_the_held_out_bookings(spark, large_data):
-    groups = models.cancellation_prediction(spark, large_data).collect()
+@pytest.mark.parametrize("copies", [0, 15_000])
+def test_cancellation_risk_ranks_and_fits_the_held_out_bookings(spark, large_data, copies):
+    rows = with_copies(read_table(spark, large_data, "appointments"), "year(date) = 2024 AND cancelled = 'Ja'", copies)
+    groups = cancellation_prediction(rows, CUTOFF).collect()
     outcomes = f"""
         SELECT customer_id, date, service, count(*), count(*) FILTER (lower(trim(cancelled)) = 'ja') FROM appointments
         WHERE date >= '{CUTOFF}' AND lower(trim(cancelled)) IN ('ja', 'nee') GROUP BY 1, 2, 3
@@ -146,8 +155,10 @@ def test_recommendations_fall_back_on_popularity_and_run_out(spark, max_deals_in
     assert_same_rows(recommended, [(1, 1, "c"), (2, 1, "b"), (2, 2, "c"), (3, 1, "a"), (3, 2, "b")])
 
 
-def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, large_data):
-    days = models.revenue_forecast(spark, large_data).toPandas()
+@pytest.mark.parametrize("copies", [0, 75_000])
+def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, large_data, copies):
+    uses = with_copies(read_table(spark, large_data, "deal_uses"), "date = '2024-06-12' AND category <> ''", copies)
+    days = revenue_forecast(uses, LATEST_MONTH).toPandas()
     recent = """
         SELECT category, sum(revenue)::DOUBLE / 28 FROM deal_uses
         WHERE date BETWEEN '2025-05-04' AND '2025-05-31' GROUP BY 1
