@@ -136,7 +136,14 @@ def show(options: Namespace) -> bool:
 
 def publish(options: Namespace) -> bool:
     """Publish all datasets of the dashboard as one snapshot."""
-    tables = read_tables(_spark(options), options.data_dir, *snapshot.SOURCE_TABLES)
+    spark, warehouse = _spark(options), _warehouse(options) if options.warehouse else None
+
+    def source(table: str) -> DataFrame:
+        if warehouse and warehouse.exists(f"raw.{table}"):
+            return marts.read_conformed(warehouse, f"raw.{table}")
+        return read_table(spark, options.data_dir, table)
+
+    tables = {table: source(table) for table in snapshot.SOURCE_TABLES}
     snapshot.publish_snapshot(tables, options.as_of, options.pilot, options.output).orderBy("dataset").show(100, False)
     return True
 
@@ -226,6 +233,8 @@ def _parser() -> ArgumentParser:
     publishing = command("snapshot", publish, today)
     publishing.add_argument("data_dir")
     publishing.add_argument("output")
+    publishing.add_argument("--warehouse", help="take the raw tables that this warehouse has from there")
+    publishing.add_argument("--name", help="the prefix of its databases in the catalog")
     publishing.add_argument("--pilot", type=pilot, required=True, metavar=SETTING_TYPES[Pilot][1])
     _add_stream_jobs(command("stream", stream), store, preview)
     return parser

@@ -139,7 +139,7 @@ def build_marts(warehouse: Warehouse, marts: Sequence[Mart]) -> None:
                 if mart.kind == TABLE:
                     warehouse.publish(mart.full_name, drafts[mart.full_name].result())
                 else:
-                    warehouse.define_view(mart.full_name, mart.build(*(_relation(warehouse, n) for n in mart.reads)))
+                    warehouse.define_view(mart.full_name, _query(warehouse, mart))
             except Exception as error:
                 raise MartError(mart.name, error) from error
             waiting.remove(mart.full_name)
@@ -169,18 +169,26 @@ def mart_health_check(warehouse: Warehouse) -> DataFrame:
     return literal_rows(warehouse.spark, findings, "view_name string, ok boolean, error string")
 
 
+def read_conformed(warehouse: Warehouse, name: str) -> DataFrame:
+    """An object as marts read it: a known raw table gets its declared column names and types."""
+    return warehouse.spark.sql(f"SELECT * FROM {_relation(warehouse, name)}")
+
+
 def _relation(warehouse: Warehouse, name: str) -> str:
-    """SQL for an object as marts read it: known raw tables get their declared column names and types."""
+    """The SQL relation behind `read_conformed`."""
     table, stored = name.removeprefix("raw."), warehouse.table(name).schema
     if table not in SCHEMAS or stored == SCHEMAS[table]:
         return warehouse.identifier(name)
     return f"(SELECT {', '.join(conforming_columns(table, stored))} FROM {warehouse.identifier(name)})"
 
 
+def _query(warehouse: Warehouse, mart: Mart) -> str:
+    return mart.build(*(_relation(warehouse, name) for name in mart.reads))
+
+
 def _write_draft(warehouse: Warehouse, mart: Mart) -> Version:
-    relations, run = [_relation(warehouse, name) for name in mart.reads], warehouse.spark.sql
     if mart.in_sql:
-        rows = run(mart.build(*relations))
+        rows = warehouse.spark.sql(_query(warehouse, mart))
     else:
-        rows = mart.build(*(run(f"SELECT * FROM {relation}") for relation in relations))
+        rows = mart.build(*(read_conformed(warehouse, name) for name in mart.reads))
     return warehouse.write_draft(mart.full_name, rows)

@@ -21,13 +21,23 @@ FULL_COPY_EVERY = 32
 
 
 class KeyedTable:
-    def __init__(self, folder: SharedPath, columns: str, keys: Sequence[str], full_copy_every: int = FULL_COPY_EVERY):
+    def __init__(
+        self,
+        folder: SharedPath,
+        columns: str,
+        keys: Sequence[str],
+        sorted_by: str | None = None,
+        full_copy_every: int = FULL_COPY_EVERY,
+    ):
         """A table with one row per `keys`, in which null is a value. One job at a time may write to it.
 
-        Every `full_copy_every`-th batch stores the whole table, which bounds what a read has to merge.
+        Every `full_copy_every`-th batch stores the whole table, which bounds what a read has to
+        merge. Its files are `sorted_by` a column, by default the first key, so that a filter on
+        that column skips most of each file.
         """
         self.folder = folder
         self.keys = list(keys)
+        self.sorted_by = sorted_by or keys[0]
         self.full_copy_every = full_copy_every
         self.schema = StructType.fromDDL(columns)
         self._change_schema = StructType.fromDDL(f"{columns}, {REMOVED} boolean, _batch long")
@@ -73,7 +83,8 @@ class KeyedTable:
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        (self.folder / f"{batch:012d}-full").write_parquet(rows.to(self.schema).write)
+        in_order = rows.to(self.schema).sortWithinPartitions(self.sorted_by)
+        (self.folder / f"{batch:012d}-full").write_parquet(in_order.write)
 
     def superseded_folders(self) -> list[str]:
         """The folders before the last full copy; safe to delete once running queries have finished."""

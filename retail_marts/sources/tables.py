@@ -108,11 +108,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The raw table stored as the Parquet file or folder `<data_dir>/<name>.parquet`."""
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+        rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise MissingTableError(f"source table '{name}' is missing from {data_dir}") from error
+    # Spark moves the columns that a folder is partitioned by to the end.
+    return rows.selectExpr(*SCHEMAS[name].names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from retail_marts.errors import first_line
 from retail_marts.functions.columns import is_among, month_of, quoted
 from retail_marts.sources.paths import ScratchFolder, SharedPath
-from retail_marts.sources.tables import SCHEMAS, MissingTableError, table_path
+from retail_marts.sources.tables import MissingTableError, table_path
 from retail_marts.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -85,8 +85,8 @@ class Warehouse:
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of any version of a table that has not been cleaned away."""
-        reader = self.spark.read.schema(version.details["columns"]).option("recursiveFileLookup", True)
-        return reader.parquet(version.details.get("location", str(version.folder)))
+        reader = self.spark.read.schema(version.details["columns"])
+        return reader.parquet(_location(version), recursiveFileLookup=not _is_attached(version))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no current table reads; safe to delete once running queries have finished."""
@@ -99,7 +99,7 @@ class Warehouse:
             location = SharedPath(self.spark, table_path(data_dir, table)).absolute()
             if not location.exists():
                 raise MissingTableError(f"source table '{table}' is missing from {data_dir}")
-            name, columns = f"raw.{table}", _column_list(SCHEMAS[table])
+            name, columns = f"raw.{table}", _column_list(self.spark.read.parquet(str(location)).schema)
             self.publish(name, self._versions(name).draft(kind=TABLE, columns=columns, location=str(location)))
         return self
 
@@ -152,7 +152,7 @@ class Warehouse:
         if self.has_batch(name, batch):
             return False
         with self._adopting:
-            if "location" in self._current(name).details:
+            if _is_attached(self._current(name)):
                 log.info("copying the attached table %s into the warehouse before its first append", name)
                 self.replace(name, table)
         version = self._current(name)
@@ -188,28 +188,35 @@ class Warehouse:
 
     def _declare(self, name: str, version: Version) -> None:
         """Point the catalog at a version. The entry's comment tells which version it shows now."""
-        identifier, details, folder = self.identifier(name), version.details, str(version.folder)
-        if self.spark.catalog.tableExists(identifier):
-            entry = self.spark.catalog.getTable(identifier)
-            if entry.description == folder:
+        identifier, details, run = self.identifier(name), version.details, self.spark.sql
+        entry = self.spark.catalog.getTable(identifier) if self.spark.catalog.tableExists(identifier) else None
+        if entry and entry.description == str(version.folder):
+            return
+
+        comment, location = _literal(version.folder), _literal(_location(version))
+        if entry is None:
+            self._create_database(_split(name)[0])
+        elif entry.tableType == "VIEW" and details["kind"] == TABLE:
+            run(f"DROP VIEW {identifier}")
+        elif entry.tableType == "EXTERNAL":
+            shown = self._versions(name).current()
+            if shown and entry.description == str(shown.folder) and _table_layout(shown) == _table_layout(version):
+                # Moving the table leaves no moment without one. The empty comment marks a move that was cut short.
+                run(f"ALTER TABLE {identifier} SET TBLPROPERTIES (comment = '')")
+                run(f"ALTER TABLE {identifier} SET LOCATION {location}")
+                run(f"ALTER TABLE {identifier} SET TBLPROPERTIES (comment = {comment})")
                 return
-            if entry.tableType == "EXTERNAL":
-                self.spark.sql(f"DROP TABLE {identifier}")
-            elif details["kind"] == TABLE:
-                self.spark.sql(f"DROP VIEW {identifier}")
-        else:
-            # The database gets a folder apart from the data, so that dropping it deletes no table.
-            layer = _split(name)[0]
-            home = _literal(self.root / "_catalog" / layer)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(layer)} LOCATION {home}")
+            run(f"DROP TABLE {identifier}")
 
         if details["kind"] == VIEW:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {identifier} COMMENT {_literal(folder)} AS {details['query']}")
+            run(f"CREATE OR REPLACE VIEW {identifier} COMMENT {comment} AS {details['query']}")
         else:
-            self.spark.sql(
-                f"CREATE TABLE {identifier} ({details['columns']}) USING parquet OPTIONS (recursiveFileLookup true) "
-                f"COMMENT {_literal(folder)} LOCATION {_literal(details.get('location', folder))}"
-            )
+            run(f"CREATE TABLE {identifier} {_table_layout(version)} COMMENT {comment} LOCATION {location}")
+
+    def _create_database(self, layer: str) -> None:
+        # The database gets a folder apart from the data, so that dropping it deletes no table.
+        home = _literal(self.root / "_catalog" / layer)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(layer)} LOCATION {home}")
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -229,7 +236,20 @@ def _literal(text: object) -> str:
 
 
 def _column_list(schema: StructType) -> str:
-    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    return schema.toNullable().toDDL()
+
+
+def _is_attached(version: Version) -> bool:
+    return "location" in version.details
+
+
+def _location(version: Version) -> str:
+    return version.details.get("location", str(version.folder))
+
+
+def _table_layout(version: Version) -> str:
+    """The DDL between a table's name and its location. Only in attached tables can folder names be columns."""
+    return f"({version.details.get('columns')}) USING parquet OPTIONS (recursiveFileLookup {not _is_attached(version)})"
 
 
 def _batch_folder(version: Version, batch: str) -> SharedPath:

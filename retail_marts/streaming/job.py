@@ -70,10 +70,11 @@ class UpsertJob(StreamJob):
 
     columns: str
     keys: Sequence[str]
+    sorted_by: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(self.folder / "table", self.columns, self.keys)
+        self.table = KeyedTable(self.folder / "table", self.columns, self.keys, self.sorted_by)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch_id, batch)

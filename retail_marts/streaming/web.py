@@ -91,6 +91,7 @@ class WebSessions(CountOnceJob):
         "events long, page_views long, purchases long, engaged boolean"
     )
     keys = ("user_id", "session_start")
+    sorted_by = "session_end"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(not_null("user_id", "ts")).select("event_id", "user_id", "ts", "event_name")
@@ -123,6 +124,7 @@ class AbandonedCarts(UpsertJob):
     source_table = "web_events"
     columns = "event_id long, user_id long, ts timestamp_ntz, page_path string, customer_id long, abandoned boolean"
     keys = ("event_id",)
+    sorted_by = "ts"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -131,6 +133,7 @@ class AbandonedCarts(UpsertJob):
             self.folder / "purchase_days",
             "user_id long, day date, first_ts timestamp_ntz, last_ts timestamp_ntz",
             ["user_id", "day"],
+            sorted_by="day",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

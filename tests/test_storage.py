@@ -69,6 +69,23 @@ def test_attached_files_are_never_changed(spark, warehouse, tmp_path):
     assert [path.name for path in source.iterdir()] == ["part.parquet"]
 
 
+def test_an_attached_table_keeps_the_columns_it_is_partitioned_by(spark, warehouse, tmp_path):
+    rows = frame(spark, "deal_uses", [{"customer_id": 1, "date": date(2025, 1, 5)}, {"customer_id": 2}])
+    rows.write.partitionBy("date").parquet(str(tmp_path / "deal_uses.parquet"))
+    warehouse.attach_raw_tables(str(tmp_path), ["deal_uses"])
+    assert_same_rows(warehouse.table("raw.deal_uses").select(*rows.columns), rows)
+    assert_same_rows(read_table(spark, str(tmp_path), "deal_uses"), rows)
+
+
+def test_a_table_that_keeps_its_columns_never_leaves_the_catalog(spark, warehouse):
+    warehouse.replace("raw.things", spark.range(1))
+    identifier = warehouse.identifier("raw.things")
+    spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES (team = 'marketing')")
+    warehouse.replace("raw.things", spark.range(2))
+    assert spark.table(identifier).count() == 2
+    assert tuples(spark.sql(f"SHOW TBLPROPERTIES {identifier} (team)")) == [("team", "marketing")]
+
+
 def test_a_reopened_warehouse_has_its_tables_and_views_in_the_catalog(spark, warehouse):
     warehouse.replace("raw.things", spark.range(4))
     warehouse.define_view("mart.even", f"SELECT id FROM {warehouse.identifier('raw.things')} WHERE id IN (0, 2)")
