@@ -37,6 +37,6 @@ def deal_pairs(used: DataFrame) -> DataFrame:
 def deal_affinity(deal_uses: DataFrame) -> DataFrame:
     """`deal_pairs` with their `lift`: how many times more customers they share than unrelated deals would."""
     used = customer_deals(deal_uses)
-    all_customers = used.agg(F.count_distinct("customer_id")).scalar()
-    lift = F.col("customers_both") / F.col("customers_a") * all_customers / F.col("customers_b")
+    all_customers = used.agg(F.count_distinct("customer_id").cast("double")).scalar()
+    lift = F.col("customers_both") * all_customers / (F.col("customers_a").cast("double") * F.col("customers_b"))
     return deal_pairs(used).withColumn("lift", lift)

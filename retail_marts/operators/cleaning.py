@@ -53,8 +53,7 @@ def inferred_type(column: Row) -> DataType:
         return TEXT
     if column.not_whole == 0:
         return WHOLE
-    fits_money = column.places <= MONEY.scale and column.largest < 10 ** (MONEY.precision - MONEY.scale)
-    return MONEY if fits_money else REAL
+    return MONEY if column.places <= MONEY.scale and column.beyond_money == 0 else REAL
 
 
 def as_table_rows(records: DataFrame, schema: StructType, keep: Iterable[str] = ()) -> DataFrame:

@@ -21,7 +21,9 @@ from retail_marts.operators.sessions import (
     GOALS,
     first_event,
     is_event,
+    number_sessions,
     session_slots,
+    time_span,
     tracked_events,
     with_slot,
 )
@@ -46,8 +48,10 @@ def ordered_session_funnel(web_events: DataFrame, steps: Sequence[str] = FUNNEL_
 
     # At most 48 entries for each day that a session lasts, however many events it has.
     slots_in_order = F.sort_array(F.collect_list(F.struct("slot", "chain_starts")))
+    events = tracked_events(web_events)
+    slots = events.groupBy(*SLOT).agg(*time_span(), first_event("device"))
     sessions = (
-        _step_chains(web_events, steps)
+        number_sessions(slots.join(_step_chains(events, steps), SLOT, "left"))
         .groupBy(*SESSION)
         .agg(
             F.min("first_event")["device"].alias("device"),
@@ -192,19 +196,24 @@ def source_removal_effect(web_events: DataFrame) -> DataFrame:
     return effects.selectExpr("state AS source", "visits AS sessions", "removal_effect")
 
 
-def _step_chains(web_events: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """Session slots with `chain_starts`: for each step, the lowest step from which the slot runs in order up to it.
+def _step_chains(events: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Slots with `chain_starts`: for each step, the lowest step from which the slot runs in order up to it.
 
     A session that enters the slot just short of that lowest step, or further, gets to the step.
     """
-    step = F.array_position(F.lit(list(steps)), F.col("event_name")).cast("int").alias("step")
-    events = tracked_events(web_events).select(*SLOT, "ts", "event_id", "device", step).distinct()
-
-    so_far = Window.partitionBy(*SLOT).orderBy("ts", "step").rowsBetween(Window.unboundedPreceding, 0)
-    events = events.withColumn("start_1", F.when(F.col("step") == 1, 1))
+    step = F.col("step")
+    # Only the middle steps need each of their times. The first step is best taken early, and the last late.
+    taken = (
+        events.withColumn("step", F.array_position(F.lit(list(steps)), F.col("event_name")).cast("int"))
+        .where(step > 0)
+        .groupBy(*SLOT, step, F.when(step.between(2, len(steps) - 1), F.col("ts")))
+        .agg(F.when(step == 1, F.min("ts")).otherwise(F.max("ts")).alias("ts"))
+        .withColumn("start_1", F.when(step == 1, 1))
+    )
+    so_far = Window.partitionBy(*SLOT).orderBy("ts", step).rowsBetween(Window.unboundedPreceding, 0)
     for k in range(2, len(steps) + 1):
         continued = F.coalesce(F.min(f"start_{k - 1}").over(so_far), F.lit(k))
-        events = events.withColumn(f"start_{k}", F.when(F.col("step") == k, continued))
+        taken = taken.withColumn(f"start_{k}", F.when(step == k, continued))
 
-    chain_starts = F.array(*(F.min(f"start_{k}") for k in range(1, len(steps) + 1))).alias("chain_starts")
-    return session_slots(events, first_event("device"), chain_starts)
+    chain_starts = F.array(*(F.min(f"start_{k}") for k in range(1, len(steps) + 1)))
+    return taken.groupBy(*SLOT).agg(chain_starts.alias("chain_starts"))

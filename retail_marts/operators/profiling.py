@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import quoted
 from retail_marts.functions.parsing import PLAIN_DECIMAL, parse_date
+from retail_marts.sources.tables import MONEY
 
 
 def text_columns(records: DataFrame) -> list[str]:
@@ -21,7 +22,7 @@ def profile_cells(cells: DataFrame, *column_key: str) -> DataFrame:
     - `cells` counts them all and `filled` those that are not blank.
     - `leading_zero`, `not_numeric` and `not_whole` count the values that speak against a number
       type. The column `is_numeric` if it has values and none of the first two kinds. Then `total`
-      is their sum, `largest` their largest size and `places` their most decimal places.
+      is their sum and `places` their most decimal places; `beyond_money` counts those too large for money.
     - For date columns, `bad_dates` counts the values that are no day-month-year date, and
       `first_date` and `last_date` span the others.
 
@@ -49,7 +50,7 @@ def profile_cells(cells: DataFrame, *column_key: str) -> DataFrame:
             (filled - F.count(plain)).alias("not_numeric"),
             (filled - F.count(F.when(~has_point, plain.try_cast("long")))).alias("not_whole"),
             F.sum(number).alias("total"),
-            F.max(F.abs(number)).alias("largest"),
+            F.count_if(F.abs(number) >= 10 ** (MONEY.precision - MONEY.scale)).alias("beyond_money"),
             F.max(F.when(has_point, F.length(plain) - F.instr(plain, ".")).otherwise(0)).alias("places"),
             (filled - F.count("day")).alias("bad_dates"),
             F.min("day").alias("first_date"),

@@ -21,7 +21,7 @@ from retail_marts.operators.profiling import profile_columns, text_columns
 from retail_marts.plans.marts import Mart, mart_health_check, refresh_marts
 from retail_marts.sources.csv_export import FILE_ORDER, CsvExport, ExportError, read_export
 from retail_marts.sources.paths import ScratchFolder
-from retail_marts.sources.tables import DATE, LOAD_POSITION_COLUMNS, SCHEMAS, TEXT, WHOLE
+from retail_marts.sources.tables import DATE, LOAD_POSITION_COLUMNS, MONEY, SCHEMAS, TEXT, WHOLE
 from retail_marts.sources.versions import Version
 from retail_marts.sources.warehouse import Warehouse
 
@@ -46,7 +46,8 @@ class ProfiledExport:
         """Per column that has any, the values that do not read as its type."""
         counts = {}
         for name, column in self.columns.items():
-            by_type = {TEXT: 0, DATE: column.bad_dates, WHOLE: column.not_whole}
+            not_money = column.not_numeric + column.beyond_money
+            by_type = {TEXT: 0, DATE: column.bad_dates, WHOLE: column.not_whole, MONEY: not_money}
             counts[name] = by_type.get(types.get(name, TEXT), column.not_numeric)
         return {name: count for name, count in counts.items() if count}
 

@@ -66,7 +66,7 @@ cells AS (
 SELECT export_name, column_name, count(text) AS filled,
     count(*) FILTER (regexp_matches(text, '^0[0-9]')) AS leading_zero,
     count(text) - count(number) AS not_numeric, filled > 0 AND leading_zero = 0 AND not_numeric = 0 AS is_numeric,
-    CASE WHEN is_numeric THEN fsum(number) END AS total
+    CASE WHEN is_numeric THEN sum(number::DECIMAL(38, 6))::DOUBLE END AS total
 FROM cells GROUP BY 1, 2
 """
 

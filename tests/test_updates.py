@@ -32,6 +32,12 @@ def test_a_batch_is_appended_whole_once_or_refused_with_a_reason(spark, warehous
     assert_same_rows(warehouse.table("raw.things"), [("x", 1, None), *[("007", 2, date(2025, 2, 1))] * 2])
 
 
+def test_an_amount_too_large_to_store_refuses_its_batch(spark, warehouse, tmp_path):
+    warehouse.replace("raw.till_sales", frame(spark, "till_sales", []))
+    export = CsvExport(write_csv(tmp_path / "sales.csv", "customer_id;revenue", f"1;{10**16}"), "till_sales")
+    assert updates.append_export(warehouse, export).status == "refused"
+
+
 def test_merging_members_twice_gives_the_same_table(spark, warehouse, tmp_path):
     stored = [(1, "Oldtown"), (1, "Oldtown"), (2, "Stay"), (2, "Stay"), (None, "Nobody")]
     warehouse.replace("raw.members", frame(spark, "members", [{"customer_id": n, "city": city} for n, city in stored]))
