@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -23,3 +23,9 @@ class JobPool(ThreadPoolExecutor):
 
     def __exit__(self, *exception) -> None:
         self.shutdown(cancel_futures=True)
+
+
+def run_for_each(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """The results of `job` for all items, in their order. The first failure in that order is raised."""
+    with JobPool(spark) as pool:
+        return list(pool.map(job, items))

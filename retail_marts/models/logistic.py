@@ -15,8 +15,8 @@ from retail_marts.functions.frames import literal_rows, persisted, stack
 def fit_logistic(examples: DataFrame, features: Sequence[Column], positives: Column, trials: Column) -> Column:
     """Learn the chance of a positive from rows that each stand for some `trials`; apply it to any such rows.
 
-    Reweighted least squares needs only a handful of passes over the data. A few neutral made-up
-    observations act as a weak prior, which keeps the fit finite with one class only, with a
+    Reweighted least squares needs only a handful of passes over the data. A few neutral
+    pseudo-observations act as a weak prior, which keeps the fit finite with one class only, with a
     constant feature or with no examples at all.
     """
     observed = examples.select(

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import DataType
 
-from retail_marts.concurrency import JobPool
+from retail_marts.concurrency import run_for_each
 from retail_marts.errors import SPARK_ERRORS, first_line
 from retail_marts.functions.columns import quoted
 from retail_marts.functions.frames import literal_rows
@@ -140,14 +140,16 @@ def import_and_refresh(
 
 
 def fixed_types(table: str) -> dict[str, DataType]:
-    """The `types` under which a known table keeps its counts whole and its text as text, whatever one export holds."""
-    aliases = cleaning.EXPORT_NAMES.get(table, {})
-    return {
-        name: field.dataType
+    """The `types` under which a known table keeps its counts whole and its text as text, whatever one export holds.
+
+    Dates and customer ids are left to the export, since an id may have leading zeros.
+    """
+    types = {
+        field.name: field.dataType
         for field in SCHEMAS.get(table, ())
-        if field.dataType == WHOLE or (field.dataType == TEXT and field.name != "date")
-        for name in {field.name, aliases.get(field.name, field.name)} - {"customer_id"}
+        if field.dataType in (WHOLE, TEXT) and field.name not in ("date", "customer_id")
     }
+    return types | {alias: types[name] for name, alias in cleaning.EXPORT_NAMES.get(table, {}).items()}
 
 
 def import_backlog(warehouse: Warehouse, backlog: Sequence[CsvExport]) -> DataFrame:
@@ -159,8 +161,7 @@ def import_backlog(warehouse: Warehouse, backlog: Sequence[CsvExport]) -> DataFr
     per_table = defaultdict(list)
     for export in backlog:
         per_table[export.table].append(export)
-    with JobPool(warehouse.spark) as pool:
-        attempts = list(pool.map(lambda exports: _import_in_turn(warehouse, exports), per_table.values()))
+    attempts = run_for_each(warehouse.spark, lambda exports: _import_in_turn(warehouse, exports), per_table.values())
     return literal_rows(
         warehouse.spark,
         [attempt for of_one_table in attempts for attempt in of_one_table],

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from retail_marts.concurrency import JobPool
+from retail_marts.concurrency import JobPool, run_for_each
 from retail_marts.errors import SPARK_ERRORS, first_line
 from retail_marts.functions.frames import literal_rows, with_row_counts
 from retail_marts.operators import coupons, deals, followers, home, members, retention, social
@@ -164,8 +164,7 @@ def mart_health_check(warehouse: Warehouse) -> DataFrame:
             return view_name, False, first_line(error)
         return view_name, True, None
 
-    with JobPool(warehouse.spark) as pool:
-        findings = list(pool.map(check, warehouse.names("mart", VIEW)))
+    findings = run_for_each(warehouse.spark, check, warehouse.names("mart", VIEW))
     return literal_rows(warehouse.spark, findings, "view_name string, ok boolean, error string")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from retail_marts.concurrency import JobPool
+from retail_marts.concurrency import run_for_each
 from retail_marts.functions.columns import is_among, month_of
 from retail_marts.functions.parsing import parse
 from retail_marts.operators import merging
@@ -48,6 +48,7 @@ def append_export(warehouse: Warehouse, export: CsvExport) -> AppendResult:
     """Append all records of a batch, or none if its column names, their order or any value's type is off."""
     name = f"raw.{export.table}"
     if warehouse.has_batch(name, export.name):
+        log.info("%s has been appended to %s before and is skipped", export.name, name)
         return AppendResult(export.name, "already_appended")
     table = warehouse.table(name)
     try:
@@ -68,8 +69,8 @@ def append_and_rebuild(
     warehouse: Warehouse, batches: Sequence[CsvExport], as_of: date, extra_marts: Sequence[Mart] = ()
 ) -> list[AppendResult]:
     """Append the batches that fit their raw table, refuse the others, and rebuild all marts."""
-    with JobPool(warehouse.spark) as pool:
-        results = list(pool.map(lambda batch: append_export(warehouse, batch), batches))
+    distinct_batches = {batch.name: batch for batch in batches}.values()
+    results = run_for_each(warehouse.spark, lambda batch: append_export(warehouse, batch), distinct_batches)
     refresh_marts(warehouse, as_of, extra_marts)
     return results
 
@@ -88,8 +89,8 @@ def merge_member_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
         raise ExportError(f"export '{export.name}' has no column '{key}' to merge on")
     rejected = records.where(parse(key, WHOLE).isNull()).drop(FILE_ORDER)
     changes = merging.keyed_changes(members, as_table_rows(records, members.schema, [FILE_ORDER]), key, FILE_ORDER)
-    with JobPool(warehouse.spark) as pool:
-        list(pool.map(warehouse.replace, [REJECTED_MEMBERS, MEMBER_CHANGES], [rejected, changes]))
+    for_review = {REJECTED_MEMBERS: rejected, MEMBER_CHANGES: changes}
+    run_for_each(warehouse.spark, lambda table: warehouse.replace(table, for_review[table]), for_review)
     if rejections := warehouse.table(REJECTED_MEMBERS).count():
         log.warning("%s: rejected %d records without a valid id; see %s", export.name, rejections, REJECTED_MEMBERS)
 

@@ -29,11 +29,11 @@ class KeyedTable:
         sorted_by: str | None = None,
         full_copy_every: int = FULL_COPY_EVERY,
     ):
-        """A table with one row per `keys`, in which null is a value. One job at a time may write to it.
+        """A table with one row per `keys`, in which null is a value; without keys, rows are only ever added.
 
         Every `full_copy_every`-th batch stores the whole table, which bounds what a read has to
         merge. Its files are `sorted_by` a column, by default the first key, so that a filter on
-        that column skips most of each file.
+        that column skips most of each file. One job at a time may write to the table.
         """
         self.folder = folder
         self.keys = list(keys)
@@ -100,6 +100,8 @@ class KeyedTable:
         return self.folder.spark.read.schema(schema).parquet(*map(str, folders))
 
     def _overlay(self, copied: DataFrame, changes: DataFrame) -> DataFrame:
+        if not self.keys:
+            return copied.unionByName(changes.select(*self.schema.names))
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
         latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(REMOVED))
         unchanged = copied.join(changes, [copied[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")

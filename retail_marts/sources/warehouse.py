@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from retail_marts.concurrency import run_for_each
 from retail_marts.errors import first_line
 from retail_marts.functions.columns import is_among, month_of, quoted
 from retail_marts.sources.paths import ScratchFolder, SharedPath
@@ -95,12 +96,15 @@ class Warehouse:
 
     def attach_raw_tables(self, data_dir: str, tables: Iterable[str]) -> Warehouse:
         """Take existing Parquet tables as raw tables where they lie. Their files are never changed."""
-        for table in tables:
+
+        def attach(table: str) -> None:
             location = SharedPath(self.spark, table_path(data_dir, table)).absolute()
             if not location.exists():
                 raise MissingTableError(f"source table '{table}' is missing from {data_dir}")
             name, columns = f"raw.{table}", _column_list(self.spark.read.parquet(str(location)).schema)
             self.publish(name, self._versions(name).draft(kind=TABLE, columns=columns, location=str(location)))
+
+        run_for_each(self.spark, attach, tables)
         return self
 
     def create_if_missing(self, name: str, schema: StructType) -> None:

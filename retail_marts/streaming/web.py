@@ -39,7 +39,7 @@ class CountOnceJob(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen_ids = KeyedTable(self.folder / "seen_ids", "block long, bits long", ["block"])
+        self.seen_ids = KeyedTable(self.folder / "seen_ids", "block long, bits long", keys=[], sorted_by="block")
 
     @abstractmethod
     def count_in(self, events: DataFrame, batch_id: int, since: Column) -> None:
@@ -56,8 +56,7 @@ class CountOnceJob(UpsertJob):
         self.count_in(unseen, batch_id, since=F.lit(day_before).cast("timestamp_ntz"))
 
         # The ids are recorded last, so that a retry finds the same events unseen.
-        ids = batch.select(id_block().alias("block"), id_bit().alias("bits"))
-        self.seen_ids.accumulate(batch_id, ids, F.bit_or("bits").alias("bits"), among=in_span)
+        self.seen_ids.upsert(batch_id, batch.groupBy(id_block().alias("block")).agg(F.bit_or(id_bit()).alias("bits")))
 
     def is_stored(self, batch_id: int) -> bool:
         return batch_id <= self.seen_ids.last_batch()

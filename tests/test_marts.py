@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from retail_marts.concurrency import JobPool
+from retail_marts.concurrency import run_for_each
 from retail_marts.plans import imports, marts, snapshot
 from retail_marts.plans.marts import Mart, MartError
 from retail_marts.queries import warehouse as jobs
@@ -24,8 +24,7 @@ def copy_of(source: str, name: str) -> Mart:
 
 
 def assert_all_match_their_sql(spark, frames, data_dir):
-    with JobPool(spark) as pool:
-        list(pool.map(lambda name: assert_matches_sql(frames[name], SQL[name], data_dir), frames))
+    run_for_each(spark, lambda name: assert_matches_sql(frames[name], SQL[name], data_dir), frames)
 
 
 def test_every_mart_holds_the_rows_of_its_query_also_after_a_second_refresh(spark, warehouse, awkward_data):

@@ -6,7 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from retail_marts.concurrency import JobPool
+from retail_marts.concurrency import run_for_each
 from retail_marts.queries import streams
 from retail_marts.sources.keyed_table import KeyedTable
 from retail_marts.sources.tables import read_table
@@ -125,8 +125,7 @@ def test_every_job_survives_a_crash_between_storing_a_batch_and_committing_it(sp
             Crashing(spark, str(folder), *arguments).catch_up(stream)
         assert_matches_sql(job_type(spark, str(folder), *arguments).catch_up(stream), sql, awkward_data)
 
-    with JobPool(spark) as pool:
-        list(pool.map(lambda job: crash_and_resume(*job), jobs))
+    run_for_each(spark, lambda job: crash_and_resume(*job), jobs)
 
 
 def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path, awkward_data):
