@@ -1,9 +1,9 @@
 """How many owners each two items have in common, without listing the pairs of any one owner.
 
-The counts are the product of the owner-by-item matrix with its own transpose. Owners are hashed
-into shards of bounded size and items into tiles of bounded width. One task multiplies one shard
-for one pair of tiles, and Spark adds up the products. An owner of every item is a single matrix
-row like any other.
+The counts are the product of the sparse owner-by-item matrix with its own transpose. Owners are
+hashed into shards of bounded size and items into tiles of bounded width. One task multiplies one
+shard for one pair of tiles, and Spark adds up the products. An owner of every item is a single
+matrix row like any other.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 250_000
-ITEMS_PER_TILE = 1_024
-OWNERS_PER_PRODUCT = 4_096
+ROWS_PER_SHARD = 400_000
+ITEMS_PER_TILE = 2_048
 
 
 def shared_owners(
@@ -38,20 +37,23 @@ def shared_owners(
         names = pc.unique(block["item"]).sort()
         item = pc.index_in(block["item"], names).to_numpy()
         owner = pc.index_in(block["owner"], pc.unique(block["owner"])).to_numpy()
-        counts = np.zeros((len(names), len(names)))
-        for first in range(0, owner.max() + 1, OWNERS_PER_PRODUCT):
-            chosen = (owner >= first) & (owner < first + OWNERS_PER_PRODUCT)
-            matrix = np.zeros((owner[chosen].max() - first + 1, len(names)), np.float32)
-            matrix[owner[chosen] - first, item[chosen]] = 1
-            counts += matrix.T @ matrix
+        in_order = np.lexsort((item, owner))
+        owner, item = np.append(owner[in_order], -1), item[in_order]
+
+        # Each pass multiplies every entry with the one `distance` further along the same matrix row.
+        counts = np.zeros((len(names), len(names)), np.int32)
+        entries, distance = np.arange(len(item)), 1
+        while (entries := entries[owner[entries + distance] == owner[entries]]).size:
+            np.add.at(counts.ravel(), item[entries] * len(names) + item[entries + distance], np.int32(1))
+            distance += 1
 
         _, low_tile, high_tile = key
         if low_tile != high_tile:
             # Two items of one tile are counted by the block that holds that tile alone.
             tile = np.empty(len(names), np.int64)
-            tile[item] = block["tile"].to_numpy()
+            tile[item] = block["tile"].to_numpy()[in_order]
             counts[tile[:, None] == tile] = 0
-        a, b = np.nonzero(np.triu(counts, 1))
+        a, b = np.nonzero(counts)
         return pa.table({"item_a": names.take(a), "item_b": names.take(b), "owners": counts[a, b].astype(np.int64)})
 
     return (

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_marts.functions.frames import stack
+from retail_marts.functions.frames import literal_rows, stack
 from retail_marts.functions.ranking import number_rows
 from retail_marts.operators.affinity import customer_deals, customers_per_deal, deal_pairs
 
@@ -26,9 +26,9 @@ POPULARITY_EXPONENT = 0.3
 # Votes are whole numbers of this many units, so they add up exactly and equal scores are really equal.
 VOTE_UNITS = 10**12
 
-# Up to this many deals, all votes are broadcast as one matrix of at most 32 MB.
-MAX_DEALS_IN_MATRIX = 2_000
-CUSTOMERS_PER_PRODUCT = 2_000
+# Up to this many deals, all votes are broadcast as one matrix of at most 128 MB.
+MAX_DEALS_IN_MATRIX = 4_000
+CUSTOMERS_AT_ONCE = 1_000
 
 
 def deal_recommendations(
@@ -55,20 +55,28 @@ def deal_recommendations(
 
 
 def _rank_by_matrix(used: DataFrame, votes: DataFrame, codes: pa.Array, n: int) -> DataFrame:
-    cells = votes.toArrow()
+    spark = used.sparkSession
+    index = literal_rows(spark, enumerate(codes.to_pylist()), "number int, code string")
+    numbered = votes.join(index.toDF("row", "pricing_code"), "pricing_code")
+    cells = numbered.join(index.toDF("column", "candidate"), "candidate").select("row", "column", "vote").toArrow()
     matrix = np.zeros((len(codes), len(codes)))
-    voter, candidate = (pc.index_in(cells[name], codes).to_numpy() for name in ("pricing_code", "candidate"))
-    matrix[voter, candidate] = cells["vote"].to_numpy()
-    shared_matrix = used.sparkSession.sparkContext.broadcast(matrix)
+    matrix[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["vote"].to_numpy()
+    shared_matrix = spark.sparkContext.broadcast(matrix)
+
+    def score(baskets: pa.ListArray) -> np.ndarray:
+        """Per customer, the sum of the matrix rows of their deals; -1 for those deals themselves."""
+        sizes, deals = baskets.value_lengths().to_numpy(), pc.index_in(baskets.flatten(), codes).to_numpy()
+        starts, scores = sizes.cumsum() - sizes, np.zeros((len(baskets), len(codes)))
+        for nth in range(sizes.max()):
+            scores[sizes > nth] += shared_matrix.value[deals[starts[sizes > nth] + nth]]
+        scores[np.arange(len(baskets)).repeat(sizes), deals] = -1
+        return scores
 
     def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, CUSTOMERS_PER_PRODUCT):
-                customers, baskets = batch.slice(first, CUSTOMERS_PER_PRODUCT).columns
-                has_used = np.zeros((len(customers), len(codes)))
-                rows = np.arange(len(customers))
-                has_used[rows.repeat(baskets.value_lengths()), pc.index_in(baskets.flatten(), codes).to_numpy()] = 1
-                scores = np.where(has_used, -1, has_used @ shared_matrix.value)
+            for first in range(0, batch.num_rows, CUSTOMERS_AT_ONCE):
+                customers, baskets = batch.slice(first, CUSTOMERS_AT_ONCE).columns
+                rows, scores = np.arange(len(customers)), score(baskets)
                 for position in range(1, n + 1):
                     best = scores.argmax(axis=1)
                     positions = np.full(len(rows), position, np.int32)
