@@ -36,6 +36,8 @@ def is_event(name: str) -> Column:
 
 def with_slot(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The events that have a time, with the start of their `slot`. Slots divide a day and are at most `gap` long."""
+    if gap < timedelta(seconds=1):
+        raise ValueError(f"the gap between sessions must be at least a second, not {gap}")
     seconds = next(length for length in range(int(gap.total_seconds()), 0, -1) if SECONDS_PER_DAY % length == 0)
     return events.withColumn("slot", F.window("ts", f"{seconds} seconds")["start"])
 

@@ -51,7 +51,9 @@ def with_sessions(events: str, owner: str = "user_id") -> str:
     """The tracked rows of a relation of distinct events, each with its `session_no`."""
     return f"""(
         SELECT * EXCLUDE (opens),
-            count(*) FILTER (opens) OVER (PARTITION BY {owner} ORDER BY ts, event_id) AS session_no
+            count(nullif(opens, false)) OVER (
+                PARTITION BY {owner} ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING
+            ) AS session_no
         FROM (
             SELECT *, coalesce(
                 ts > lag(ts) OVER (PARTITION BY {owner} ORDER BY ts, event_id) + INTERVAL 30 MINUTE, true

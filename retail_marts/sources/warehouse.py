@@ -225,7 +225,9 @@ class Warehouse:
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse in scratch space."""
-    return Warehouse(spark, str(ScratchFolder(spark, "warehouse")))
+    warehouse = Warehouse(spark, str(ScratchFolder(spark, "warehouse")))
+    log.info("working in the scratch warehouse %s", warehouse.root)
+    return warehouse
 
 
 def _split(name: str) -> tuple[str, str]:

@@ -34,6 +34,17 @@ def test_every_mart_holds_the_rows_of_its_query_also_after_a_second_refresh(spar
     assert_all_match_their_sql(spark, {mart.name: warehouse.table(mart.full_name) for mart in built}, awkward_data)
 
 
+def test_the_whole_import_can_be_run_twice(spark, warehouse, tmp_path, empty_data):
+    warehouse.attach_raw_tables(empty_data, marts.raw_tables_of(list(STANDARD.values())))
+    path = write_csv(tmp_path / "followers.csv", "date;platform;followers", "2-6-2025;kite;9", "1-6-2025;kite;12")
+    export = CsvExport(path, "follower_counts", ["date"])
+    for _ in range(2):
+        report, findings = imports.import_and_refresh(warehouse, export, TODAY)
+        assert report.records == 2 and [finding.ok for finding in findings.collect()] == [True] * 5
+        assert_same_rows(warehouse.table("mart.follower_snapshots").select("seq", "followers"), [(1, 9), (2, 12)])
+        assert tuples(warehouse.table("mart.follower_range")) == [("kite", 12, 3, 100.0)]
+
+
 def test_the_refresh_lists_every_mart_even_the_empty_ones(spark, empty_data):
     expected = [(name, mart.kind, len(sql_rows(SQL[name], empty_data))) for name, mart in STANDARD.items()]
     assert_same_rows(jobs.refresh_marts(spark, empty_data), expected)
