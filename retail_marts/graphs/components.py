@@ -1,67 +1,58 @@
 """Connected components by randomised contraction.
 
-Each node joins whichever of itself and its neighbours has the lowest hash, and the nodes that
-chose alike become one node of a smaller graph. That removes at least a quarter of the nodes on
-average, whatever the graph's shape, so even long chains take a logarithmic number of passes over
-ever less data (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+Each node joins whichever of itself and its neighbours comes first in some order, and the nodes that
+chose alike become one node of a smaller graph. Under a random order that removes at least a quarter
+of the nodes on average, whatever the graph's shape, so even long chains take a logarithmic number
+of passes over ever less data (Bögeholz, Brand and Todor, "In-database connected component
+analysis", 2020). An order is kept for a few passes: a hub takes the name of its first neighbour in
+one pass, and so draws in all the others in the next.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.sources.paths import materialize
+from retail_marts.sources.paths import ScratchFolder, materialize
 
-MAX_EDGES_IN_MEMORY = 500_000
+PASSES_PER_ORDER = 3
 
 
-def connected_components(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of every `node` that is linked to another by `edges`, which has two bigint columns.
 
-    A component is named after one of its nodes. Once the contracted graph is counted to have at
-    most `max_edges_in_memory` edges, the remaining passes run in memory.
+    A component is named after its smallest node. Loops and edges with a null end are ignored. Every
+    join is between stored tables, so that Spark can split the partition of a hub.
     """
-    contractions = []
-    edges = _simplify(edges.toDF("a", "b"))
-    while edges.count() > max_edges_in_memory:
-        leaders = _choose_leaders(edges, seed=len(contractions))
-        contractions.append(leaders)
-        between_leaders = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
-        edges = _simplify(between_leaders.selectExpr("leader_a AS a", "leader_b AS b"))
-
-    components = _label_in_memory(edges)
-    for leaders in reversed(contractions):
-        followed = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
-        components = materialize(followed.selectExpr("node", "coalesce(component, leader) AS component"), "components")
-    return components
+    with ScratchFolder(edges.sparkSession, "contraction") as scratch:
+        edges = (scratch / "edges").hold(_simplify(edges.toDF("a", "b")))
+        contractions = []
+        while not contractions or not edges.isEmpty():
+            step = len(contractions)
+            leaders = (scratch / f"leaders-{step}").hold(_choose_leaders(edges, step // PASSES_PER_ORDER))
+            contractions.append(leaders)
+            led = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
+            edges = (scratch / f"edges-{step}").hold(_simplify(led.selectExpr("leader_a AS a", "leader_b AS b")))
+
+        roots = contractions.pop()
+        for leaders in reversed(contractions):
+            followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
+            roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
+        roots = (scratch / "roots").hold(roots)
+        names = (scratch / "names").hold(roots.groupBy("leader").agg(F.min("node").alias("component")))
+        return materialize(roots.join(names, "leader").select("node", "component"), "components")
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct(), "edges")
-
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
 
-    better_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("candidate"))
-    leaders = offers.groupBy("node").agg(F.min_by("candidate", priority("candidate")).alias("leader"))
-    return materialize(leaders, "leaders")
+def _choose_leaders(edges: DataFrame, order: int) -> DataFrame:
+    """The first order is that of the ids themselves, which settles stars around their smallest node at once."""
 
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(order), node) if order else F.col(node)
 
-def _label_in_memory(edges: DataFrame) -> DataFrame:
-    table = edges.toArrow()
-    nodes, ends = np.unique(np.stack([table["a"].to_numpy(), table["b"].to_numpy()]), return_inverse=True)
-    a, b = ends.reshape(2, table.num_rows)
-    root = np.arange(len(nodes))
-    while (a != b).any():
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != root[root]).any():
-            root = root[root]
-        a, b = root[a], root[b]
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "component": nodes[root]}))
+    better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("candidate"))
+    return offers.groupBy("node").agg(F.min_by("candidate", rank("candidate")).alias("leader"))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import not_null, sums
 from retail_marts.functions.frames import stack
-from retail_marts.graphs.components import MAX_EDGES_IN_MEMORY, connected_components
+from retail_marts.graphs.components import connected_components
 from retail_marts.sources.paths import materialize
 
 
-def visitor_identity(web_events: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
+def visitor_identity(web_events: DataFrame) -> DataFrame:
     """Per browser: its visitor, named after the visitor's lowest `user_id`, with its browsers and customers.
 
     Chains of logins of any length join browsers. Each customer is anchored at their lowest browser
@@ -23,7 +23,7 @@ def visitor_identity(web_events: DataFrame, max_edges_in_memory: int = MAX_EDGES
     logins = seen.where(not_null("customer_id"))
     anchors = logins.groupBy("customer_id").agg(F.min("user_id").alias("anchor"))
     links = logins.join(anchors, "customer_id").select("user_id", "anchor")
-    linked = connected_components(links, max_edges_in_memory).withColumnRenamed("node", "user_id")
+    linked = connected_components(links).withColumnRenamed("node", "user_id")
 
     browsers = (
         stack(seen.select("user_id"), anchors.withColumnRenamed("anchor", "user_id"), linked)

@@ -35,16 +35,16 @@ def test_walks_have_no_length_limit(spark):
     assert_same_rows(chances, [("x", 0.5), ("y", 0.5), *((f"step {n}", 0.25) for n in range(600))])
 
 
-@pytest.mark.parametrize("max_edges_in_memory", [20, 10**6])
-def test_components_of_long_chains_and_stars(spark, max_edges_in_memory):
+def test_components_of_long_chains_and_stars(spark):
     nodes = random.Random(0).sample(range(-5000, 5000), 1300)
     chain, star, pairs = nodes[:1000], nodes[1000:1200], list(zip(nodes[1200::2], nodes[1201::2], strict=True))
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairs, *pairs]
     edges = literal_rows(spark, links, "a long, b long")
     groups = defaultdict(set)
-    for node, component in tuples(connected_components(edges, max_edges_in_memory)):
+    for node, component in tuples(connected_components(edges)):
         groups[component].add(node)
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, [chain, star, *pairs]))
+    assert all(component == min(group) for component, group in groups.items())
 
 
 @pytest.mark.parametrize(("rows_per_shard", "items_per_tile"), [(10**6, 10**3), (100, 8)])
