@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow makes them part of the plan, so no Python worker starts."""
@@ -45,6 +47,11 @@ def with_row_counts(listing: DataFrame, key: str, frames: Mapping[str, DataFrame
     return listing.join(counts, key, "left").fillna({"row_count": 0})
 
 
+def broadcast_if_few(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Mark a stored table of bigint keys for broadcast if it has at most `limit` rows; a longer one is shuffled."""
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
 @contextmanager
 def persisted(*frames: DataFrame) -> Iterator[None]:
     """Keep frames cached while several jobs read them. Their lineage stays, so a lost executor only costs time."""
