@@ -11,8 +11,10 @@ import codecs
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Mapping
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -22,10 +24,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from retail_marts.llm.batches import list_array
+from retail_marts.llm.batches import list_array, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CACHE_BYTES = 24 * 2**20
+CACHED_CHUNKS = 500_000
+LONGEST_CACHED_CHUNK = 32
 CLOSING_MARKS = ".,;:!?\"')#*$%&"
 
 # A vocabulary spells these bytes as their Latin-1 characters, and all others as U+0100 and on.
@@ -36,7 +39,6 @@ WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 _UNPRINTABLE = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
 BYTE_ALPHABET = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
-_IDS = pa.list_(pa.int32())
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
@@ -77,34 +79,37 @@ class ChunkedEncoder:
     """
 
     def __init__(
-        self, encode_word: Callable[[str], list[int]], special_ids: Mapping[str, int], cache_bytes: int = CACHE_BYTES
+        self, encode_word: Callable[[str], list[int]], special_ids: Mapping[str, int], cache_size: int = CACHED_CHUNKS
     ):
-        self._encode_word, self._special_ids, self._cache_bytes = encode_word, special_ids, cache_bytes
+        self._encode_word, self._special_ids, self._cache_size = encode_word, special_ids, cache_size
         longest_first = sorted(special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._cache: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null."""
         chunks, first_chunks = _cut_into_chunks(texts)
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        used, distinct = coded.indices[known:], coded.dictionary
-        fresh = distinct[known:].to_numpy(zero_copy_only=False)
-        ids = pa.concat_arrays([self._ids, pa.array(map(self._encode_chunk, fresh), _IDS)])
-
-        self._chunks, self._ids = distinct, ids
-        if distinct.nbytes + ids.nbytes > self._cache_bytes:
-            frequent = np.flatnonzero(np.bincount(used.to_numpy()) > 1)
-            self._chunks, self._ids = distinct.take(frequent), ids.take(frequent)
-
-        per_chunk = ids.take(used)
+        coded = chunks.dictionary_encode()
+        cached = self._cache.get
+        packed = [cached(chunk) or self._learn(chunk) for chunk in coded.dictionary.to_numpy(zero_copy_only=False)]
+        if len(self._cache) > self._cache_size:
+            # Frequent chunks are met early, so the older half is the one worth keeping.
+            self._cache = dict(islice(self._cache.items(), self._cache_size // 2))
+
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        per_chunk = list_array(offsets_of(lengths), np.frombuffer(b"".join(packed), np.int32)).take(coded.indices)
         return list_array(per_chunk.offsets.to_numpy()[first_chunks], per_chunk.values)
 
-    def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
+    def _learn(self, chunk: str) -> bytes:
+        packed = array("i", self._encode_chunk(chunk)).tobytes()
+        if len(chunk) <= LONGEST_CACHED_CHUNK:
+            self._cache[chunk] = packed
+        return packed
+
+    def _encode_chunk(self, chunk: str) -> list[int]:
         if _LATIN_WORD.fullmatch(chunk) and not self._special.search(chunk):
-            return tuple(self._encode_word(codecs.charmap_decode(chunk.encode(), "strict", BYTE_ALPHABET)[0]))
+            return self._encode_word(codecs.charmap_decode(chunk.encode(), "strict", BYTE_ALPHABET)[0])
         ids = []
         for part in self._special.split(chunk):
             if part in self._special_ids:
@@ -112,7 +117,7 @@ class ChunkedEncoder:
             else:
                 for word, _ in self._splitter.pre_tokenize_str(part):
                     ids += self._encode_word(word)
-        return tuple(ids)
+        return ids
 
 
 def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
