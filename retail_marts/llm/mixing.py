@@ -88,8 +88,8 @@ def tempered_targets(profile: DataFrame, tempering: Mapping[str, tuple[float, in
         weights = tokens.where("tokens > 0").select("value", F.pow("tokens", exponent).alias("weight"))
         named = dict(weights.orderBy(F.desc("weight"), "value").limit(most_values).collect())
         if len(named) == most_values:
-            rest = weights.where(~F.col("value").isin([value for value in named if value is not OTHER]))
-            named[OTHER] = named.get(OTHER, 0.0) + (rest.agg(F.sum("weight")).first()[0] or 0.0)
+            rest = weights.where(_named_or_other(F.col("value"), named).isNull())
+            named[OTHER] = rest.agg(F.sum("weight")).first()[0] or 0.0
         targets[dimension] = named
     return targets
 
@@ -141,8 +141,9 @@ def _rake(cells: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]]) -> tu
 
 
 def _cell(targets: Targets, dimensions: Mapping[str, Column]) -> Column:
-    def named_or_other(dimension: str) -> Column:
-        value = dimensions.get(dimension, F.col(dimension)).cast("string")
-        return F.when(value.isin([name for name in targets[dimension] if name is not OTHER]), value)
+    values = (dimensions.get(dimension, F.col(dimension)).cast("string") for dimension in targets)
+    return F.array(*map(_named_or_other, values, targets.values())).alias("cell")
 
-    return F.array(*map(named_or_other, targets)).alias("cell")
+
+def _named_or_other(value: Column, weights: Mapping[str | None, float]) -> Column:
+    return F.when(value.isin([name for name in weights if name is not OTHER]), value)
