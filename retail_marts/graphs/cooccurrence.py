@@ -1,67 +1,28 @@
-"""How many owners each two items have in common, without listing the pairs of any one owner.
-
-The counts are the product of the sparse owner-by-item matrix with its own transpose. Owners are
-hashed into shards of bounded size and items into tiles of bounded width. One task multiplies one
-shard for one pair of tiles, and Spark adds up the products. An owner of every item is a single
-matrix row like any other.
-"""
+"""How many owners each two items have in common."""
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 400_000
-ITEMS_PER_TILE = 2_048
+ITEMS_PER_STRETCH = 64
 
 
-def shared_owners(
-    holdings: DataFrame, rows_per_shard: int = ROWS_PER_SHARD, items_per_tile: int = ITEMS_PER_TILE
-) -> DataFrame:
+def shared_owners(holdings: DataFrame, items_per_stretch: int = ITEMS_PER_STRETCH) -> DataFrame:
     """`item_a`, `item_b` and their `owners`, for every two items with an owner in common; `item_a` sorts first.
 
-    `holdings` has distinct rows of an owner and a text item, without nulls. It is read twice, so
-    store it first if it is costly.
+    `holdings` has distinct rows of an owner and an item, without nulls. Each item of an owner's
+    sorted basket meets those after it, and a task counts the pairs as it makes them, so only counts
+    are shuffled. A large basket is first dealt out in stretches, which spreads an owner of every
+    item over the cluster.
     """
-    holdings = holdings.toDF("owner", "item")
-    rows, items = holdings.agg(F.count("*"), F.approx_count_distinct("item")).first()
-    tiles = max(1, math.ceil(items / items_per_tile))
-    shards = max(1, math.ceil(rows / tiles / rows_per_shard))
-
-    def multiply(key: tuple, block: pa.Table) -> pa.Table:
-        names = pc.unique(block["item"]).sort()
-        item = pc.index_in(block["item"], names).to_numpy()
-        owner = pc.index_in(block["owner"], pc.unique(block["owner"])).to_numpy()
-        in_order = np.lexsort((item, owner))
-        owner, item = np.append(owner[in_order], -1), item[in_order]
-
-        # Each pass multiplies every entry with the one `distance` further along the same matrix row.
-        counts = np.zeros((len(names), len(names)), np.int32)
-        entries, distance = np.arange(len(item)), 1
-        while (entries := entries[owner[entries + distance] == owner[entries]]).size:
-            np.add.at(counts.ravel(), item[entries] * len(names) + item[entries + distance], np.int32(1))
-            distance += 1
-
-        _, low_tile, high_tile = key
-        if low_tile != high_tile:
-            # Two items of one tile are counted by the block that holds that tile alone.
-            tile = np.empty(len(names), np.int64)
-            tile[item] = block["tile"].to_numpy()[in_order]
-            counts[tile[:, None] == tile] = 0
-        a, b = np.nonzero(counts)
-        return pa.table({"item_a": names.take(a), "item_b": names.take(b), "owners": counts[a, b].astype(np.int64)})
-
+    baskets = holdings.toDF("owner", "item").groupBy("owner").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    stretches = baskets.selectExpr("*", f"explode(sequence(1, size(items), {items_per_stretch})) AS first")
+    rests = stretches.selectExpr("owner", "first", "slice(items, first, size(items)) AS rest")
     return (
-        holdings.withColumns({"shard": F.pmod(F.xxhash64("owner"), shards), "tile": F.pmod(F.xxhash64("item"), tiles)})
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
-        .groupBy("shard", "low_tile", "high_tile")
-        .applyInArrow(multiply, "item_a string, item_b string, owners long")
+        rests.repartition(int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions")), "owner", "first")
+        .selectExpr("rest", f"posexplode(slice(rest, 1, {items_per_stretch})) AS (at, item_a)")
+        .selectExpr("item_a", "explode(slice(rest, at + 2, size(rest))) AS item_b")
         .groupBy("item_a", "item_b")
-        .agg(F.sum("owners").alias("owners"))
+        .agg(F.count("*").alias("owners"))
     )

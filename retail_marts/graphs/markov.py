@@ -1,151 +1,180 @@
-"""Random walks that move like the walks that were observed, and end in success or failure."""
+"""Random walks that move like the walks that were observed, and end in success or failure.
+
+What a walk collects from each state on is the solution of `value = reward + P value`. It is found
+by restarted minimal residuals on DataFrames. A cycle pushes the residual along the moves a few
+times, each a join and a sum, and then takes the mix of those sweeps that leaves the least residual.
+Only their inner products, a few dozen numbers, come back from the cluster.
+
+Plain sweeps would need millions of passes on two pages that lead to each other; the mix takes such
+a loop in one cycle. A long corridor of states with a single way on is slow for both, so after a
+cycle that gained little, moves are redirected past such states, which halves every corridor.
+"""
 
 from __future__ import annotations
 
-from functools import cached_property
+import math
+from contextlib import ExitStack
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import not_null, sum_or_zero, sums
 from retail_marts.functions.frames import stack
-from retail_marts.sources.paths import ScratchFolder, materialize
+from retail_marts.sources.paths import ScratchFolder, SharedPath, materialize
+
+SWEEPS_PER_CYCLE = 8
+MAX_CYCLES = 500
+
+# The share of its residual that a cycle may leave before corridors are shortened, and before its mix counts as stuck.
+SLOW, STUCK = 0.5, 0.999
+
 
-MAX_MOVES_IN_MEMORY = 2_000_000
-MAX_STATES_TO_INVERT = 3_000
-SWEEPS_PER_CHECK = 4
-KRYLOV_DIRECTIONS = 40
+class NotConvergedError(ArithmeticError):
+    """The chain was not solved to the tolerance within the allowed number of cycles."""
 
 
 class AbsorbingChain:
     """A Markov chain given as counted moves: rows of `state`, `next_state`, `success` and `moves`.
 
     A move without `next_state` ends its walk, and `success` tells how. Since the counts come from
-    finished walks, every state leads to an end.
-
-    The table of moves is bounded by the pairs of states, not by the traffic behind it. If it is
-    counted to be small it is solved in memory, which saves a hundred or more Spark jobs. Otherwise
-    values are pushed along the moves by joins until the walks still under way weigh less than
-    `tolerance`, which then bounds the error.
+    finished walks, every state leads to an end. `tolerance` bounds the residual of every equation;
+    the error is that residual summed along a walk. States that cannot reach success get exactly 0.
     """
 
-    def __init__(self, moves: DataFrame, tolerance: float = 1e-10, max_moves_in_memory: int = MAX_MOVES_IN_MEMORY):
+    def __init__(self, moves: DataFrame, tolerance: float = 1e-13, max_cycles: int = MAX_CYCLES):
         self.moves = materialize(moves, "moves")
-        self.tolerance = tolerance
-        self._matrix = _MoveMatrix(self.moves.toArrow()) if self.moves.count() <= max_moves_in_memory else None
+        self.tolerance, self.max_cycles = tolerance, max_cycles
+        count = F.col("moves")
+        states = self.moves.groupBy("state").agg(
+            F.sum(count).alias("visits"),
+            sum_or_zero(F.when(F.col("success"), count)).alias("successes"),
+            F.sum(F.when(~F.col("state").eqNullSafe(F.col("next_state")), count)).alias("departures"),
+        )
+        # Stored with a number each, since joining and summing by number is far cheaper than by a long name.
+        self._states = materialize(states.withColumn("id", F.monotonically_increasing_id()), "states")
 
     def success_chances(self) -> DataFrame:
         """Per `state`: its `visits`, and the `success_chance` of a walk that starts there."""
-        if self._matrix:
-            return self._from_matrix(success_chance=self._matrix.success_chances(self.tolerance))
-        rewards = self._states.selectExpr("'success' AS goal", "state", "successes / visits AS value")
-        chances = self._expected_rewards(rewards).selectExpr("state", "value AS success_chance")
-        return self._states.join(chances, "state").select("state", "visits", "success_chance")
+        chances = self._solve(self._success_rewards()).selectExpr("id", f"{_as_chance('value')} AS success_chance")
+        return self._states.join(chances, "id").select("state", "visits", "success_chance")
 
     def removal_effects(self) -> DataFrame:
         """Per `state`: its `visits`, and as `removal_effect` the share of successes lost if walks fail on entering it.
 
         The lost successes are the walks that ever enter the state times its success chance. Those
         walks are its visits divided by the visits that one walk pays it once it is there, so the
-        chain need not be solved again without each state.
+        chain need not be solved again without each state. This takes a row for every two states of
+        which one can reach the other.
         """
-        if self._matrix and self._matrix.size <= MAX_STATES_TO_INVERT:
-            states = self._from_matrix(
-                success_chance=self._matrix.success_chances(self.tolerance),
-                visits_per_walk=self._matrix.visits_per_walk(),
-            )
-        else:
-            own_visits = self._expected_rewards(self._states.selectExpr("state AS goal", "state", "1D AS value"))
-            returns = own_visits.where("goal = state").selectExpr("state", "value AS visits_per_walk")
-            states = self.success_chances().join(returns, "state")
-        lost = F.col("visits") / F.col("visits_per_walk") * F.col("success_chance")
-        successes = self.moves.where("success").agg(F.sum("moves")).scalar()
-        return states.select("state", "visits", (lost / successes).alias("removal_effect"))
-
-    @cached_property
-    def _states(self) -> DataFrame:
-        moves = F.col("moves")
-        return self.moves.groupBy("state").agg(
-            F.sum(moves).alias("visits"),
-            sum_or_zero(F.when(F.col("success"), moves)).alias("successes"),
-            F.sum(F.when(~F.col("state").eqNullSafe(F.col("next_state")), moves)).alias("departures"),
+        own_visits = self._states.selectExpr("id AS goal", "id", "visits / departures AS reward")
+        solved = self._solve(stack(self._success_rewards(), own_visits))
+        per_state = solved.groupBy("id").agg(
+            F.expr(f"max({_as_chance('value')}) FILTER (WHERE goal IS NULL) / max(value) FILTER (WHERE goal = id)")
         )
+        successes = self._states.agg(F.nullif(F.sum("successes"), F.lit(0))).scalar()
+        effect = F.col("visits") * F.col("lost_per_visit") / successes
+        states = self._states.join(per_state.toDF("id", "lost_per_visit"), "id")
+        return states.select("state", "visits", effect.alias("removal_effect"))
 
-    def _from_matrix(self, **values: np.ndarray) -> DataFrame:
-        table = pa.table({"state": self._matrix.states, "visits": self._matrix.visits.astype(np.int64), **values})
-        return self.moves.sparkSession.createDataFrame(table)
+    def _success_rewards(self) -> DataFrame:
+        return self._states.selectExpr("bigint(NULL) AS goal", "id", "successes / departures AS reward")
 
-    def _expected_rewards(self, rewards: DataFrame) -> DataFrame:
-        """Per `goal` and `state`, the total that a walk from there collects if each visit pays the `value` given.
+    def _solve(self, rewards: DataFrame) -> DataFrame:
+        """Per `goal` and state `id`, the `value` that a walk from there collects if each stay pays the `reward`.
 
-        Moves from a state to itself are summed up front, so a page that is reloaded again and again
-        does not slow the sweeps down. Rows without a goal track the chance of not having ended yet.
+        A stay takes in the moves from a state to itself, so a page that is reloaded a lot slows nothing.
         """
-        leaving = self.moves.where(F.col("state") != F.col("next_state")).join(self._states, "state")
-        steps = materialize(leaving.selectExpr("state", "next_state", "moves / departures AS chance"), "steps")
-        per_visit = rewards.join(self._states, "state")
-        per_stay = materialize(per_visit.selectExpr("goal", "state", "value * visits / departures AS value"), "rewards")
-
-        values, stored = stack(per_stay, self._states.selectExpr("state", "1D AS value")), None
-        while True:
-            for _ in range(SWEEPS_PER_CHECK):
-                ahead = steps.join(values.withColumnRenamed("state", "next_state"), "next_state")
-                weighted = ahead.selectExpr("goal", "state", "chance * value AS value")
-                values = stack(per_stay, weighted).groupBy("goal", "state").agg(*sums("value"))
-            outdated, stored = stored, ScratchFolder(self.moves.sparkSession, "sweep")
-            values = stored.hold(values)
-            if outdated:
-                outdated.discard()
-            if values.where(F.isnull("goal") & (F.col("value") > self.tolerance)).isEmpty():
-                return values.where(not_null("goal"))
-
-
-class _MoveMatrix:
-    """A small chain as a sparse matrix in coordinate form."""
-
-    def __init__(self, moves: pa.Table):
-        moves = moves.sort_by([("state", "ascending"), ("next_state", "ascending")])
-        self.states = pc.unique(moves["state"])
-        self.size = len(self.states)
-        origin = pc.index_in(moves["state"], self.states).to_numpy()
-        target = pc.index_in(moves["next_state"], self.states).fill_null(-1).to_numpy()
-        counts = moves["moves"].to_numpy()
-        self.visits = np.bincount(origin, counts, self.size)
-        self.successes = np.bincount(origin, counts * moves["success"].to_numpy(), self.size)
-        goes_on = target >= 0
-        self.origin, self.target = origin[goes_on], target[goes_on]
-        self.chance = counts[goes_on] / self.visits[self.origin]
-
-    def success_chances(self, tolerance: float) -> np.ndarray:
-        """Solve `x - Px = b` by restarted generalised conjugate residuals.
-
-        Weighted by visits, a step along the moves never lengthens a vector, so in that norm every
-        restart gains ground. States that cannot reach success stay at exactly 0.
-        """
-        chances, residual = np.zeros(self.size), self.successes / self.visits
-        searched: list[tuple[np.ndarray, np.ndarray]] = []
-        # The error is the residual summed along a walk, so leave room for long walks.
-        while np.abs(residual).max(initial=0) > tolerance / 1e4:
-            direction = residual
-            effect = direction - np.bincount(self.origin, self.chance * direction[self.target], self.size)
-            for old_direction, old_effect in searched:
-                overlap = self._dot(effect, old_effect)
-                direction, effect = direction - overlap * old_direction, effect - overlap * old_effect
-            length = np.sqrt(self._dot(effect, effect))
-            direction, effect = direction / length, effect / length
-            step = self._dot(residual, effect)
-            chances, residual = chances + step * direction, residual - step * effect
-            searched = [*searched, (direction, effect)] if len(searched) + 1 < min(KRYLOV_DIRECTIONS, self.size) else []
-        return chances.clip(0, 1)
-
-    def visits_per_walk(self) -> np.ndarray:
-        """How often a walk that starts in each state is there: the diagonal of the fundamental matrix."""
-        transitions = np.zeros((self.size, self.size))
-        np.add.at(transitions, (self.origin, self.target), self.chance)
-        return np.linalg.inv(np.eye(self.size) - transitions).diagonal().copy()
-
-    def _dot(self, left: np.ndarray, right: np.ndarray) -> float:
-        return float((self.visits * left * right).sum())
+        leaving = self.moves.where("state <> next_state").join(self._states, "state")
+        arriving = self._states.selectExpr("state AS next_state", "id AS next_id")
+        onward = leaving.join(arriving, "next_state").selectExpr("id", "next_id", "moves / departures AS chance")
+        estimate = rewards.selectExpr("goal", "id", "0D AS value", "reward AS r0")
+        with ScratchFolder(rewards.sparkSession, "chain") as scratch, ExitStack() as last_cycle:
+            steps = self._store_steps(onward, scratch / "steps")
+            for cycle in range(self.max_cycles):
+                folder = ScratchFolder(rewards.sparkSession, "sweeps")
+                swept = folder.hold(_sweep(estimate, steps))
+                last_cycle.close()
+                last_cycle.enter_context(folder)
+
+                estimate, gain, largest = _best_mix(swept)
+                if largest <= self.tolerance:
+                    return materialize(estimate.drop("r0"), "chain-values")
+                if gain > SLOW:
+                    onward, estimate = _bypass_corridors(steps, estimate)
+                    steps = self._store_steps(onward, scratch / f"steps-{cycle}")
+        raise NotConvergedError(f"a residual of {largest:.3g} is left after {self.max_cycles} cycles")
+
+    def _store_steps(self, onward: DataFrame, folder: SharedPath) -> DataFrame:
+        """Each state also gets a step to itself without a chance, along which a sweep carries what it had before."""
+        return folder.hold(stack(onward, self._states.selectExpr("id", "id AS next_id", "departures AS weight")))
+
+
+def _as_chance(value: str) -> str:
+    return f"least(greatest({value}, 0D), 1D) + 0D"
+
+
+def _sweep(estimate: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add to the residual `r0` the residuals `r1`, `r2` and on that plain sweeps would leave."""
+    carried = ["value", "r0"]
+    for sweep in range(SWEEPS_PER_CYCLE):
+        ahead = estimate.selectExpr("goal", "id AS next_id", *carried).join(steps, "next_id")
+        totals = [f"max(if(id = next_id, {name}, NULL)) AS {name}" for name in ("weight", *carried)]
+        totals.append(f"coalesce(sum(chance * r{sweep}), 0) AS r{sweep + 1}")
+        estimate = ahead.groupBy("goal", "id").agg(*map(F.expr, totals))
+        carried.append(f"r{sweep + 1}")
+    return estimate
+
+
+def _best_mix(swept: DataFrame) -> tuple[DataFrame, float, float]:
+    """The next estimate, the share of the residual's length that it leaves, and its largest residual.
+
+    Adding `r[k]` to the value takes `r[k] - r[k + 1]` off the residual. Weighted by departures, a sweep
+    never lengthens a vector, so in that norm every cycle gains ground.
+    """
+    sweeps = range(SWEEPS_PER_CYCLE)
+    effects = [f"(r{k} - r{k + 1})" for k in sweeps]
+    vectors = [*effects, f"r{SWEEPS_PER_CYCLE}"]
+    pairs = combinations_with_replacement(vectors, 2)
+    start, *products = swept.selectExpr(*(f"sum(weight * {a} * {b})" for a, b in [("r0", "r0"), *pairs])).first()
+    if not start:
+        return swept.select("goal", "id", "value", "r0"), 0.0, 0.0
+
+    gram = np.zeros((len(vectors), len(vectors)))
+    gram[np.triu_indices(len(vectors))] = gram.T[np.triu_indices(len(vectors))] = products
+    scales = 1 / np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))[:-1]
+    extra = scales * np.linalg.lstsq(gram[:-1, :-1] * np.outer(scales, scales), gram[:-1, -1] * scales, 1e-14)[0]
+    gain = math.sqrt(max(gram[-1, -1] - extra @ gram[:-1, -1], 0) / start)
+    if gain > STUCK:
+        extra[:] = 0
+
+    estimate = swept.withColumn("extra", F.lit(extra.tolist())).selectExpr(
+        "goal",
+        "id",
+        "value" + "".join(f" + (1 + extra[{k}]) * r{k}" for k in sweeps) + " AS value",
+        vectors[-1] + "".join(f" - extra[{k}] * {effects[k]}" for k in sweeps) + " AS r0",
+    )
+    return estimate, gain, estimate.agg(F.max(F.abs("r0"))).first()[0]
+
+
+def _bypass_corridors(steps: DataFrame, estimate: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same equations, with that of each state with a single way on put into those that lead to it."""
+    onward = steps.where(not_null("chance")).drop("weight")
+    ways = onward.groupBy("id").agg(F.count("*"), F.max("next_id"), F.max("chance"))
+    corridors = ways.toDF("next_id", "ways", "beyond", "passing").where("ways = 1")
+    bypassing = onward.join(corridors, "next_id", "left")
+    redirected = bypassing.groupBy("id", F.coalesce("beyond", "next_id").alias("next_id")).agg(
+        F.expr("sum(chance * coalesce(passing, 1)) AS chance")
+    )
+    in_corridors = bypassing.where(not_null("beyond")).join(estimate.withColumnRenamed("id", "next_id"), "next_id")
+    picked_up = in_corridors.selectExpr("goal", "id", "chance * r0 AS r0")
+    estimate = stack(estimate, picked_up).groupBy("goal", "id").agg(*sums("value", "r0"))
+
+    loops = redirected.where("id = next_id").selectExpr("id", "1 - chance AS leaving")
+    stays = 1 / F.coalesce("leaving", F.lit(1.0))
+    onward = redirected.where("id <> next_id").join(loops, "id", "left")
+    return (
+        onward.select("id", "next_id", (F.col("chance") * stays).alias("chance")),
+        estimate.join(loops, "id", "left").select("goal", "id", "value", (F.col("r0") * stays).alias("r0")),
+    )

@@ -1,26 +1,25 @@
-"""Each graph computation has a way for small graphs and one for any size. Both must give the same, right answer."""
+"""Markov chains, components and co-occurrence, on graphs whose answers are known."""
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
 from retail_marts.functions.frames import literal_rows
 from retail_marts.graphs.components import connected_components
 from retail_marts.graphs.cooccurrence import shared_owners
-from retail_marts.graphs.markov import AbsorbingChain
+from retail_marts.graphs.markov import AbsorbingChain, NotConvergedError
 from tests.support import assert_same_rows, tuples
 
 MOVES = "state string, next_state string, success boolean, moves long"
 
 
-@pytest.mark.parametrize("max_moves_in_memory", [0, 100])
-def test_a_chain_with_a_loop_and_a_dead_end(spark, max_moves_in_memory):
+def test_a_chain_with_a_loop_and_a_dead_end(spark):
     # Twenty walks start in "a", which is reloaded a lot. Of those that go on to "b", one comes back.
     moves = [("a", "a", False, 10**6), ("a", "b", False, 7), ("a", "dead", False, 14), ("dead", None, False, 14)]
     moves += [("b", "a", False, 1), ("b", None, True, 5), ("b", None, False, 1)]
-    chain = AbsorbingChain(literal_rows(spark, moves, MOVES), max_moves_in_memory=max_moves_in_memory)
+    chain = AbsorbingChain(literal_rows(spark, moves, MOVES))
     chances = tuples(chain.success_chances())
     assert_same_rows(chances, [("a", 10**6 + 21, 0.25), ("b", 7, 0.75), ("dead", 14, 0.0)])
     assert ("dead", 14, 0.0) in chances
@@ -35,6 +34,19 @@ def test_walks_have_no_length_limit(spark):
     assert_same_rows(chances, [("x", 0.5), ("y", 0.5), *((f"step {n}", 0.25) for n in range(600))])
 
 
+def test_a_tight_loop_with_several_ways_on(spark):
+    maze = [(a, b, False, 10**6) for a, b in permutations("xyz", 2)]
+    maze += [(state, None, success, 1) for state in "xyz" for success in (True, False)]
+    chances = AbsorbingChain(literal_rows(spark, maze, MOVES)).success_chances().drop("visits")
+    assert_same_rows(chances, [(state, 0.5) for state in "xyz"])
+
+
+def test_a_chain_that_is_not_solved_in_time_gives_no_answer(spark):
+    corridor = [*((str(a), str(b), False, 1) for a, b in pairwise(range(30))), ("29", None, True, 1)]
+    with pytest.raises(NotConvergedError):
+        AbsorbingChain(literal_rows(spark, corridor, MOVES), max_cycles=1).success_chances()
+
+
 def test_components_of_long_chains_and_stars(spark):
     nodes = random.Random(0).sample(range(-5000, 5000), 1300)
     chain, star, pairs = nodes[:1000], nodes[1000:1200], list(zip(nodes[1200::2], nodes[1201::2], strict=True))
@@ -47,11 +59,11 @@ def test_components_of_long_chains_and_stars(spark):
     assert all(component == min(group) for component, group in groups.items())
 
 
-@pytest.mark.parametrize(("rows_per_shard", "items_per_tile"), [(10**6, 10**3), (100, 8)])
-def test_shared_owners_equal_counting_every_pair(spark, rows_per_shard, items_per_tile):
+@pytest.mark.parametrize("items_per_stretch", [4, 64])
+def test_shared_owners_equal_counting_every_pair(spark, items_per_stretch):
     chance, items = random.Random(0), [f"item {n}" for n in range(30)]
     baskets = [items, *(chance.sample(items, chance.randint(1, 5)) for _ in range(400))]
     holdings = [(owner, item) for owner, basket in enumerate(baskets) for item in basket]
-    counted = shared_owners(literal_rows(spark, holdings, "owner long, item string"), rows_per_shard, items_per_tile)
+    counted = shared_owners(literal_rows(spark, holdings, "owner long, item string"), items_per_stretch)
     expected = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     assert_same_rows(counted, [(*pair, owners) for pair, owners in expected.items()])
