@@ -16,15 +16,13 @@ from retail_marts.sources.paths import materialize
 SERVICE_PRIOR_BOOKINGS = 30
 CUSTOMER_PRIOR_BOOKINGS = 5
 
-# The most that equal bookings weigh together in training. Thousands of them are one event, or one faulty load.
-MAX_GROUP_WEIGHT = 20
-
 
 def cancellation_prediction(appointments: DataFrame, cutoff: date) -> DataFrame:
     """Per customer, date and service from `cutoff` on: its bookings, its cancellations and the `risk` of one.
 
     The risk is learned from earlier bookings alone: the record of the service and of the customer,
-    whether the booking is anonymous, and the weekday. Bookings with no clear outcome are left out.
+    whether the booking is anonymous, and the weekday. Every booking counts, also if others are equal
+    to it; only those with no clear outcome are left out.
     """
     groups = materialize(
         appointments.where(not_null("date") & is_cancelled().isNotNull())
@@ -33,8 +31,7 @@ def cancellation_prediction(appointments: DataFrame, cutoff: date) -> DataFrame:
         "bookings",
     )
     is_past = F.col("date") < cutoff
-    weight = F.when(is_past, F.least("bookings", F.lit(MAX_GROUP_WEIGHT))).otherwise(0)
-    past = {"bookings": weight, "cancellations": F.rint(weight * F.col("cancellations") / F.col("bookings"))}
+    past = {name: F.when(is_past, F.col(name)).otherwise(0) for name in ("bookings", "cancellations")}
     bookings, cancellations = groups.agg(*map(sum_or_zero, past.values())).first()
     overall_rate = (cancellations + 1) / (bookings + 2)
 

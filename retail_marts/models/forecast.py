@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from retail_marts.functions.columns import sum_or_zero, sums
 from retail_marts.periods import Period
 
-RECENT_DAYS = 28
-DAYS_IN_52_WEEKS = 364
+RECENT_WEEKS = 4
+WEEKS_PER_YEAR = 52
+WEEKDAYS = tuple(enumerate(("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")))
+
+# All weeks are dealt into this many groups, and a weekday's revenue is the median of the groups' totals.
+WEEK_GROUPS = 5
 
 # The number of uses at which a category's own pattern weighs as much as that of all categories together.
 USES_FOR_HALF_WEIGHT = 2_000
 
-# A day counts for at most this multiple of its category's 99th percentile, so one faulty load cannot set the pattern.
-OUTLIER_FACTOR = 2
-
 # One year is thin evidence, so its step is trusted only within these factors.
 SEASONAL_STEP_LIMITS = (0.5, 2.0)
 
@@ -26,7 +27,8 @@ def revenue_forecast(deal_uses: DataFrame, period: Period) -> DataFrame:
 
     The forecast sees nothing from the period's start on. It is the category's mean of the last four
     weeks, times its pattern over the weekdays, times the step that revenue made between the same
-    weeks a year earlier. Small categories borrow both factors from all categories together.
+    weeks a year earlier. Small categories borrow both factors from all categories together. Every day
+    counts in full, but both factors are medians over stretches of days, so no single day sets them.
     """
     uses = deal_uses.where(F.col("category") != "")
     actuals = (
@@ -47,35 +49,35 @@ def revenue_forecast(deal_uses: DataFrame, period: Period) -> DataFrame:
 def _fit(history: DataFrame, period: Period) -> DataFrame:
     """One row per category: `level`, `seasonal_step` and `weekday_factors`, Monday first."""
     days_before = F.datediff(F.lit(period.start), "date")
-    days_before_last_year = days_before - DAYS_IN_52_WEEKS
-    days_ahead_last_year = min(period.days, DAYS_IN_52_WEEKS)
-
-    def revenue(on_days: Column) -> Column:
-        return sum_or_zero(F.when(on_days, F.col("revenue")))
-
-    limit = OUTLIER_FACTOR * F.percentile_approx(F.abs("revenue"), 0.99).over(Window.partitionBy("category"))
-    totals = (
-        history.groupBy("category", "date")
-        .agg(F.count("*").alias("uses"), sum_or_zero("revenue").alias("revenue"))
-        .withColumn("revenue", _clamp(F.col("revenue"), -limit, limit))
+    weeks = history.groupBy("category", F.ceil(days_before / 7).alias("week")).agg(
+        F.count("*").alias("uses"),
+        sum_or_zero("revenue").alias("revenue"),
+        *(sum_or_zero(F.when(F.weekday("date") == day, F.col("revenue"))).alias(name) for day, name in WEEKDAYS),
+    )
+    week, weeks_ahead = F.col("week"), min(max(period.days // 7, 1), WEEKS_PER_YEAR)
+    recent_last_year = week.between(WEEKS_PER_YEAR + 1, WEEKS_PER_YEAR + RECENT_WEEKS)
+    ahead_last_year = week.between(WEEKS_PER_YEAR + 1 - weeks_ahead, WEEKS_PER_YEAR)
+    levels = weeks.groupBy("category").agg(
+        *sums("uses"),
+        sum_or_zero(F.when(recent_last_year, F.col("uses"))).alias("uses_last_year"),
+        sum_or_zero(F.when(week <= RECENT_WEEKS, F.col("revenue"))).alias("recent"),
+        F.median(F.when(recent_last_year, F.col("revenue"))).alias("recent_last_year"),
+        F.median(F.when(ahead_last_year, F.col("revenue"))).alias("ahead_last_year"),
+    )
+    names = [name for _, name in WEEKDAYS]
+    patterns = (
+        weeks.groupBy("category", week % WEEK_GROUPS)
+        .agg(*sums(*names))
         .groupBy("category")
-        .agg(
-            *sums("uses"),
-            sum_or_zero(F.when(days_before_last_year.between(1, RECENT_DAYS), F.col("uses"))).alias("uses_last_year"),
-            sum_or_zero("revenue").alias("all_days"),
-            revenue(days_before <= RECENT_DAYS).alias("recent"),
-            revenue(days_before_last_year.between(1, RECENT_DAYS)).alias("recent_last_year"),
-            revenue(days_before_last_year.between(1 - days_ahead_last_year, 0)).alias("ahead_last_year"),
-            *(revenue(F.weekday("date") == weekday).alias(f"weekday_{weekday}") for weekday in range(7)),
-        )
+        .agg(*(F.median(name).alias(name) for name in names))
+        .withColumn("all_days", F.expr(" + ".join(names)))
     )
-    step = _blend("ahead_last_year", "recent_last_year", RECENT_DAYS / days_ahead_last_year, "uses_last_year")
-    weekday_factors = (_clamp(_blend(f"weekday_{weekday}", "all_days", 7, "uses"), 0, 7) for weekday in range(7))
-    return totals.select(
+    step = _blend("ahead_last_year", "recent_last_year", 1, "uses_last_year")
+    return levels.join(patterns, "category").select(
         "category",
-        (F.col("recent").cast("double") / RECENT_DAYS).alias("level"),
+        (F.col("recent").cast("double") / (7 * RECENT_WEEKS)).alias("level"),
         _clamp(step, *SEASONAL_STEP_LIMITS).alias("seasonal_step"),
-        F.array(*weekday_factors).alias("weekday_factors"),
+        F.array(*(_clamp(_blend(name, "all_days", 7, "uses"), 0, 7) for name in names)).alias("weekday_factors"),
     )
 
 
@@ -86,7 +88,9 @@ def _blend(part: str, whole: str, scale: float, evidence: str) -> Column:
         return F.when(denominator > 0, scale * numerator.cast("double") / denominator.cast("double"))
 
     categories = Window.partitionBy()
-    pooled = F.coalesce(factor(F.sum(part).over(categories), F.sum(whole).over(categories)), F.lit(1.0))
+    # Summed as decimals, so that the order of the categories cannot show in the last digits.
+    totals = (F.sum(F.col(name).cast("decimal(38, 4)")).over(categories) for name in (part, whole))
+    pooled = F.coalesce(factor(*totals), F.lit(1.0))
     own = F.coalesce(factor(F.col(part), F.col(whole)), pooled)
     weight = F.col(evidence) / (F.col(evidence) + USES_FOR_HALF_WEIGHT)
     return weight * own + (1 - weight) * pooled

@@ -2,108 +2,79 @@
 
 Each used deal votes for every other with the share of its customers who also used that one. Votes
 for popular deals are damped, because those go together with everything.
+
+Candidates are numbered by popularity and cut into tiles. A deal's votes for one tile are one row, so
+scoring is a join and a sum, and only the best few of a tile go on to a customer's final ranking.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_marts.functions.frames import literal_rows, stack
+from retail_marts.functions.frames import stack
 from retail_marts.functions.ranking import number_rows
 from retail_marts.operators.affinity import customer_deals, customers_per_deal, deal_pairs
+from retail_marts.sources.paths import materialize
 
 # Customers added to each deal's count, which mutes deals that hardly anyone used, and the damping of popular ones.
 SMOOTHING = 5
 POPULARITY_EXPONENT = 0.3
 
 # Votes are whole numbers of this many units, so they add up exactly and equal scores are really equal.
-VOTE_UNITS = 10**12
-
-# Up to this many deals, all votes are broadcast as one matrix of at most 128 MB.
-MAX_DEALS_IN_MATRIX = 4_000
-CUSTOMERS_AT_ONCE = 1_000
+VOTE_UNITS = 10**9
+# A deal's vote against itself, which outweighs all votes for it.
+VETO = -(2**56)
+TILE = 32
 
 
-def deal_recommendations(
-    deal_uses: DataFrame, cutoff: date, n: int = 5, max_deals_in_matrix: int = MAX_DEALS_IN_MATRIX
-) -> DataFrame:
+def deal_recommendations(deal_uses: DataFrame, cutoff: date, n: int = 5) -> DataFrame:
     """For each customer, the `n` best deals they have not used, by `position`, learned from uses before `cutoff`.
 
     Every unused deal is a candidate. Among equal scores, and for those without a vote, the deal
     with the most customers comes first.
     """
     used = customer_deals(deal_uses.where(F.col("date") < cutoff))
+    ranked = number_rows(customers_per_deal(used), "-customers, pricing_code")
+    candidates = materialize(ranked.selectExpr("pricing_code AS candidate", "position - 1 AS number"), "candidates")
+
+    # A key holds a candidate's score and, below that, its place in the tile, so that sorting keys ranks the tile.
+    keys = ", ".join(f"coalesce(sum(votes[{place}]), 0) * {TILE} + {TILE - 1 - place}" for place in range(TILE))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "number")
+    return (
+        used.repartition(int(used.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id")
+        .join(materialize(_votes_by_tile(used, candidates, n), "votes"), "pricing_code")
+        .groupBy("customer_id", "tile")
+        .agg(F.expr(f"explode(slice(reverse(sort_array(array({keys}))), 1, {n})) AS key"))
+        .where("key >= 0")
+        .selectExpr("customer_id", f"key div {TILE} AS score", f"tile * {TILE} + {TILE - 1} - key % {TILE} AS number")
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= n)
+        .join(candidates, "number")
+        .selectExpr("customer_id", "position", "candidate AS pricing_code")
+    )
+
+
+def _votes_by_tile(used: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
+    """Per `pricing_code` and `tile`, the array of its `votes`.
+
+    Most tiles without a vote are left out. Every deal has the first ones and those after its own, so
+    that each customer sees the most popular `n` deals they have not used.
+    """
     vote = f"customers_both / (customers_a + {SMOOTHING}) / pow(customers_b + {SMOOTHING}, {POPULARITY_EXPONENT})"
     both_ways = "stack(2, code_a, customers_a, code_b, customers_b, code_b, customers_b, code_a, customers_a)"
     votes = (
         deal_pairs(used)
         .selectExpr("customers_both", f"{both_ways} AS (pricing_code, customers_a, candidate, customers_b)")
-        .selectExpr("pricing_code", "candidate", f"rint({vote} * {VOTE_UNITS}) AS vote")
-    )
-    by_popularity = customers_per_deal(used).orderBy(F.desc("customers"), "pricing_code")
-    codes = [deal.pricing_code for deal in by_popularity.take(max_deals_in_matrix + 1)]
-    if len(codes) > max_deals_in_matrix:
-        return _rank_by_join(used, votes, n)
-    return _rank_by_matrix(used, votes, pa.array(codes, pa.string()), n)
-
-
-def _rank_by_matrix(used: DataFrame, votes: DataFrame, codes: pa.Array, n: int) -> DataFrame:
-    spark = used.sparkSession
-    index = literal_rows(spark, enumerate(codes.to_pylist()), "number int, code string")
-    numbered = votes.join(index.toDF("row", "pricing_code"), "pricing_code")
-    cells = numbered.join(index.toDF("column", "candidate"), "candidate").select("row", "column", "vote").toArrow()
-    matrix = np.zeros((len(codes), len(codes)))
-    matrix[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["vote"].to_numpy()
-    shared_matrix = spark.sparkContext.broadcast(matrix)
-
-    def score(baskets: pa.ListArray) -> np.ndarray:
-        """Per customer, the sum of the matrix rows of their deals; -1 for those deals themselves."""
-        sizes, deals = baskets.value_lengths().to_numpy(), pc.index_in(baskets.flatten(), codes).to_numpy()
-        starts, scores = sizes.cumsum() - sizes, np.zeros((len(baskets), len(codes)))
-        for nth in range(sizes.max()):
-            scores[sizes > nth] += shared_matrix.value[deals[starts[sizes > nth] + nth]]
-        scores[np.arange(len(baskets)).repeat(sizes), deals] = -1
-        return scores
-
-    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, CUSTOMERS_AT_ONCE):
-                customers, baskets = batch.slice(first, CUSTOMERS_AT_ONCE).columns
-                rows, scores = np.arange(len(customers)), score(baskets)
-                for position in range(1, n + 1):
-                    best = scores.argmax(axis=1)
-                    positions = np.full(len(rows), position, np.int32)
-                    picks = {"customer_id": customers, "position": positions, "pricing_code": codes.take(best)}
-                    yield pa.record_batch(picks).filter(scores[rows, best] >= 0)
-                    scores[rows, best] = -1
-
-    baskets = used.groupBy("customer_id").agg(F.collect_list("pricing_code"))
-    return baskets.mapInArrow(recommend, "customer_id long, position int, pricing_code string")
-
-
-def _rank_by_join(used: DataFrame, votes: DataFrame, n: int) -> DataFrame:
-    # The `n` most popular deals a customer has not used are among the first `n` plus as many as they have used.
-    popular = number_rows(customers_per_deal(used), "-customers, pricing_code")
-    fallbacks = (
-        used.groupBy("customer_id")
-        .agg(F.count("*").alias("deals"))
-        .select("customer_id", F.explode(F.sequence(F.lit(1), F.col("deals") + n)).alias("position"))
-        .join(popular.selectExpr("position", "pricing_code AS candidate", "0D AS vote"), "position")
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("customers"), "pricing_code")
-    return (
-        stack(used.join(votes, "pricing_code"), fallbacks)
-        .groupBy("customer_id", F.col("candidate").alias("pricing_code"))
-        .agg(F.sum("vote").alias("score"))
-        .join(used, ["customer_id", "pricing_code"], "left_anti")
-        .join(customers_per_deal(used), "pricing_code")
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "pricing_code")
-        .where(F.col("position") <= n)
+        .join(candidates, "candidate")
+        .selectExpr("pricing_code", "number", f"bigint(rint({vote} * {VOTE_UNITS})) AS vote")
     )
+    vetoes = candidates.selectExpr("candidate AS pricing_code", "number", f"{VETO} AS vote")
+    spare = [f"{TILE * step}, number + {TILE * (step + 1)}" for step in range(math.ceil(n / TILE))]
+    abstentions = candidates.selectExpr("candidate AS pricing_code", f"explode(array({', '.join(spare)})) AS number")
+    by_place = ", ".join(f"coalesce(sum(if(number % {TILE} = {place}, vote, 0)), 0)" for place in range(TILE))
+    tiles = stack(votes, vetoes, abstentions).groupBy("pricing_code", F.expr(f"number div {TILE} AS tile"))
+    return tiles.agg(F.expr(f"array({by_place}) AS votes"))

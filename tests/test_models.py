@@ -1,8 +1,10 @@
 """The models beat simple baselines on a held-out period, cannot see that period, and cope with hardly any data."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -66,10 +68,8 @@ def test_dormancy_risk_does_not_see_the_held_out_quarter(spark, awkward_data):
     assert sorted(tuples(with_hindsight.drop("dormant"))) == sorted(tuples(without.drop("dormant")))
 
 
-@pytest.mark.parametrize("copies", [0, 15_000])
-def test_cancellation_risk_ranks_and_fits_the_held_out_bookings(spark, large_data, copies):
-    rows = with_copies(read_table(spark, large_data, "appointments"), "year(date) = 2024 AND cancelled = 'Ja'", copies)
-    groups = cancellation_prediction(rows, CUTOFF).collect()
+def test_cancellation_risk_ranks_and_fits_the_held_out_bookings(spark, large_data):
+    groups = cancellation_prediction(read_table(spark, large_data, "appointments"), CUTOFF).collect()
     outcomes = f"""
         SELECT customer_id, date, service, count(*), count(*) FILTER (lower(trim(cancelled)) = 'ja') FROM appointments
         WHERE date >= '{CUTOFF}' AND lower(trim(cancelled)) IN ('ja', 'nee') GROUP BY 1, 2, 3
@@ -80,6 +80,16 @@ def test_cancellation_risk_ranks_and_fits_the_held_out_bookings(spark, large_dat
     assert error_against_best_constant(bookings[0], bookings[1]) <= 0.97
 
 
+def test_a_thousand_equal_anonymous_bookings_weigh_more_than_twenty(spark):
+    def risk_after(cancellations: int) -> float:
+        kept = [{"date": date(2025, 1, 6), "cancelled": "Nee"}] * 20
+        cancelled = [{"date": date(2025, 1, 13), "cancelled": "Ja"}] * cancellations
+        bookings = frame(spark, "appointments", [*kept, *cancelled, {"date": TODAY, "cancelled": "Nee"}])
+        return cancellation_prediction(bookings, CUTOFF).first().risk
+
+    assert 0.4 < risk_after(20) < 0.6 and risk_after(1000) > 0.9
+
+
 def test_cancellation_risk_does_not_see_later_outcomes(spark, awkward_data):
     bookings = read_table(spark, awkward_data, "appointments")
     later_kept = (F.col("date") >= CUTOFF) & (F.lower("cancelled") == "nee")
@@ -142,16 +152,27 @@ def test_recommendations_beat_the_most_popular_deals(spark, large_data):
     assert hits >= 1.4 * baseline_hits
 
 
-def test_a_catalogue_too_large_to_broadcast_gives_the_same_recommendations(spark, small_data):
-    uses = read_table(spark, small_data, "deal_uses")
-    assert_same_rows(deal_recommendations(uses, CUTOFF, max_deals_in_matrix=0), deal_recommendations(uses, CUTOFF))
-
-
-@pytest.mark.parametrize("max_deals_in_matrix", [0, 10])
-def test_recommendations_fall_back_on_popularity_and_run_out(spark, max_deals_in_matrix):
+def test_recommendations_equal_scoring_every_deal_also_with_a_customer_of_all(spark):
+    chance, codes = random.Random(0), [f"deal {number:03}" for number in range(150)]
+    baskets = [codes[:100], *([code] for code in codes), *(chance.sample(codes[:90], 4) for _ in range(200))]
+    for everything in ([], [codes, codes[2:]]):
+        owned = list(map(set, baskets + everything))
+        reach = Counter(code for basket in owned for code in basket)
+        both = Counter(pair for basket in owned for pair in permutations(basket, 2))
+        votes = Counter({(a, b): round(n / (reach[a] + 5) / (reach[b] + 5) ** 0.3 * 1e9) for (a, b), n in both.items()})
+        expected = []
+        for customer, basket in enumerate(owned):
+            ranked = sorted((-sum(votes[a, b] for a in basket), -reach[b], b) for b in codes if b not in basket)
+            expected += [(customer, position, code) for position, (*_, code) in enumerate(ranked[:5], start=1)]
+        rows = [{"customer_id": n, "pricing_code": code} for n, basket in enumerate(owned) for code in basket]
+        uses = frame(spark, "deal_uses", rows).withColumn("date", F.lit(date(2025, 1, 1)))
+        assert_same_rows(deal_recommendations(uses, CUTOFF), expected)
+
+
+def test_recommendations_fall_back_on_popularity_and_run_out(spark):
     baskets = {1: ["a", "b"], 2: ["a", "a", ""], 3: ["c"], None: ["d"]}
     rows = [{"customer_id": c, "pricing_code": code, "date": date(2025, 1, 1)} for c in baskets for code in baskets[c]]
-    recommended = deal_recommendations(frame(spark, "deal_uses", rows), CUTOFF, max_deals_in_matrix=max_deals_in_matrix)
+    recommended = deal_recommendations(frame(spark, "deal_uses", rows), CUTOFF)
     assert_same_rows(recommended, [(1, 1, "c"), (2, 1, "b"), (2, 2, "c"), (3, 1, "a"), (3, 2, "b")])
 
 
