@@ -1,13 +1,15 @@
 """Upserts on plain Parquet, which has no MERGE.
 
-A batch stores only the rows it changes, in a folder named after its number, and `read` lays those
-over the last full copy. So a small batch costs a small write, a batch is there whole or not at
-all, and a job that is restarted can see that it has already stored one.
+A batch stores only the rows it changes, and `read` lays those over the last full copy. A table can
+be divided by day; each day then has its own copy and changes, so a batch reads and rewrites only the
+days it touches, however long the history is. A batch is a version (see `versions`) whose marker lists
+the folders of every day, so it is there whole or not at all, and a restarted job can see that it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +17,13 @@ from pyspark.sql.types import StructType
 
 from retail_marts.functions.frames import literal_rows, stack
 from retail_marts.sources.paths import SharedPath
+from retail_marts.sources.versions import VersionedFolder
 
 REMOVED = "_removed"
 FULL_COPY_EVERY = 32
 
+DAY_FOLDER, NO_DAY = "stored_day", "none"
+
 
 class KeyedTable:
     def __init__(
@@ -26,87 +31,98 @@ class KeyedTable:
         folder: SharedPath,
         columns: str,
         keys: Sequence[str],
-        sorted_by: str | None = None,
+        day: str | None = None,
         full_copy_every: int = FULL_COPY_EVERY,
     ):
-        """A table with one row per `keys`, in which null is a value; without keys, rows are only ever added.
+        """A table with one row per day and `keys`, in which null is a value; without keys, rows are only ever added.
 
-        Every `full_copy_every`-th batch stores the whole table, which bounds what a read has to
-        merge. Its files are `sorted_by` a column, by default the first key, so that a filter on
-        that column skips most of each file. One job at a time may write to the table.
+        `day` is SQL for the date under which a row is kept, which may be null. Every
+        `full_copy_every`-th change to a day stores that day whole, which bounds what a read has to
+        merge. One job at a time may write to the table.
         """
         self.folder = folder
         self.keys = list(keys)
-        self.sorted_by = sorted_by or keys[0]
         self.full_copy_every = full_copy_every
         self.schema = StructType.fromDDL(columns)
-        self._change_schema = StructType.fromDDL(f"{columns}, {REMOVED} boolean, _batch long")
+        self._stored_schema = StructType.fromDDL(f"{columns}, {REMOVED} boolean, _batch long, _day string")
+        self._day = day
+        self._versions = VersionedFolder(folder)
 
     def last_batch(self) -> int:
         """The number of the latest stored batch; -1 if there is none."""
-        return max(map(_number, self.folder.children()), default=-1)
+        return self._state()["batch"]
+
+    def days(self) -> list[date]:
+        """The days that have ever had a row, in order."""
+        return sorted(date.fromisoformat(day) for day in self._state()["days"] if day != NO_DAY)
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on them reaches the Parquet scan of the full copy."""
-        folders = self._current_folders()
-        if not folders:
-            return literal_rows(self.folder.spark, [], self.schema)
-        copied = self._read(folders[:1], self.schema)
-        return self._overlay(copied, self._read(folders[1:], self._change_schema)) if folders[1:] else copied
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+        """The current rows, or those of some days; the files of other days are not even listed."""
+        stored = self._state()["days"]
+        wanted = stored.keys() if days is None else {str(day or NO_DAY) for day in days} & stored.keys()
+        return self._overlay([stored[day] for day in wanted]).select(*self.schema.names)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace rows with distinct keys. Where a `REMOVED` column is true, delete the key instead.
 
         Batch numbers must rise. Repeating one that is stored changes nothing.
         """
-        folders = self._current_folders()
-        if folders and batch <= _number(folders[-1]):
+        state = self._state()
+        if batch <= state["batch"]:
             return
-        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        changes = rows.withColumns({REMOVED: removed, "_batch": F.lit(batch)}).to(self._change_schema)
-        if not folders:
-            self.replace(batch, changes.where(~F.col(REMOVED)))
-        elif len(folders) < self.full_copy_every:
-            (self.folder / f"{batch:012d}-changes").write_parquet(changes.write)
-        else:
-            all_changes = self._read(folders[1:], self._change_schema).unionByName(changes)
-            self.replace(batch, self._overlay(self._read(folders[:1], self.schema), all_changes))
-
-    def accumulate(self, batch: int, rows: DataFrame, *totals: Column, among: Column | None = None) -> None:
-        """Upsert, for each key in `rows`, the `totals` over those rows and its stored row.
-
-        `among` is a filter that all those stored rows pass. It lets Parquet skip the rest of the table.
-        """
-        stored = self.read() if among is None else self.read().where(among)
-        both = stack(rows.withColumn("_arrived", F.lit(True)), stored)
+        days = state["days"]
+        draft = self._versions.draft(batch=batch, days=days)
+        bookkeeping = {
+            REMOVED: F.col(REMOVED) if REMOVED in rows.columns else F.lit(False),
+            "_batch": F.lit(batch),
+            "_day": F.expr(f"coalesce(string({self._day or 'NULL'}), '{NO_DAY}')"),
+        }
+        for day, folder in self._write(rows.withColumns(bookkeeping), f"{draft.folder.name}/changes").items():
+            days.setdefault(day, []).append(folder)
+        if due := [folders for folders in days.values() if len(folders) > self.full_copy_every]:
+            merged = self._overlay(due)
+            for folders in due:
+                folders.clear()
+            for day, folder in self._write(merged, f"{draft.folder.name}/copies").items():
+                days[day].append(folder)
+        draft.publish()
+
+    def accumulate(self, batch: int, rows: DataFrame, *totals: Column, days: Iterable[date | None] | None = None) -> None:
+        """Upsert, for each key in `rows`, the `totals` over those rows and its stored row, which lies in `days`."""
+        both = stack(rows.withColumn("_arrived", F.lit(True)), self.read(days))
         self.upsert(batch, both.groupBy(*self.keys).agg(*totals, F.max("_arrived").alias("_arrived")).where("_arrived"))
 
-    def replace(self, batch: int, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        in_order = rows.to(self.schema).sortWithinPartitions(self.sorted_by)
-        (self.folder / f"{batch:012d}-full").write_parquet(in_order.write)
-
     def superseded_folders(self) -> list[str]:
-        """The folders before the last full copy; safe to delete once running queries have finished."""
-        current = {folder.name for folder in self._current_folders()}
-        return [str(folder) for folder in self.folder.children() if folder.name < min(current, default="")]
-
-    def _current_folders(self) -> list[SharedPath]:
-        """The last full copy and the changes since."""
-        folders = self.folder.children()
-        return folders[max((at for at, folder in enumerate(folders) if folder.name.endswith("-full")), default=0) :]
-
-    def _read(self, folders: Sequence[SharedPath], schema: StructType) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet(*map(str, folders))
-
-    def _overlay(self, copied: DataFrame, changes: DataFrame) -> DataFrame:
+        """The folders that a full copy has replaced; safe to delete once running queries have finished."""
+        current = {str(self.folder / name) for folders in self._state()["days"].values() for name in folders}
+        written = (kind for version in self._versions.superseded() for kind in version.children())
+        return [str(folder) for kind in written for folder in kind.children() if str(folder) not in current]
+
+    def _state(self) -> dict:
+        """The last `batch`, and for all `days` their folders: the full copy, or first write, and the changes since."""
+        current = self._versions.current()
+        return current.details if current else {"batch": -1, "days": {}}
+
+    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
+        rows = rows.to(self._stored_schema).withColumn(DAY_FOLDER, F.col("_day"))
+        together = rows.hint("rebalance", DAY_FOLDER) if self._day else rows
+        together.write.partitionBy(DAY_FOLDER).parquet(str(self.folder / name))
+        return {day.name.partition("=")[2]: f"{name}/{day.name}" for day in (self.folder / name).children()}
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return literal_rows(self.folder.spark, [], self._stored_schema)
+        reader = self.folder.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(str(self.folder / name) for name in names))
+
+    def _overlay(self, days: Sequence[Sequence[str]]) -> DataFrame:
+        copied = self._read([name for folders in days for name in folders[:1]]).where(~F.col(REMOVED))
+        later = [name for folders in days for name in folders[1:]]
+        if not later:
+            return copied
+        changes, keys = self._read(later), ["_day", *self.keys]
         if not self.keys:
-            return copied.unionByName(changes.select(*self.schema.names))
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-        latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(REMOVED))
-        unchanged = copied.join(changes, [copied[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-        return unchanged.unionByName(latest.select(*self.schema.names))
-
-
-def _number(folder: SharedPath) -> int:
-    return int(folder.name.partition("-")[0])
+            return copied.union(changes)
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_batch")))
+        latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(REMOVED)).drop("_age")
+        return copied.join(changes, [copied[key].eqNullSafe(changes[key]) for key in keys], "left_anti").union(latest)

@@ -25,6 +25,9 @@ class SharedPath:
     def name(self) -> str:
         return self.location.rpartition("/")[2]
 
+    def sibling(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.location.rpartition('/')[0]}/{name}")
+
     def absolute(self) -> SharedPath:
         system, path = self._resolve()
         return SharedPath(self.spark, system.makeQualified(path).toString())
@@ -74,7 +77,7 @@ class SharedPath:
         return self.spark.read.schema(rows.schema).parquet(self.location)
 
     def _hidden_sibling(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        return self.sibling(f"_draft-{uuid.uuid4().hex}")
 
     def _rename(self, target: SharedPath) -> None:
         system, path = self._resolve()

@@ -29,6 +29,16 @@ class Version:
     def made_at(self) -> datetime:
         return datetime.fromisoformat(self.details["made_at"])
 
+    def lineage(self) -> list[Version]:
+        """This version and those it adds to, newest first. The detail `extends` names the folder of the next."""
+        if "extends" not in self.details:
+            return [self]
+        return [self, *Version.read(self.folder.sibling(self.details["extends"])).lineage()]
+
+    @classmethod
+    def read(cls, folder: SharedPath) -> Version:
+        return cls(folder, json.loads((folder / MARKER).read_text()))
+
     def publish(self) -> None:
         (self.folder / MARKER).write_text(json.dumps(self.details, indent=2))
 
@@ -46,15 +56,16 @@ class VersionedFolder:
         """The published versions, newest first."""
         for folder in reversed(self._folders()):
             if (folder / MARKER).exists():
-                yield Version(folder, json.loads((folder / MARKER).read_text()))
+                yield Version.read(folder)
 
     def current(self) -> Version | None:
         return next(self.history(), None)
 
     def superseded(self) -> list[SharedPath]:
-        """The folders older than the current version, finished or not."""
+        """The folders older than the current version, finished or not, that it does not add to."""
         current = self.current()
-        return [folder for folder in self._folders() if current and folder.name < current.folder.name]
+        needed = {version.folder.name for version in current.lineage()} if current else {""}
+        return [folder for folder in self._folders() if folder.name < max(needed) and folder.name not in needed]
 
     def _folders(self) -> list[SharedPath]:
         return [child for child in self.folder.children() if re.fullmatch(r"v\d{8}", child.name)]

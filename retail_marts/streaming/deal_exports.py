@@ -72,7 +72,7 @@ class DealExportIngest(StreamJob):
         return stack(loaded, quarantined).select("line_id", "export_name", "status", *DEAL_EXPORT_TYPES)
 
     def _batch_name(self, batch_id: int) -> str:
-        return f"{self.folder.name}-{batch_id}"
+        return f"{self.query_id()}-{batch_id}"
 
 
 def _by_table(lines: DataFrame) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -25,6 +26,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = SharedPath(spark, folder)
 
+    def query_id(self) -> str:
+        """What tells this job from all others, also across restarts. It exists once the job has been started."""
+        return json.loads((self.folder / "_checkpoint" / "metadata").read_text())["id"]
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream, if any."""
         return stream
@@ -70,11 +75,11 @@ class UpsertJob(StreamJob):
 
     columns: str
     keys: Sequence[str]
-    sorted_by: str | None = None
+    day: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(self.folder / "table", self.columns, self.keys, self.sorted_by)
+        self.table = KeyedTable(self.folder / "table", self.columns, self.keys, self.day)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch_id, batch)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,38 +26,39 @@ from retail_marts.streaming.job import UpsertJob
 
 SESSION_COUNTS = ("events", "page_views", "purchases")
 ONE_DAY = timedelta(days=1)
+IS_LONG_SESSION = "session_end > session_start + INTERVAL 23 HOURS"
 
 
 class CountOnceJob(UpsertJob):
     """A job that counts each web event once, however late it comes or comes again.
 
     `dropDuplicates` would need either a watermark, which drops late events, or an entry of state
-    for every id ever seen. Here a second table keeps one bit per id. Ids rise with arrival, so a
-    batch reads only the stretch of that table that its own ids span.
+    for every id ever seen. Here a second table keeps one bit per id, under the day of its event.
+    A batch reads only its own days of that table, and of those only the stretch that its ids span.
     """
 
     source_table = "web_events"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen_ids = KeyedTable(self.folder / "seen_ids", "block long, bits long", keys=[], sorted_by="block")
+        self.seen_ids = KeyedTable(self.folder / "seen_ids", "day date, block long, bits long", keys=[], day="day")
 
     @abstractmethod
-    def count_in(self, events: DataFrame, batch_id: int, since: Column) -> None:
+    def count_in(self, events: DataFrame, batch_id: int, days: list[date]) -> None:
         """Update the table with events that no earlier batch had, though they may repeat among themselves.
 
-        Nothing before the time `since` can be affected.
+        They all happened on one of `days`.
         """
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lowest, highest, day_before = batch.agg(F.min(id_block()), F.max(id_block()), _day_before_first_event()).first()
-        in_span = F.col("block").between(F.lit(lowest), F.lit(highest))
+        lowest, highest, days = batch.agg(F.min(id_block()), F.max(id_block()), F.collect_set(_event_day())).first()
+        seen = self.seen_ids.read(days).where(F.col("block").between(F.lit(lowest), F.lit(highest)))
         was_seen = (id_block() == F.col("block")) & (id_bit().bitwiseAND(F.col("bits")) != 0)
-        unseen = batch.join(self.seen_ids.read().where(in_span), was_seen, "left_anti")
-        self.count_in(unseen, batch_id, since=F.lit(day_before).cast("timestamp_ntz"))
+        self.count_in(batch.join(seen, was_seen, "left_anti"), batch_id, days)
 
         # The ids are recorded last, so that a retry finds the same events unseen.
-        self.seen_ids.upsert(batch_id, batch.groupBy(id_block().alias("block")).agg(F.bit_or(id_bit()).alias("bits")))
+        blocks = batch.groupBy(_event_day().alias("day"), id_block().alias("block"))
+        self.seen_ids.upsert(batch_id, blocks.agg(F.bit_or(id_bit()).alias("bits")))
 
     def is_stored(self, batch_id: int) -> bool:
         return batch_id <= self.seen_ids.last_batch()
@@ -67,14 +69,15 @@ class HourlyFunnel(CountOnceJob):
 
     columns = "hour_start timestamp_ntz, device string, event_name string, events long"
     keys = ("hour_start", "device", "event_name")
+    day = "date(hour_start)"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         steps = stream.where(not_null("ts") & F.col("event_name").isin(*FUNNEL_STEPS))
         return steps.select("event_id", "ts", "device", "event_name")
 
-    def count_in(self, events: DataFrame, batch_id: int, since: Column) -> None:
+    def count_in(self, events: DataFrame, batch_id: int, days: list[date]) -> None:
         counts = count_events(events.withColumn("hour_start", F.window("ts", "1 hour")["start"]), *self.keys)
-        self.table.accumulate(batch_id, counts, *sums("events"), among=F.col("hour_start") >= since)
+        self.table.accumulate(batch_id, counts, *sums("events"), days=days)
 
 
 class WebSessions(CountOnceJob):
@@ -82,7 +85,9 @@ class WebSessions(CountOnceJob):
 
     `session_window` cannot take back a session that a late event joins to another, and it sorts all
     events of a browser in one task. Instead each batch is reduced to slots, as in the batch
-    reports, and merged with the stored sessions of the browsers in it.
+    reports, and merged with the stored sessions of the browsers in it. A session is kept under the
+    day it starts, so an event can only touch those of its own day and the two next to it. The rare
+    ones that last too long for that, like the kiosks', are kept under no day and always looked at.
     """
 
     columns = (
@@ -90,12 +95,12 @@ class WebSessions(CountOnceJob):
         "events long, page_views long, purchases long, engaged boolean"
     )
     keys = ("user_id", "session_start")
-    sorted_by = "session_end"
+    day = f"if({IS_LONG_SESSION}, NULL, date(session_start))"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(not_null("user_id", "ts")).select("event_id", "user_id", "ts", "event_name")
 
-    def count_in(self, events: DataFrame, batch_id: int, since: Column) -> None:
+    def count_in(self, events: DataFrame, batch_id: int, days: list[date]) -> None:
         slots = (
             with_slot(events.distinct())
             .groupBy("user_id", "slot")
@@ -106,9 +111,9 @@ class WebSessions(CountOnceJob):
                 F.count_if(is_event("purchase")).alias("purchases"),
             )
         )
-        recent = self.table.read().where(F.col("session_end") >= since)
+        recent = self.table.read([None, *_around(days, -1, 0, 1)])
         nearby = recent.join(events.select("user_id").distinct(), "user_id")
-        self.table.upsert(batch_id, _changed_sessions(slots, nearby))
+        self.table.upsert(batch_id, _with_long_sessions_moved(_changed_sessions(slots, nearby)))
 
 
 class AbandonedCarts(UpsertJob):
@@ -123,7 +128,7 @@ class AbandonedCarts(UpsertJob):
     source_table = "web_events"
     columns = "event_id long, user_id long, ts timestamp_ntz, page_path string, customer_id long, abandoned boolean"
     keys = ("event_id",)
-    sorted_by = "ts"
+    day = "date(ts)"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -132,7 +137,7 @@ class AbandonedCarts(UpsertJob):
             self.folder / "purchase_days",
             "user_id long, day date, first_ts timestamp_ntz, last_ts timestamp_ntz",
             ["user_id", "day"],
-            sorted_by="day",
+            day="day",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -140,28 +145,42 @@ class AbandonedCarts(UpsertJob):
         return tracked.select("event_id", "user_id", "ts", "page_path", "customer_id", "event_name")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        first_day = F.lit(batch.agg(_day_before_first_event()).first()[0]).cast("date")
-        in_reach = F.isnull("day") | (F.col("day") >= first_day)
+        days = batch.agg(F.collect_set(_event_day())).first()[0]
         bought = is_event("purchase")
         arrived = batch.select(
             F.when(bought, F.col("user_id")).alias("user_id"),
-            F.when(bought, F.col("ts").cast("date")).alias("day"),
+            F.when(bought, _event_day()).alias("day"),
             F.col("ts").alias("first_ts"),
             F.col("ts").alias("last_ts"),
         )
         span = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-        self.purchase_days.accumulate(batch_id, arrived, *span, among=in_reach)
+        self.purchase_days.accumulate(batch_id, arrived, *span, days=[None, *days])
 
-        undecided = self.table.read().where(~F.col("abandoned") | (F.col("ts") >= first_day.cast("timestamp_ntz")))
-        self.table.upsert(batch_id, _changed_additions(batch, undecided, self.purchase_days.read().where(in_reach)))
+        # An open addition lies within a day of the latest event, so on the last stored day or its eve.
+        affected = _around([*days, *self.table.days()[-1:]], -1, 0)
+        purchases = self.purchase_days.read([None, *_around(affected, 0, 1), *self.purchase_days.days()[-1:]])
+        self.table.upsert(batch_id, _changed_additions(batch, self.table.read(affected), purchases))
 
     def result(self) -> DataFrame:
         return self.table.read().where("abandoned").drop("abandoned")
 
 
-def _day_before_first_event() -> Column:
-    """No event reaches further back than a day. As a literal, this bound lets Parquet skip older history."""
-    return F.date_sub(F.min("ts").cast("date"), 1)
+def _event_day() -> Column:
+    return F.col("ts").cast("date")
+
+
+def _around(days: Iterable[date], *shifts: int) -> set[date]:
+    """The days so many days from these, as far as the calendar goes."""
+    numbers = {day.toordinal() + shift for day in days for shift in shifts}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
+def _with_long_sessions_moved(changes: DataFrame) -> DataFrame:
+    """Add for each long session a removal from the day on which it was kept while it was still short."""
+    sides = F.expr(f"explode(if({IS_LONG_SESSION} AND NOT {REMOVED}, array(false, true), array(false)))")
+    return changes.withColumn("left_behind", sides).withColumns(
+        {REMOVED: F.expr(f"{REMOVED} OR left_behind"), "session_end": F.expr("if(left_behind, NULL, session_end)")}
+    )
 
 
 def _changed_sessions(slots: DataFrame, stored: DataFrame) -> DataFrame:
@@ -191,7 +210,7 @@ def _changed_additions(batch: DataFrame, stored: DataFrame, purchase_days: DataF
         stack(batch.where(is_event("add_to_cart")), stored)
         .groupBy("event_id", "user_id", "ts", "page_path", "customer_id")
         .agg(F.max("abandoned").alias("stored_as"))
-        .withColumn("day", F.col("ts").cast("date"))
+        .withColumn("day", _event_day())
     )
     same_day = purchase_days.select("user_id", "day", "last_ts")
     next_day = purchase_days.select("user_id", F.date_sub("day", 1).alias("day"), "first_ts")

@@ -84,6 +84,51 @@ def test_a_stop_between_a_jobs_two_tables_neither_loses_nor_repeats_events(deliv
     assert deliver(HourlyFunnel, [event(2, 0), event(3, 0)]) == [(NOON, None, "page_view", 3)]
 
 
+def test_a_session_that_grows_past_a_day_is_still_found(deliver):
+    first_day, second_day = ([event(n, 20 * n) for n in range(start, start + 60)] for start in (0, 60))
+    deliver(WebSessions, first_day)
+    deliver(WebSessions, [*second_day, *(event(n, 20 * n) for n in range(121, 300))])
+    assert deliver(WebSessions, [event(120, 2400), event(300, 6000)]) == [(1, at(0), at(6000), 301, 301, 0, True)]
+
+
+@pytest.mark.parametrize("job_type", [HourlyFunnel, WebSessions, AbandonedCarts])
+def test_days_that_a_batch_does_not_touch_are_neither_opened_nor_rewritten(spark, tmp_path, job_type):
+    job, landing, day = job_type(spark, str(tmp_path / "job")), tmp_path / "web_events.parquet", 24 * 60
+    for table in vars(job).values():
+        if isinstance(table, KeyedTable):
+            table.full_copy_every = 2
+
+    def take_in(first_id: int, *days: int) -> None:
+        events = [event(first_id + n, day * days[n], "add_to_cart", user=first_id) for n in range(len(days))]
+        write_table(landing / f"{first_id}.parquet", "web_events", events)
+        job.catch_up(watch_folder(spark, str(landing), "web_events"))
+
+    take_in(10, -20, -10, 0)
+    untouched = {file: file.read_bytes() for file in tmp_path.glob("job/*/*/*/*=2025-05-31/*.parquet")}
+    # The files of the day in between are deliberately made unreadable while weeks-late and new events come in.
+    for file in untouched:
+        file.write_bytes(b"not parquet")
+    take_in(20, -20, 0)
+    take_in(30, -20, 0, 2)
+    assert untouched and list(tmp_path.glob("job/table/*/copies/*=2025-05-21"))
+    assert set(tmp_path.glob("job/*/*/*/*=2025-05-31/*.parquet")) == set(untouched)
+
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    sql = {HourlyFunnel: streams.STREAM_FUNNEL_HOURLY_SQL, WebSessions: streams.STREAM_WEB_SESSIONS_SQL}
+    assert_matches_sql(job.result(), sql.get(job_type, streams.STREAM_ABANDONED_CARTS_SQL), tmp_path)
+
+
+def test_two_ingest_jobs_with_like_named_folders_share_a_warehouse(spark, warehouse, tmp_path):
+    listing = frame(spark, "export_files", [{"export_name": "e", "target_table": "deal_uses", "sep": ",", "header": "deal"}])
+    for number, owner in enumerate("aab"):
+        line = {"line_id": number, "export_name": "e", "line": owner}
+        write_table(tmp_path / owner / "landing" / "lines.parquet", "export_lines", [line])
+        feed = watch_folder(spark, str(tmp_path / owner / "landing"), "export_lines")
+        DealExportIngest(spark, str(tmp_path / owner / "job"), warehouse, listing).catch_up(feed)
+    assert_same_rows(warehouse.table(LOADED_LINES).select("deal"), [("a",), ("b",)])
+
+
 def test_an_old_follower_count_is_counted_but_not_current(deliver):
     def count_of(seq: int, day: int, followers: int) -> list[dict]:
         return [{"seq": seq, "date": date(2025, 6, day), "platform": "kite", "followers": followers}]
