@@ -37,6 +37,11 @@ def parse_date(name: str) -> Column:
     return parse(name, DateType())
 
 
+def without_zero_fraction(text: Column | str) -> Column:
+    """'12,0' as '12': a spreadsheet that takes an id for a number may give it decimal places."""
+    return F.regexp_replace(text, r"^( *-?[0-9]+)[.,]0* *\z", "$1")
+
+
 def is_filled(text: Column) -> Column:
     """False for null, empty and all-space text."""
     return F.coalesce(F.trim(text) != "", F.lit(False))

@@ -1,6 +1,6 @@
 """Ratios, percentages and changes. Arguments are SQL expressions, and a zero divisor gives null.
 
-Rounding works on the exact quotient of counts or cents. Dividing in floating point first would
+Rounding works on the exact quotient of counts or amounts. Dividing in floating point first would
 put ties such as 1.005 on either side of the half by accident.
 """
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 def rounded_ratio_sql(numerator: str, denominator: str, places: int, *, scale: int = 1, half_even: bool = False) -> str:
     """SQL for `scale * numerator / denominator` as a double, with ties away from zero or to even."""
-    doubled = f"CAST({numerator} AS DECIMAL(30, 2)) * {2 * scale * 10**places}"
-    divisor = f"CAST(nullif({denominator}, 0) AS DECIMAL(30, 2))"
+    doubled = f"CAST({numerator} AS DECIMAL(30, 10)) * {2 * scale * 10**places}"
+    divisor = f"CAST(nullif({denominator}, 0) AS DECIMAL(30, 10))"
     # Cut to halves, the quotient ends in .5 if it is a tie (no remainder) or lies beyond one.
     in_halves = f"({doubled} DIV {divisor}) / 2"
     units = f"round({in_halves})"

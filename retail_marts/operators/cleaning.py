@@ -7,12 +7,12 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from retail_marts.functions.columns import quoted
 from retail_marts.functions.parsing import blank_to_null, parse, parse_sql
 from retail_marts.operators.profiling import profile_columns, text_columns
-from retail_marts.sources.tables import DATE, MONEY, REAL, SCHEMAS, TEXT, WHOLE
+from retail_marts.sources.tables import DATE, MONEY, MOST_PLACES, REAL, SCHEMAS, TEXT, WHOLE
 
 # What the mailing tool's exports call three of the newsletter columns.
 EXPORT_NAMES = {"newsletters": {"sent": "dispatched", "opens": "opened", "unsubscribers": "unsubscribes"}}
@@ -56,6 +56,25 @@ def inferred_type(column: Row) -> DataType:
     return MONEY if column.places <= MONEY.scale and column.beyond_money == 0 else REAL
 
 
+def with_places(stored: DataType, places: int) -> DataType:
+    """A type that holds all values of a decimal or bigint type as well as amounts with so many places."""
+    digits, scale = (19, MONEY.scale) if stored == WHOLE else (stored.precision - stored.scale, stored.scale)
+    scale = max(scale, places)
+    return DecimalType(digits + scale, scale) if scale <= MOST_PLACES and digits + scale <= 38 else REAL
+
+
+def keeping_all_places(table: str, name: str, stored: DataType, column: Row) -> DataType:
+    """The type in which a table's column can take an export's values without rounding, from their profile.
+
+    An amount of a known table is never kept as a whole number, even if all values so far were whole.
+    """
+    declared = SCHEMAS[table][name].dataType if name in getattr(SCHEMAS.get(table), "names", ()) else stored
+    if stored == WHOLE and declared == REAL:
+        return REAL
+    is_amount = isinstance(stored, DecimalType) or (stored == WHOLE and declared == MONEY)
+    return with_places(stored, column.places) if is_amount else stored
+
+
 def as_table_rows(records: DataFrame, schema: StructType, keep: Iterable[str] = ()) -> DataFrame:
     """Text records as rows of an existing table: unknown columns are dropped and absent ones are null."""
     present = set(records.columns)
@@ -93,7 +112,9 @@ def _convert_sql(column: str, stored: DataType, declared: DataType) -> str:
     if stored == DATE and declared == TEXT:
         return f"date_format({column}, 'dd-MM-yyyy')"
     if stored == TEXT:
-        return parse_sql(column, declared)
+        return parse_sql(column, with_places(MONEY, MOST_PLACES) if declared == MONEY else declared)
+    if declared == MONEY and (stored == REAL or isinstance(stored, DecimalType)):
+        return column
     if declared == WHOLE:
         return f"CASE WHEN {column} % 1 = 0 THEN try_cast({column} AS BIGINT) END"
     return f"try_cast({column} AS {declared.simpleString()})"

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from retail_marts.concurrency import run_for_each
 from retail_marts.errors import SPARK_ERRORS, first_line
 from retail_marts.functions.columns import quoted
 from retail_marts.functions.frames import literal_rows
+from retail_marts.functions.parsing import without_zero_fraction
 from retail_marts.functions.ranking import number_rows
 from retail_marts.operators import cleaning, export_audits
 from retail_marts.operators.profiling import profile_columns, text_columns
 from retail_marts.plans.marts import Mart, mart_health_check, refresh_marts
 from retail_marts.sources.csv_export import FILE_ORDER, CsvExport, ExportError, read_export
 from retail_marts.sources.paths import ScratchFolder
-from retail_marts.sources.tables import DATE, LOAD_POSITION_COLUMNS, MONEY, SCHEMAS, TEXT, WHOLE
+from retail_marts.sources.tables import DATE, LOAD_POSITION_COLUMNS, SCHEMAS, TEXT, WHOLE
 from retail_marts.sources.versions import Version
 from retail_marts.sources.warehouse import Warehouse
 
@@ -29,6 +33,9 @@ log = logging.getLogger(__name__)
 
 MALFORMED_LINES = "review.malformed_lines"
 
+# The tables that get a folder per month, and the date that decides.
+STORED_BY_MONTH = {"deal_uses": "date"}
+
 
 @dataclass(frozen=True)
 class ProfiledExport:
@@ -42,13 +49,22 @@ class ProfiledExport:
     def record_count(self) -> int:
         return next(iter(self.columns.values())).cells
 
+    @cached_property
+    def identity(self) -> str:
+        return export_identity(self.name, self.records)
+
+    @property
+    def source(self) -> str:
+        """How the version of a table that this export made says so."""
+        return f"{self.name}#{self.identity}"
+
     def unreadable_values(self, types: Mapping[str, DataType]) -> dict[str, int]:
         """Per column that has any, the values that do not read as its type."""
         counts = {}
         for name, column in self.columns.items():
-            not_money = column.not_numeric + column.beyond_money
-            by_type = {TEXT: 0, DATE: column.bad_dates, WHOLE: column.not_whole, MONEY: not_money}
-            counts[name] = by_type.get(types.get(name, TEXT), column.not_numeric)
+            wanted = types.get(name, TEXT)
+            not_a_number = column.not_numeric + (column.beyond_money if isinstance(wanted, DecimalType) else 0)
+            counts[name] = {TEXT: 0, DATE: column.bad_dates, WHOLE: column.not_whole}.get(wanted, not_a_number)
         return {name: count for name, count in counts.items() if count}
 
     def warn_of_unreadable_values(self, types: Mapping[str, DataType]) -> None:
@@ -77,12 +93,27 @@ class ImportReport:
         return literal_rows(spark, rows, schema)
 
 
+def read_records(spark: SparkSession, export: CsvExport) -> DataFrame:
+    """The text of an export's named columns, without blank records. Raises `ExportError` if there is no such column."""
+    records = read_export(spark, export).transform(cleaning.drop_unnamed_columns).transform(cleaning.drop_blank_records)
+    if not text_columns(records):
+        raise ExportError(f"export '{export.name}' has no named columns")
+    if export.table == "deal_uses" and "customer_id" in records.columns:
+        return records.withColumn("customer_id", without_zero_fraction("customer_id"))
+    return records
+
+
+def export_identity(name: str, records: DataFrame) -> str:
+    """A digest of an export's name and its records, in any order. New content under an old name is another export."""
+    record = F.xxhash64(*(F.ifnull(quoted(column), F.lit("")) for column in text_columns(records)))
+    count, total = records.agg(F.count("*"), F.sum(record.cast("decimal(20, 0)"))).first()
+    return hashlib.sha256(f"{name} {text_columns(records)} {count} {total}".encode()).hexdigest()[:32]
+
+
 def profile_export(spark: SparkSession, export: CsvExport, *, allow_empty: bool = False) -> ProfiledExport:
     """Read and clean an export and profile it in one pass. Raises `ExportError` if there is nothing to load."""
-    records = read_export(spark, export).transform(cleaning.drop_unnamed_columns).transform(cleaning.drop_blank_records)
+    records = read_records(spark, export)
     names = text_columns(records)
-    if not names:
-        raise ExportError(f"export '{export.name}' has no named columns")
     try:
         profiles = profile_columns(records, export.date_columns).drop("total").collect()
     except SPARK_ERRORS as error:
@@ -103,9 +134,17 @@ def import_export(
     Date columns become dates, columns of nothing but numbers become numbers, and the rest stays
     text, as do codes with leading zeros. `types` overrides this; values that do not fit become null.
     """
-    table, profiled = f"{schema}.{export.table}", profile_export(warehouse.spark, export)
-    given = types or {}
-    types = {name: given.get(name, cleaning.inferred_type(column)) for name, column in profiled.columns.items()}
+    return _import_profiled(warehouse, export, profile_export(warehouse.spark, export), schema, types or {})
+
+
+def _import_profiled(
+    warehouse: Warehouse, export: CsvExport, profiled: ProfiledExport, schema: str, given: Mapping[str, DataType]
+) -> ImportReport:
+    table = f"{schema}.{export.table}"
+    types = {
+        name: given.get(name) or cleaning.keeping_all_places(export.table, name, cleaning.inferred_type(column), column)
+        for name, column in profiled.columns.items()
+    }
     report = ImportReport(
         table=table,
         records=profiled.record_count,
@@ -121,8 +160,10 @@ def import_export(
     position_column = LOAD_POSITION_COLUMNS.get(export.table)
     with ScratchFolder(warehouse.spark, "import") as scratch:
         if position_column and position_column not in types:
-            rows = _with_load_position(rows, position_column, scratch)
-        warehouse.replace(table, rows.drop(FILE_ORDER), source=export.name)
+            rows = with_load_position(rows, position_column, scratch)
+        month_column = STORED_BY_MONTH.get(export.table)
+        by_month_of = month_column if types.get(month_column) == DATE else None
+        warehouse.replace(table, rows.drop(FILE_ORDER), by_month_of=by_month_of, source=profiled.source)
     log.info("%s now has %d records in %d columns: %s", table, report.records, len(types), report.column_types)
     return report
 
@@ -175,19 +216,21 @@ def validate_exports(warehouse: Warehouse, export_files: DataFrame, export_lines
     return export_audits.structure_report(export_files, export_lines)
 
 
-def _with_load_position(rows: DataFrame, name: str, scratch: ScratchFolder) -> DataFrame:
+def with_load_position(rows: DataFrame, name: str, scratch: ScratchFolder, after: int = 0) -> DataFrame:
+    """Put in place of `FILE_ORDER` a first column that numbers the records in that order, from `after` + 1 on."""
     # Numbering reads its input more than once, and only stored rows are sure to keep their `FILE_ORDER`.
     columns = ", ".join(quoted(column) for column in rows.columns if column != FILE_ORDER)
     stored = scratch.hold(rows.selectExpr(FILE_ORDER, f"struct({columns}) AS record"))
-    return number_rows(stored, FILE_ORDER).selectExpr(f"position AS {name}", "record.*")
+    return number_rows(stored, FILE_ORDER).selectExpr(f"position + {after} AS {name}", "record.*")
 
 
 def _import_in_turn(warehouse: Warehouse, exports: Sequence[CsvExport]) -> list[tuple]:
     """The rows of `import_backlog` for the exports of one table."""
     table = exports[0].table
     history = warehouse.history(f"raw.{table}")
-    loaded = {version.details.get("source"): version for version in reversed(history)}
-    in_backlog = {export.name for export in exports}
+    loaded = {version.details.get("source") for version in history}
+    profiled = run_for_each(warehouse.spark, lambda export: _profile_or_refuse(warehouse.spark, export), exports)
+    in_backlog = {export.source for export in profiled if export}
 
     def size_of(version: Version) -> tuple[int, int]:
         stored = warehouse.read_version(version)
@@ -196,14 +239,21 @@ def _import_in_turn(warehouse: Warehouse, exports: Sequence[CsvExport]) -> list[
     from_before = (version for version in history if version.details.get("source") not in in_backlog)
     rows, columns = next(map(size_of, from_before), (None, None))
     attempts = []
-    for export in exports:
-        try:
-            if export.name not in loaded:
-                loaded[export.name] = warehouse.history(import_export(warehouse, export).table)[0]
-        except ExportError as error:
-            log.warning("refused: %s", error)
+    for export, profile in zip(exports, profiled, strict=True):
+        if profile is None:
             attempts.append((export.name, table, "refused", 0, rows, columns))
-        else:
-            rows, columns = size_of(loaded[export.name])
-            attempts.append((export.name, table, "loaded", rows, rows, columns))
+            continue
+        if profile.source not in loaded:
+            _import_profiled(warehouse, export, profile, "raw", {})
+            loaded.add(profile.source)
+        rows, columns = profile.record_count, len(profile.columns)
+        attempts.append((export.name, table, "loaded", rows, rows, columns))
     return attempts
+
+
+def _profile_or_refuse(spark: SparkSession, export: CsvExport) -> ProfiledExport | None:
+    try:
+        return profile_export(spark, export)
+    except ExportError as error:
+        log.warning("refused: %s", error)
+        return None

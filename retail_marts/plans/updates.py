@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from retail_marts.concurrency import run_for_each
-from retail_marts.functions.columns import is_among, month_of
+from retail_marts.functions.columns import is_among, month_of, quoted
 from retail_marts.functions.parsing import parse
 from retail_marts.operators import merging
-from retail_marts.operators.cleaning import as_table_rows
-from retail_marts.operators.deals import monthly_totals
-from retail_marts.plans.imports import ProfiledExport, profile_export
+from retail_marts.operators.cleaning import as_table_rows, keeping_all_places
+from retail_marts.plans.imports import ProfiledExport, profile_export, with_load_position
 from retail_marts.plans.marts import Mart, refresh_marts
+from retail_marts.plans.monthly import MONTHLY_TOTALS, refresh_months
 from retail_marts.sources.csv_export import FILE_ORDER, CsvExport, ExportError
-from retail_marts.sources.keyed_table import KeyedTable
-from retail_marts.sources.tables import DATE, WHOLE
+from retail_marts.sources.paths import ScratchFolder
+from retail_marts.sources.tables import DATE, LOAD_POSITION_COLUMNS, WHOLE, columns
 from retail_marts.sources.warehouse import SchemaMismatchError, Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,44 +37,55 @@ ADDED_BOOKINGS = "review.added_bookings"
 
 @dataclass(frozen=True)
 class AppendResult:
-    """What became of a batch: 'appended', 'already_appended', or 'refused' for a `reason`."""
+    """What became of an export: 'appended' or 'already_appended' as the table's `batch`, or 'refused' for a `reason`."""
 
     export_name: str
     status: str
     reason: str | None = None
+    batch: str | None = None
 
 
 def append_export(warehouse: Warehouse, export: CsvExport) -> AppendResult:
-    """Append all records of a batch, or none if its column names, their order or any value's type is off."""
-    name = f"raw.{export.table}"
-    if warehouse.has_batch(name, export.name):
-        log.info("%s has been appended to %s before and is skipped", export.name, name)
-        return AppendResult(export.name, "already_appended")
-    table = warehouse.table(name)
-    try:
-        profiled = _profile_for(table, export)
-        if list(profiled.columns) != table.columns:
-            raise SchemaMismatchError(f"its columns are {list(profiled.columns)}, not {table.columns}")
-        if unreadable := profiled.unreadable_values(_types(table)):
-            raise SchemaMismatchError(f"it has values of the wrong type: {unreadable}")
-    except (ExportError, SchemaMismatchError) as error:
-        log.warning("refused to append %s to %s: %s", export.name, name, error)
-        return AppendResult(export.name, "refused", str(error))
-    warehouse.append(name, as_table_rows(profiled.records, table.schema), export.name)
-    log.info("appended the %d records of %s to %s", profiled.record_count, export.name, name)
-    return AppendResult(export.name, "appended")
+    """Append all records of an export, or none if its column names, their order or any value's type is off.
+
+    An export is appended once; other records under the same name are a new one. Amounts keep all
+    their places. Posts and follower counts come without their id and are numbered on from the
+    table's highest, and a bad date in those becomes null.
+    """
+    return append_exports(warehouse, [export])[0]
+
+
+def append_exports(warehouse: Warehouse, exports: Sequence[CsvExport]) -> list[AppendResult]:
+    """`append_export` for several. They are checked side by side, and each table gets its own in the order given."""
+    checked = run_for_each(warehouse.spark, lambda export: _check_batch(warehouse, export), exports)
+    results = {}
+
+    def append_in_turn(table: str) -> None:
+        for number, (export, outcome) in enumerate(zip(exports, checked, strict=True)):
+            if export.table == table:
+                results[number] = outcome if isinstance(outcome, AppendResult) else _append(warehouse, table, outcome)
+
+    run_for_each(warehouse.spark, append_in_turn, {export.table for export in exports})
+    return [results[number] for number in range(len(exports))]
 
 
 def append_and_rebuild(
     warehouse: Warehouse, batches: Sequence[CsvExport], as_of: date, extra_marts: Sequence[Mart] = ()
 ) -> list[AppendResult]:
     """Append the batches that fit their raw table, refuse the others, and rebuild all marts."""
-    distinct_batches = {batch.name: batch for batch in batches}.values()
-    results = run_for_each(warehouse.spark, lambda batch: append_export(warehouse, batch), distinct_batches)
+    results = append_exports(warehouse, batches)
     refresh_marts(warehouse, as_of, extra_marts)
     return results
 
 
+def merge_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
+    """Merge an export of members or of appointments, each in its own way."""
+    merges = {"members": merge_member_export, "appointments": merge_appointment_export}
+    if export.table not in merges:
+        raise ExportError(f"export '{export.name}' is for {export.table}; only {list(merges)} can be merged")
+    return merges[export.table](warehouse, export)
+
+
 def merge_member_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
     """Upsert new and changed members, and return the merged table with each row's `action`.
 
@@ -84,7 +95,7 @@ def merge_member_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
     """
     name, key = f"raw.{export.table}", "customer_id"
     members = warehouse.table(name)
-    records = _lenient_records(members, export)
+    records = _lenient_profile(members, export).records
     if key not in records.columns:
         raise ExportError(f"export '{export.name}' has no column '{key}' to merge on")
     rejected = records.where(parse(key, WHOLE).isNull()).drop(FILE_ORDER)
@@ -107,7 +118,7 @@ def merge_appointment_export(warehouse: Warehouse, export: CsvExport) -> DataFra
     """
     name = f"raw.{export.table}"
     stored = warehouse.table(name)
-    records = as_table_rows(_lenient_records(stored, export), stored.schema)
+    records = as_table_rows(_lenient_profile(stored, export).records, stored.schema)
     warehouse.replace(ADDED_BOOKINGS, merging.missing_copies(stored, records))
     additions = warehouse.table(ADDED_BOOKINGS)
     if not additions.isEmpty():
@@ -116,42 +127,56 @@ def merge_appointment_export(warehouse: Warehouse, export: CsvExport) -> DataFra
     return merging.count_copies(warehouse.table(name), additions)
 
 
-class MonthlyRevenueMart:
-    """Uses, customers and revenue per month, kept up to date month by month as late deal uses come in.
+def add_late_uses(warehouse: Warehouse, export: CsvExport) -> DataFrame:
+    """Append deal uses once, bad values as nulls, and return `MONTHLY_TOTALS` with their months `refreshed`."""
+    raw = "raw.deal_uses"
+    batch = _append(warehouse, "deal_uses", _lenient_profile(warehouse.table(raw), export)).batch
+    months = [row.month for row in warehouse.read_batch(raw, batch).select(month_of("date")).distinct().collect()]
+    refresh_months(warehouse, batch, months)
+    return warehouse.table(MONTHLY_TOTALS).withColumn("refreshed", is_among(F.col("month"), months))
+
+
+def _check_batch(warehouse: Warehouse, export: CsvExport) -> ProfiledExport | AppendResult:
+    """The profile of an export that fits its table, or else its refusal."""
+    table, position = warehouse.table(f"raw.{export.table}"), LOAD_POSITION_COLUMNS.get(export.table)
+    expected = [name for name in table.columns if name != position]
+    try:
+        profiled = _profile_for(table, export)
+        if list(profiled.columns) != expected:
+            raise SchemaMismatchError(f"its columns are {list(profiled.columns)}, not {expected}")
+        types = _widened(table, export.table, profiled)
+        strict = {name: data_type for name, data_type in types.items() if not (position and data_type == DATE)}
+        if unreadable := profiled.unreadable_values(strict):
+            raise SchemaMismatchError(f"it has values of the wrong type: {unreadable}")
+    except (ExportError, SchemaMismatchError) as error:
+        log.warning("refused to append %s to %s: %s", export.name, export.table, error)
+        return AppendResult(export.name, "refused", str(error))
+    profiled.warn_of_unreadable_values(types)
+    return profiled
+
+
+def _append(warehouse: Warehouse, table: str, profiled: ProfiledExport) -> AppendResult:
+    name, position = f"raw.{table}", LOAD_POSITION_COLUMNS.get(table)
+    if warehouse.has_batch(name, profiled.identity):
+        log.info("%s has been appended to %s before, with the same records, and is skipped", profiled.name, name)
+        return AppendResult(profiled.name, "already_appended", batch=profiled.identity)
+    stored = warehouse.table(name)
+    rows = as_table_rows(profiled.records, columns(**_widened(stored, table, profiled)), [FILE_ORDER])
+    with ScratchFolder(warehouse.spark, "append") as scratch:
+        if position in stored.columns:
+            highest = stored.agg(F.max(position)).first()[0] or 0
+            rows = with_load_position(rows.drop(position), position, scratch, after=highest)
+        warehouse.append(name, rows.select(*map(quoted, stored.columns)), profiled.identity)
+    log.info("appended %s to %s", profiled.name, name)
+    return AppendResult(profiled.name, "appended", batch=profiled.identity)
 
-    Distinct customers cannot be added to, so a touched month is computed again from its raw rows.
-    Store the raw table by month (see `Warehouse.write_draft`) and no other month is even read.
-    """
 
-    def __init__(self, warehouse: Warehouse, raw_table: str = "raw.deal_uses"):
-        self.warehouse = warehouse
-        self.raw_table = raw_table
-
-    @property
-    def table(self) -> KeyedTable:
-        """The stored mart. It belongs to one version of the raw table, so a full import starts it afresh."""
-        raw_version = self.warehouse.history(self.raw_table)[0].folder.name
-        folder = self.warehouse.root / "mart" / "monthly_totals" / f"from-{raw_version}"
-        return KeyedTable(folder, "month date, uses long, customers long, revenue double", ["month"])
-
-    def rebuild(self) -> None:
-        """Compute every month; needed when uses were appended by other means than `add_late_uses`."""
-        mart = self.table
-        mart.replace(mart.last_batch() + 1, monthly_totals(self.warehouse.table(self.raw_table)))
-
-    def add_late_uses(self, export: CsvExport) -> DataFrame:
-        """Append an export once, replace the months it touches, and return the mart with a `refreshed` flag."""
-        stored = self.warehouse.table(self.raw_table)
-        late_uses = as_table_rows(_lenient_records(stored, export), stored.schema)
-        self.warehouse.append(self.raw_table, late_uses, export.name)
-
-        months = [row.month for row in late_uses.select(month_of("date")).distinct().collect()]
-        mart = self.table
-        if mart.last_batch() < 0:
-            self.rebuild()
-        else:
-            mart.upsert(mart.last_batch() + 1, monthly_totals(self.warehouse.months(self.raw_table, "date", months)))
-        return mart.read().withColumn("refreshed", is_among(F.col("month"), months))
+def _widened(stored: DataFrame, table: str, profiled: ProfiledExport) -> dict[str, DataType]:
+    """The columns of a stored table, with room for all decimal places of an export."""
+    types = _types(stored)
+    for name in types.keys() & profiled.columns.keys():
+        types[name] = keeping_all_places(table, name, types[name], profiled.columns[name])
+    return types
 
 
 def _types(table: DataFrame) -> dict[str, DataType]:
@@ -164,8 +189,8 @@ def _profile_for(table: DataFrame, export: CsvExport, *, allow_empty: bool = Fal
     return profile_export(table.sparkSession, replace(export, date_columns=date_columns), allow_empty=allow_empty)
 
 
-def _lenient_records(table: DataFrame, export: CsvExport) -> DataFrame:
-    """The text records of an export whose bad values are only reported. Having none is no error: nothing changes."""
+def _lenient_profile(table: DataFrame, export: CsvExport) -> ProfiledExport:
+    """The profile of an export whose bad values are only reported. Having no records is no error: nothing changes."""
     profiled = _profile_for(table, export, allow_empty=True)
-    profiled.warn_of_unreadable_values(_types(table))
-    return profiled.records
+    profiled.warn_of_unreadable_values(_widened(table, export.table, profiled))
+    return profiled

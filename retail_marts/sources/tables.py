@@ -24,6 +24,9 @@ from pyspark.sql.types import (
 
 TEXT, WHOLE, DATE, MONEY, REAL = StringType(), LongType(), DateType(), DecimalType(18, 2), DoubleType()
 
+# Amounts keep all their places: as exact decimals up to this many, and as doubles beyond.
+MOST_PLACES = 10
+
 
 def columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

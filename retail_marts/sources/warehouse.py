@@ -1,9 +1,13 @@
 """The warehouse: Parquet tables and SQL views in the Spark catalog, one database per layer.
 
 Objects are named `layer.name`. The jobs use the layers `raw`, `staging`, `mart` and `review`. The
-files of a table lie in `<root>/<layer>/<name>/<version>/batch=<batch>/`; see `versions` for how a
+files of a table lie in `<root>/<layer>/<name>/<version>/stored_batch=<batch>/`; see `versions` for how a
 version replaces the one before. The folder is the record and the catalog follows it, so a
 warehouse can be reopened with or without a metastore.
+
+Appending never copies stored rows. Where a batch cannot join the current version, because that is
+attached or has narrower numbers, a new version adds to it, and the catalog shows a view of both. A
+table that is stored by month shows one more column there, `MONTH_FOLDER`; a filter on it skips files.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from urllib.parse import quote
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, NumericType, StructType
 
 from retail_marts.concurrency import run_for_each
 from retail_marts.errors import first_line
@@ -31,7 +35,8 @@ from retail_marts.sources.versions import Version, VersionedFolder
 log = logging.getLogger(__name__)
 
 TABLE, VIEW = "table", "view"
-MONTH_FOLDER = "stored_month"
+BATCH_FOLDER, MONTH_FOLDER = "stored_batch", "stored_month"
+COLUMNS_BATCH = f"{BATCH_FOLDER}=0-columns"
 
 
 class SchemaMismatchError(ValueError):
@@ -49,7 +54,7 @@ class Warehouse:
         self.root = SharedPath(spark, root).absolute()
         self.name = name or f"retail_{hashlib.sha256(str(self.root).encode()).hexdigest()[:12]}"
         self._catalog_change = threading.RLock()
-        self._adopting = threading.Lock()
+        self._extending = threading.Lock()
         self._restore_catalog()
 
     def identifier(self, name: str) -> str:
@@ -67,18 +72,14 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
-        with self._catalog_change:
-            self._declare(name, self._current(name))
-            return self.spark.table(self.identifier(name))
+        rows, version = self._declared(name)
+        return rows.drop(MONTH_FOLDER) if version.details.get("by_month_of") else rows
 
     def months(self, name: str, date_column: str, months: Iterable[date | None]) -> DataFrame:
-        """The rows of some months, None being the undated. If the table is stored by month, no other file is opened."""
-        version, rows = self._current(name), self.table(name)
-        if version.details.get("by_month_of") != date_column:
-            return rows.where(is_among(month_of(date_column), months))
-        reader = self.spark.read.schema(f"{version.details['columns']}, {MONTH_FOLDER} DATE")
-        files = reader.parquet(str(version.folder))
-        return files.where(is_among(F.col(MONTH_FOLDER), months)).select(*map(quoted, rows.columns))
+        """The rows of some months, None being the undated. If the table is stored by month, no other file is read."""
+        rows, version = self._declared(name)
+        month = F.col(MONTH_FOLDER) if version.details.get("by_month_of") == date_column else month_of(date_column)
+        return rows.where(is_among(month, months)).drop(MONTH_FOLDER)
 
     def history(self, name: str) -> list[Version]:
         """The versions of a table, newest first."""
@@ -86,6 +87,8 @@ class Warehouse:
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of any version of a table that has not been cleaned away."""
+        if _shown_as_view(version):
+            return self.spark.sql(_union_of_files(version)).drop(MONTH_FOLDER)
         reader = self.spark.read.schema(version.details["columns"])
         return reader.parquet(_location(version), recursiveFileLookup=not _is_attached(version))
 
@@ -117,21 +120,21 @@ class Warehouse:
     def define_view(self, name: str, query: str) -> None:
         self.publish(name, self._versions(name).draft(kind=VIEW, query=query))
 
-    def replace(self, name: str, rows: DataFrame, *, by_month_of: str | None = None, source: str | None = None) -> None:
+    def replace(self, name: str, rows: DataFrame, *, by_month_of: str | None = None, source: object = None) -> None:
         """Store rows as a table; see `write_draft` for the options. An old table stays until they are all written."""
         self.publish(name, self.write_draft(name, rows, by_month_of=by_month_of, source=source))
 
-    def write_draft(
-        self, name: str, rows: DataFrame, *, by_month_of: str | None = None, source: str | None = None
-    ) -> Version:
+    def write_draft(self, name: str, rows: DataFrame, *, by_month_of: str | None = None, source: object = None) -> Version:
         """Write a table's next version without showing it.
 
         `by_month_of` names a date column whose months each get a folder. `source` is kept with the
-        version and says where the rows came from.
+        version, as JSON, and says where the rows came from.
         """
         columns = _column_list(rows.schema)
         draft = self._versions(name).draft(kind=TABLE, columns=columns, by_month_of=by_month_of, source=source)
-        _writer(rows, draft).parquet(str(draft.folder / "batch=base"))
+        _writer(rows, draft).parquet(str(draft.folder / f"{BATCH_FOLDER}=base"))
+        if by_month_of:
+            _write_columns(rows, draft)
         return draft
 
     def publish(self, name: str, draft: Version) -> None:
@@ -144,26 +147,58 @@ class Warehouse:
                 self._restore(name)
                 raise
 
+    def batches(self, name: str) -> list[str]:
+        """A name for each set of files that a table now consists of. The list grows with appends and changes else."""
+        return sorted(
+            f"{version.folder.name}/{batch}"
+            for version in self._current(name).lineage()
+            for batch in ([child.name for child in version.folder.children()] or ["attached"])
+            if batch != COLUMNS_BATCH
+        )
+
     def has_batch(self, name: str, batch: str) -> bool:
         """Whether a batch has been appended since the table was last replaced."""
-        return self.exists(name) and _batch_folder(self._current(name), batch).exists()
+        return self.exists(name) and self._holder_of(name, batch) is not None
+
+    def read_batch(self, name: str, batch: str) -> DataFrame:
+        """The rows that one batch added to a table."""
+        version = self._holder_of(name, batch)
+        reader = self.spark.read.schema(version.details["columns"])
+        return reader.parquet(str(_batch_folder(version, batch)), recursiveFileLookup=True)
 
     def append(self, name: str, rows: DataFrame, batch: str) -> bool:
-        """Add rows with exactly the table's columns, all or none. Returns False if the batch is already there."""
-        table = self.table(name)
-        if rows.dtypes != table.dtypes:
-            raise SchemaMismatchError(f"{name} has columns {table.dtypes}, but batch '{batch}' has {rows.dtypes}")
-        if self.has_batch(name, batch):
-            return False
-        with self._adopting:
-            if _is_attached(self._current(name)):
-                log.info("copying the attached table %s into the warehouse before its first append", name)
-                self.replace(name, table)
-        version = self._current(name)
+        """Add rows with the table's columns, all or none. Returns False if the batch is already there.
+
+        A number column of the batch may be wider than the table's, which then takes that type.
+        """
+        with self._extending:
+            table, version = self.table(name), self._current(name)
+            types = ((old.dataType, new.dataType) for old, new in zip(table.schema, rows.schema, strict=True))
+            if rows.columns != table.columns or not all(_holds(new, old) for old, new in types):
+                raise SchemaMismatchError(f"{name} has columns {table.dtypes}, but batch '{batch}' has {rows.dtypes}")
+            if self.has_batch(name, batch):
+                return False
+            if _is_attached(version) or rows.dtypes != table.dtypes:
+                kept = {detail: version.details.get(detail) for detail in ("kind", "by_month_of", "source")}
+                draft = self._versions(name).draft(**kept, columns=_column_list(rows.schema), extends=version.folder.name)
+                _batch_folder(draft, batch).write_parquet(_writer(rows, draft))
+                if kept["by_month_of"]:
+                    _write_columns(rows, draft)
+                self.publish(name, draft)
+                return True
         _batch_folder(version, batch).write_parquet(_writer(rows, version))
         self.spark.catalog.refreshTable(self.identifier(name))
         return True
 
+    def _declared(self, name: str) -> tuple[DataFrame, Version]:
+        with self._catalog_change:
+            version = self._current(name)
+            self._declare(name, version)
+            return self.spark.table(self.identifier(name)), version
+
+    def _holder_of(self, name: str, batch: str) -> Version | None:
+        return next((part for part in self._current(name).lineage() if _batch_folder(part, batch).exists()), None)
+
     def _database(self, layer: str) -> str:
         return quoted(f"{self.name}_{layer}")
 
@@ -200,11 +235,12 @@ class Warehouse:
         comment, location = _literal(version.folder), _literal(_location(version))
         if entry is None:
             self._create_database(_split(name)[0])
-        elif entry.tableType == "VIEW" and details["kind"] == TABLE:
+        elif entry.tableType == "VIEW" and not _shown_as_view(version):
             run(f"DROP VIEW {identifier}")
         elif entry.tableType == "EXTERNAL":
             shown = self._versions(name).current()
-            if shown and entry.description == str(shown.folder) and _table_layout(shown) == _table_layout(version):
+            movable = shown and not _shown_as_view(version) and _table_layout(shown) == _table_layout(version)
+            if movable and entry.description == str(shown.folder):
                 # Moving the table leaves no moment without one. The empty comment marks a move that was cut short.
                 run(f"ALTER TABLE {identifier} SET TBLPROPERTIES (comment = '')")
                 run(f"ALTER TABLE {identifier} SET LOCATION {location}")
@@ -212,8 +248,9 @@ class Warehouse:
                 return
             run(f"DROP TABLE {identifier}")
 
-        if details["kind"] == VIEW:
-            run(f"CREATE OR REPLACE VIEW {identifier} COMMENT {comment} AS {details['query']}")
+        if _shown_as_view(version):
+            query = details["query"] if details["kind"] == VIEW else _union_of_files(version)
+            run(f"CREATE OR REPLACE VIEW {identifier} COMMENT {comment} AS {query}")
         else:
             run(f"CREATE TABLE {identifier} {_table_layout(version)} COMMENT {comment} LOCATION {location}")
 
@@ -259,11 +296,39 @@ def _table_layout(version: Version) -> str:
 
 
 def _batch_folder(version: Version, batch: str) -> SharedPath:
-    return version.folder / f"batch=added-{quote(batch, safe='')}"
+    return version.folder / f"{BATCH_FOLDER}=added-{quote(batch, safe='')}"
 
 
 def _writer(rows: DataFrame, version: Version) -> DataFrameWriter:
     date_column = version.details.get("by_month_of")
     if date_column is None:
         return rows.write
-    return rows.withColumn(MONTH_FOLDER, month_of(date_column)).write.partitionBy(MONTH_FOLDER)
+    by_month = rows.withColumn(MONTH_FOLDER, month_of(date_column)).hint("rebalance", MONTH_FOLDER)
+    return by_month.write.partitionBy(MONTH_FOLDER)
+
+
+def _write_columns(rows: DataFrame, version: Version) -> None:
+    """An empty file that sorts first. Spark takes the columns from it, even if no month has any rows."""
+    rows.limit(0).write.parquet(str(version.folder / COLUMNS_BATCH / f"{MONTH_FOLDER}=1970-01-01"))
+
+
+def _shown_as_view(version: Version) -> bool:
+    return version.details["kind"] == VIEW or "extends" in version.details or bool(version.details.get("by_month_of"))
+
+
+def _union_of_files(version: Version) -> str:
+    """SQL for the rows of a version and of those it adds to, under its own types."""
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(version.details["columns"])}
+    types |= {MONTH_FOLDER: "date"} if version.details.get("by_month_of") else {}
+    columns = ", ".join(f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}" for name, data_type in types.items())
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{quoted(_location(part))}" for part in version.lineage())
+
+
+def _holds(wide: DataType, narrow: DataType) -> bool:
+    """Whether a column of the first type can take over the values of the second."""
+    if not isinstance(narrow, NumericType) or not isinstance(wide, DecimalType | DoubleType):
+        return wide == narrow
+    if isinstance(wide, DoubleType):
+        return True
+    digits, places = (narrow.precision - narrow.scale, narrow.scale) if isinstance(narrow, DecimalType) else (19, 0)
+    return not isinstance(narrow, DoubleType) and wide.precision - wide.scale >= digits and wide.scale >= places

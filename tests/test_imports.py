@@ -101,7 +101,7 @@ def test_a_stopped_backlog_resumes_and_reports_as_if_it_had_not_stopped(warehous
     publish = Warehouse.publish
 
     def publish_until_third(self, name, draft):
-        (stop if draft.details["source"] == "third" else publish)(self, name, draft)
+        (stop if draft.details["source"].startswith("third#") else publish)(self, name, draft)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "publish", publish_until_third)

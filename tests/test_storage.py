@@ -60,13 +60,15 @@ def test_a_batch_is_appended_once_and_only_with_the_same_columns(spark, warehous
         warehouse.append("raw.things", spark.range(1).selectExpr("id", "id AS extra"), "wider")
 
 
-def test_attached_files_are_never_changed(spark, warehouse, tmp_path):
+def test_attached_files_are_neither_changed_nor_copied(spark, warehouse, tmp_path):
     source = tmp_path / "given" / "till_sales.parquet"
     write_table(source / "part.parquet", "till_sales", [{"customer_id": 1}])
     warehouse.attach_raw_tables(str(source.parent), ["till_sales"])
     warehouse.append("raw.till_sales", frame(spark, "till_sales", [{"customer_id": 2}]), "batch")
     assert_same_rows(reopened(warehouse).table("raw.till_sales"), [(1, None), (2, None)])
     assert [path.name for path in source.iterdir()] == ["part.parquet"]
+    own_files = map(str, (tmp_path / "warehouse").rglob("*.parquet"))
+    assert tuples(spark.read.parquet(*own_files)) == [(2, None)]
 
 
 def test_an_attached_table_keeps_the_columns_it_is_partitioned_by(spark, warehouse, tmp_path):
@@ -80,10 +82,10 @@ def test_an_attached_table_keeps_the_columns_it_is_partitioned_by(spark, warehou
 def test_a_table_that_keeps_its_columns_never_leaves_the_catalog(spark, warehouse):
     warehouse.replace("raw.things", spark.range(1))
     identifier = warehouse.identifier("raw.things")
-    spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES (team = 'marketing')")
+    spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES (team = 'finance')")
     warehouse.replace("raw.things", spark.range(2))
     assert spark.table(identifier).count() == 2
-    assert tuples(spark.sql(f"SHOW TBLPROPERTIES {identifier} (team)")) == [("team", "marketing")]
+    assert tuples(spark.sql(f"SHOW TBLPROPERTIES {identifier} (team)")) == [("team", "finance")]
 
 
 def test_a_reopened_warehouse_has_its_tables_and_views_in_the_catalog(spark, warehouse):
@@ -116,6 +118,14 @@ def test_months_are_read_with_or_without_month_folders(spark, warehouse, by_mont
     assert_same_rows(chosen.select("date"), [(days[1],), (None,)] * 2)
 
 
+def test_sql_can_skip_the_months_of_a_table_that_has_one_file_for_each(spark, warehouse):
+    rows = frame(spark, "deal_uses", [{"date": date(2025, 1 + n % 2, 1 + n)} for n in range(20)])
+    warehouse.replace("raw.deal_uses", rows.repartition(5), by_month_of="date")
+    february = spark.sql(f"SELECT * FROM {warehouse.identifier('raw.deal_uses')} WHERE stored_month = '2025-02-01'")
+    assert "PartitionFilters: [isnotnull(stored_month" in february._jdf.queryExecution().executedPlan().toString()
+    assert february.count() == 10 and sum("=2025-" in file for file in february.inputFiles()) == 2
+
+
 def test_unknown_and_unsafe_names_are_refused(spark, warehouse, tmp_path):
     with pytest.raises(MissingTableError, match="raw.nothing"):
         warehouse.table("raw.nothing")
@@ -138,7 +148,8 @@ def test_a_keyed_table_equals_a_dictionary_across_full_copies(spark, tmp_path):
 
     table.upsert(4, literal_rows(spark, [("repeated batch", 0)], "key string, value long"))
     assert_same_rows(table.read(), list(expected.items()))
-    assert len(table.superseded_folders()) == 3
+    superseded = [folder.split("/")[-3:-1] for folder in table.superseded_folders()]
+    assert superseded == [[f"v{n:08}", "changes"] for n in (1, 2, 3, 4)]
 
 
 def test_scratch_space_lies_under_the_shared_checkpoint_folder(spark):

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_marts.functions.frames import literal_rows
+from retail_marts.operators.coupons import coupon_performance
 from retail_marts.operators.merging import repeat_rows
-from retail_marts.plans import updates
+from retail_marts.plans import imports, monthly, updates
+from retail_marts.plans.marts import read_conformed
 from retail_marts.sources.csv_export import CsvExport
-from retail_marts.sources.keyed_table import KeyedTable
 from tests.support import assert_same_rows, frame, reopened, stop, tuples, write_csv
 
 
@@ -77,26 +78,88 @@ def test_late_uses_redo_only_their_months_also_after_a_stop(spark, warehouse, tm
     lines = ["customer_id;date;revenue", "1;1-2-2025;2,5", "2;1-2-2025;n/a", "2;someday;4"]
     export = CsvExport(write_csv(tmp_path / "late.csv", *lines), "deal_uses")
 
-    updates.MonthlyRevenueMart(warehouse).rebuild()
+    monthly.refresh_monthly_totals(warehouse)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", stop)
-        updates.MonthlyRevenueMart(warehouse).add_late_uses(export)
+        patch.setattr(monthly, "monthly_totals", stop)
+        updates.add_late_uses(warehouse, export)
     # January's raw file is deliberately made unreadable, to show that it is not opened.
     [january] = Path(tmp_path).glob("warehouse/raw/deal_uses/*/*/*=2025-01-01/*.parquet")
     january.write_bytes(b"not parquet")
 
-    mart = updates.MonthlyRevenueMart(reopened(warehouse))
     assert_same_rows(
-        mart.add_late_uses(export),
+        updates.add_late_uses(reopened(warehouse), export),
         [(date(2025, 1, 1), 1, 1, 1.0, False), (date(2025, 2, 1), 3, 2, 3.5, True), (None, 1, 1, 4.0, True)],
     )
-    last_written = spark.read.parquet(str(mart.table.folder.children()[-1]))
+    last_written = warehouse.table(monthly.REVISIONS).where("revision > 0")
     assert_same_rows(last_written.select("month"), [(date(2025, 2, 1),), (None,)])
 
 
 def test_the_monthly_mart_starts_afresh_when_its_raw_table_is_replaced(spark, warehouse, tmp_path):
-    mart = updates.MonthlyRevenueMart(warehouse)
     export = CsvExport(write_csv(tmp_path / "late.csv", "date", "1-3-2025"), "deal_uses")
     for month in (date(2025, 1, 1), date(2025, 2, 1)):
         warehouse.replace("raw.deal_uses", frame(spark, "deal_uses", [{"date": month}]))
-        assert_same_rows(mart.add_late_uses(export).select("month", "uses"), [(month, 1), (date(2025, 3, 1), 1)])
+        totals = updates.add_late_uses(warehouse, export)
+        assert_same_rows(totals.select("month", "uses"), [(month, 1), (date(2025, 3, 1), 1)])
+
+
+def test_new_records_under_an_old_path_are_appended_and_the_same_ones_are_not(spark, warehouse, tmp_path):
+    warehouse.replace("raw.till_sales", frame(spark, "till_sales", []))
+
+    def append(*lines: str) -> str:
+        export = CsvExport(write_csv(tmp_path / "today.csv", "customer_id;revenue", *lines), "till_sales")
+        return updates.append_export(reopened(warehouse), export).status
+
+    statuses = [append("1;"), append(";1"), append("1;"), append("1;", "1;")]
+    assert statuses == ["appended", "appended", "already_appended", "appended"]
+    assert warehouse.table("raw.till_sales").count() == 4
+
+
+def test_amounts_keep_all_their_places_in_table_and_mart(spark, warehouse, tmp_path):
+    warehouse.replace("raw.coupons", frame(spark, "coupons", [{"coupon_code": "old", "revenue": "0.10"}]))
+    header = ";".join(warehouse.table("raw.coupons").columns)
+    for name, amount, total in [("mills", "1,234", 12.34), ("cents", "0,05", 0.5), ("dust", "0,00000000001", 1e-10)]:
+        export = CsvExport(write_csv(tmp_path / name, header, *[f";{name};;;;;;;{amount}"] * 10), "coupons")
+        assert updates.append_export(warehouse, export).status == "appended"
+        revenues = dict(tuples(coupon_performance(read_conformed(warehouse, "raw.coupons"))["coupon_code", "revenue"]))
+        assert (revenues["old"], revenues[name]) == (0.1, pytest.approx(total, rel=1e-12, abs=0))
+    assert warehouse.superseded_folders() == []
+
+
+def test_late_uses_keep_cents_places_and_ids_after_an_import_in_whole_euros(warehouse, tmp_path):
+    header = "customer_id;date;revenue"
+    imports.import_export(warehouse, CsvExport(write_csv(tmp_path / "all", header, "1;5-1-2025;20"), "deal_uses", ["date"]))
+
+    def totals_after(*lines: str) -> list[tuple]:
+        export = CsvExport(write_csv(tmp_path / "late.csv", header, *lines), "deal_uses")
+        return tuples(updates.add_late_uses(warehouse, export).orderBy("month").drop("month"))
+
+    assert totals_after("1;6-1-2025;19,95") == [(2, 1, 39.95, True)]
+    february = [*["12,0;1-2-2025;1,234"] * 9, "12,5;1-2-2025;1,234"]
+    for _ in range(2):
+        assert totals_after(*february) == [(2, 1, 39.95, False), (10, 1, 12.34, True)]
+    assert warehouse.table(monthly.REVISIONS).count() == 2
+
+
+def test_the_monthly_mart_notices_uses_that_were_appended_behind_its_back(spark, warehouse, tmp_path):
+    january = frame(spark, "deal_uses", [{"date": date(2025, 1, 1)}])
+    warehouse.replace("raw.deal_uses", january)
+    monthly.refresh_monthly_totals(warehouse)
+    warehouse.append("raw.deal_uses", january, "unannounced")
+    totals = updates.add_late_uses(warehouse, CsvExport(write_csv(tmp_path / "late.csv", "date", "1-3-2025"), "deal_uses"))
+    assert_same_rows(totals.select("month", "uses"), [(date(2025, 1, 1), 2), (date(2025, 3, 1), 1)])
+
+
+def test_follower_counts_are_numbered_on_from_the_highest_id_once(spark, warehouse, tmp_path):
+    warehouse.replace("raw.follower_counts", frame(spark, "follower_counts", [{"seq": 40}, {"seq": 7}]))
+    files = {
+        "first": ["date;platform;followers", "2-6-2025;kite;9", ";;", "31-6-2025;kite;8"],
+        "mistyped": ["date;platform;followers", "3-6-2025;kite;many"],
+        "with ids": ["seq;date;platform;followers", "40;3-6-2025;kite;1"],
+        "second": ["date;platform;followers", "1-6-2025;kite;7"],
+    }
+    exports = [CsvExport(write_csv(tmp_path / name, *lines), "follower_counts") for name, lines in files.items()]
+    for accepted in ("appended", "already_appended"):
+        results = updates.append_exports(reopened(warehouse), exports)
+        assert [result.status for result in results] == [accepted, "refused", "refused", accepted]
+        added = warehouse.table("raw.follower_counts").where("platform = 'kite'").drop("platform")
+        assert_same_rows(added, [(41, date(2025, 6, 2), 9), (42, None, 8), (43, date(2025, 6, 1), 7)])
