@@ -1,3 +1,3 @@
-"""Retail and marketing analytics on PySpark: CSV imports, marts, web reports, streams and models."""
+"""Analytics for a shop on PySpark: CSV imports, marts, web reports, streams and models."""
 
 __version__ = "0.1.0"

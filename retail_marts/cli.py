@@ -11,14 +11,17 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retail_marts.functions.frames import stack
+from retail_marts.operators.display_lists import in_display_order
 from retail_marts.periods import Period, Pilot
-from retail_marts.plans import imports, marts, snapshot, updates
+from retail_marts.plans import erasure, imports, marts, routine, snapshot, updates
 from retail_marts.queries.catalog import all_queries
 from retail_marts.session import build_session
 from retail_marts.sources.csv_export import CsvExport, ExportError
 from retail_marts.sources.inbox import unpack_exports
-from retail_marts.sources.paths import ScratchFolder
+from retail_marts.sources.paths import ScratchFolder, SharedPath
 from retail_marts.sources.tables import MissingTableError, read_table, read_tables
 from retail_marts.sources.warehouse import TABLE, VIEW, Warehouse
 from retail_marts.streaming.deal_exports import DealExportIngest
@@ -30,8 +33,6 @@ from retail_marts.streaming.web import AbandonedCarts, HourlyFunnel, WebSessions
 
 log = logging.getLogger("retail_marts")
 
-MERGES = {"members": updates.merge_member_export, "appointments": updates.merge_appointment_export}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if it stopped, refused an export or found a broken view."""
@@ -59,13 +60,14 @@ def run_query(options: Namespace) -> bool:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(options.rows, truncate=60)
+        in_display_order(options.query.__name__, result).show(options.rows, truncate=60)
     return True
 
 
 def attach(options: Namespace) -> bool:
     """Start a warehouse from a folder of raw Parquet tables, without copying them."""
-    _warehouse(options).attach_raw_tables(options.data_dir, marts.raw_tables_of(marts.standard_marts(options.as_of)))
+    tables = options.tables or marts.raw_tables_of(marts.standard_marts(options.as_of))
+    _warehouse(options).attach_raw_tables(options.data_dir, tables)
     return True
 
 
@@ -87,14 +89,25 @@ def validate(options: Namespace) -> bool:
 
 
 def backlog(options: Namespace) -> bool:
-    """Import all full exports that wait in the inbox, oldest first."""
-    spark = _spark(options)
-    listing, lines = read_tables(spark, options.data_dir, "export_files", "export_lines").values()
-    with ScratchFolder(spark, "exports") as folder:
-        exports = unpack_exports(listing.where("load_mode = 'replace'"), lines, str(folder))
-        attempts = imports.import_backlog(_warehouse(options), exports)
+    """Import all full exports that wait in the inbox, oldest first, and refresh the marts."""
+    warehouse = _warehouse(options)
+    with ScratchFolder(warehouse.spark, "exports") as folder:
+        attempts = imports.import_backlog(warehouse, _waiting(options, "load_mode = 'replace'", folder))
     attempts.show(1000, truncate=False)
-    return attempts.where("status = 'refused'").isEmpty()
+    return _refresh_stale(warehouse, options) and attempts.where("status = 'refused'").isEmpty()
+
+
+def update(options: Namespace) -> bool:
+    """Apply the inbox's merges, late deal uses and full exports, with fresh and checked marts after each kind."""
+    warehouse = _warehouse(options)
+    with ScratchFolder(warehouse.spark, "exports") as folder:
+        pending = routine.Updates(
+            merges=_waiting(options, "load_mode = 'merge'", folder / "merges"),
+            late_deals=_waiting(options, "load_mode = 'append' AND target_table = 'deal_uses'", folder / "late"),
+            backlog=_waiting(options, "load_mode = 'replace'", folder / "backlog"),
+        )
+        findings = routine.update_and_refresh(warehouse, pending, options.as_of, _extra_marts(options))
+    return _all_ok(stack(*(of_stage.select(F.lit(stage).alias("stage"), "*") for stage, of_stage in findings.items())))
 
 
 def append_csv(options: Namespace) -> bool:
@@ -105,15 +118,28 @@ def append_csv(options: Namespace) -> bool:
 
 
 def merge_csv(options: Namespace) -> bool:
-    """Merge a CSV export that overlaps the stored members or appointments."""
-    MERGES[options.table](_warehouse(options), CsvExport(options.csv, options.table, sep=options.sep))
-    return True
+    """Merge a CSV export that overlaps the stored members or appointments, and refresh the marts."""
+    warehouse = _warehouse(options)
+    updates.merge_export(warehouse, CsvExport(options.csv, options.table, sep=options.sep))
+    return _refresh_stale(warehouse, options)
 
 
 def add_late_deals(options: Namespace) -> bool:
-    """Append late deal uses and redo only their months of the monthly totals."""
-    export = CsvExport(options.csv, "deal_uses", sep=options.sep)
-    updates.MonthlyRevenueMart(_warehouse(options)).add_late_uses(export).where("refreshed").orderBy("month").show()
+    """Append late deal uses, redo only their months of mart.monthly_totals, and refresh the other marts."""
+    warehouse, export = _warehouse(options), CsvExport(options.csv, "deal_uses", sep=options.sep)
+    updates.add_late_uses(warehouse, export).where("refreshed").orderBy("month").show()
+    return _refresh_stale(warehouse, options)
+
+
+def erase(options: Namespace) -> bool:
+    """Remove the ids of customers who have been inactive for long from all raw tables."""
+    erasure.erase_lapsed_customers(_warehouse(options), options.as_of, options.days).orderBy("table_name").show()
+    return True
+
+
+def channel_daily(options: Namespace) -> bool:
+    """Store the daily figures of all channels over a period as mart.channel_daily."""
+    marts.refresh_channel_daily(_warehouse(options), options.period)
     return True
 
 
@@ -130,7 +156,15 @@ def check(options: Namespace) -> bool:
 
 def show(options: Namespace) -> bool:
     """Print the first rows of a table or view of the warehouse."""
-    _warehouse(options).table(options.object).show(options.rows, truncate=60)
+    rows = _warehouse(options).table(options.object)
+    in_display_order(options.object.partition(".")[2], rows).show(options.rows, truncate=60)
+    return True
+
+
+def show_list(options: Namespace) -> bool:
+    """Print a list of a snapshot in its order, or the rows of one coupon code or account."""
+    wanted = dict(condition.split("=", 1) for condition in options.where)
+    snapshot.read_list(_spark(options), options.snapshot, options.list, **wanted).show(options.rows, truncate=60)
     return True
 
 
@@ -144,7 +178,8 @@ def publish(options: Namespace) -> bool:
         return read_table(spark, options.data_dir, table)
 
     tables = {table: source(table) for table in snapshot.SOURCE_TABLES}
-    snapshot.publish_snapshot(tables, options.as_of, options.pilot, options.output).orderBy("dataset").show(100, False)
+    manifest = snapshot.publish_snapshot(tables, options.as_of, options.pilot, options.output, options.lists)
+    manifest.orderBy("dataset").show(100, truncate=False)
     return True
 
 
@@ -180,7 +215,7 @@ SETTING_TYPES = {
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="retail_marts", description="Retail and marketing analytics on Spark.")
+    parser = ArgumentParser(prog="retail_marts", description="Reports, warehouse jobs and streams for a shop.")
     parser.add_argument("--master", help="the Spark master, such as local[*]; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -198,6 +233,8 @@ def _parser() -> ArgumentParser:
         extras.add_argument(
             f"--extra-{kind}", type=Path, action="append", default=[], metavar="FILE", help=f"SQL of a further {kind}"
         )
+    refreshing = ArgumentParser(add_help=False, parents=[store, today, extras])
+    refreshing.add_argument("--no-refresh", action="store_true", help="only load, and leave the mart tables as they are")
     preview.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     command("list", list_queries)
@@ -211,22 +248,26 @@ def _parser() -> ArgumentParser:
             read, form = SETTING_TYPES.get(annotation, (str, "TEXT"))
             chosen.add_argument(f"--{setting.replace('_', '-')}", type=read, metavar=form, default=default)
 
-    command("attach", attach, store, today).add_argument("data_dir")
-    importing = command("import", import_csv, store, today, dialect, extras)
+    attaching = command("attach", attach, store, today)
+    attaching.add_argument("data_dir")
+    attaching.add_argument("--tables", nargs="+", metavar="TABLE", help="default: those that the standard marts read")
+    importing = command("import", import_csv, refreshing, dialect)
     importing.add_argument("csv")
     importing.add_argument("table")
     importing.add_argument("--schema", default="raw", help="the layer to load into (default: %(default)s)")
     importing.add_argument("--date-columns", nargs="*", default=[], metavar="COLUMN")
-    importing.add_argument("--no-refresh", action="store_true", help="only load; for filling a new warehouse")
     command("validate", validate, store).add_argument("data_dir")
-    command("backlog", backlog, store).add_argument("data_dir")
+    command("backlog", backlog, refreshing).add_argument("data_dir")
+    command("update", update, store, today, extras).add_argument("data_dir")
     appending = command("append", append_csv, store, today, dialect, extras)
     appending.add_argument("csv", nargs="+")
     appending.add_argument("table")
-    merging = command("merge", merge_csv, store, dialect)
+    merging = command("merge", merge_csv, refreshing, dialect)
     merging.add_argument("csv")
-    merging.add_argument("table", choices=MERGES)
-    command("late-deals", add_late_deals, store, dialect).add_argument("csv")
+    merging.add_argument("table", choices=("members", "appointments"))
+    command("late-deals", add_late_deals, refreshing, dialect).add_argument("csv")
+    command("erase", erase, store, today).add_argument("--days", type=int, default=erasure.LAPSE_DAYS, metavar="N")
+    command("channel-daily", channel_daily, store).add_argument("period", type=period, metavar=SETTING_TYPES[Period][1])
     command("refresh", refresh, store, today, extras)
     command("check", check, store)
     command("show", show, store, preview).add_argument("object", help="such as mart.coupon_kpis")
@@ -236,6 +277,11 @@ def _parser() -> ArgumentParser:
     publishing.add_argument("--warehouse", help="take the raw tables that this warehouse has from there")
     publishing.add_argument("--name", help="the prefix of its databases in the catalog")
     publishing.add_argument("--pilot", type=pilot, required=True, metavar=SETTING_TYPES[Pilot][1])
+    publishing.add_argument("--lists", nargs="+", default=[], choices=snapshot.DISPLAY_LISTS, help="also publish these")
+    listing = command("show-list", show_list, preview)
+    listing.add_argument("snapshot")
+    listing.add_argument("list", choices=snapshot.DISPLAY_LISTS)
+    listing.add_argument("--where", action="append", default=[], metavar="COLUMN=VALUE")
     _add_stream_jobs(command("stream", stream), store, preview)
     return parser
 
@@ -284,6 +330,19 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(_spark(options), options.warehouse, options.name)
 
 
+def _waiting(options: Namespace, condition: str, folder: SharedPath) -> list[CsvExport]:
+    listing, lines = read_tables(folder.spark, options.data_dir, "export_files", "export_lines").values()
+    return unpack_exports(listing.where(condition), lines, str(folder))
+
+
+def _refresh_stale(warehouse: Warehouse, options: Namespace) -> bool:
+    if options.no_refresh:
+        log.warning("the mart tables are stale until the next refresh")
+        return True
+    marts.refresh_marts(warehouse, options.as_of, _extra_marts(options), only_stale=True)
+    return _all_ok(marts.mart_health_check(warehouse))
+
+
 def _extra_marts(options: Namespace) -> list[marts.Mart]:
     files = [(TABLE, path) for path in options.extra_table] + [(VIEW, path) for path in options.extra_view]
     return [marts.Mart.from_sql(path.stem, kind, path.read_text()) for kind, path in files]

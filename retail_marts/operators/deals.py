@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import as_doubles, month_of, not_null, sum_or_zero, sums
@@ -12,9 +12,23 @@ from retail_marts.functions.ratios import percent_change, rounded_ratio, rounded
 
 # Uses without a code belong to no deal. A null code fails this test too.
 HAS_CODE = "pricing_code <> ''"
+USES_IN_ROW = "_uses"
 
 
-def deal_performance_sql(deal_uses: str) -> str:
+def summarize_uses(deal_uses: DataFrame, *keys: Column | str) -> DataFrame:
+    """Uses added up by some keys. A report that needs no other column can take this in place of the uses.
+
+    That holds for the deal performance and totals, monthly revenue, customer types and member profiles.
+    """
+    return deal_uses.groupBy(*keys).agg(F.count("*").alias(USES_IN_ROW), *sums("revenue", "discount"))
+
+
+def count_of_uses(deal_uses: DataFrame) -> str:
+    """SQL that counts the uses in a group of rows, whether single or from `summarize_uses`."""
+    return f"sum({USES_IN_ROW})" if USES_IN_ROW in deal_uses.columns else "count(*)"
+
+
+def deal_performance_sql(deal_uses: str, uses: str = "count(*)") -> str:
     """`deal_performance` as SQL over a named relation, so that it can also be a live view."""
     return f"""
         SELECT pricing_code, category, uses,
@@ -22,7 +36,7 @@ def deal_performance_sql(deal_uses: str) -> str:
             CAST(abs(discount) AS DOUBLE) AS discount,
             {rounded_ratio_sql("revenue", "uses", 2)} AS revenue_per_use
         FROM (
-            SELECT pricing_code, category, count(*) AS uses, sum(revenue) AS revenue, sum(discount) AS discount
+            SELECT pricing_code, category, {uses} AS uses, sum(revenue) AS revenue, sum(discount) AS discount
             FROM {deal_uses} WHERE {HAS_CODE} GROUP BY pricing_code, category
         )
     """
@@ -30,7 +44,7 @@ def deal_performance_sql(deal_uses: str) -> str:
 
 def deal_performance(deal_uses: DataFrame) -> DataFrame:
     """Uses, revenue and discount per deal and category. The discount is the size of the net sum."""
-    return run_sql(deal_performance_sql("{deal_uses}"), deal_uses=deal_uses)
+    return run_sql(deal_performance_sql("{deal_uses}", count_of_uses(deal_uses)), deal_uses=deal_uses)
 
 
 def deal_performance_signed(deal_uses: DataFrame) -> DataFrame:
@@ -52,7 +66,7 @@ def deal_totals(deal_uses: DataFrame) -> DataFrame:
     return (
         deal_uses.where(HAS_CODE)
         .groupBy("pricing_code", "category")
-        .agg(F.count("*").alias("uses"), *sums("revenue", "discount"))
+        .agg(F.expr(count_of_uses(deal_uses)).alias("uses"), *sums("revenue", "discount"))
         .agg(sum_or_zero("uses").alias("uses"), *sums("revenue"), F.sum(F.abs("discount")).alias("discount"))
         .withColumns(as_doubles("revenue", "discount"))
     )

@@ -69,6 +69,13 @@ def post_reach(posts: DataFrame, follower_counts: DataFrame) -> DataFrame:
     )
 
 
+def audience_changes(follower_counts: DataFrame) -> DataFrame:
+    """Per account and `date` with a count, its `change` against the count before. Names match as in `post_reach`."""
+    counted = follower_counts.where(not_null("followers")).withColumn("platform", F.lower(F.trim("platform")))
+    before = F.lag("followers", 1, 0).over(Window.partitionBy("platform").orderBy("date"))
+    return _one_count_per_day(counted).select("platform", "date", (F.col("followers") - before).alias("change"))
+
+
 def _one_count_per_day(follower_counts: DataFrame) -> DataFrame:
     return (
         follower_counts.where(not_null("platform", "date"))

@@ -14,12 +14,17 @@ from retail_marts.operators.deals import customer_kpis, revenue_kpis, revenue_tr
 from retail_marts.operators.newsletters import newsletter_kpis
 
 
-def home_kpi_report(deal_uses: DataFrame, newsletters: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Revenue, customers, open rate and bookings as four cards; the revenue card carries the monthly trend."""
+def home_kpi_report(
+    deal_uses: DataFrame, newsletters: DataFrame, appointments: DataFrame, customers: DataFrame | None = None
+) -> DataFrame:
+    """Revenue, customers, open rate and bookings as four cards; the revenue card carries the monthly trend.
+
+    If `deal_uses` is a summary without customers, `customers` is the one that has them.
+    """
     trend = revenue_trend(deal_uses).select(F.col("label").alias("trend"))
     return stack(
         side_by_side(_card("revenue", revenue_kpis(deal_uses), euro_text), trend),
-        _card("customers", customer_kpis(deal_uses), count_text),
+        _card("customers", customer_kpis(deal_uses if customers is None else customers), count_text),
         _card("open_rate", newsletter_kpis(newsletters), percent_text),
         _card("appointments", appointment_total(appointments), count_text),
     )

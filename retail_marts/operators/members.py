@@ -16,13 +16,14 @@ from retail_marts.functions.display import change_direction, change_text
 from retail_marts.functions.frames import run_sql
 from retail_marts.functions.ranking import rank_summary, top_n
 from retail_marts.functions.ratios import percent_change, rounded_ratio, rounded_ratio_sql
+from retail_marts.operators.deals import count_of_uses
 
 # Days since the last purchase within which a member is active: on the member page, and in the yearly mart.
 ACTIVE_DAYS = 90
 YEARLY_ACTIVE_DAYS = 365
 
 
-def customer_360_sql(members: str, deal_uses: str) -> str:
+def customer_360_sql(members: str, deal_uses: str, uses: str = "count(*)") -> str:
     """`customer_360` as SQL over named relations, with the revenue still an exact decimal."""
     return f"""
         SELECT customer_id, city, first_purchase, last_purchase,
@@ -33,7 +34,7 @@ def customer_360_sql(members: str, deal_uses: str) -> str:
             FROM {members} WHERE customer_id IS NOT NULL GROUP BY customer_id
         )
         LEFT JOIN (
-            SELECT customer_id, count(*) AS uses, sum(revenue) AS revenue FROM {deal_uses} GROUP BY customer_id
+            SELECT customer_id, {uses} AS uses, sum(revenue) AS revenue FROM {deal_uses} GROUP BY customer_id
         ) USING (customer_id)
     """
 
@@ -44,11 +45,11 @@ def customer_360(members: DataFrame, deal_uses: DataFrame) -> DataFrame:
     Where the rows of one member disagree, the first city in sort order and the widest span of
     purchases are kept.
     """
-    profiles = run_sql(customer_360_sql("{members}", "{deal_uses}"), members=members, deal_uses=deal_uses)
-    return profiles.withColumns(as_doubles("total_revenue"))
+    query = customer_360_sql("{members}", "{deal_uses}", count_of_uses(deal_uses))
+    return run_sql(query, members=members, deal_uses=deal_uses).withColumns(as_doubles("total_revenue"))
 
 
-def member_kpis_sql(members: str, deal_uses: str, as_of: date) -> str:
+def member_kpis_sql(members: str, deal_uses: str, as_of: date, uses: str = "count(*)") -> str:
     """`member_kpis` as SQL over named relations, so that it can also be a live view."""
     return f"""
         SELECT members, with_first_purchase, cities, active_90d,
@@ -58,14 +59,15 @@ def member_kpis_sql(members: str, deal_uses: str, as_of: date) -> str:
             SELECT count(*) AS members, count(first_purchase) AS with_first_purchase, count(DISTINCT city) AS cities,
                 count_if(last_purchase >= DATE '{as_of - timedelta(days=ACTIVE_DAYS)}') AS active_90d,
                 sum(total_revenue) AS revenue, sum(uses) AS uses
-            FROM ({customer_360_sql(members, deal_uses)})
+            FROM ({customer_360_sql(members, deal_uses, uses)})
         )
     """
 
 
 def member_kpis(members: DataFrame, deal_uses: DataFrame, as_of: date) -> DataFrame:
     """One row: size, reach, recent activity and mean spending of the member base, non-buyers included."""
-    return run_sql(member_kpis_sql("{members}", "{deal_uses}", as_of), members=members, deal_uses=deal_uses)
+    query = member_kpis_sql("{members}", "{deal_uses}", as_of, count_of_uses(deal_uses))
+    return run_sql(query, members=members, deal_uses=deal_uses)
 
 
 def member_cities(members: DataFrame) -> DataFrame:

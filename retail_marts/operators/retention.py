@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_marts.functions.columns import month_of, not_null, sum_or_zero, sums
+from retail_marts.functions.columns import as_doubles, month_of, not_null, sum_or_zero, sums
 from retail_marts.functions.frames import side_by_side, stack
 from retail_marts.functions.ratios import percent, rounded_percent
 from retail_marts.operators.appointments import appointments_monthly
+from retail_marts.operators.deals import count_of_uses
 from retail_marts.operators.members import ACTIVE_DAYS, member_signups_monthly
 from retail_marts.periods import Period
 
+BRIDGE_CAUSES = ("first_time", "won_back", "lost", "growth", "decline", "anonymous")
+
 
 def customer_behaviour(deal_uses: DataFrame) -> DataFrame:
     """One row: all customers, those who bought once and those who bought more often."""
     return (
         deal_uses.where(not_null("customer_id"))
         .groupBy("customer_id")
-        .agg(F.count("*").alias("uses"))
+        .agg(F.expr(count_of_uses(deal_uses)).alias("uses"))
         .agg(
             F.count("*").alias("unique_customers"),
             F.count_if(F.col("uses") == 1).alias("one_time"),
@@ -126,3 +131,62 @@ def _status_changes(deal_uses: DataFrame, active_days: int) -> DataFrame:
         .select(F.stack(F.lit(2), month, "arrival", lapses_in, "lapse").alias("month", "flow"))
         .where(not_null("flow"))
     )
+
+
+def revenue_bridge(deal_uses: DataFrame) -> DataFrame:
+    """From each month's `previous_revenue` to its `revenue`, by what kind of customer made the change.
+
+    Customers are there for the `first_time`, `won_back` after a month without a use, or `lost`; those
+    who stay bring `growth` or `decline`; and uses without an id are `anonymous`. Every month from the
+    first to the last dated use has a row. A customer's history is at most one row per month.
+    """
+    history, month = Window.partitionBy("customer_id").orderBy("month"), F.col("month")
+    stays = (
+        deal_uses.where(not_null("date"))
+        .groupBy("customer_id", month_of("date"))
+        .agg(sum_or_zero("revenue").alias("revenue"))
+        .withColumns({"last_seen": F.lag("month").over(history), "last_revenue": F.lag("revenue").over(history)})
+        .withColumn("returns", F.lead("month").over(history).eqNullSafe(F.add_months(month, 1)))
+        .withColumn("change", F.expr("revenue - if(last_seen = add_months(month, -1), last_revenue, 0)"))
+    )
+    # Each stay explains a change in its own month and, unless the customer returns, a loss in the next.
+    arrival = """struct(month, revenue, change, CASE WHEN customer_id IS NULL THEN 'anonymous'
+        WHEN last_seen IS NULL THEN 'first_time' WHEN last_seen < add_months(month, -1) THEN 'won_back'
+        WHEN change > 0 THEN 'growth' ELSE 'decline' END AS cause)"""
+    departure = """struct(add_months(month, 1) AS month, NULL AS revenue, if(returns, 0, -revenue) AS change,
+        if(customer_id IS NULL, 'anonymous', 'lost') AS cause)"""
+    by_cause = (F.sum(F.when(F.col("cause") == cause, F.col("change"))).alias(cause) for cause in BRIDGE_CAUSES)
+    months = stays.selectExpr(f"inline(array({arrival}, {departure}))").groupBy("month").agg(*by_cause, *sums("revenue"))
+
+    # Each month stands in for the empty ones after it. The last row lies beyond the last use and has no successor.
+    in_order, amounts = Window.orderBy("month"), (*BRIDGE_CAUSES, "revenue")
+    return (
+        months.withColumn("until", F.add_months(F.lead("month").over(in_order), -1))
+        .withColumn("shown", F.explode(F.expr("sequence(month, until, INTERVAL 1 MONTH)")))
+        .selectExpr("shown AS month", *(f"coalesce(if(shown = month, {name}, 0), 0) AS {name}" for name in amounts))
+        .select("month", F.lag("revenue", 1, 0).over(in_order).alias("previous_revenue"), *amounts)
+        .withColumns(as_doubles("previous_revenue", *amounts))
+    )
+
+
+def repeat_purchase_curve(deal_uses: DataFrame, customer_segments: DataFrame, as_of: date) -> DataFrame:
+    """Per segment, the share of first-time customers who have not returned after so many `days` (Kaplan-Meier).
+
+    A customer returns on their second day with a use. One who has not by `as_of` is `censored`: at risk
+    until then, and not counted as lost. A customer listed in several segments has the first in sort
+    order. The calendar bounds a customer's days and a segment's durations.
+    """
+    days_used = deal_uses.where(not_null("customer_id") & (F.col("date") <= as_of)).select("customer_id", "date")
+    dates = days_used.groupBy("customer_id").agg(F.sort_array(F.collect_set("date")).alias("dates"))
+    segments = customer_segments.groupBy("customer_id").agg(F.min("segment").alias("segment"))
+    second = F.get("dates", 1)
+    by_duration = Window.partitionBy("segment").orderBy("days")
+    from_here_on = by_duration.rowsBetween(0, Window.unboundedFollowing)
+    return (
+        dates.join(segments, "customer_id", "left")
+        .groupBy("segment", F.datediff(F.coalesce(second, F.lit(as_of)), F.get("dates", 0)).alias("days"))
+        .agg(F.count(second).alias("returned"), F.count_if(second.isNull()).alias("censored"))
+        .withColumn("at_risk", F.sum(F.col("returned") + F.col("censored")).over(from_here_on))
+        .withColumn("not_returned_share", F.product(1 - F.col("returned") / F.col("at_risk")).over(by_duration))
+        .select("segment", "days", "at_risk", "returned", "censored", "not_returned_share")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from retail_marts.concurrency import JobPool, run_for_each
 from retail_marts.errors import SPARK_ERRORS, first_line
 from retail_marts.functions.frames import literal_rows, with_row_counts
-from retail_marts.operators import coupons, deals, followers, home, members, retention, social
+from retail_marts.operators import channels, coupons, deals, followers, home, members, retention, social
 from retail_marts.operators.cleaning import conforming_columns
+from retail_marts.periods import Period
+from retail_marts.plans.monthly import MONTHLY_TOTALS, refresh_monthly_totals
 from retail_marts.sources.tables import SCHEMAS
-from retail_marts.sources.versions import Version
-from retail_marts.sources.warehouse import TABLE, VIEW, Warehouse
+from retail_marts.sources.versions import Version, VersionedFolder
+from retail_marts.sources.warehouse import MONTH_FOLDER, TABLE, VIEW, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -106,18 +108,62 @@ def standard_marts(as_of: date) -> list[Mart]:
     ]
 
 
+def channel_daily_mart(period: Period) -> Mart:
+    """The table of `channel_daily` over a period; it also reads the raw table `web_events`."""
+
+    def build(*tables: DataFrame) -> DataFrame:
+        return channels.channel_daily(dict(zip(channels.SOURCE_TABLES, tables, strict=True)), period)
+
+    return Mart("channel_daily", TABLE, build, [f"raw.{table}" for table in channels.SOURCE_TABLES])
+
+
+def refresh_channel_daily(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Store `channel_daily_mart` in place of an earlier one, and return it."""
+    mart = channel_daily_mart(period)
+    build_marts(warehouse, [mart])
+    return warehouse.table(mart.full_name)
+
+
 def raw_tables_of(marts: Sequence[Mart]) -> list[str]:
     """The raw tables that these marts read."""
     return sorted({name.removeprefix("raw.") for mart in marts for name in mart.reads if name.startswith("raw.")})
 
 
-def refresh_marts(warehouse: Warehouse, as_of: date, extra_marts: Sequence[Mart] = ()) -> list[Mart]:
-    """Rebuild staging, the standard marts and then `extra_marts` from the raw tables, and return what was built."""
-    marts = [*standard_marts(as_of), *extra_marts]
+def refresh_marts(
+    warehouse: Warehouse, as_of: date, extra_marts: Sequence[Mart] = (), *, only_stale: bool = False
+) -> list[Mart]:
+    """Rebuild staging, the standard marts and then `extra_marts` from the raw tables, and return what was built.
+
+    With `only_stale`, a standard mart is passed over if the last complete refresh was for the same
+    day and none of the raw tables behind it has changed since. A warehouse that keeps
+    `MONTHLY_TOTALS` has those brought up to date as well.
+    """
+    marts = standard_marts(as_of)
+    refreshes = VersionedFolder(warehouse.root / "_refreshes")
+    raw_tables = filter(warehouse.exists, (f"raw.{table}" for table in raw_tables_of(marts)))
+    state, last = {name: warehouse.batches(name) for name in raw_tables}, refreshes.current()
+    if only_stale and last and last.details["as_of"] == as_of.isoformat():
+        marts = marts_reading(marts, (name for name in state if state[name] != last.details["state"].get(name)))
+    marts += extra_marts
+
+    # Until it has ended, this refresh leaves a mix of old and new marts, of which none may be passed over.
+    refreshes.draft(as_of=None).publish()
     build_marts(warehouse, marts)
+    if warehouse.exists(MONTHLY_TOTALS):
+        refresh_monthly_totals(warehouse)
+    refreshes.draft(as_of=as_of.isoformat(), state=state).publish()
     return marts
 
 
+def marts_reading(marts: Sequence[Mart], changed: Iterable[str]) -> list[Mart]:
+    """The marts that read any of the changed objects, directly or through another mart."""
+    outdated = set(changed)
+    for mart in marts:
+        if not outdated.isdisjoint(mart.reads):
+            outdated.add(mart.full_name)
+    return [mart for mart in marts if mart.full_name in outdated]
+
+
 def build_marts(warehouse: Warehouse, marts: Sequence[Mart]) -> None:
     """Replace marts in the order given, and stop with a `MartError` at the first that fails.
 
@@ -170,7 +216,7 @@ def mart_health_check(warehouse: Warehouse) -> DataFrame:
 
 def read_conformed(warehouse: Warehouse, name: str) -> DataFrame:
     """An object as marts read it: a known raw table gets its declared column names and types."""
-    return warehouse.spark.sql(f"SELECT * FROM {_relation(warehouse, name)}")
+    return warehouse.spark.sql(f"SELECT * FROM {_relation(warehouse, name)}").drop(MONTH_FOLDER)
 
 
 def _relation(warehouse: Warehouse, name: str) -> str:

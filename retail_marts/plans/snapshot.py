@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from retail_marts.concurrency import JobPool
+from retail_marts.concurrency import JobPool, run_for_each
+from retail_marts.functions.columns import month_of
 from retail_marts.functions.frames import literal_rows, with_row_counts
+from retail_marts.functions.parsing import parse_date
 from retail_marts.operators import (
     appointments,
+    channels,
     coupons,
     deals,
     followers,
@@ -24,26 +27,30 @@ from retail_marts.operators import (
     social,
     web,
 )
+from retail_marts.operators.display_lists import with_positions
 from retail_marts.operators.sessions import Traffic
 from retail_marts.periods import Period, Pilot
 from retail_marts.sources.paths import ScratchFolder, SharedPath
 from retail_marts.sources.tables import MissingTableError
 from retail_marts.sources.versions import VersionedFolder
 
-SOURCE_TABLES = (
-    "deal_uses",
-    "coupons",
-    "members",
-    "newsletters",
-    "posts",
-    "follower_counts",
-    "appointments",
-    "web_events",
+SOURCE_TABLES = channels.SOURCE_TABLES
+
+# What can be published in display order besides the datasets: five of those, and three whole tables to drill down in.
+DISPLAY_LISTS = (
+    *("deal_performance", "coupon_performance", "post_type_performance", "revenue_monthly", "coupon_monthly"),
+    *("newsletters", "follower_counts", "coupons"),
 )
+LIST_TABLES = ("deal_uses", "coupons", "posts", "newsletters", "follower_counts")
+LIST_PREFIX = "list_"
+
+Builds = dict[str, Callable[[], DataFrame]]
 
 
-def publish_snapshot(tables: Mapping[str, DataFrame], as_of: date, pilot_periods: Pilot, folder: str) -> DataFrame:
-    """Compute all datasets, make them the current snapshot under `folder`, and return its manifest.
+def publish_snapshot(
+    tables: Mapping[str, DataFrame], as_of: date, pilot_periods: Pilot, folder: str, lists: Sequence[str] = ()
+) -> DataFrame:
+    """Compute all datasets and any of the `DISPLAY_LISTS`, make them the current snapshot, and return its manifest.
 
     A DataFrame fixes its list of files when it is made, so all datasets see the same state of
     `tables`. Readers keep getting the previous snapshot until the last dataset is written.
@@ -57,10 +64,15 @@ def publish_snapshot(tables: Mapping[str, DataFrame], as_of: date, pilot_periods
     def write(name: str, build: Callable[[], DataFrame]) -> dict:
         return (draft.folder / name).hold(build()).schema.jsonValue()
 
-    with ScratchFolder(spark, "traffic") as scratch, JobPool(spark) as pool:
+    with ScratchFolder(spark, "summaries") as scratch, JobPool(spark) as pool:
         recent = pool.submit(Traffic.during(web_events, Period.looking_back(as_of)).stored, scratch / "recent")
         around_pilot = pool.submit(Traffic.around(web_events, pilot_periods).stored, scratch / "pilot")
-        writes = {name: pool.submit(write, name, build) for name, build in _shop_datasets(tables, as_of).items()}
+        uses = tables["deal_uses"]
+        by_customer = pool.submit((scratch / "customers").hold, deals.summarize_uses(uses, "customer_id"))
+        by_deal = pool.submit((scratch / "deals").hold, _by_deal_and_month(uses))
+        summarized = {**tables, "deal_uses": by_deal.result()}
+        datasets = _shop_datasets(summarized, by_customer.result(), as_of) | _lists(summarized, lists, scratch)
+        writes = {name: pool.submit(write, name, build) for name, build in datasets.items()}
         for name, build in _web_datasets(recent.result(), around_pilot.result()).items():
             writes[name] = pool.submit(write, name, build)
         draft.details["schemas"] = {name: written.result() for name, written in writes.items()}
@@ -68,6 +80,27 @@ def publish_snapshot(tables: Mapping[str, DataFrame], as_of: date, pilot_periods
     return snapshot_manifest(spark, folder)
 
 
+def publish_lists(tables: Mapping[str, DataFrame], folder: str, lists: Sequence[str] = DISPLAY_LISTS) -> None:
+    """Make just these lists, from the `LIST_TABLES`, the current snapshot under `folder`."""
+    spark = tables["deal_uses"].sparkSession
+    draft = VersionedFolder(SharedPath(spark, folder)).draft()
+    with ScratchFolder(spark, "lists") as scratch:
+        builds = _lists(tables, lists, scratch)
+        schemas = run_for_each(spark, lambda name: (draft.folder / name).hold(builds[name]()).schema.jsonValue(), builds)
+    draft.details["schemas"] = dict(zip(builds, schemas, strict=True))
+    draft.publish()
+
+
+def read_list(spark: SparkSession, folder: str, name: str, **equal_to: str) -> DataFrame:
+    """A published list in its order, or the part with given values, such as one `coupon_code` or one `platform`."""
+    rows = read_snapshot(spark, folder).get(LIST_PREFIX + name)
+    if rows is None:
+        raise MissingTableError(f"the snapshot under {folder} has no list '{name}'")
+    for column, value in equal_to.items():
+        rows = rows.where(rows[column] == value)
+    return rows.orderBy("position")
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The datasets of the current snapshot, by name."""
     version = VersionedFolder(SharedPath(spark, folder)).current()
@@ -87,23 +120,46 @@ def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return with_row_counts(listing, "dataset", datasets).select("dataset", "row_count", "column_count")
 
 
-def _shop_datasets(tables: Mapping[str, DataFrame], as_of: date) -> dict[str, Callable[[], DataFrame]]:
+def _by_deal_and_month(deal_uses: DataFrame) -> DataFrame:
+    return deals.summarize_uses(deal_uses, "pricing_code", "category", month_of("date").alias("date"))
+
+
+def _lists(tables: Mapping[str, DataFrame], names: Sequence[str], scratch: SharedPath) -> Builds:
+    sources = {
+        "deal_performance": lambda: deals.deal_performance(tables["deal_uses"]),
+        "coupon_performance": lambda: coupons.coupon_performance(tables["coupons"]),
+        "post_type_performance": lambda: social.post_type_performance(tables["posts"]),
+        "revenue_monthly": lambda: deals.revenue_monthly(tables["deal_uses"]),
+        "coupon_monthly": lambda: coupons.coupon_monthly(tables["coupons"]),
+        "newsletters": lambda: tables["newsletters"],
+        "follower_counts": lambda: tables["follower_counts"],
+        "coupons": lambda: tables["coupons"].withColumn("date", parse_date("date")),
+    }
+
+    def numbered(name: str) -> DataFrame:
+        return with_positions(name, sources[name](), scratch / (LIST_PREFIX + name))
+
+    return {LIST_PREFIX + name: partial(numbered, name) for name in names}
+
+
+def _shop_datasets(tables: Mapping[str, DataFrame], by_customer: DataFrame, as_of: date) -> Builds:
+    """The deal uses come as two summaries: by deal and month among the `tables`, and `by_customer`."""
     deal_uses, member_file, posts = tables["deal_uses"], tables["members"], tables["posts"]
     mailings, bookings = tables["newsletters"], tables["appointments"]
     return {
-        "home_kpi_report": partial(home.home_kpi_report, deal_uses, mailings, bookings),
+        "home_kpi_report": partial(home.home_kpi_report, deal_uses, mailings, bookings, by_customer),
         "post_performance": partial(social.post_performance, posts),
         "post_type_performance": partial(social.post_type_performance, posts),
         "social_kpis": partial(social.social_kpis, posts),
         "social_by_platform": partial(social.social_by_platform, posts),
         "follower_range": partial(followers.follower_range, tables["follower_counts"]),
         "follower_growth": partial(followers.follower_growth, tables["follower_counts"]),
-        "revenue_by_city": partial(members.revenue_by_city, members.customer_360(member_file, deal_uses)),
-        "member_kpis": partial(members.member_kpis, member_file, deal_uses, as_of),
+        "revenue_by_city": partial(members.revenue_by_city, members.customer_360(member_file, by_customer)),
+        "member_kpis": partial(members.member_kpis, member_file, by_customer, as_of),
         "member_pulse": partial(members.member_pulse, member_file, as_of),
         "member_growth_monthly": partial(members.member_growth_monthly, member_file),
-        "customer_types": partial(retention.customer_types, deal_uses),
-        "retention_report": partial(retention.retention_report, deal_uses, member_file, bookings),
+        "customer_types": partial(retention.customer_types, by_customer),
+        "retention_report": partial(retention.retention_report, by_customer, member_file, bookings),
         "revenue_monthly": partial(deals.revenue_monthly, deal_uses),
         "deal_performance": partial(deals.deal_performance, deal_uses),
         "deal_totals": partial(deals.deal_totals, deal_uses),
@@ -120,7 +176,7 @@ def _shop_datasets(tables: Mapping[str, DataFrame], as_of: date) -> dict[str, Ca
     }
 
 
-def _web_datasets(recent: Traffic, around_pilot: Traffic) -> dict[str, Callable[[], DataFrame]]:
+def _web_datasets(recent: Traffic, around_pilot: Traffic) -> Builds:
     return {
         "web_kpis": partial(web.web_kpis, recent),
         "web_daily": partial(web.web_daily, recent),

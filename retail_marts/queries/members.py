@@ -236,3 +236,52 @@ SELECT month_end, count(*) FILTER (is_active) AS active, count(*) FILTER (NOT is
     count(*) FILTER (was_active AND NOT is_active) AS lapsed
 FROM states GROUP BY month_end
 """
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why revenue changed each month: new, won-back, lost, growing, shrinking and anonymous customers."""
+    return retention.revenue_bridge(read_table(spark, data_dir, "deal_uses"))
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH stays AS (
+    SELECT customer_id, {month("date")} AS month, coalesce(sum(revenue), 0) AS amount,
+        month = min(month) OVER (PARTITION BY customer_id) AS is_first
+    FROM deal_uses WHERE date IS NOT NULL GROUP BY 1, 2
+),
+steps AS (
+    SELECT coalesce(this.month, last.month + INTERVAL 1 MONTH) AS month, this.amount AS now, last.amount AS before,
+        coalesce(this.amount, 0) - coalesce(last.amount, 0) AS change,
+        CASE WHEN coalesce(this.customer_id, last.customer_id) IS NULL THEN 'anonymous'
+            WHEN this.month IS NULL THEN 'lost' WHEN this.is_first THEN 'first_time'
+            WHEN last.month IS NULL THEN 'won_back' WHEN change > 0 THEN 'growth' ELSE 'decline' END AS cause
+    FROM stays this FULL JOIN stays last
+        ON this.customer_id IS NOT DISTINCT FROM last.customer_id AND this.month = last.month + INTERVAL 1 MONTH
+)
+SELECT month::DATE AS month, coalesce(sum(before), 0)::DOUBLE AS previous_revenue,
+    {", ".join(f"coalesce(sum(change) FILTER (cause = '{c}'), 0)::DOUBLE AS {c}" for c in retention.BRIDGE_CAUSES)},
+    coalesce(sum(now), 0)::DOUBLE AS revenue
+FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM stays)
+LEFT JOIN steps USING (month) GROUP BY 1
+"""
+
+
+def repeat_purchase_curve(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+    """How long first-time customers of each segment take to return, without counting recent ones as lost."""
+    return retention.repeat_purchase_curve(**read_tables(spark, data_dir, "deal_uses", "customer_segments"), as_of=as_of)
+
+
+REPEAT_PURCHASE_CURVE_SQL = f"""
+WITH customers AS (
+    SELECT (SELECT min(segment) FROM customer_segments s WHERE s.customer_id = u.customer_id) AS segment,
+        list_sort(list(DISTINCT date)) AS dates
+    FROM deal_uses u WHERE customer_id IS NOT NULL AND date <= DATE '{TODAY}' GROUP BY customer_id
+),
+durations AS (
+    SELECT segment, (coalesce(dates[2], DATE '{TODAY}') - dates[1])::INT AS days,
+        sum(count(*)) OVER (PARTITION BY segment ORDER BY days DESC)::BIGINT AS at_risk,
+        count(dates[2]) AS returned, count(*) - count(dates[2]) AS censored
+    FROM customers GROUP BY 1, 2
+)
+SELECT *, product(1 - returned / at_risk) OVER (PARTITION BY segment ORDER BY days) AS not_returned_share FROM durations
+"""

@@ -94,8 +94,13 @@ def field(name: str) -> str:
     return f"fields[list_position(names, '{name}')]"
 
 
-DEAL_FIELDS = f"""
-    {as_whole(field("customer_id"))} AS customer_id, {as_date(field("date"))} AS date,
-    {field("pricing_code")} AS pricing_code, {field("deal")} AS deal, {as_number(field("discount"))} AS discount,
-    {as_number(field("revenue"))} AS revenue, {field("category")} AS category
-"""
+def deal_fields(customer_id: str = field("customer_id")) -> str:
+    """The typed columns of a deal export's line."""
+    return f"""
+        {as_whole(customer_id)} AS customer_id, {as_date(field("date"))} AS date,
+        {field("pricing_code")} AS pricing_code, {field("deal")} AS deal, {as_number(field("discount"))} AS discount,
+        {as_number(field("revenue"))} AS revenue, {field("category")} AS category"""
+
+
+# An import also takes an id such as '12,0', which the stream sets aside for review.
+DEAL_FIELDS = deal_fields(f"regexp_extract({field('customer_id')}, '^ *(-?[0-9]+)([.,]0*)? *$', 1)")

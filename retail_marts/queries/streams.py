@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.queries.shared_sql import DEAL_FIELDS, EVENTS, FUNNEL_STEPS, INBOX, field, month, with_sessions
+from retail_marts.queries.shared_sql import EVENTS, FUNNEL_STEPS, INBOX, deal_fields, field, month, with_sessions
 from retail_marts.sources.paths import ScratchFolder
 from retail_marts.sources.tables import read_table
 from retail_marts.sources.warehouse import scratch_warehouse
@@ -36,7 +36,7 @@ _CHECKED_FIELDS = ("customer_id", "date", "discount", "revenue")
 
 STREAM_EXPORT_INGEST_SQL = f"""
 WITH {INBOX},
-typed AS (SELECT *, {DEAL_FIELDS} FROM lines WHERE target_table = 'deal_uses' AND is_record)
+typed AS (SELECT *, {deal_fields()} FROM lines WHERE target_table = 'deal_uses' AND is_record)
 SELECT line_id, export_name,
     if(
         {" OR ".join(f"({field(name)} IS NOT NULL AND {name} IS NULL)" for name in _CHECKED_FIELDS)},

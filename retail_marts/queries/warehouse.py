@@ -7,23 +7,49 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_marts.functions.columns import sums
 from retail_marts.functions.frames import stack
-from retail_marts.periods import Pilot
-from retail_marts.plans import imports, marts, snapshot, updates
-from retail_marts.queries.defaults import SITE_PILOT, TODAY
+from retail_marts.periods import Period, Pilot
+from retail_marts.plans import erasure, imports, marts, monthly, routine, snapshot, updates
+from retail_marts.queries.defaults import LAST_TWO_YEARS, SITE_PILOT, TODAY
 from retail_marts.queries.shared_sql import DEAL_FIELDS, INBOX, as_date, as_number, as_whole, field, month
 from retail_marts.sources.csv_export import CsvExport, ExportError
 from retail_marts.sources.inbox import unpack_exports
 from retail_marts.sources.paths import ScratchFolder
-from retail_marts.sources.tables import DEAL_EXPORT_TYPES, SCHEMAS, read_table, read_tables
+from retail_marts.sources.tables import DEAL_EXPORT_TYPES, LOAD_POSITION_COLUMNS, SCHEMAS, read_table, read_tables
 from retail_marts.sources.warehouse import VIEW, Warehouse, scratch_warehouse
 
-
-def _waiting_exports(spark: SparkSession, data_dir: str, **wanted: str) -> list[CsvExport]:
+# The marts that `update_and_refresh` reports on, and the column that it totals for each.
+WATCHED_TOTALS = {
+    "customer_360": "total_revenue",
+    "customer_types": "customers",
+    "members_by_city": "members",
+    "revenue_by_city": "revenue",
+    "revenue_monthly": "revenue",
+    "home_kpi_report": "value",
+    "coupon_performance": "revenue",
+    "social_monthly": "views",
+    "follower_range": "peak_followers",
+}
+
+# What `publish_display_lists` shows of each list as its label, detail, date and value.
+LIST_SUMMARIES = {
+    "deal_performance": ("pricing_code", "category", "NULL", "revenue"),
+    "coupon_performance": ("coupon_code", "campaign", "NULL", "revenue"),
+    "post_type_performance": ("post_type", "NULL", "NULL", "views"),
+    "revenue_monthly": ("NULL", "NULL", "month", "revenue"),
+    "coupon_monthly": ("NULL", "NULL", "month", "revenue"),
+    "newsletters": ("campaign", "NULL", "date", "sent"),
+    "follower_counts": ("platform", "NULL", "date", "followers"),
+    "coupons": ("coupon_code", "campaign", "date", "revenue"),
+}
+
+
+def _waiting_exports(spark: SparkSession, data_dir: str, **wanted: str | list[str]) -> list[CsvExport]:
     """The inbox's exports whose listing has the wanted values, as CSV files."""
     listing = read_table(spark, data_dir, "export_files")
     for name, value in wanted.items():
-        listing = listing.where(F.col(name) == value)
+        listing = listing.where(F.col(name).isin(value))
     return unpack_exports(listing, read_table(spark, data_dir, "export_lines"), str(ScratchFolder(spark, "exports")))
 
 
@@ -125,7 +151,7 @@ batches AS (
 ),
 typed AS (
     SELECT *, [{as_whole("v")} FOR v IN count_texts] AS counts,
-        [{as_number("v", "DECIMAL(18, 2)")} FOR v IN amount_texts] AS amounts
+        [{as_number("v", "DECIMAL(26, 10)")} FOR v IN amount_texts] AS amounts
     FROM batches
 ),
 accepted AS (
@@ -192,9 +218,8 @@ def incremental_revenue_refresh(spark: SparkSession, data_dir: str, export_name:
     """Build the monthly revenue mart, take in a late batch of deal uses, and show which months were redone."""
     warehouse = scratch_warehouse(spark)
     warehouse.replace("raw.deal_uses", read_table(spark, data_dir, "deal_uses"), by_month_of="date")
-    mart = updates.MonthlyRevenueMart(warehouse)
-    mart.rebuild()
-    return mart.add_late_uses(_waiting_export(spark, data_dir, export_name))
+    monthly.refresh_monthly_totals(warehouse)
+    return updates.add_late_uses(warehouse, _waiting_export(spark, data_dir, export_name))
 
 
 INCREMENTAL_REVENUE_REFRESH_SQL = f"""
@@ -204,7 +229,7 @@ SELECT {month("date")} AS month, count(*) AS uses, count(DISTINCT customer_id) A
     sum(revenue)::DOUBLE AS revenue, bool_or(is_late) AS refreshed
 FROM (
     SELECT customer_id, date, revenue, false AS is_late FROM deal_uses
-    UNION ALL SELECT customer_id, date, revenue::DECIMAL(18, 2), true FROM late
+    UNION ALL SELECT customer_id, date, revenue::DECIMAL(26, 10), true FROM late
 )
 GROUP BY 1
 """
@@ -235,3 +260,169 @@ def dashboard_snapshot(
     """Publish everything the dashboard shows as one snapshot, and return its manifest."""
     tables = read_tables(spark, data_dir, *snapshot.SOURCE_TABLES)
     return snapshot.publish_snapshot(tables, as_of, periods, str(ScratchFolder(spark, "snapshot")))
+
+
+def publish_display_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard's lists in display order, with all coupon rows and follower counts, and read them back."""
+    folder = str(ScratchFolder(spark, "lists"))
+    snapshot.publish_lists(read_tables(spark, data_dir, *snapshot.LIST_TABLES), folder)
+    published = snapshot.read_snapshot(spark, folder)
+    return stack(
+        *(
+            published[snapshot.LIST_PREFIX + name]
+            .selectExpr(f"'{name}'", "position", f"string({label})", f"string({detail})", f"date({day})", f"double({value})")
+            .toDF("list_name", "position", "label", "detail", "date", "value")
+            for name, (label, detail, day, value) in LIST_SUMMARIES.items()
+        )
+    )
+
+
+PUBLISH_DISPLAY_LISTS_SQL = f"""
+WITH lists(list_name, label, detail, date, value, first_key, second_key) AS (
+    SELECT 'deal_performance', pricing_code, category, NULL::DATE, sum(revenue)::DOUBLE, '', -sum(revenue)::DOUBLE
+    FROM deal_uses WHERE pricing_code <> '' GROUP BY 2, 3
+    UNION ALL SELECT 'coupon_performance', coupon_code, campaign, NULL, sum(revenue), '', -sum(revenue)
+    FROM coupons GROUP BY 2, 3
+    UNION ALL SELECT 'post_type_performance', post_type, NULL, NULL, sum(views), '', -sum(views)
+    FROM posts WHERE post_type <> '' GROUP BY 2
+    UNION ALL SELECT 'revenue_monthly', NULL, NULL, {month("date")}, sum(revenue), '', 0 FROM deal_uses GROUP BY 4
+    UNION ALL SELECT 'coupon_monthly', NULL, NULL, {month(as_date("date"))}, sum(revenue), '', 0 FROM coupons GROUP BY 4
+    UNION ALL SELECT 'newsletters', campaign, NULL, date, sent, '', -epoch(date) FROM newsletters
+    UNION ALL SELECT 'follower_counts', platform, NULL, date, followers, date::TEXT, seq FROM follower_counts
+    UNION ALL SELECT 'coupons', coupon_code, campaign, {as_date("date")}, revenue, coupon_code, 0 FROM coupons
+)
+SELECT list_name,
+    row_number() OVER (PARTITION BY list_name ORDER BY first_key, second_key, date, label, detail, value) AS position,
+    label, detail, date, value
+FROM lists
+"""
+
+
+def append_social_exports(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+    """Append all waiting exports of posts and follower counts, rebuild their marts, and read back both tables."""
+    warehouse = scratch_warehouse(spark).attach_raw_tables(data_dir, LOAD_POSITION_COLUMNS)
+    exports = _waiting_exports(spark, data_dir, target_table=list(LOAD_POSITION_COLUMNS))
+    results = updates.append_exports(warehouse, exports)
+    marts.build_marts(warehouse, marts.marts_reading(marts.standard_marts(as_of), warehouse.names("raw")))
+
+    def with_origin(table: str, position: str) -> DataFrame:
+        # Each export's ids follow those of the one before, so its first id tells its rows apart.
+        origin = F.lit(None).cast("string")
+        for export, result in zip(exports, results, strict=True):
+            if export.table == table and result.batch:
+                first_id = warehouse.read_batch(f"raw.{table}", result.batch).agg(F.min(position)).scalar()
+                origin = F.when(F.col("row_id") >= first_id, export.name).otherwise(origin)
+        rows = warehouse.table(f"raw.{table}").withColumnRenamed(position, "row_id")
+        return rows.select(F.lit(table).alias("target_table"), "row_id", origin.alias("export_name"), *rows.columns[1:])
+
+    return stack(*(with_origin(table, position) for table, position in LOAD_POSITION_COLUMNS.items()))
+
+
+def _appended_sql(table: str) -> str:
+    """The old rows of a table with load positions, and those of its accepted exports."""
+    position, *fields = SCHEMAS[table]
+    readers = {"date": as_date, "bigint": as_whole, "double": as_number, "string": str}
+    values = {column.name: readers[column.dataType.simpleString()](field(column.name)) for column in fields}
+    numbers = [column.name for column in fields if column.dataType.simpleString() in ("bigint", "double")]
+    return f"""
+        SELECT '{table}' AS target_table, {position.name} AS row_id, NULL::TEXT AS export_name, {", ".join(values)}
+        FROM {table}
+        UNION ALL
+        SELECT target_table, (SELECT coalesce(max({position.name}), 0) FROM {table})
+                + row_number() OVER (ORDER BY received, export_name, line_id),
+            export_name, {", ".join(values.values())}
+        FROM (
+            FROM lines
+            WHERE target_table = '{table}' AND is_record AND [name FOR name IN names IF name IS NOT NULL] = {list(values)}
+            QUALIFY bool_and({" AND ".join(f"({field(name)} IS NULL) = ({values[name]} IS NULL)" for name in numbers)})
+                OVER (PARTITION BY export_name)
+        )"""
+
+
+APPEND_SOCIAL_EXPORTS_SQL = f"""
+WITH {INBOX} FROM ({_appended_sql("posts")}) UNION ALL BY NAME FROM ({_appended_sql("follower_counts")})
+"""
+
+
+def update_and_refresh(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+    """Build all marts, then apply the waiting merges, late deals and full exports; the marts' sizes after each stage."""
+    warehouse = _stocked_warehouse(spark, data_dir, marts.standard_marts(as_of))
+    figures = []
+
+    def note_figures(*_: str) -> None:
+        stage = len(figures) // len(WATCHED_TOTALS)
+        for mart, column in WATCHED_TOTALS.items():
+            stored = warehouse.read_version(warehouse.history(f"mart.{mart}")[0])
+            totals = stored.selectExpr(str(stage), f"'{mart}'", "count(*)", f"double(sum({column}))")
+            figures.append(totals.toDF("stage", "mart", "row_count", "total"))
+
+    marts.refresh_marts(warehouse, as_of)
+    note_figures()
+    pending = routine.Updates(
+        merges=_waiting_exports(spark, data_dir, export_name=["members_delta", "appointments_recent"]),
+        late_deals=_waiting_exports(spark, data_dir, export_name="deals_late"),
+        backlog=_waiting_exports(spark, data_dir, load_mode="replace"),
+    )
+    routine.update_and_refresh(warehouse, pending, as_of, after_stage=note_figures)
+    return stack(*figures)
+
+
+def channel_daily_mart(spark: SparkSession, data_dir: str, period: Period = LAST_TWO_YEARS) -> DataFrame:
+    """Store one daily table that sets revenue beside signups, mailings, posts, bookings, web traffic and followers."""
+    return marts.refresh_channel_daily(_stocked_warehouse(spark, data_dir, [marts.channel_daily_mart(period)]), period)
+
+
+CHANNEL_DAILY_MART_SQL = f"""
+WITH dated_coupons AS MATERIALIZED (SELECT {as_date("date")} AS date, revenue FROM coupons)
+SELECT day AS date,
+    (SELECT coalesce(sum(revenue), 0)::DOUBLE FROM deal_uses t WHERE t.date = day) AS deal_revenue,
+    (SELECT count(DISTINCT customer_id) FROM deal_uses t WHERE t.date = day) AS buyers,
+    (SELECT coalesce(sum(revenue), 0)::DOUBLE FROM dated_coupons t WHERE t.date = day) AS coupon_revenue,
+    (SELECT count(*) FROM members WHERE signup_date = day) AS signups,
+    (SELECT coalesce(sum(sent), 0)::BIGINT FROM newsletters t WHERE t.date = day) AS mails_sent,
+    (SELECT coalesce(sum(views), 0)::BIGINT FROM posts t WHERE t.date = day) AS post_views,
+    (SELECT count(*) FROM appointments t WHERE t.date = day) AS bookings,
+    (SELECT count(DISTINCT user_id) FROM web_events WHERE ts::DATE = day) AS web_users,
+    (SELECT count(DISTINCT event_id) FROM web_events WHERE ts::DATE = day AND event_name = 'purchase') AS web_purchases,
+    (SELECT coalesce(sum(latest), 0)::BIGINT FROM (
+        SELECT arg_max(t.followers, (t.date, seq)) AS latest FROM follower_counts t
+        WHERE t.date <= day AND platform IS NOT NULL AND t.followers IS NOT NULL GROUP BY lower(trim(platform, ' '))
+    )) AS followers
+FROM (SELECT DATE '{LAST_TWO_YEARS.start}' + unnest(range({LAST_TWO_YEARS.days}))::INT AS day)
+"""
+
+
+def erase_lapsed_customers(
+    spark: SparkSession, data_dir: str, as_of: date = TODAY, days: int = erasure.LAPSE_DAYS
+) -> DataFrame:
+    """Remove the ids of customers who have been inactive for over a year; the rows left per table and id."""
+    tables = [name.removeprefix("raw.") for name in erasure.ACTIVITY_COLUMNS]
+    warehouse = scratch_warehouse(spark).attach_raw_tables(data_dir, tables)
+    report = erasure.erase_lapsed_customers(warehouse, as_of, days)
+    rows = stack(*(warehouse.table(f"raw.{table}").withColumn("table_name", F.lit(table)) for table in tables))
+    left = rows.groupBy("table_name", "customer_id").agg(F.count("*").alias("row_count"), *sums("revenue"))
+    return left.join(report, "table_name").selectExpr(
+        "table_name",
+        "customer_id",
+        "row_count",
+        "if(customer_id IS NULL, erased_rows, 0) AS erased_rows",
+        "double(revenue) AS revenue",
+    )
+
+
+ERASE_LAPSED_CUSTOMERS_SQL = f"""
+WITH held(table_name, id, day, revenue) AS (
+    SELECT 'members', customer_id, greatest(signup_date, first_purchase, last_purchase), NULL::DECIMAL(18, 2) FROM members
+    UNION ALL SELECT 'customer_segments', customer_id, NULL, NULL FROM customer_segments
+    UNION ALL SELECT 'deal_uses', customer_id, date, revenue FROM deal_uses
+    UNION ALL SELECT 'appointments', customer_id, date, NULL FROM appointments
+    UNION ALL SELECT 'till_sales', customer_id, NULL, revenue FROM till_sales
+    UNION ALL SELECT 'web_events', customer_id, ts::DATE, NULL FROM web_events
+),
+judged AS (
+    SELECT *, (id IS NOT NULL AND max(day) OVER (PARTITION BY id) < DATE '{TODAY}' - 365) IS TRUE AS lapsed FROM held
+)
+SELECT table_name, if(lapsed, NULL, id) AS customer_id, count(*) AS row_count, count(*) FILTER (lapsed) AS erased_rows,
+    sum(revenue)::DOUBLE AS revenue
+FROM judged WHERE NOT (lapsed AND table_name IN ('members', 'customer_segments')) GROUP BY 1, 2
+"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from retail_marts.cli import main
 from retail_marts.sources.warehouse import Warehouse
-from tests.support import write_csv, write_table
+from tests.support import sql_rows, write_csv, write_table
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -49,6 +49,29 @@ def test_a_stream_catches_up_with_its_landing_folder(spark, tmp_path, capsys):
 def test_the_inbox_is_validated_and_its_backlog_imported(spark, awkward_data, tmp_path):
     root = str(tmp_path / "warehouse")
     assert main(["validate", root, awkward_data]) == 0
-    assert main(["backlog", root, awkward_data]) == 1
+    assert main(["backlog", root, awkward_data, "--no-refresh"]) == 1
     assert Warehouse(spark, root).names("raw") == ["raw.deal_uses", "raw.newsletters", "raw.posts"]
     assert Warehouse(spark, root).names("review") == ["review.malformed_lines"]
+
+
+def test_reports_are_printed_in_their_display_order(spark, small_data, capsys):
+    best = "SELECT pricing_code FROM deal_uses WHERE pricing_code <> '' GROUP BY 1, category ORDER BY sum(revenue) DESC"
+    assert main(["query", "deal_performance", small_data, "--rows", "3"]) == 0
+    printed = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines()[3:6]]
+    assert printed == [code.strip() for (code,) in sql_rows(best, small_data)[:3]]
+
+
+def test_updates_leave_the_marts_fresh(spark, empty_data, tmp_path, capsys):
+    root, header = str(tmp_path / "warehouse"), "customer_id;date;pricing_code;deal;discount;revenue;category"
+    deals = write_csv(tmp_path / "deals.csv", header, "7;5-1-2025;A;a;-1;20;x", "7;5-2-2025;A;a;-1;1;x")
+    assert main(["attach", root, empty_data]) == 0
+    assert main(["import", root, deals, "deal_uses", "--date-columns", "date"]) == 0
+    assert len(list(tmp_path.glob("warehouse/raw/deal_uses/*/*/stored_month=2025-*"))) == 2
+
+    assert main(["late-deals", root, write_csv(tmp_path / "late.csv", header, "7;6-1-2025;A;a;-1;19,95;x")]) == 0
+    assert main(["merge", root, write_csv(tmp_path / "delta.csv", "customer_id;city", "7;Newtown"), "members"]) == 0
+    for mart, figure in {"monthly_totals": "39.95", "revenue_monthly": "39.95", "revenue_by_city": "40.95"}.items():
+        capsys.readouterr()
+        assert main(["show", root, f"mart.{mart}"]) == 0
+        assert figure in capsys.readouterr().out
+    assert len(Warehouse(spark, root).history("mart.social_kpis")) == 1

@@ -1,9 +1,12 @@
 """Rebuilding and checking the marts, and publishing the dashboard's snapshot."""
 
+import re
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
+from retail_marts.cli import main
 from retail_marts.concurrency import run_for_each
 from retail_marts.plans import imports, marts, snapshot
 from retail_marts.plans.marts import Mart, MartError
@@ -11,6 +14,7 @@ from retail_marts.queries import warehouse as jobs
 from retail_marts.queries.catalog import all_queries, plain_sql
 from retail_marts.queries.defaults import SITE_PILOT, TODAY
 from retail_marts.sources.csv_export import CsvExport
+from retail_marts.sources.paths import SharedPath
 from retail_marts.sources.tables import MissingTableError, read_tables
 from retail_marts.sources.warehouse import TABLE, VIEW
 from tests.support import assert_matches_sql, assert_same_rows, reopened, sql_rows, stop, tuples, write_csv
@@ -128,3 +132,25 @@ def test_a_snapshot_names_a_missing_source_table(spark, tmp_path):
         jobs.dashboard_snapshot(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="no snapshot"):
         snapshot.read_snapshot(spark, str(tmp_path))
+
+
+def test_a_snapshot_reads_the_deal_uses_twice_and_can_hold_lists(spark, tmp_path, small_data, monkeypatch, capsys):
+    folder, scans, hold = str(tmp_path / "snapshot"), [], SharedPath.hold
+
+    def counting_hold(self, rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        scans.extend(re.findall(r"Relation \[customer_id#\w+,date#\w+,pricing_code#", plan))
+        return hold(self, rows)
+
+    monkeypatch.setattr(SharedPath, "hold", counting_hold)
+    tables = read_tables(spark, small_data, *snapshot.SOURCE_TABLES)
+    manifest = snapshot.publish_snapshot(tables, TODAY, SITE_PILOT, folder, lists=["coupons", "deal_performance"])
+    assert manifest.count() == 40 and len(scans) == 2
+
+    drill_down = snapshot.read_list(spark, folder, "coupons", coupon_code="HELLO-05")
+    assert_matches_sql(drill_down.selectExpr("date", "redeemed", "double(revenue)"), SQL["coupon_daily"], small_data)
+    days = [row.date or date.max for row in drill_down.collect()]
+    assert days == sorted(days)
+    assert main(["show-list", folder, "coupons", "--where", "coupon_code=HELLO-05", "--rows", "2"]) == 0
+    assert capsys.readouterr().out.count("HELLO-05") == 2
+    assert main(["show-list", folder, "newsletters"]) == 1
