@@ -4,7 +4,7 @@ A turn becomes `<s>` role `[TEXT]` text `</s>`. Role and text are encoded each b
 are spliced in as reserved ids, so no token straddles a border and no content can yield a marker's id.
 Control strings inside content are escaped as well, which keeps the decoded text unambiguous.
 
-Rows are ordered by `turn`, nulls last, and then by role and text. Repeated rows are all formatted. A
+Rows are ordered by `turn`, nulls first, and then by role and text. Repeated rows are all formatted. A
 null role or text is empty, and rows without a `conv_id` form one conversation. Texts are never cut.
 An empty table gives no rows, and only the four columns named here are read.
 """
@@ -84,7 +84,7 @@ def format_conversations(
     """
     turns = conversations.selectExpr(
         "bigint(conv_id) AS conv_id",
-        f"coalesce(greatest(bigint(turn), if(turn IS NULL, NULL, 0)) div {turns_per_part}, {2**63 - 1}) AS part",
+        f"greatest(bigint(turn) div {turns_per_part}, 0) AS part",
         "turn",
         "coalesce(string(role), '') AS role",
         "coalesce(string(text), '') AS text",

@@ -39,6 +39,7 @@ STREAM_HEADERS = {
     "xz": rb"\xfd7zXZ\x00",
     "zstd": rb"\x28\xb5\x2f\xfd",
 }
+TRIAL_BYTES = 4096
 MAX_WINDOW_BYTES = 2**27
 DECOMPRESSORS = {
     "gzip": partial(zlib.decompressobj, 31),
@@ -73,9 +74,11 @@ def unwrap(data: bytes, max_bytes: int) -> Iterator[Decoded]:
     yield from _unescaped(data)
     yield from _base64_runs(data)
     for header in _STREAM.finditer(data):
-        if inflated := _inflate(header.lastgroup, memoryview(data)[header.start() :], max_bytes + 1):
+        kind, stream = header.lastgroup, memoryview(data)[header.start() :]
+        # A failed attempt copies its input, and plain text such as "x^" looks like a header, so try a little first.
+        if _inflate(kind, stream[:TRIAL_BYTES], TRIAL_BYTES) and (inflated := _inflate(kind, stream, max_bytes + 1)):
             content, unused = inflated
-            yield Decoded(header.lastgroup, content, lambda _, whole=(header.start(), len(data) - unused): whole)
+            yield Decoded(kind, content, lambda _, whole=(header.start(), len(data) - unused): whole)
 
 
 def _unescaped(data: bytes) -> Iterator[Decoded]:

@@ -26,7 +26,7 @@ def conversations(spark, rows):
 def digested_plainly(rows: list[tuple]) -> list[tuple]:
     turns = defaultdict(list)
     for conv_id, turn, role, text in rows:
-        turns[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+        turns[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
     digests = []
     for conv_id, unordered in turns.items():
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(unordered))
@@ -65,7 +65,7 @@ def test_a_template_whose_escapes_would_be_ambiguous_is_refused():
 
 def test_odd_rows(spark):
     rows = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<|endoftext|><s>[TEXT]<\\s> <")]
-    rows += [(1, 2, "assistant", "\\/s>"), (2, None, "assistant", "last"), (2, 0, None, None), (2, -5, "<s>", "")]
+    rows += [(1, 2, "assistant", "\\/s>"), (2, None, "assistant", "first"), (2, 0, None, None), (2, -5, "<s>", "")]
     rows += [(3, 0, "user", "tie b"), (3, 0, "user", "tie a"), (3, 1, "assistant", "😀"), (3, 1, "assistant", "😀")]
     rows += [(None, 0, "assistant", None), (None, 1, "assistant", LONG_TEXT), (0, 0, "Assistant", "not learned")]
     clashing = conversations(spark, rows).withColumns(dict.fromkeys(("part", "piece", "input_ids"), F.lit("theirs")))
