@@ -7,6 +7,8 @@ Null texts count as empty, and an empty table stays empty; the operators say mor
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from retail_marts.llm.near_dedup import drop_near_duplicates
 from retail_marts.llm.quality import keep_good_documents, learn_quality_rules
 from retail_marts.llm.tables import read_corpus_table
 from retail_marts.llm.topics import keyword_topic
+from retail_marts.session import build_session
 from retail_marts.sources.paths import ScratchFolder
 
 
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
