@@ -53,7 +53,7 @@ class MinHash:
         return self._corrected(np.searchsorted(np.cumsum(chances), MISS_CHANCE) - 0.5)
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The offsets and values of each text's distinct shingles, as sorted 64-bit hashes.
+        """The offsets and values of each text's distinct shingles, as 64-bit hashes in a fixed order.
 
         Only A-Z are lower-cased, and only ASCII white space separates words. A text with too few
         words for a shingle has them all as one; a null or blank text has none.
@@ -74,7 +74,7 @@ class MinHash:
         is_new = np.ones(len(shingles) + 1, bool)
         is_new[1:-1] = shingles[1:] != shingles[:-1]
         is_new[offsets] = True
-        return offsets_of(is_new)[offsets], shingles[is_new[:-1]]
+        return offsets_of(is_new)[offsets], shingles[is_new[:-1]].view(np.int64)
 
     def minima(self, offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
         """A row for each set, with its minimum under each permutation, scrambled so that the low bits are fair."""

@@ -9,8 +9,9 @@
 4. That settles every neighbourhood of one block, and nearly all of a mass of near copies. In a larger
    neighbourhood, whatever lies outside its main component then meets every block, so no link is lost.
 
-The work is linear in a group of copies. The last step grows with the documents of a large
-neighbourhood times those of them that its main component did not take in.
+The last step would be quadratic where many unlike documents share a passage. So where more than a few
+blocks lie outside the main component, those documents are first ruled out, exactly, that have too few
+of their shingles in other components to reach the threshold with any.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ BLOCK_DOCUMENTS = 800
 SHINGLES_PER_PLACE = 1000
 # One in so many documents also visits a second block, which ties the blocks of a neighbourhood together.
 VISITORS = 16
+# Up to this many blocks outside a main component, setting them against all blocks is cheaper than reading the texts.
+FEW_BLOCKS = 4
 
 TILE = ("pivot", "low_block", "high_block")
 SIGNED = "doc_id bigint, n_shingles bigint, set_digest binary, signature array<bigint>, buckets array<bigint>"
@@ -102,8 +105,14 @@ def _link(members: DataFrame, texts: DataFrame, minhash: MinHash, block_size: in
         return components
 
     crowded = (scratch / "crowded").hold(_with_labels(seats.join(large, "pivot", "left_semi"), components))
-    tiles = _crossing_tiles(crowded, (scratch / "unsettled").hold(_unsettled(crowded)))
-    bridges = (scratch / "bridges").hold(_links(tiles, texts, minhash, scratch / "across"))
+    unsettled = (scratch / "unsettled").hold(_unsettled(crowded))
+    costly = unsettled.where(F.col("other_blocks") > FEW_BLOCKS)
+    if not costly.isEmpty():
+        crowded = (scratch / "hopeful").hold(_without_hopeless(crowded, costly, texts, minhash, scratch))
+        unsettled = (scratch / "still-unsettled").hold(_unsettled(crowded))
+    if unsettled.isEmpty():
+        return components
+    bridges = (scratch / "bridges").hold(_links(_crossing_tiles(crowded, unsettled), texts, minhash, scratch / "across"))
     return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
 
@@ -136,6 +145,23 @@ def _unsettled(crowded: DataFrame) -> DataFrame:
     return plans.where("other_blocks > 0")
 
 
+def _without_hopeless(
+    crowded: DataFrame, costly: DataFrame, texts: DataFrame, minhash: MinHash, scratch: SharedPath
+) -> DataFrame:
+    """Take from the costly neighbourhoods each member that shares too few shingles with all their other components."""
+    members = crowded.join(costly, "pivot", "left_semi").select("doc_id", "label").distinct()
+    members = (scratch / "contested").hold(members)
+    held = "doc_id bigint, label bigint, shingles array<bigint>"
+    sets = map_batches(members.join(_texts_of(members, texts), "doc_id"), partial(_with_shingles, minhash), held)
+    shingles = (scratch / "sets").hold(sets).selectExpr("*", "size(shingles) AS size", "explode(shingles) AS shingle")
+
+    spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared"))
+    shared = shingles.join((scratch / "shared").hold(spread.where("shared")), "shingle", "left_semi")
+    reach = shared.groupBy("doc_id").agg(F.expr(f"100 * count(*) >= {minhash.percent}L * min(size) AS enough"))
+    hopeful = crowded.join(costly, "pivot", "left_semi").join(reach.where("enough"), "doc_id", "left_semi")
+    return crowded.join(costly, "pivot", "left_anti").unionByName(hopeful)
+
+
 def _crossing_tiles(crowded: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Tiles that set each block outside the main component against every block. Main blocks never meet."""
     is_main, main, others = F.col("label") == F.col("main_label"), F.col("main_blocks"), F.col("other_blocks")
@@ -161,8 +187,17 @@ def _links(tiles: DataFrame, texts: DataFrame, minhash: MinHash, folder: SharedP
 
     tiles = tiles.select(*TILE, "doc_id", "label", "home", "side", "n_shingles", "signature")
     likely = folder.hold(map_batches(by_tile(tiles), partial(_screen, minhash), tiles.schema))
-    wanted = texts.join(broadcast_if_few(likely.select("doc_id")), "doc_id", "left_semi").distinct()
-    return map_batches(by_tile(likely.join(wanted, "doc_id")), partial(_confirm, minhash), "a bigint, b bigint")
+    with_texts = by_tile(likely.join(_texts_of(likely, texts), "doc_id"))
+    return map_batches(with_texts, partial(_confirm, minhash), "a bigint, b bigint")
+
+
+def _texts_of(stored: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_few(stored.select("doc_id")), "doc_id", "left_semi").distinct()
+
+
+def _with_shingles(minhash: MinHash, batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.drop_columns("text").append_column("shingles", list_array(*minhash.shingle_sets(batch["text"])))
 
 
 def _sign(minhash: MinHash, batches: Batches) -> Batches:
@@ -208,14 +243,11 @@ def _screen(minhash: MinHash, batches: Batches) -> Batches:
 
 
 def _confirm(minhash: MinHash, batches: Batches) -> Batches:
-    def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.drop_columns("text").append_column("set", list_array(*minhash.shingle_sets(batch["text"])))
-
-    for batch, tiles in whole_groups(map(with_sets, batches), TILE):
+    for batch, tiles in whole_groups(_with_shingles(minhash, batches), TILE):
         before = batch["label"].to_numpy()
         after = before.copy()
         for tile, pairs in _candidates(minhash, batch, tiles):
-            _merge_labels(minhash, after[tile], pairs, *list_parts(batch["set"][tile]))
+            _merge_labels(minhash, after[tile], pairs, *list_parts(batch["shingles"][tile]))
         yield pa.record_batch({"a": before, "b": after}).filter(before != after)
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from retail_marts.llm import queries
+from retail_marts.llm import near_dedup, queries
 from retail_marts.llm.batches import whole_groups
 from retail_marts.llm.minhash import MinHash
 from retail_marts.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -47,7 +47,7 @@ def test_no_pair_right_at_the_threshold_slips_through_bands_or_estimate(union):
     assert minhash.estimates(minhash.pack(minima)).diagonal(1)[::2].min() >= minhash.least_estimate()
 
 
-@pytest.mark.parametrize("block_documents", [5, 800])
+@pytest.mark.parametrize("block_documents", [2, 12, 800])
 def test_components_equal_those_from_all_pairs(spark, block_documents):
     family, passage = prose(1, 150), prose(2, 100)
     texts = [edited(family, seed, 1 + seed % 5) for seed in range(60)]
@@ -60,6 +60,20 @@ def test_components_equal_those_from_all_pairs(spark, block_documents):
     assert_same_rows(found, components_by_all_pairs(rows, 4))
 
 
+def test_documents_that_only_share_a_passage_are_not_set_against_each_other(spark, monkeypatch):
+    passage, tile_rows, crossing_tiles = prose(2, 100), [], near_dedup._crossing_tiles
+    rows = [(n, f"{passage} {numbered_words(f'own{n}x', 0, 26)}") for n in range(400)]
+    rows += [(400 + n, f"{text} and more") for n, text in rows[:3]]
+
+    def counted_tiles(*arguments):
+        tile_rows.append(crossing_tiles(*arguments).count())
+        return crossing_tiles(*arguments)
+
+    monkeypatch.setattr(near_dedup, "_crossing_tiles", counted_tiles)
+    assert_same_rows(find_near_duplicates(documents(spark, rows), block_documents=4), components_by_all_pairs(rows, 5))
+    assert sum(tile_rows) < len(rows)
+
+
 def test_the_query_equals_all_pairs_on_the_sample(spark, small_data):
     rows = tuples(read_corpus_table(spark, small_data, "documents").select("doc_id", "text"))
     assert_same_rows(queries.near_duplicates(spark, small_data), components_by_all_pairs(rows, 4))
