@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.llm.batches import list_array, map_column, offsets_of
-from retail_marts.llm.encoding import BYTE_ALPHABET, ChunkedEncoder, broadcast_tokenizer
+from retail_marts.llm.encoding import BYTE_ALPHABET, ChunkedEncoder, broadcast_tokenizer, kept_by_worker
 
 CACHED_PAIRS = 2**17
 
@@ -38,7 +38,7 @@ class BpeTokenizer:
 
     def codec(self) -> PrefixCodec:
         """The codec of the calling process, built on first use."""
-        return _codec(self._definition.value)
+        return kept_by_worker(PrefixCodec, self._definition.value)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text. None are added, but the string of a special token becomes its id."""
@@ -48,9 +48,6 @@ class BpeTokenizer:
         """The text of a list of ids. Null and unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
         return map_column(ids, lambda lists: self.codec().decode(lists), "string")
 
-    def count(self, text: Column | str) -> Column:
-        return map_column(text, lambda texts: pc.list_value_length(self.codec().encode(texts)), "int").cast("bigint")
-
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the `ids` of a text and what they are `decoded` to, in one pass."""
 
@@ -145,11 +142,6 @@ class PrefixCodec:
         return ids[::-1]
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> PrefixCodec:
-    return PrefixCodec(definition)
-
-
 def _spellings(vocabulary: dict[str, int], special_ids: dict[str, int], size: int) -> pa.Array:
     """The bytes of each id, followed by an empty entry for unknown ones."""
     to_latin1 = {ord(letter): byte for byte, letter in enumerate(BYTE_ALPHABET)}

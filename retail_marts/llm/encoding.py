@@ -20,11 +20,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from retail_marts.llm.batches import list_array, offsets_of
+from retail_marts.llm.batches import list_array, map_column, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHED_CHUNKS = 500_000
@@ -143,9 +143,23 @@ def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.searchsorted(cuts, offsets)
 
 
+def token_count(text: Column | str, definition: Broadcast) -> Column:
+    """How many ids the tokenizer from `broadcast_tokenizer` gives a text; 0 for a null."""
+    return map_column(text, lambda texts: library_encoder(definition.value)(texts).value_lengths(), "int").cast("bigint")
+
+
 @lru_cache(maxsize=1)
+def kept_by_worker(build: Callable, *arguments):
+    """The result of a call, reused from task to task. A worker holds one encoder at a time, to bound its memory."""
+    return build(*arguments)
+
+
 def library_encoder(definition: str, special_tokens: bool = True) -> ChunkedEncoder:
     """This worker's encoder on the tokenizers library. Without `special_tokens`, their strings are ordinary text."""
+    return kept_by_worker(_library_encoder, definition, special_tokens)
+
+
+def _library_encoder(definition: str, special_tokens: bool) -> ChunkedEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenize = tokenizer.model.tokenize
     special_ids = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}

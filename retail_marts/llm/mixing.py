@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions.frames import literal_rows
-from retail_marts.llm.bpe import BpeTokenizer
+from retail_marts.llm.encoding import broadcast_tokenizer, token_count
 from retail_marts.llm.topics import keyword_topic
 from retail_marts.sources.paths import materialize
 
@@ -70,7 +70,7 @@ class Mixture:
 
 def profile_documents(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """A stored table of each row's `doc_id`, `source`, `lang`, keyword `topic` and `n_tokens`, to fit a mixture on."""
-    tokens = BpeTokenizer(documents.sparkSession, tokenizer_path).count("text")
+    tokens = token_count("text", broadcast_tokenizer(documents.sparkSession, tokenizer_path))
     profile = documents.select("doc_id", "source", "lang", keyword_topic("text"), tokens)
     return materialize(profile.toDF("doc_id", "source", "lang", "topic", "n_tokens"), "token-profile")
 
