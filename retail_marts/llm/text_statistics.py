@@ -62,19 +62,20 @@ def _count_characters(text: str, character_class: str) -> str:
 
 
 def _repeat_words(words: str) -> str:
-    """Hashes single out the few windows that may repeat; their words then decide."""
-    window = ", ".join(f"{words}[at + {shift}]" for shift in range(REPEAT_WINDOW))
+    """A hash of three of their words singles out the few windows that may repeat; all their words then decide."""
+    sampled = ", ".join(f"{words}[at + {shift}]" for shift in (0, REPEAT_WINDOW // 2, REPEAT_WINDOW - 1))
     positions = f"sequence(0, size({words}) - {REPEAT_WINDOW})"
-    suspects = _repeated(positions, f"xxhash64({window})")
-    starts = f"sort_array({_repeated(suspects, f'concat_ws(chr(32), {window})')})"
+    hashed = _repeated(f"transform({positions}, at -> shiftleft(xxhash64({sampled}), 32) | at)", "shiftright({}, 32)")
+    suspects = f"transform({hashed}, entry -> int(entry & {2**32 - 1}))"
+    window = f"concat_ws(' ', slice({words}, at + 1, {REPEAT_WINDOW}))"
+    repeats = _repeated(f"transform({suspects}, at -> named_struct('words', {window}, 'at', at))", "{}.words")
     # A window covers its own words up to where the next repeated one starts.
     covered = f"transform(starts, (at, i) -> least({REPEAT_WINDOW}, get(starts, i + 1) - at))"
-    total = _let("starts", starts, f"aggregate({covered}, 0, (total, more) -> total + more)")
+    total = _let("starts", f"sort_array({repeats}.at)", f"aggregate({covered}, 0, (total, more) -> total + more)")
     return f"if(size({words}) > {REPEAT_WINDOW}, {total}, 0)"
 
 
-def _repeated(positions: str, key: str) -> str:
-    """The positions whose `key`, an expression in `at`, is also that of another position."""
-    keyed = f"sort_array(transform({positions}, at -> named_struct('key', {key}, 'at', at)))"
-    like_a_neighbour = "(entry, i) -> entry.key = get(keyed, i - 1).key OR entry.key = get(keyed, i + 1).key"
-    return _let("keyed", keyed, f"filter(keyed, {like_a_neighbour}).at")
+def _repeated(entries: str, key: str) -> str:
+    """The entries of an array that share their `key`, by which they sort, with another. `{}` stands for an entry."""
+    own, before, after = (key.format(entry) for entry in ("entry", "get(sorted, i - 1)", "get(sorted, i + 1)"))
+    return _let("sorted", f"sort_array({entries})", f"filter(sorted, (entry, i) -> {own} IN ({before}, {after}))")
