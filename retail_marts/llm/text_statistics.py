@@ -10,13 +10,14 @@ REPEAT_WINDOW = 8
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
-# What rules are learned from, in terms of the fields of `text_statistics`.
+# What rules are learned from, in terms of the fields of `text_statistics`. None of these drifts with the
+# length of a text, as the share of distinct words would, so rules from short examples spare long documents.
 FEATURES = {
     "symbols_per_word": "n_symbols / greatest(n_words, 1)",
     "capital_share": "n_capitals / greatest(word_chars, 1)",
     "non_letter_share": "n_non_letters / greatest(word_chars, 1)",
     "digit_share": "n_digits / greatest(word_chars, 1)",
-    "distinct_word_share": "n_distinct_words / greatest(n_words, 1)",
+    "doubled_word_share": "n_doubled_words / greatest(n_words, 1)",
     "repeat_word_share": "n_repeat_words / greatest(n_words, 1)",
     "duplicate_line_share": "n_dup_lines / greatest(n_lines, 1)",
     "mean_word_length": "word_chars / greatest(n_words, 1)",
@@ -29,7 +30,8 @@ def text_statistics(text: str = "text") -> Column:
 
     Words are separated by ASCII white space. `word_chars` counts their code points. `n_lines` counts
     lines with a word, and `n_dup_lines` those equal to an earlier one. `n_repeat_words` counts the
-    words inside any window of `REPEAT_WINDOW` words that occurs twice or more, the first time included.
+    words inside any window of `REPEAT_WINDOW` words that occurs twice or more, the first time included,
+    and `n_doubled_words` those equal to the word before.
     """
     text = f"coalesce(cast({text} AS string), '')"
     counts = {
@@ -39,7 +41,7 @@ def text_statistics(text: str = "text") -> Column:
         "n_dup_lines": "size(v.lines) - size(array_distinct(v.lines))",
         "n_repeat_words": _repeat_words("v.words"),
         "n_lines": "size(v.lines)",
-        "n_distinct_words": "size(array_distinct(v.words))",
+        "n_doubled_words": "size(filter(v.words, (word, i) -> word = get(v.words, i - 1)))",
         "n_capitals": _count_characters("v.unusual", r"\p{Lu}"),
         "n_digits": _count_characters("v.unusual", r"\p{Nd}"),
         "n_non_letters": r"length(regexp_replace(v.unusual, r'[\p{L}\p{M}]+', ''))",

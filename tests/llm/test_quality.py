@@ -9,7 +9,7 @@ from retail_marts.llm import queries
 from retail_marts.llm.decision_list import Condition, Rule, learn_rules
 from retail_marts.llm.quality import judge_quality, keep_good_documents, learn_quality_rules
 from retail_marts.llm.tables import read_corpus_table
-from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, words_of
 from tests.support import assert_same_rows, tuples
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -61,6 +61,14 @@ def test_rules_hold_on_documents_they_were_not_learned_from(spark, data_root):
     assert outcomes[1, False] == 0 and outcomes[0, False] >= 9 * outcomes[0, True]
 
 
+def test_rules_from_short_examples_spare_a_long_clean_document(spark):
+    stuttering = [(100 + n, " ".join(word for word in prose(n, 20).split() for _ in range(4))) for n in range(20)]
+    corpus = documents(spark, [*((n, prose(n, 80)) for n in range(60)), *stuttering, (999, LONG_TEXT)])
+    labels = corpus.where("doc_id < 999").selectExpr("doc_id", "int(doc_id < 100) AS quality")
+    rules = learn_quality_rules(corpus, labels)
+    assert sorted(row.doc_id for row in keep_good_documents(corpus, rules).collect()) == [*range(60), 999]
+
+
 def test_the_first_rule_that_holds_is_reported(spark):
     rules = [Rule((Condition("capital_share", True, 0.5),)), Rule((Condition("symbols_per_word", True, 0.5),))]
     plain = prose(1, 40)
