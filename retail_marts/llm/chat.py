@@ -93,7 +93,9 @@ def format_conversations(
     return map_batches(ordered, partial(_format, tokenizer, template, bytes_per_piece), FORMATTED)
 
 
-def parse_formatted(formatted: DataFrame, tokenizer: BpeTokenizer, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def parse_formatted(
+    formatted: DataFrame, tokenizer: BpeTokenizer, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """From the ids and mask of each row: its unescaped `turns`, the `loss_text` under the mask, `formatted_chars`."""
     return map_batches(formatted.select(*KEY, "input_ids", "loss_mask"), partial(_parse, tokenizer, template), PARSED)
 
@@ -167,12 +169,12 @@ def _parse(tokenizer: BpeTokenizer, template: ChatTemplate, batches: Batches) ->
             for starts, ends in ((before + 1, between), (between + 1, after), (loss_starts, loss_ends))
         )
 
-        turn_offsets = np.searchsorted(before, offsets)
+        turn_offsets, loss_offsets = np.searchsorted(before, offsets), np.searchsorted(loss_starts, offsets)
         turns = pa.StructArray.from_arrays([template.unescape(roles), template.unescape(texts)], ["role", "text"])
         chars = pc.add(pc.utf8_length(roles), pc.utf8_length(texts)).to_numpy() + len("".join(template.markers))
         parsed = {
             "turns": list_array(turn_offsets, turns),
-            "loss_text": pc.binary_join(list_array(np.searchsorted(loss_starts, offsets), template.unescape(losses)), ""),
+            "loss_text": pc.binary_join(list_array(loss_offsets, template.unescape(losses)), ""),
             "formatted_chars": np.diff(offsets_of(chars)[turn_offsets]).astype(np.int32),
         }
         yield pa.record_batch({name: batch[name] for name in KEY} | parsed)

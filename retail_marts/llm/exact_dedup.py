@@ -16,11 +16,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from retail_marts.functions.frames import broadcast_if_few, literal_rows
-from retail_marts.llm.batches import list_array, list_parts, prepare_workers
+from retail_marts.llm.batches import Batches, list_array, list_parts, prepare_workers
 from retail_marts.llm.cuckoo import CuckooFilter, may_contain
 from retail_marts.llm.files import new_folder
 from retail_marts.sources.paths import SharedPath, materialize
@@ -107,9 +107,8 @@ class DigestIndex:
 
     def repeated_digests(self) -> DataFrame:
         """The digests that were hit on insertion and still have more than one live document."""
-        return self.filters.select(F.inline(F.arrays_zip("digests", "copies"))).where("copies > 1").selectExpr(
-            "digests AS digest"
-        )
+        slots = self.filters.select(F.inline(F.arrays_zip("digests", "copies")))
+        return slots.where("copies > 1").selectExpr("digests AS digest")
 
     def content_columns(self) -> list[Column]:
         text = F.col("text").cast("string")
@@ -160,7 +159,7 @@ def _compare_hits(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     return unique.union(judged.select(*unique.columns))
 
 
-def _whole(window):
+def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -168,7 +167,7 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _count_digests(batches):
+def _count_digests(batches: Batches) -> Batches:
     for batch in batches:
         digests, copies = np.unique(batch["digest"].to_numpy(), return_counts=True)
         yield pa.record_batch({"digest": digests, "copies": copies})

@@ -5,7 +5,6 @@ See Li and König, "b-Bit minwise hashing", 2010.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 

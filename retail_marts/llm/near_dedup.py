@@ -112,7 +112,8 @@ def _link(members: DataFrame, texts: DataFrame, minhash: MinHash, block_size: in
         unsettled = (scratch / "still-unsettled").hold(_unsettled(crowded))
     if unsettled.isEmpty():
         return components
-    bridges = (scratch / "bridges").hold(_links(_crossing_tiles(crowded, unsettled), texts, minhash, scratch / "across"))
+    tiles = _crossing_tiles(crowded, unsettled)
+    bridges = (scratch / "bridges").hold(_links(tiles, texts, minhash, scratch / "across"))
     return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
 

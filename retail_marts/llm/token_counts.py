@@ -75,7 +75,10 @@ def _plan_blocks(files: DataFrame, width: int, block_tokens: int) -> tuple[DataF
     block_bytes = width * block_tokens
     listed = files.select("file", "n_bytes").where("file IS NOT NULL AND n_bytes > 0").distinct()
     sized = listed.repartitionByRange("file").selectExpr(
-        "*", "spark_partition_id() AS run", f"n_bytes div {width} AS ids", f"1 + (n_bytes - 1) div {block_bytes} AS blocks"
+        "*",
+        "spark_partition_id() AS run",
+        f"n_bytes div {width} AS ids",
+        f"1 + (n_bytes - 1) div {block_bytes} AS blocks",
     )
     sized = materialize(sized, "token-file-sizes")
     n_blocks, n_ids, torn = sized.selectExpr(
@@ -106,9 +109,10 @@ def _search(end_id: int, dtype: str, n_ids: int, batches: Batches) -> Batches:
             ends = start + np.flatnonzero(ids == end_id)
             if start + len(ids) == n_ids and ids[-1] != end_id:
                 ends = np.append(ends, n_ids)
+            place = {name: batch[name][row : row + 1] for name in ("block", "file", "file_start")}
             found = {
                 "n_ends": [len(ends)],
                 "resume_at": [ends.max(initial=-1) + 1],
                 "ends": list_array(np.array([0, len(ends)]), ends),
             }
-            yield pa.record_batch({name: batch[name][row : row + 1] for name in ("block", "file", "file_start")} | found)
+            yield pa.record_batch(place | found)

@@ -70,8 +70,8 @@ def test_odd_rows(odd_documents, no_documents):
 
 
 def test_one_of_several_repeated_rows_stays_as_it_was(spark):
-    rows = documents(spark, [(1, ""), (2, None), (2, None), (None, "x"), (None, "x"), (3, "x ")]).select("text", "doc_id")
-    assert_same_rows(drop_exact_duplicates(rows), [(None, 2), ("x", None), ("x ", 3)])
+    rows = documents(spark, [(1, ""), (2, None), (2, None), (None, "x"), (None, "x"), (3, "x ")])
+    assert_same_rows(drop_exact_duplicates(rows.select("text", "doc_id")), [(None, 2), ("x", None), ("x ", 3)])
 
 
 def test_the_query_equals_its_sql(spark, small_data):

@@ -33,7 +33,8 @@ def test_estimates_are_corrected_for_chance_agreement(bits, shift):
     texts = [numbered_words(f"pair{pair}x", start, start + 90) for pair in range(150) for start in (0, shift)]
     signatures = minhash.pack(minhash.minima(*minhash.shingle_sets(pa.array(texts))))
     assert signatures.nbytes == len(texts) * minhash.permutations * bits // 8
-    assert minhash.estimates(signatures).diagonal(1)[::2].mean() == pytest.approx((90 - shift) / (90 + shift), abs=0.015)
+    estimates = minhash.estimates(signatures).diagonal(1)[::2]
+    assert estimates.mean() == pytest.approx((90 - shift) / (90 + shift), abs=0.015)
 
 
 @pytest.mark.parametrize("union", [5, 200])

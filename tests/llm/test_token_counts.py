@@ -38,7 +38,8 @@ def test_odd_listings_and_the_histogram(spark, tmp_path):
 
 
 def test_a_scan_carries_over_between_groups(spark):
-    rows = literal_rows(spark, [(n // 3, n, value) for n, value in enumerate([2, 9, 1, 4, 0, 11, 3])], "g int, n int, v int")
+    values = [2, 9, 1, 4, 0, 11, 3]
+    rows = literal_rows(spark, [(n // 3, n, value) for n, value in enumerate(values)], "g int, n int, v int")
     scanned = scan_before(rows, "g", "n", sums={"total": "v"}, maxima={"peak": "v"}).orderBy("n").collect()
     assert [row.total for row in scanned] == [0, 2, 11, 12, 16, 16, 27]
     assert [row.peak for row in scanned] == [0, 2, 9, 9, 9, 9, 11]

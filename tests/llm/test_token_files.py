@@ -44,7 +44,10 @@ def test_an_outlier_does_not_widen_its_block():
 
 @pytest.fixture
 def small_batches_and_tasks(spark):
-    changed = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    changed = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
     for setting, value in changed.items():
         spark.conf.set(setting, value)
     yield

@@ -51,7 +51,8 @@ def test_odd_urls(spark, tmp_path):
         ("http://any.org", "any.org", "", "org", "allow"),
         (f"://{deep}{long}", deep, long, "net/es/", "block"),
     ]
-    rules = [*queries.URL_RULES, ("allow", "ORG", None), ("allow", "net", "/es/"), (None, "com", "/"), ("block", None, "")]
+    rules = [*queries.URL_RULES, ("allow", "ORG", None), ("allow", "net", "/es/")]
+    rules += [(None, "com", "/"), ("block", None, "")]
     UrlIndex.build(literal_rows(spark, rules, RULES), str(tmp_path))
     index = UrlIndex.load(spark, str(tmp_path))
     clashing = pages(spark, [row[0] for row in expected]).withColumn("host", F.lit(1))
