@@ -234,7 +234,7 @@ def _parser() -> ArgumentParser:
             f"--extra-{kind}", type=Path, action="append", default=[], metavar="FILE", help=f"SQL of a further {kind}"
         )
     refreshing = ArgumentParser(add_help=False, parents=[store, today, extras])
-    refreshing.add_argument("--no-refresh", action="store_true", help="only load, and leave the mart tables as they are")
+    refreshing.add_argument("--no-refresh", action="store_true", help="only load; leave the mart tables as they are")
     preview.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     command("list", list_queries)

@@ -156,7 +156,8 @@ def revenue_bridge(deal_uses: DataFrame) -> DataFrame:
     departure = """struct(add_months(month, 1) AS month, NULL AS revenue, if(returns, 0, -revenue) AS change,
         if(customer_id IS NULL, 'anonymous', 'lost') AS cause)"""
     by_cause = (F.sum(F.when(F.col("cause") == cause, F.col("change"))).alias(cause) for cause in BRIDGE_CAUSES)
-    months = stays.selectExpr(f"inline(array({arrival}, {departure}))").groupBy("month").agg(*by_cause, *sums("revenue"))
+    changes = stays.selectExpr(f"inline(array({arrival}, {departure}))")
+    months = changes.groupBy("month").agg(*by_cause, *sums("revenue"))
 
     # Each month stands in for the empty ones after it. The last row lies beyond the last use and has no successor.
     in_order, amounts = Window.orderBy("month"), (*BRIDGE_CAUSES, "revenue")

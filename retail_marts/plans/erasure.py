@@ -39,7 +39,7 @@ ROWS_DELETED_FROM = ("raw.members", "raw.customer_segments", MEMBER_CHANGES)
 
 
 def lapsed_customers(tables: Mapping[str, DataFrame], before: date) -> DataFrame:
-    """Each `customer_id` whose latest date in any of the tables lies before a day. One without any date has not lapsed."""
+    """Each `customer_id` whose latest date in any table lies before a day. One without a date has not lapsed."""
     activity = (
         tables[name].select("customer_id", F.array_max(F.array(*dates)).cast("date").alias("day"))
         for name, dates in ACTIVITY_COLUMNS.items()

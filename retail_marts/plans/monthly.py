@@ -28,7 +28,8 @@ def refresh_monthly_totals(warehouse: Warehouse) -> None:
     if not _has_seen(warehouse, state):
         warehouse.replace(REVISIONS, _revision(warehouse.table(DEAL_USES), 0), source=state)
         latest = ", ".join(f"max_by({name}, revision) AS {name}" for name in ("uses", "customers", "revenue"))
-        warehouse.define_view(MONTHLY_TOTALS, f"SELECT month, {latest} FROM {warehouse.identifier(REVISIONS)} GROUP BY 1")
+        query = f"SELECT month, {latest} FROM {warehouse.identifier(REVISIONS)} GROUP BY month"
+        warehouse.define_view(MONTHLY_TOTALS, query)
 
 
 def refresh_months(warehouse: Warehouse, batch: str, months: Sequence[date | None]) -> None:

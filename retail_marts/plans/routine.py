@@ -85,4 +85,5 @@ def _journal_entry(warehouse: Warehouse, stage: str, exports: Sequence[CsvExport
         except ExportError:
             return "unreadable"
 
-    return hashlib.sha256(" ".join([stage, *run_for_each(warehouse.spark, identity, exports)]).encode()).hexdigest()[:32]
+    identities = run_for_each(warehouse.spark, identity, exports)
+    return hashlib.sha256(" ".join([stage, *identities]).encode()).hexdigest()[:32]

@@ -86,8 +86,8 @@ def publish_lists(tables: Mapping[str, DataFrame], folder: str, lists: Sequence[
     draft = VersionedFolder(SharedPath(spark, folder)).draft()
     with ScratchFolder(spark, "lists") as scratch:
         builds = _lists(tables, lists, scratch)
-        schemas = run_for_each(spark, lambda name: (draft.folder / name).hold(builds[name]()).schema.jsonValue(), builds)
-    draft.details["schemas"] = dict(zip(builds, schemas, strict=True))
+        written = run_for_each(spark, lambda name: (draft.folder / name).hold(builds[name]()), builds)
+    draft.details["schemas"] = {name: rows.schema.jsonValue() for name, rows in zip(builds, written, strict=True)}
     draft.publish()
 
 

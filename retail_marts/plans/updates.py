@@ -37,7 +37,7 @@ ADDED_BOOKINGS = "review.added_bookings"
 
 @dataclass(frozen=True)
 class AppendResult:
-    """What became of an export: 'appended' or 'already_appended' as the table's `batch`, or 'refused' for a `reason`."""
+    """An export was 'appended' or 'already_appended' as the table's `batch`, or 'refused' for a `reason`."""
 
     export_name: str
     status: str

@@ -268,7 +268,8 @@ LEFT JOIN steps USING (month) GROUP BY 1
 
 def repeat_purchase_curve(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """How long first-time customers of each segment take to return, without counting recent ones as lost."""
-    return retention.repeat_purchase_curve(**read_tables(spark, data_dir, "deal_uses", "customer_segments"), as_of=as_of)
+    tables = read_tables(spark, data_dir, "deal_uses", "customer_segments")
+    return retention.repeat_purchase_curve(**tables, as_of=as_of)
 
 
 REPEAT_PURCHASE_CURVE_SQL = f"""

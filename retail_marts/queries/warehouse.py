@@ -267,14 +267,13 @@ def publish_display_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = str(ScratchFolder(spark, "lists"))
     snapshot.publish_lists(read_tables(spark, data_dir, *snapshot.LIST_TABLES), folder)
     published = snapshot.read_snapshot(spark, folder)
-    return stack(
-        *(
-            published[snapshot.LIST_PREFIX + name]
-            .selectExpr(f"'{name}'", "position", f"string({label})", f"string({detail})", f"date({day})", f"double({value})")
-            .toDF("list_name", "position", "label", "detail", "date", "value")
-            for name, (label, detail, day, value) in LIST_SUMMARIES.items()
-        )
-    )
+
+    def summary(name: str, label: str, detail: str, day: str, value: str) -> DataFrame:
+        shown = f"'{name}'", "position", f"string({label})", f"string({detail})", f"date({day})", f"double({value})"
+        rows = published[snapshot.LIST_PREFIX + name].selectExpr(*shown)
+        return rows.toDF("list_name", "position", "label", "detail", "date", "value")
+
+    return stack(*(summary(name, *sources) for name, sources in LIST_SUMMARIES.items()))
 
 
 PUBLISH_DISPLAY_LISTS_SQL = f"""
@@ -333,7 +332,8 @@ def _appended_sql(table: str) -> str:
             export_name, {", ".join(values.values())}
         FROM (
             FROM lines
-            WHERE target_table = '{table}' AND is_record AND [name FOR name IN names IF name IS NOT NULL] = {list(values)}
+            WHERE target_table = '{table}' AND is_record
+                AND [name FOR name IN names IF name IS NOT NULL] = {list(values)}
             QUALIFY bool_and({" AND ".join(f"({field(name)} IS NULL) = ({values[name]} IS NULL)" for name in numbers)})
                 OVER (PARTITION BY export_name)
         )"""
@@ -345,7 +345,7 @@ WITH {INBOX} FROM ({_appended_sql("posts")}) UNION ALL BY NAME FROM ({_appended_
 
 
 def update_and_refresh(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Build all marts, then apply the waiting merges, late deals and full exports; the marts' sizes after each stage."""
+    """Build all marts, apply the waiting merges, late deals and full exports, and size the marts after each."""
     warehouse = _stocked_warehouse(spark, data_dir, marts.standard_marts(as_of))
     figures = []
 
@@ -412,7 +412,7 @@ def erase_lapsed_customers(
 
 ERASE_LAPSED_CUSTOMERS_SQL = f"""
 WITH held(table_name, id, day, revenue) AS (
-    SELECT 'members', customer_id, greatest(signup_date, first_purchase, last_purchase), NULL::DECIMAL(18, 2) FROM members
+    SELECT 'members', customer_id, greatest(signup_date, first_purchase, last_purchase), NULL FROM members
     UNION ALL SELECT 'customer_segments', customer_id, NULL, NULL FROM customer_segments
     UNION ALL SELECT 'deal_uses', customer_id, date, revenue FROM deal_uses
     UNION ALL SELECT 'appointments', customer_id, date, NULL FROM appointments

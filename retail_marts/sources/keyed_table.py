@@ -24,6 +24,8 @@ FULL_COPY_EVERY = 32
 
 DAY_FOLDER, NO_DAY = "stored_day", "none"
 
+Days = Iterable[date | None]
+
 
 class KeyedTable:
     def __init__(
@@ -56,7 +58,7 @@ class KeyedTable:
         """The days that have ever had a row, in order."""
         return sorted(date.fromisoformat(day) for day in self._state()["days"] if day != NO_DAY)
 
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """The current rows, or those of some days; the files of other days are not even listed."""
         stored = self._state()["days"]
         wanted = stored.keys() if days is None else {str(day or NO_DAY) for day in days} & stored.keys()
@@ -87,7 +89,7 @@ class KeyedTable:
                 days[day].append(folder)
         draft.publish()
 
-    def accumulate(self, batch: int, rows: DataFrame, *totals: Column, days: Iterable[date | None] | None = None) -> None:
+    def accumulate(self, batch: int, rows: DataFrame, *totals: Column, days: Days | None = None) -> None:
         """Upsert, for each key in `rows`, the `totals` over those rows and its stored row, which lies in `days`."""
         both = stack(rows.withColumn("_arrived", F.lit(True)), self.read(days))
         self.upsert(batch, both.groupBy(*self.keys).agg(*totals, F.max("_arrived").alias("_arrived")).where("_arrived"))
@@ -95,8 +97,11 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """The folders that a full copy has replaced; safe to delete once running queries have finished."""
         current = {str(self.folder / name) for folders in self._state()["days"].values() for name in folders}
-        written = (kind for version in self._versions.superseded() for kind in version.children())
-        return [str(folder) for kind in written for folder in kind.children() if str(folder) not in current]
+        superseded = []
+        for version in self._versions.superseded():
+            written = {str(day) for kind in version.children() for day in kind.children()}
+            superseded += sorted(written - current) if written & current else [str(version)]
+        return superseded
 
     def _state(self) -> dict:
         """The last `batch`, and for all `days` their folders: the full copy, or first write, and the changes since."""

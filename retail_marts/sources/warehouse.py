@@ -124,7 +124,9 @@ class Warehouse:
         """Store rows as a table; see `write_draft` for the options. An old table stays until they are all written."""
         self.publish(name, self.write_draft(name, rows, by_month_of=by_month_of, source=source))
 
-    def write_draft(self, name: str, rows: DataFrame, *, by_month_of: str | None = None, source: object = None) -> Version:
+    def write_draft(
+        self, name: str, rows: DataFrame, *, by_month_of: str | None = None, source: object = None
+    ) -> Version:
         """Write a table's next version without showing it.
 
         `by_month_of` names a date column whose months each get a folder. `source` is kept with the
@@ -179,17 +181,20 @@ class Warehouse:
             if self.has_batch(name, batch):
                 return False
             if _is_attached(version) or rows.dtypes != table.dtypes:
-                kept = {detail: version.details.get(detail) for detail in ("kind", "by_month_of", "source")}
-                draft = self._versions(name).draft(**kept, columns=_column_list(rows.schema), extends=version.folder.name)
-                _batch_folder(draft, batch).write_parquet(_writer(rows, draft))
-                if kept["by_month_of"]:
-                    _write_columns(rows, draft)
-                self.publish(name, draft)
+                self.publish(name, self._write_extension(name, version, rows, batch))
                 return True
         _batch_folder(version, batch).write_parquet(_writer(rows, version))
         self.spark.catalog.refreshTable(self.identifier(name))
         return True
 
+    def _write_extension(self, name: str, base: Version, rows: DataFrame, batch: str) -> Version:
+        kept = {detail: base.details.get(detail) for detail in ("kind", "by_month_of", "source")}
+        draft = self._versions(name).draft(**kept, columns=_column_list(rows.schema), extends=base.folder.name)
+        _batch_folder(draft, batch).write_parquet(_writer(rows, draft))
+        if kept["by_month_of"]:
+            _write_columns(rows, draft)
+        return draft
+
     def _declared(self, name: str) -> tuple[DataFrame, Version]:
         with self._catalog_change:
             version = self._current(name)

@@ -148,8 +148,8 @@ def test_a_keyed_table_equals_a_dictionary_across_full_copies(spark, tmp_path):
 
     table.upsert(4, literal_rows(spark, [("repeated batch", 0)], "key string, value long"))
     assert_same_rows(table.read(), list(expected.items()))
-    superseded = [folder.split("/")[-3:-1] for folder in table.superseded_folders()]
-    assert superseded == [[f"v{n:08}", "changes"] for n in (1, 2, 3, 4)]
+    superseded = [folder.removeprefix(f"{tmp_path}/") for folder in table.superseded_folders()]
+    assert superseded == ["v00000001", "v00000002", "v00000003", "v00000004/changes/stored_day=none"]
 
 
 def test_scratch_space_lies_under_the_shared_checkpoint_folder(spark):

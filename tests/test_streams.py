@@ -120,7 +120,8 @@ def test_days_that_a_batch_does_not_touch_are_neither_opened_nor_rewritten(spark
 
 
 def test_two_ingest_jobs_with_like_named_folders_share_a_warehouse(spark, warehouse, tmp_path):
-    listing = frame(spark, "export_files", [{"export_name": "e", "target_table": "deal_uses", "sep": ",", "header": "deal"}])
+    export = {"export_name": "e", "target_table": "deal_uses", "sep": ",", "header": "deal"}
+    listing = frame(spark, "export_files", [export])
     for number, owner in enumerate("aab"):
         line = {"line_id": number, "export_name": "e", "line": owner}
         write_table(tmp_path / owner / "landing" / "lines.parquet", "export_lines", [line])

@@ -127,7 +127,8 @@ def test_amounts_keep_all_their_places_in_table_and_mart(spark, warehouse, tmp_p
 
 def test_late_uses_keep_cents_places_and_ids_after_an_import_in_whole_euros(warehouse, tmp_path):
     header = "customer_id;date;revenue"
-    imports.import_export(warehouse, CsvExport(write_csv(tmp_path / "all", header, "1;5-1-2025;20"), "deal_uses", ["date"]))
+    whole_euros = write_csv(tmp_path / "all.csv", header, "1;5-1-2025;20")
+    imports.import_export(warehouse, CsvExport(whole_euros, "deal_uses", ["date"]))
 
     def totals_after(*lines: str) -> list[tuple]:
         export = CsvExport(write_csv(tmp_path / "late.csv", header, *lines), "deal_uses")
@@ -145,7 +146,8 @@ def test_the_monthly_mart_notices_uses_that_were_appended_behind_its_back(spark,
     warehouse.replace("raw.deal_uses", january)
     monthly.refresh_monthly_totals(warehouse)
     warehouse.append("raw.deal_uses", january, "unannounced")
-    totals = updates.add_late_uses(warehouse, CsvExport(write_csv(tmp_path / "late.csv", "date", "1-3-2025"), "deal_uses"))
+    march = CsvExport(write_csv(tmp_path / "late.csv", "date", "1-3-2025"), "deal_uses")
+    totals = updates.add_late_uses(warehouse, march)
     assert_same_rows(totals.select("month", "uses"), [(date(2025, 1, 1), 2), (date(2025, 3, 1), 1)])
 
 

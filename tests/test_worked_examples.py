@@ -101,7 +101,8 @@ def test_the_pilot_cuts_a_session_at_midnight(report):
     launch, minute = datetime(2025, 5, 28), timedelta(minutes=1)
     events = ["event_id user_id ts event_name device", (1, 1, launch - minute, "page_view", "mobile")]
     events += [(2, 1, launch, "purchase", "Mobile"), (3, 2, datetime(2025, 4, 28), "page_view", None)]
-    events += [(4, 3, datetime(2025, 6, 29) - minute, "purchase", None), (5, 4, datetime(2025, 6, 29), "purchase", None)]
+    events += [(4, 3, datetime(2025, 6, 29) - minute, "purchase", None)]
+    events += [(5, 4, datetime(2025, 6, 29), "purchase", None)]
     rows = [row for row in report("pilot_significance", web_events=events) if row[1] == "purchase"]
     z_score = (1 - 0) / math.sqrt(0.5 * 0.5 * (1 / 2 + 1 / 2))
     assert_same_rows(rows, [("all", "purchase", 2, 0, 2, 2, z_score), ("mobile", "purchase", 1, 0, 0, 0, None)])
@@ -112,7 +113,8 @@ def test_drift_skips_empty_exports_and_takes_a_leading_zero_for_text(report):
     files = ["export_name received header target_table load_mode sep date_columns"]
     files += [(*export, "things", "replace", ";", ["day"]) for export in headers]
     lines = ["line_id export_name line", (1, "old", "7;1;x"), (2, "empty", " "), (3, "new", " 0,5 ;07;;note")]
-    expected = [("code", "retyped", "number", "text"), ("gone", "removed", "text", None), ("day", "added", None, "date")]
+    expected = [("code", "retyped", "number", "text"), ("gone", "removed", "text", None)]
+    expected += [("day", "added", None, "date")]
     drift = report("export_schema_drift", export_files=files, export_lines=lines)
     assert_same_rows(drift, [("new", column, "old", *change) for column, *change in expected])
 
@@ -160,5 +162,6 @@ def test_the_bridge_crosses_an_empty_month(report):
 def test_a_recent_customer_is_at_risk_until_today_and_not_lost(report):
     days = {1: (1, 1, 3, 4), 2: (28, 28), 3: (1, 11), 4: (10,)}
     uses = ["customer_id date", *((n, date(2025, 6, day)) for n in days for day in days[n]), (2, date(2025, 7, 1))]
-    curve = report("repeat_purchase_curve", deal_uses=uses, customer_segments=["customer_id segment", (1, None), (1, None)])
+    segments = ["customer_id segment", (1, None), (1, None)]
+    curve = report("repeat_purchase_curve", deal_uses=uses, customer_segments=segments)
     assert_same_rows(curve, [(None, 2, 4, 1, 1, 0.75), (None, 10, 2, 1, 0, 0.375), (None, 20, 1, 0, 1, 0.375)])
