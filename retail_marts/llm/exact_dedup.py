@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from retail_marts.functions.frames import broadcast_if_few, literal_rows
-from retail_marts.llm.batches import Batches, list_array, list_parts, prepare_workers
+from retail_marts.llm.batches import list_array, list_parts, prepare_workers
 from retail_marts.llm.cuckoo import CuckooFilter, may_contain
 from retail_marts.llm.files import new_folder
 from retail_marts.sources.paths import SharedPath, materialize
@@ -65,7 +65,7 @@ class DigestIndex:
     @classmethod
     def of(cls, documents: DataFrame) -> DigestIndex:
         spark = documents.sparkSession
-        shards = max(8 * _shuffle_partitions(spark), math.ceil(documents.count() / DOCUMENTS_PER_SHARD))
+        shards = max(4 * _shuffle_partitions(spark), math.ceil(documents.count() / DOCUMENTS_PER_SHARD))
         return cls.empty(spark, shards).insert(documents)
 
     @classmethod
@@ -119,10 +119,10 @@ class DigestIndex:
         return F.pmod(F.xxhash64("digest"), self.shards)
 
     def _changed_filters(self, rows: DataFrame, sign: int) -> DataFrame:
-        """Digests are counted before the shuffle, so a mass of copies reaches its shard as one row per batch."""
+        """Digests are first counted per salt, so a mass of copies reaches its shard as a bounded number of rows."""
         prepare_workers(rows.sparkSession)
-        changes = rows.select("digest").mapInArrow(_count_digests, "digest bigint, copies bigint")
-        changes = changes.select(self._shard().alias("shard"), "digest", (sign * F.col("copies")).alias("copies"))
+        counts = rows.groupBy("digest", _salt(rows.sparkSession)).count()
+        changes = counts.select(self._shard().alias("shard"), "digest", (sign * F.col("count")).alias("copies"))
         by_shard = self.filters.groupBy("shard").cogroup(changes.groupBy("shard"))
         return materialize(by_shard.applyInArrow(_change_shard, FILTERS), "digest-filters")
 
@@ -138,8 +138,8 @@ def _compare_hits(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     unique = rows.withColumn("text_sha256", sha256).join(repeated, "digest", "anti")
     unique = unique.selectExpr("*", "doc_id AS keep_id", "1L AS group_size", "true AS kept")
 
-    salt = F.pmod(F.xxhash64("doc_id"), _shuffle_partitions(rows.sparkSession))
-    hit = rows.join(repeated, "digest", "semi").withColumns({"salt": salt, "no_text": F.isnull("text")})
+    hit = rows.join(repeated, "digest", "semi")
+    hit = hit.withColumns({"salt": _salt(rows.sparkSession), "no_text": F.isnull("text")})
     bucket = Window.partitionBy("digest", "salt", "text").orderBy(F.desc_nulls_last("doc_id"))
     ranked = hit.fillna("", "text").withColumns(
         {"wins": F.row_number().over(bucket) == 1, "copies": F.count("*").over(_whole(bucket)), "text_sha256": sha256}
@@ -167,10 +167,8 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _count_digests(batches: Batches) -> Batches:
-    for batch in batches:
-        digests, copies = np.unique(batch["digest"].to_numpy(), return_counts=True)
-        yield pa.record_batch({"digest": digests, "copies": copies})
+def _salt(spark: SparkSession) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), _shuffle_partitions(spark))
 
 
 def _change_shard(stored: pa.Table, changes: pa.Table) -> pa.Table:

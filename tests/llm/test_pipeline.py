@@ -1,10 +1,13 @@
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
-from retail_marts.functions.frames import literal_rows
+from retail_marts.functions.frames import broadcast_if_few, literal_rows
+from retail_marts.llm import exact_dedup, near_dedup
 from retail_marts.llm.tables import SCHEMAS
 from tests.llm.corpus import documents, edited, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 CLEAN = {n: prose(n, 200) for n in range(60)}
 # Junk that is made up for the test: shouting that only a learned rule can catch, and a stub.
@@ -44,3 +47,18 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, odd_documents,
         assert result.dtypes == odd_documents.dtypes
         assert set() < set(result.collect()) <= set(odd_documents.collect())
     assert stage(spark, no_documents, folder).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_exact_copies, corpus_pipeline.remove_near_copies])
+def test_suspects_too_many_to_broadcast_give_the_same_documents(spark, folder, monkeypatch, stage):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    expected = tuples(stage(spark, docs, folder))
+    for module in (exact_dedup, near_dedup):
+        monkeypatch.setattr(module, "broadcast_if_few", partial(broadcast_if_few, limit=0))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shuffled = stage(spark, docs, folder)
+        assert_same_rows(shuffled, expected)
+        assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

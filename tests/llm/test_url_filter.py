@@ -60,6 +60,14 @@ def test_odd_urls(spark, tmp_path):
     assert judge_urls(clashing.where("false"), index).isEmpty()
 
 
+def test_an_index_in_a_remote_store_is_copied_to_the_executors(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("remote")
+    UrlIndex.build(literal_rows(spark, queries.URL_RULES, RULES), str(folder))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./rules", folder.as_uri())
+    index = UrlIndex.load(spark, "viewfs://remote/rules")
+    assert judge_urls(pages(spark, ["http://a.net/es/1"]), index).first()[-2:] == ("net/es/", "block")
+
+
 def test_no_rules_and_wrong_rules(spark, tmp_path):
     index = UrlIndex.build(literal_rows(spark, [], RULES), str(tmp_path / "none"))
     assert judge_urls(pages(spark, ["http://a.com/"]), index).first()[-2:] == (None, "allow")
