@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import quoted
@@ -16,7 +16,7 @@ def text_columns(records: DataFrame) -> list[str]:
     return [name for name, data_type in records.dtypes if data_type == "string"]
 
 
-def profile_cells(cells: DataFrame, *column_key: str) -> DataFrame:
+def profile_cells(cells: DataFrame, *column_key: str, extra: Sequence[Column] = ()) -> DataFrame:
     """Summarise cells, rows of a text `value` and whether its column `is_date`, into one row per column.
 
     - `cells` counts them all and `filled` those that are not blank.
@@ -26,7 +26,7 @@ def profile_cells(cells: DataFrame, *column_key: str) -> DataFrame:
     - For date columns, `bad_dates` counts the values that are no day-month-year date, and
       `first_date` and `last_date` span the others.
 
-    Spark computes only the figures that the caller goes on to select.
+    Any `extra` aggregates are added. Spark computes only the figures that the caller goes on to select.
     """
     value, plain, number = F.col("value"), F.col("plain"), F.col("number")
     # Most text fails on its first character, and comparing that is far cheaper than matching a pattern.
@@ -55,15 +55,22 @@ def profile_cells(cells: DataFrame, *column_key: str) -> DataFrame:
             (filled - F.count("day")).alias("bad_dates"),
             F.min("day").alias("first_date"),
             F.max("day").alias("last_date"),
+            *extra,
         )
         .withColumns({"is_numeric": is_numeric, "total": F.when(is_numeric, total)})
     )
 
 
 def profile_columns(records: DataFrame, date_columns: Sequence[str] = ()) -> DataFrame:
-    """`profile_cells` for the text columns of one export, by `column_name`, in a single pass."""
+    """`profile_cells` for the text columns of one export, by `column_name`, in a single pass.
+
+    The first column also has the `checksum` of all records, in whatever order they come.
+    """
     names, position = text_columns(records), F.col("position")
     is_date = position.isin([index for index, name in enumerate(names) if name in date_columns])
-    cells = records.select(F.posexplode(F.array(*map(quoted, names))).alias("position", "value"))
-    profiles = profile_cells(cells.withColumn("is_date", is_date), "position")
+    record_hash = F.xxhash64(*(F.ifnull(quoted(name), F.lit("")) for name in names))
+    hashed = records.select(F.array(*map(quoted, names)), record_hash).toDF("values", "record_hash")
+    cells = hashed.select("record_hash", F.posexplode("values").alias("position", "value"))
+    checksum = F.sum(F.when(position == 0, F.col("record_hash").cast("decimal(20, 0)"))).alias("checksum")
+    profiles = profile_cells(cells.withColumn("is_date", is_date), "position", extra=[checksum])
     return profiles.select(F.get(F.lit(names), position).alias("column_name"), "*").drop("position")

@@ -8,10 +8,8 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from retail_marts.concurrency import run_for_each
@@ -49,9 +47,11 @@ class ProfiledExport:
     def record_count(self) -> int:
         return next(iter(self.columns.values())).cells
 
-    @cached_property
+    @property
     def identity(self) -> str:
-        return export_identity(self.name, self.records)
+        """A digest of the name, the header and the records. New content under an old name is another export."""
+        content = [(name, column.cells, column.checksum) for name, column in self.columns.items()]
+        return hashlib.sha256(f"{self.name} {content}".encode()).hexdigest()[:32]
 
     @property
     def source(self) -> str:
@@ -93,27 +93,14 @@ class ImportReport:
         return literal_rows(spark, rows, schema)
 
 
-def read_records(spark: SparkSession, export: CsvExport) -> DataFrame:
-    """The text of an export's named columns, without blank records. Raises `ExportError` if there is no such column."""
-    records = read_export(spark, export).transform(cleaning.drop_unnamed_columns).transform(cleaning.drop_blank_records)
-    if not text_columns(records):
-        raise ExportError(f"export '{export.name}' has no named columns")
-    if export.table == "deal_uses" and "customer_id" in records.columns:
-        return records.withColumn("customer_id", without_zero_fraction("customer_id"))
-    return records
-
-
-def export_identity(name: str, records: DataFrame) -> str:
-    """A digest of an export's name and its records, in any order. New content under an old name is another export."""
-    record = F.xxhash64(*(F.ifnull(quoted(column), F.lit("")) for column in text_columns(records)))
-    count, total = records.agg(F.count("*"), F.sum(record.cast("decimal(20, 0)"))).first()
-    return hashlib.sha256(f"{name} {text_columns(records)} {count} {total}".encode()).hexdigest()[:32]
-
-
 def profile_export(spark: SparkSession, export: CsvExport, *, allow_empty: bool = False) -> ProfiledExport:
     """Read and clean an export and profile it in one pass. Raises `ExportError` if there is nothing to load."""
-    records = read_records(spark, export)
+    records = read_export(spark, export).transform(cleaning.drop_unnamed_columns).transform(cleaning.drop_blank_records)
     names = text_columns(records)
+    if not names:
+        raise ExportError(f"export '{export.name}' has no named columns")
+    if export.table == "deal_uses" and "customer_id" in names:
+        records = records.withColumn("customer_id", without_zero_fraction("customer_id"))
     try:
         profiles = profile_columns(records, export.date_columns).drop("total").collect()
     except SPARK_ERRORS as error:

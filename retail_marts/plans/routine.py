@@ -81,9 +81,9 @@ def _one_by_one(update: Callable[[Warehouse, CsvExport], object]) -> Callable:
 def _journal_entry(warehouse: Warehouse, stage: str, exports: Sequence[CsvExport]) -> str:
     def identity(export: CsvExport) -> str:
         try:
-            return imports.export_identity(export.name, imports.read_records(warehouse.spark, export))
+            return imports.profile_export(warehouse.spark, export).identity
         except ExportError:
-            return "unreadable"
+            return "refused"
 
     identities = run_for_each(warehouse.spark, identity, exports)
     return hashlib.sha256(" ".join([stage, *identities]).encode()).hexdigest()[:32]
