@@ -27,7 +27,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from retail_marts.llm.batches import list_array, map_column, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 300_000
 LONGEST_CACHED_CHUNK = 32
 CLOSING_MARKS = ".,;:!?\"')#*$%&"
 
