@@ -120,7 +120,7 @@ def _sweep(estimate: DataFrame, steps: DataFrame) -> DataFrame:
     carried = ["value", "r0"]
     for sweep in range(SWEEPS_PER_CYCLE):
         ahead = estimate.selectExpr("goal", "id AS next_id", *carried).join(steps, "next_id")
-        totals = [f"max(if(id = next_id, {name}, NULL)) AS {name}" for name in ("weight", *carried)]
+        totals = [f"sum(if(id = next_id, {name}, 0)) AS {name}" for name in ("weight", *carried)]
         totals.append(f"coalesce(sum(chance * r{sweep}), 0) AS r{sweep + 1}")
         estimate = ahead.groupBy("goal", "id").agg(*map(F.expr, totals))
         carried.append(f"r{sweep + 1}")
