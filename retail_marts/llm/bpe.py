@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from retail_marts.llm.batches import list_array, map_column, offsets_of
 from retail_marts.llm.encoding import BYTE_ALPHABET, ChunkedEncoder, broadcast_tokenizer, kept_by_worker
 
-CACHED_PAIRS = 2**17
+CACHED_PAIRS = 2**16
 
 
 class BpeTokenizer:

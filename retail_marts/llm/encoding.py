@@ -8,6 +8,7 @@ met yet are split into words and encoded.
 from __future__ import annotations
 
 import codecs
+import gc
 import json
 import os
 import re
@@ -40,6 +41,7 @@ _UNPRINTABLE = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
 BYTE_ALPHABET = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_kept: dict[tuple, object] = {}
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -145,13 +147,17 @@ def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def token_count(text: Column | str, definition: Broadcast) -> Column:
     """How many ids the tokenizer from `broadcast_tokenizer` gives a text; 0 for a null."""
-    return map_column(text, lambda texts: library_encoder(definition.value)(texts).value_lengths(), "int").cast("bigint")
+    counts = map_column(text, lambda texts: library_encoder(definition.value)(texts).value_lengths(), "int")
+    return counts.cast("bigint")
 
 
-@lru_cache(maxsize=1)
 def kept_by_worker(build: Callable, *arguments):
-    """The result of a call, reused from task to task. A worker holds one encoder at a time, to bound its memory."""
-    return build(*arguments)
+    """The result of a call, reused from task to task. A worker frees its last encoder before it builds another."""
+    if (build, arguments) not in _kept:
+        _kept.clear()
+        gc.collect()
+        _kept[build, arguments] = build(*arguments)
+    return _kept[build, arguments]
 
 
 def library_encoder(definition: str, special_tokens: bool = True) -> ChunkedEncoder:
