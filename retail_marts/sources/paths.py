@@ -36,6 +36,12 @@ class SharedPath:
         system, path = self._resolve()
         return system.exists(path)
 
+    def file_size(self) -> int:
+        """The bytes of this file; 0 for a folder."""
+        system, path = self._resolve()
+        status = system.getFileStatus(path)
+        return status.getLen() if status.isFile() else 0
+
     def mkdir(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)
