@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retail_marts.sources.paths import SharedPath
 from retail_marts.sources.tables import table_path
 
+BYTES_WORTH_A_TASK = 2**20
+ROW_GROUP_BYTES = 2**27
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -15,5 +19,12 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as the Parquet file or folder `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The table stored as the Parquet file or folder `<data_dir>/<name>.parquet`.
+
+    A lone file of documents that may be a single row group would keep one core busy with all its text,
+    so its rows are dealt out first.
+    """
+    path = table_path(data_dir, name)
+    rows, size = spark.read.schema(SCHEMAS[name]).parquet(path), SharedPath(spark, path).file_size()
+    tasks = min(size // BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if name == "documents" and tasks > 1 and size <= ROW_GROUP_BYTES else rows
