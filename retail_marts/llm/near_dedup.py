@@ -114,7 +114,13 @@ def _link(members: DataFrame, texts: DataFrame, minhash: MinHash, block_size: in
         return components
     tiles = _crossing_tiles(crowded, unsettled)
     bridges = (scratch / "bridges").hold(_links(tiles, texts, minhash, scratch / "across"))
-    return components if bridges.isEmpty() else connected_components(components.union(bridges))
+    return components if bridges.isEmpty() else _merged(components, connected_components(bridges))
+
+
+def _merged(components: DataFrame, of_labels: DataFrame) -> DataFrame:
+    """Components after their labels, among them nodes that were alone so far, have formed components of their own."""
+    followed = components.toDF("member", "node").join(of_labels, "node", "left")
+    return of_labels.union(followed.select("member", F.coalesce("component", "node"))).distinct()
 
 
 def _with_labels(rows: DataFrame, components: DataFrame) -> DataFrame:
