@@ -43,7 +43,7 @@ def lapsed_customers(tables: Mapping[str, DataFrame], before: date) -> DataFrame
     activity = (
         tables[name].select("customer_id", F.array_max(F.array(*dates)).cast("date").alias("day"))
         for name, dates in ACTIVITY_COLUMNS.items()
-        if dates
+        if dates and "customer_id" in tables[name].columns
     )
     latest = stack(*activity).where(not_null("customer_id")).groupBy("customer_id").agg(F.max("day").alias("day"))
     return latest.where(F.col("day") < before).select("customer_id")
@@ -56,6 +56,7 @@ def erase_lapsed_customers(warehouse: Warehouse, as_of: date, days: int = LAPSE_
     drafts. So a restart after a stop erases the same customers from the tables that were left. A table
     without a lapsed id is not rewritten. The marts that read these tables are rebuilt. Older versions
     in the warehouse still hold the ids until its `superseded_folders` are deleted; a warning names them.
+    Raw export lines that were streamed in or set aside for review are not searched.
     """
     if not _unpublished_drafts(warehouse):
         _write_drafts(warehouse, as_of - timedelta(days))
@@ -80,6 +81,8 @@ def _write_drafts(warehouse: Warehouse, before: date) -> None:
 
         def erase_from(name: str) -> tuple[str, int, int]:
             stored = warehouse.table(name)
+            if "customer_id" not in stored.columns:
+                return name.removeprefix("raw."), 0, 0
             (customer_id,) = conforming_columns("members", stored.select("customer_id").schema)
             marked = stored.join(lapsed, F.expr(customer_id) == F.col("_lapsed_id"), "left")
             stays, deletes = F.isnull("_lapsed_id"), name in ROWS_DELETED_FROM

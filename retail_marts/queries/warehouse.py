@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_marts.concurrency import JobPool
 from retail_marts.functions.columns import sums
 from retail_marts.functions.frames import stack
 from retail_marts.periods import Period, Pilot
@@ -356,13 +357,13 @@ def update_and_refresh(spark: SparkSession, data_dir: str, as_of: date = TODAY)
             totals = stored.selectExpr(str(stage), f"'{mart}'", "count(*)", f"double(sum({column}))")
             figures.append(totals.toDF("stage", "mart", "row_count", "total"))
 
-    marts.refresh_marts(warehouse, as_of)
+    with JobPool(spark) as pool:
+        merges = pool.submit(_waiting_exports, spark, data_dir, export_name=["members_delta", "appointments_recent"])
+        late_deals = pool.submit(_waiting_exports, spark, data_dir, export_name="deals_late")
+        backlog = pool.submit(_waiting_exports, spark, data_dir, load_mode="replace")
+        marts.refresh_marts(warehouse, as_of)
+        pending = routine.Updates(merges.result(), late_deals.result(), backlog.result())
     note_figures()
-    pending = routine.Updates(
-        merges=_waiting_exports(spark, data_dir, export_name=["members_delta", "appointments_recent"]),
-        late_deals=_waiting_exports(spark, data_dir, export_name="deals_late"),
-        backlog=_waiting_exports(spark, data_dir, load_mode="replace"),
-    )
     routine.update_and_refresh(warehouse, pending, as_of, after_stage=note_figures)
     return stack(*figures)
 

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from retail_marts.cli import main
 from retail_marts.sources.warehouse import Warehouse
 from tests.support import sql_rows, write_csv, write_table
@@ -75,3 +77,20 @@ def test_updates_leave_the_marts_fresh(spark, empty_data, tmp_path, capsys):
         assert main(["show", root, f"mart.{mart}"]) == 0
         assert figure in capsys.readouterr().out
     assert len(Warehouse(spark, root).history("mart.social_kpis")) == 1
+
+
+def test_the_update_erasure_and_channel_commands_work_on_one_warehouse(spark, small_data, tmp_path):
+    root, today = str(tmp_path / "warehouse"), ["--as-of", "2025-06-30"]
+    assert main(["attach", root, small_data]) == main(["attach", root, small_data, "--tables", "web_events"]) == 0
+    assert main(["update", root, small_data, *today]) == 0
+
+    def members_and_revenue() -> tuple[int, float]:
+        warehouse = Warehouse(spark, root)
+        total = warehouse.table("mart.monthly_totals").selectExpr("sum(revenue)").first()[0]
+        return warehouse.table("mart.customer_360").count(), total
+
+    members, revenue = members_and_revenue()
+    assert main(["erase", root, *today]) == main(["channel-daily", root, "2025-06-01..2025-06-07"]) == 0
+    members_left, revenue_left = members_and_revenue()
+    assert members_left < members and revenue_left == pytest.approx(revenue)
+    assert Warehouse(spark, root).table("mart.channel_daily").count() == 7

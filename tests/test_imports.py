@@ -133,3 +133,10 @@ def test_the_import_query_describes_the_stored_columns(spark, awkward_data):
     assert described["signup_date"].unreadable_values > 0
     with pytest.raises(ExportError, match="missing from the inbox"):
         jobs.import_export(spark, awkward_data, "no_such_export")
+
+
+def test_a_backlog_loads_new_content_under_a_name_it_has_loaded_before(warehouse, tmp_path):
+    for value in (1, 2, 2):
+        imports.import_backlog(warehouse, [CsvExport(write_csv(tmp_path / "full.csv", "a", str(value)), "things")])
+        assert tuples(warehouse.table("raw.things")) == [(value,)]
+    assert len(warehouse.history("raw.things")) == 2
