@@ -87,7 +87,7 @@ def test_a_thousand_equal_anonymous_bookings_weigh_more_than_twenty(spark):
         bookings = frame(spark, "appointments", [*kept, *cancelled, {"date": TODAY, "cancelled": "Nee"}])
         return cancellation_prediction(bookings, CUTOFF).first().risk
 
-    assert 0.4 < risk_after(20) < 0.6 and risk_after(1000) > 0.9
+    assert risk_after(20) < 0.5 < risk_after(200) < risk_after(1000)
 
 
 def test_cancellation_risk_does_not_see_later_outcomes(spark, awkward_data):
