@@ -32,6 +32,12 @@ OTHER = None
 MAX_CELLS = 500_000
 MAX_SWEEPS = 1000
 TOLERANCE = 1e-9
+# Contradictory targets drive some cells towards 0, where no scaling could bring them back.
+LEAST_SHARE = 1e-100
+# Tempering favours a rare value's tokens at most this many times over those of the heaviest value.
+MAX_BOOST = 10
+# The scarcest cells, up to this share of the mixture, are taken whole instead of limiting its size.
+SCARCE_SHARE = 1e-3
 
 # For each dimension: the exponent that flattens its shares, and how many values get a target of their own.
 TEMPERING = {"source": (0.5, 400), "lang": (0.7, 100), "topic": (0.9, 10)}
@@ -75,17 +81,23 @@ def profile_documents(documents: DataFrame, tokenizer_path: str | None = None) -
     return materialize(profile.toDF("doc_id", "source", "lang", "topic", "n_tokens"), "token-profile")
 
 
-def tempered_targets(profile: DataFrame, tempering: Mapping[str, tuple[float, int]] = TEMPERING) -> Targets:
+def tempered_targets(
+    profile: DataFrame, tempering: Mapping[str, tuple[float, int]] = TEMPERING, max_boost: float = MAX_BOOST
+) -> Targets:
     """Targets in proportion to a power of each value's `n_tokens`; see `TEMPERING`.
 
     An exponent of 1 keeps the shares and 0 makes them equal. The lightest values go into `OTHER` with
-    the sum of their weights.
+    the sum of their weights. Without `max_boost`, a stray value with a few tokens would be owed thousands
+    of times its share, which a sample can only give it by leaving out nearly everything else.
     """
     cells = materialize(profile.groupBy(*tempering).agg(F.sum("n_tokens").alias("n_tokens")), "token-cells")
     targets = {}
     for dimension, (exponent, most_values) in tempering.items():
         tokens = cells.groupBy(F.col(dimension).cast("string").alias("value")).agg(F.sum("n_tokens").alias("tokens"))
-        weights = tokens.where("tokens > 0").select("value", F.pow("tokens", exponent).alias("weight"))
+        tokens = tokens.where("tokens > 0")
+        heaviest = tokens.agg(F.max("tokens")).scalar()
+        boosted = max_boost * (F.col("tokens") / heaviest) * F.pow(heaviest, exponent)
+        weights = tokens.select("value", F.least(F.pow("tokens", exponent), boosted).alias("weight"))
         named = dict(weights.orderBy(F.desc("weight"), "value").limit(most_values).collect())
         if len(named) == most_values:
             rest = weights.where(_named_or_other(F.col("value"), named).isNull())
@@ -94,18 +106,23 @@ def tempered_targets(profile: DataFrame, tempering: Mapping[str, tuple[float, in
     return targets
 
 
-def fit_mixture(profile: DataFrame, targets: Targets, token_budget: float = math.inf) -> Mixture:
+def fit_mixture(
+    profile: DataFrame, targets: Targets, token_budget: float = math.inf, scarce_share: float = SCARCE_SHARE
+) -> Mixture:
     """Rake the `n_tokens` of a table with the dimensions' columns to the targets, which are relative weights.
 
-    The sample is expected to hold `token_budget` tokens, or as many as it can while no probability is
-    over 1. A value without a target, or with weight 0, is left out; a target for a value without
-    tokens is ignored. Where empty cells make the targets contradict each other, the first dimension
-    is met, and a warning gives the `gap`.
+    The sample is expected to hold `token_budget` tokens, or as many as it can before cells with more than
+    `scarce_share` of the mixture run out. Those that do are taken whole, and the others are raked again
+    to make up for them. A value without a target, or with weight 0, is left out; a target for a value
+    without tokens is ignored. Where empty or exhausted cells make the targets contradict each other,
+    the first dimension goes first, and a warning gives the `gap`.
     """
     if not targets or math.prod(len({*weights, OTHER}) for weights in targets.values()) > MAX_CELLS:
         raise ValueError(f"the targets must span from 1 to {MAX_CELLS} cells")
     if not all(0 <= weight < math.inf for weights in targets.values() for weight in weights.values()):
         raise ValueError("target weights must be finite and not negative")
+    if token_budget < 0 or not 0 <= scarce_share < 1:
+        raise ValueError("token_budget must not be negative, and scarce_share must be from 0 to below 1")
 
     totals = profile.groupBy(_cell(targets, {})).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
     present = {
@@ -113,7 +130,7 @@ def fit_mixture(profile: DataFrame, targets: Targets, token_budget: float = math
         for cell, tokens in sorted(totals.collect(), key=repr)
         if all(weights.get(value) for weights, value in zip(targets.values(), cell, strict=True))
     }
-    if not present:
+    if not present or not token_budget:
         return Mixture(targets, {}, 0.0)
 
     margins = []
@@ -122,18 +139,27 @@ def fit_mixture(profile: DataFrame, targets: Targets, token_budget: float = math
         shares = np.array([weights[value] for value in numbers], float)
         margins.append((np.array([numbers[value] for value in values]), shares / shares.sum()))
     tokens = np.array(list(present.values()), float)
-    fitted, gap = _rake(tokens / tokens.sum(), margins)
+    ideal, _ = _rake(tokens / tokens.sum(), margins)
+    size = min(token_budget, _largest_sample(tokens, ideal, scarce_share))
+    fitted, gap = _rake(ideal, margins, ceilings=tokens / size)
     if gap > TOLERANCE:
         log.warning("the targets cannot all be met; a share is off by %.3g", gap)
-    probabilities = np.minimum(fitted / tokens * min(token_budget, 1 / (fitted / tokens).max()), 1)
+    probabilities = fitted / (tokens / size)
     return Mixture(targets, dict(zip(present, probabilities.tolist(), strict=True)), gap)
 
 
-def _rake(cells: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, float]:
+def _largest_sample(tokens: np.ndarray, shares: np.ndarray, scarce_share: float) -> float:
+    """A cell runs out in a sample of its tokens over its share; this is the quantile of those sizes, by share."""
+    return float(np.quantile(tokens / shares, scarce_share, weights=shares, method="inverted_cdf"))
+
+
+def _rake(
+    cells: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], ceilings: np.ndarray | float = math.inf
+) -> tuple[np.ndarray, float]:
     """Each margin is the value that every cell has in one dimension, and the target share of each value."""
     for _ in range(MAX_SWEEPS):
         for value_of, shares in reversed(margins):
-            cells = cells * (shares / np.bincount(value_of, cells))[value_of]
+            cells = np.clip(cells * (shares / np.bincount(value_of, cells))[value_of], LEAST_SHARE, ceilings)
         gap = max(np.abs(np.bincount(value_of, cells) - shares).max() for value_of, shares in margins)
         if gap <= TOLERANCE:
             break

@@ -64,6 +64,35 @@ def test_unnamed_values_are_left_out_and_contradictions_reported(spark, caplog):
         fit_mixture(profile, {"source": {"a": -1}})
 
 
+def test_tempering_bounds_how_much_a_rare_value_gains(spark):
+    rows = [(1, "heavy", "en", "art", 1_000_000), (2, "light", "en", "art", 40_000), (3, "stray", "en", "art", 100)]
+    targets = tempered_targets(literal_rows(spark, rows, PROFILE), {"source": (0.5, 5)})
+    assert targets["source"] == pytest.approx({"heavy": 1000, "light": 200, "stray": 10 * 100 / 1000})
+
+
+@pytest.mark.parametrize("stray", [("stray", "en"), ("web", "xx"), ("stray", "xx")])
+def test_a_stray_row_does_not_shrink_the_sample(spark, profile, stray):
+    def expected_tokens(rows) -> float:
+        drawn = fit_mixture(rows, tempered_targets(rows)).draw(rows)
+        return drawn.selectExpr("sum(n_tokens * probability)").first()[0]
+
+    with_stray = profile.union(literal_rows(spark, [(-1, *stray, "art", 4)], PROFILE))
+    assert expected_tokens(with_stray) == pytest.approx(expected_tokens(profile), rel=1e-3)
+
+
+def test_other_cells_make_up_for_one_that_runs_out(spark):
+    cells = [("a", "en", 10**6), ("a", "fr", 10**5), ("b", "en", 10**5), ("b", "fr", 1)]
+    rows = literal_rows(spark, [(n, source, lang, None, size) for n, (source, lang, size) in enumerate(cells)], PROFILE)
+    targets = {"source": {"a": 0.7, "b": 0.3}, "lang": {"en": 0.7, "fr": 0.3}}
+    strict, lenient = (fit_mixture(rows, targets, scarce_share=share) for share in (0, 1e-3))
+    assert lenient.probabilities["b", "fr"] == 1 and max(lenient.probabilities.values()) <= 1
+    assert lenient.probabilities["a", "en"] > 7 * strict.probabilities["a", "en"]
+    assert strict.gap < 1e-8 and lenient.gap < 1e-4
+    budgeted = fit_mixture(rows, targets, token_budget=200_000)
+    assert budgeted.probabilities["b", "fr"] == 1 and budgeted.gap < 1e-8
+    assert fit_mixture(rows, targets, token_budget=0).sample(rows).isEmpty()
+
+
 def test_topics_go_by_precedence(spark):
     texts = ["MIT License, see https://example.org", "our database", "write to someone@example.org", "prose", None]
     topics = documents(spark, enumerate(texts)).select(keyword_topic("text")).collect()
