@@ -62,10 +62,8 @@ def find_near_duplicates(
         classes = _with_labels(members, components).select("set_digest", "label")
         labelled = signed.join((scratch / "classes").hold(classes), "set_digest", "left")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id"))
-        verdicts = labelled.select(
-            "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-        )
-        return materialize(verdicts, "near-duplicate-verdicts")
+        rows = materialize(labelled.select("doc_id", "n_shingles", component.alias("component_id")), "near-duplicates")
+    return _united_by_id(rows).withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -123,6 +121,17 @@ def _merged(components: DataFrame, of_labels: DataFrame) -> DataFrame:
     return of_labels.union(followed.select("member", F.coalesce("component", "node"))).distinct()
 
 
+def _united_by_id(rows: DataFrame) -> DataFrame:
+    """Where the texts of one id lie in several components, make these one."""
+    spans = rows.groupBy("doc_id").agg(F.expr("min(component_id) < max(component_id) AS torn"))
+    torn = spans.where("torn")
+    if torn.isEmpty():
+        return rows
+    united = connected_components(rows.join(torn, "doc_id", "left_semi").select("doc_id", "component_id"))
+    followed = rows.join(united.toDF("component_id", "united"), "component_id", "left")
+    return followed.selectExpr("doc_id", "n_shingles", "coalesce(united, component_id) AS component_id")
+
+
 def _with_labels(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = rows.join(components.toDF("doc_id", "label"), "doc_id", "left")
     return labelled.withColumn("label", F.coalesce("label", "doc_id"))

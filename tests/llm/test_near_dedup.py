@@ -87,6 +87,13 @@ def test_odd_rows(odd_documents, no_documents):
     assert find_near_duplicates(no_documents).isEmpty()
 
 
+def test_different_texts_under_one_id_are_one_document(spark):
+    first, second, third = (prose(seed, 60) for seed in (1, 2, 3))
+    rows = documents(spark, [(1, first), (5, first), (5, second), (5, ""), (7, second), (8, third), (None, first)])
+    expected = [(1, 1, True), *[(5, 1, False)] * 3, (7, 1, False), (8, 8, True), (None, None, True)]
+    assert_same_rows(find_near_duplicates(rows).drop("n_shingles"), expected)
+
+
 def test_groups_that_span_batches_are_put_together():
     keys = [None, None, 0, 1, 1, 1, 1, 1, 2]
     batches = pa.table({"key": pa.array(keys, pa.int64())}).to_batches(2)
