@@ -131,7 +131,8 @@ def _compare_hits(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add the verdict to rows with a digest. Those that were hit are grouped by text in two steps.
 
     First within a salted bucket, then among the winners of the buckets, so that no task gets all
-    copies of a text. The text of a row that loses the first step is not carried further.
+    copies of a text. The salt takes in the partition that a row comes from, which also spreads copies
+    with an equal or null id. The text of a row that loses the first step is not carried further.
     """
     repeated = broadcast_if_few(materialize(repeated, "repeated-digests"))
     sha256 = F.sha2(F.coalesce("text", F.lit("")), 256)
@@ -139,7 +140,7 @@ def _compare_hits(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     unique = unique.selectExpr("*", "doc_id AS keep_id", "1L AS group_size", "true AS kept")
 
     hit = rows.join(repeated, "digest", "semi")
-    hit = hit.withColumns({"salt": _salt(rows.sparkSession), "no_text": F.isnull("text")})
+    hit = hit.withColumns({"salt": _salt(rows.sparkSession, F.spark_partition_id()), "no_text": F.isnull("text")})
     bucket = Window.partitionBy("digest", "salt", "text").orderBy(F.desc_nulls_last("doc_id"))
     ranked = hit.fillna("", "text").withColumns(
         {"wins": F.row_number().over(bucket) == 1, "copies": F.count("*").over(_whole(bucket)), "text_sha256": sha256}
@@ -152,9 +153,10 @@ def _compare_hits(rows: DataFrame, repeated: DataFrame) -> DataFrame:
         "salt",
         F.first("doc_id").over(_whole(group)).alias("keep_id"),
         F.sum("copies").over(_whole(group)).alias("group_size"),
+        (F.row_number().over(group) == 1).alias("best_bucket"),
     )
     judged = ranked.join(outcomes, ["text_sha256", "salt"]).withColumns(
-        {"kept": F.expr("wins AND doc_id <=> keep_id"), "text": F.expr("if(no_text, NULL, text)")}
+        {"kept": F.expr("wins AND best_bucket"), "text": F.expr("if(no_text, NULL, text)")}
     )
     return unique.union(judged.select(*unique.columns))
 
@@ -167,8 +169,8 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salt(spark: SparkSession) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), _shuffle_partitions(spark))
+def _salt(spark: SparkSession, *besides_id: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id", *besides_id), _shuffle_partitions(spark))
 
 
 def _change_shard(stored: pa.Table, changes: pa.Table) -> pa.Table:

@@ -5,9 +5,10 @@ import duckdb
 import numpy as np
 import pytest
 
-from retail_marts.llm import queries
+from retail_marts.llm import exact_dedup, queries
 from retail_marts.llm.cuckoo import CuckooFilter, may_contain
 from retail_marts.llm.exact_dedup import DigestIndex, drop_exact_duplicates, find_exact_duplicates
+from retail_marts.sources.paths import materialize
 from tests.llm.corpus import ODD_ROWS, documents, sha256
 from tests.support import assert_same_rows, tuples
 
@@ -74,6 +75,15 @@ def test_one_of_several_repeated_rows_stays_as_it_was(spark):
     assert_same_rows(drop_exact_duplicates(rows.select("text", "doc_id")), [(None, 2), ("x", None), ("x ", 3)])
 
 
+@pytest.mark.parametrize("doc_id", ["7L", "bigint(NULL)"])
+def test_a_mass_of_one_row_is_spread_over_buckets_and_kept_once(spark, monkeypatch, doc_id):
+    stored = {}
+    monkeypatch.setattr(exact_dedup, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name)))
+    found = find_exact_duplicates(spark.range(0, 2400, 1, 24).selectExpr(f"{doc_id} AS doc_id", "'same' AS text"))
+    assert_same_rows(found.groupBy("kept", "group_size").count(), [(True, 2400, 1), (False, 2400, 2399)])
+    assert max(size for _, size in stored["copies"].groupBy("salt").count().collect()) <= 800
+
+
 def test_the_query_equals_its_sql(spark, small_data):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{small_data}/documents.parquet'")
