@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from retail_marts.functions.columns import as_doubles, month_of, not_null
 from retail_marts.functions.display import change_direction, change_text
 from retail_marts.functions.frames import run_sql
-from retail_marts.functions.ranking import rank_summary, top_n
+from retail_marts.functions.ranking import number_rows, top_n
 from retail_marts.functions.ratios import percent_change, rounded_ratio, rounded_ratio_sql
 from retail_marts.operators.deals import count_of_uses
+from retail_marts.sources.tables import MOST_PLACES
 
 # Days since the last purchase within which a member is active: on the member page, and in the yearly mart.
 ACTIVE_DAYS = 90
@@ -77,8 +78,8 @@ def member_cities(members: DataFrame) -> DataFrame:
 
 def revenue_by_city(profiles: DataFrame) -> DataFrame:
     """All home cities ranked by the deal revenue in the profiles of `customer_360`."""
-    ranked = rank_summary(_city_revenue(profiles), F.desc("revenue"), F.asc("city"))
-    return ranked.withColumn("position", F.col("position").cast("long"))
+    # With every aggregate in the key, the passes of the numbering need the same sums and share one shuffle.
+    return number_rows(_city_revenue(profiles), "0 - revenue, city, customers")
 
 
 def top_cities(profiles: DataFrame, n: int = 10) -> DataFrame:
@@ -178,12 +179,13 @@ def member_reconciliation(members: DataFrame, deal_uses: DataFrame) -> DataFrame
 
 
 def _city_revenue(profiles: DataFrame) -> DataFrame:
+    """Totals go back to decimals with all the places that an amount can have, so that they add up exactly."""
     return (
         profiles.where(not_null("city"))
         .groupBy("city")
         .agg(
             F.count_if(F.col("uses") > 0).alias("customers"),
-            F.sum(F.col("total_revenue").cast("decimal(28, 2)")).alias("revenue"),
+            F.sum(F.col("total_revenue").cast(f"decimal(30, {MOST_PLACES})")).alias("revenue"),
         )
         .withColumns({"revenue_per_customer": rounded_ratio("revenue", "customers", 2), **as_doubles("revenue")})
     )
