@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,12 +17,14 @@ HAS_CODE = "pricing_code <> ''"
 USES_IN_ROW = "_uses"
 
 
-def summarize_uses(deal_uses: DataFrame, *keys: Column | str) -> DataFrame:
+def summarize_uses(
+    deal_uses: DataFrame, *keys: Column | str, amounts: Sequence[str] = ("revenue", "discount")
+) -> DataFrame:
     """Uses added up by some keys. A report that needs no other column can take this in place of the uses.
 
     That holds for the deal performance and totals, monthly revenue, customer types and member profiles.
     """
-    return deal_uses.groupBy(*keys).agg(F.count("*").alias(USES_IN_ROW), *sums("revenue", "discount"))
+    return deal_uses.groupBy(*keys).agg(F.count("*").alias(USES_IN_ROW), *sums(*amounts))
 
 
 def count_of_uses(deal_uses: DataFrame) -> str:

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import logging
 import re
+import threading
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import starmap, zip_longest
 
 from pyspark.sql import DataFrame
 
 from retail_marts.concurrency import JobPool, run_for_each
 from retail_marts.errors import SPARK_ERRORS, first_line
+from retail_marts.functions.columns import month_of
 from retail_marts.functions.frames import literal_rows, with_row_counts
 from retail_marts.operators import channels, coupons, deals, followers, home, members, retention, social
 from retail_marts.operators.cleaning import conforming_columns
 from retail_marts.periods import Period
 from retail_marts.plans.monthly import MONTHLY_TOTALS, refresh_monthly_totals
+from retail_marts.sources.paths import ScratchFolder, SharedPath
 from retail_marts.sources.tables import SCHEMAS
 from retail_marts.sources.versions import Version, VersionedFolder
 from retail_marts.sources.warehouse import MONTH_FOLDER, TABLE, VIEW, Warehouse
@@ -26,6 +31,8 @@ log = logging.getLogger(__name__)
 
 PLACEHOLDER = re.compile(r"\{(\w+\.\w+)\}")
 
+Summary = Callable[[DataFrame], DataFrame]
+
 
 class MartError(RuntimeError):
     """A mart could not be rebuilt. It and all marts after it are as they were."""
@@ -40,7 +47,8 @@ class Mart:
     """A stored table or a live view, and the warehouse objects it `reads`.
 
     For a table, `build` takes those as DataFrames and returns a DataFrame. For a view, and for a
-    table that is written `in_sql`, it takes them as SQL relations and returns a query.
+    table that is written `in_sql`, it takes them as SQL relations and returns a query. A table may take
+    its first inputs as their `summaries`; marts that name the same summary of an object share one scan of it.
     """
 
     name: str
@@ -49,6 +57,7 @@ class Mart:
     reads: Sequence[str]
     layer: str = "mart"
     in_sql: bool = False
+    summaries: Sequence[Summary] = ()
 
     @classmethod
     def from_sql(cls, name: str, kind: str, query: str) -> Mart:
@@ -70,6 +79,22 @@ def _staged_newsletters_sql(newsletters: str) -> str:
     return f"SELECT {', '.join(SCHEMAS['newsletters'].names)} FROM {newsletters}"
 
 
+def _uses_by_customer(deal_uses: DataFrame) -> DataFrame:
+    return deals.summarize_uses(deal_uses, "customer_id", amounts=["revenue"])
+
+
+def _uses_by_month(deal_uses: DataFrame) -> DataFrame:
+    return deals.summarize_uses(deal_uses, month_of("date").alias("date"), amounts=["revenue"])
+
+
+def _home_cards(by_month: DataFrame, by_customer: DataFrame, newsletters: DataFrame, bookings: DataFrame) -> DataFrame:
+    return home.home_kpi_report(by_month, newsletters, bookings, by_customer)
+
+
+def _member_profiles(by_customer: DataFrame, member_file: DataFrame) -> DataFrame:
+    return members.customer_360(member_file, by_customer)
+
+
 STAGED_NEWSLETTERS = Mart("staged_newsletters", VIEW, _staged_newsletters_sql, ["raw.newsletters"], layer="staging")
 
 
@@ -78,7 +103,7 @@ def standard_marts(as_of: date) -> list[Mart]:
     deal_uses, member_file, posts = "raw.deal_uses", "raw.members", "raw.posts"
     return [
         STAGED_NEWSLETTERS,
-        Mart("customer_360", TABLE, members.customer_360, [member_file, deal_uses]),
+        Mart("customer_360", TABLE, _member_profiles, [deal_uses, member_file], summaries=[_uses_by_customer]),
         Mart("coupon_kpis", TABLE, coupons.coupon_kpis, ["raw.coupons"]),
         Mart("coupon_monthly", TABLE, coupons.coupon_monthly, ["raw.coupons"]),
         Mart("coupon_performance", TABLE, coupons.coupon_performance, ["raw.coupons"]),
@@ -87,8 +112,8 @@ def standard_marts(as_of: date) -> list[Mart]:
         Mart("members_by_city", TABLE, members.members_by_city, [member_file]),
         Mart("member_kpis", VIEW, partial(members.member_kpis_sql, as_of=as_of), [member_file, deal_uses]),
         Mart("revenue_by_city", TABLE, members.revenue_by_city, ["mart.customer_360"]),
-        Mart("customer_types", TABLE, retention.customer_types, [deal_uses]),
-        Mart("revenue_monthly", TABLE, deals.revenue_monthly, [deal_uses]),
+        Mart("customer_types", TABLE, retention.customer_types, [deal_uses], summaries=[_uses_by_customer]),
+        Mart("revenue_monthly", TABLE, deals.revenue_monthly, [deal_uses], summaries=[_uses_by_month]),
         Mart("deal_performance", VIEW, deals.deal_performance_sql, [deal_uses]),
         Mart("revenue_by_segment", VIEW, deals.revenue_by_segment_sql, ["raw.till_sales", "raw.customer_segments"]),
         Mart("social_kpis", TABLE, social.social_kpis, [posts]),
@@ -102,8 +127,9 @@ def standard_marts(as_of: date) -> list[Mart]:
         Mart(
             "home_kpi_report",
             TABLE,
-            home.home_kpi_report,
-            [deal_uses, "staging.staged_newsletters", "raw.appointments"],
+            _home_cards,
+            [deal_uses, deal_uses, "staging.staged_newsletters", "raw.appointments"],
+            summaries=[_uses_by_month, _uses_by_customer],
         ),
     ]
 
@@ -174,11 +200,12 @@ def build_marts(warehouse: Warehouse, marts: Sequence[Mart]) -> None:
     if len(set(waiting)) < len(waiting):
         raise ValueError(f"marts must have different names: {waiting}")
     drafts = {}
-    with JobPool(warehouse.spark) as pool:
+    with ScratchFolder(warehouse.spark, "summaries") as scratch, JobPool(warehouse.spark) as pool:
+        inputs = _MartInputs(warehouse, scratch)
         for mart in marts:
             for table in marts:
                 if table.kind == TABLE and table.full_name not in drafts and set(table.reads).isdisjoint(waiting):
-                    drafts[table.full_name] = pool.submit(_write_draft, warehouse, table)
+                    drafts[table.full_name] = pool.submit(_write_draft, warehouse, table, inputs)
             try:
                 if unbuilt := sorted(set(mart.reads).intersection(waiting)):
                     raise ValueError(f"it is listed before {unbuilt}, which it reads")
@@ -219,6 +246,22 @@ def read_conformed(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.spark.sql(f"SELECT * FROM {_relation(warehouse, name)}").drop(MONTH_FOLDER)
 
 
+class _MartInputs:
+    """What the tables of one build read. The first to ask for a summary stores it, and the others wait for that."""
+
+    def __init__(self, warehouse: Warehouse, scratch: SharedPath):
+        self._warehouse, self._scratch = warehouse, scratch
+        self._locks, self._stored = {}, {}
+
+    def read(self, name: str, summary: Summary | None) -> DataFrame:
+        if summary is None:
+            return read_conformed(self._warehouse, name)
+        with self._locks.setdefault((name, summary), threading.Lock()):
+            if (name, summary) not in self._stored:
+                self._stored[name, summary] = (self._scratch / uuid.uuid4().hex).hold(summary(self.read(name, None)))
+        return self._stored[name, summary]
+
+
 def _relation(warehouse: Warehouse, name: str) -> str:
     """The SQL relation behind `read_conformed`."""
     table, stored = name.removeprefix("raw."), warehouse.table(name).schema
@@ -231,9 +274,9 @@ def _query(warehouse: Warehouse, mart: Mart) -> str:
     return mart.build(*(_relation(warehouse, name) for name in mart.reads))
 
 
-def _write_draft(warehouse: Warehouse, mart: Mart) -> Version:
+def _write_draft(warehouse: Warehouse, mart: Mart, inputs: _MartInputs) -> Version:
     if mart.in_sql:
         rows = warehouse.spark.sql(_query(warehouse, mart))
     else:
-        rows = mart.build(*(read_conformed(warehouse, name) for name in mart.reads))
+        rows = mart.build(*starmap(inputs.read, zip_longest(mart.reads, mart.summaries)))
     return warehouse.write_draft(mart.full_name, rows)

@@ -38,6 +38,14 @@ def test_every_mart_holds_the_rows_of_its_query_also_after_a_second_refresh(spar
     assert_all_match_their_sql(spark, {mart.name: warehouse.table(mart.full_name) for mart in built}, awkward_data)
 
 
+def test_the_deal_marts_share_two_scans_of_the_uses(warehouse, empty_data, monkeypatch):
+    reads, read_conformed = [], marts.read_conformed
+    monkeypatch.setattr(marts, "read_conformed", lambda store, name: reads.append(name) or read_conformed(store, name))
+    deal_marts = [marts.STAGED_NEWSLETTERS, *marts.marts_reading(list(STANDARD.values()), ["raw.deal_uses"])]
+    marts.build_marts(warehouse.attach_raw_tables(empty_data, marts.raw_tables_of(deal_marts)), deal_marts)
+    assert reads.count("raw.deal_uses") == 2
+
+
 def test_the_whole_import_can_be_run_twice(spark, warehouse, tmp_path, empty_data):
     warehouse.attach_raw_tables(empty_data, marts.raw_tables_of(list(STANDARD.values())))
     path = write_csv(tmp_path / "followers.csv", "date;platform;followers", "2-6-2025;kite;9", "1-6-2025;kite;12")
