@@ -36,5 +36,19 @@ def blank_line_pattern(checked: Column, sep: Column) -> Column:
     return _pattern(F.concat(F.lit(r"\A"), F.array_join(fields, "")), sep)
 
 
+def has_unpaired_quote(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def leaves_field_open(line: Column, sep: Column) -> Column:
+    """Whether a line with an unpaired quote ends in the middle of a quoted field."""
+    return F.rlike(line, _pattern(rf'(?:\A|\;)"{INSIDE_QUOTES}\z', sep))
+
+
+def closes_open_field(line: Column, sep: Column) -> Column:
+    """Whether a line with an unpaired quote starts with the rest of a quoted field."""
+    return F.rlike(line, _pattern(rf'\A{INSIDE_QUOTES}"(?:\;|\z)', sep))
+
+
 def _pattern(with_semicolons: Column | str, sep: Column) -> Column:
     return F.replace(F.lit(with_semicolons), F.lit(";"), sep)

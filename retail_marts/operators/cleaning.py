@@ -41,8 +41,8 @@ def parse_date_columns(records: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def coerce_numeric_columns(records: DataFrame) -> DataFrame:
     """Turn the text columns that hold only numbers into numbers. Codes with leading zeros stay text."""
-    profiles = profile_columns(records).collect()
-    return convert_columns(records, {column.column_name: inferred_type(column) for column in profiles})
+    columns, _ = profile_columns(records)
+    return convert_columns(records, {name: inferred_type(column) for name, column in columns.items()})
 
 
 def inferred_type(column: Row) -> DataType:

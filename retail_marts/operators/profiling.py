@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import quoted
 from retail_marts.functions.parsing import PLAIN_DECIMAL, parse_date
+from retail_marts.operators.digests import Digests, combine_splits, hashed_record, split_sums
 from retail_marts.sources.tables import MONEY
 
 
@@ -61,16 +62,22 @@ def profile_cells(cells: DataFrame, *column_key: str, extra: Sequence[Column] =
     )
 
 
-def profile_columns(records: DataFrame, date_columns: Sequence[str] = ()) -> DataFrame:
-    """`profile_cells` for the text columns of one export, by `column_name`, in a single pass.
+def profile_columns(records: DataFrame, date_columns: Sequence[str] = ()) -> tuple[dict[str, Row], Digests]:
+    """The row of `profile_cells` for each text column of an export, and the digests of its records, in one pass.
 
-    The first column also has the `checksum` of all records, in whatever order they come.
+    Each record gets one cell more than it has columns. Those cells are summed per file split, for the
+    digests. The columns come in header order; without records there are none.
     """
     names, position = text_columns(records), F.col("position")
     is_date = position.isin([index for index, name in enumerate(names) if name in date_columns])
-    record_hash = F.xxhash64(*(F.ifnull(quoted(name), F.lit("")) for name in names))
-    hashed = records.select(F.array(*map(quoted, names)), record_hash).toDF("values", "record_hash")
-    cells = hashed.select("record_hash", F.posexplode("values").alias("position", "value"))
-    checksum = F.sum(F.when(position == 0, F.col("record_hash").cast("decimal(20, 0)"))).alias("checksum")
-    profiles = profile_cells(cells.withColumn("is_date", is_date), "position", extra=[checksum])
-    return profiles.select(F.get(F.lit(names), position).alias("column_name"), "*").drop("position")
+    cells = (
+        records.select(F.array(*map(quoted, names), F.lit("")), hashed_record(records, names))
+        .toDF("values", "record")
+        .select("record", F.posexplode("values").alias("position", "value"))
+        .withColumns({"is_date": is_date, "record": F.when(position == len(names), F.col("record"))})
+        .withColumn("split", F.col("record.split"))
+    )
+    rows = profile_cells(cells, "position", "split", extra=[split_sums("record").alias("sums")]).drop("total").collect()
+    rows.sort(key=lambda row: (row.position, row.split))
+    columns = {names[row.position]: row for row in rows if row.split is None}
+    return columns, combine_splits(row.sums for row in rows if row.split is not None)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retail_marts.concurrency import run_for_each
 from retail_marts.functions.columns import not_null
@@ -15,10 +16,10 @@ from retail_marts.functions.frames import literal_rows, stack
 from retail_marts.operators.cleaning import conforming_columns
 from retail_marts.plans.marts import build_marts, marts_reading, read_conformed, standard_marts
 from retail_marts.plans.monthly import MONTHLY_TOTALS, refresh_monthly_totals
-from retail_marts.plans.updates import ADDED_BOOKINGS, MEMBER_CHANGES
+from retail_marts.plans.updates import MEMBER_CHANGES
 from retail_marts.sources.paths import ScratchFolder, SharedPath
-from retail_marts.sources.versions import Version
-from retail_marts.sources.warehouse import Warehouse
+from retail_marts.sources.versions import MARKER, Version
+from retail_marts.sources.warehouse import TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,8 @@ ACTIVITY_COLUMNS = {
 }
 # Where a row describes the customer it goes; elsewhere it stays without its id.
 ROWS_DELETED_FROM = ("raw.members", "raw.customer_segments", MEMBER_CHANGES)
+# The columns that give the customer away in a row that stays: the id, and the export line that the row came from.
+ERASED_COLUMNS = ("customer_id", "line")
 
 
 def lapsed_customers(tables: Mapping[str, DataFrame], before: date) -> DataFrame:
@@ -52,14 +55,16 @@ def lapsed_customers(tables: Mapping[str, DataFrame], before: date) -> DataFrame
 def erase_lapsed_customers(warehouse: Warehouse, as_of: date, days: int = LAPSE_DAYS) -> DataFrame:
     """Erase who has been inactive for more than `days`; report `deleted_rows` and `erased_rows` per `table_name`.
 
-    All tables are written before any is shown, and the report, which holds no ids, names those
-    drafts. So a restart after a stop erases the same customers from the tables that were left. A table
-    without a lapsed id is not rewritten. The marts that read these tables are rebuilt. Older versions
-    in the warehouse still hold the ids until its `superseded_folders` are deleted; a warning names them.
-    Raw export lines that were streamed in or set aside for review are not searched.
+    Besides the six raw tables that date a customer, every other stored table with a `customer_id` is erased
+    from, such as streamed deal lines and what an import set aside. All are written before any is shown,
+    and the report, which holds no ids, names those drafts. So a restart after a stop erases the same
+    customers from the tables that were left. A table without a lapsed id is not rewritten, and one that is
+    still knows its appended batches. The standard marts that read these tables are rebuilt.
+
+    The erasure is complete once `remaining_copies` is empty. Malformed lines have no id and are not searched.
     """
     if not _unpublished_drafts(warehouse):
-        _write_drafts(warehouse, as_of - timedelta(days))
+        _write_drafts(warehouse, as_of, days)
     for name, draft in _unpublished_drafts(warehouse).items():
         warehouse.publish(name, draft)
 
@@ -67,17 +72,30 @@ def erase_lapsed_customers(warehouse: Warehouse, as_of: date, days: int = LAPSE_
     build_marts(warehouse, [m for m in outdated if m.name == "customer_360" or warehouse.exists(m.full_name)])
     if warehouse.exists(MONTHLY_TOTALS):
         refresh_monthly_totals(warehouse)
-    if left := [folder for folder in warehouse.superseded_folders() if SharedPath(warehouse.spark, folder).children()]:
+    if left := remaining_copies(warehouse):
         log.warning("the erasure is complete once these older versions are deleted: %s", left)
     return warehouse.table(ERASURE_REPORT)
 
 
-def _write_drafts(warehouse: Warehouse, before: date) -> None:
-    names = [*ACTIVITY_COLUMNS, *filter(warehouse.exists, (MEMBER_CHANGES, ADDED_BOOKINGS))]
-    drafts = {}
+def remaining_copies(warehouse: Warehouse) -> list[str]:
+    """The folders of replaced tables that may still hold erased ids, for the retention job to delete."""
+    erased_at = _last_erasure(warehouse)["erased_at"]
+
+    def may_hold_erased_ids(folder: SharedPath) -> bool:
+        if not (folder / MARKER).exists():
+            return True
+        version = Version.read(folder)
+        return _has_ids(version) and version.made_at < datetime.fromisoformat(erased_at)
+
+    copies = warehouse.older_copies() if erased_at else []
+    return [folder for folder in copies if may_hold_erased_ids(SharedPath(warehouse.spark, folder))]
+
+
+def _write_drafts(warehouse: Warehouse, as_of: date, days: int) -> None:
+    started, drafts = datetime.now(UTC).isoformat(), {}
     with ScratchFolder(warehouse.spark, "lapsed") as scratch:
         tables = {name: read_conformed(warehouse, name) for name in ACTIVITY_COLUMNS}
-        lapsed = scratch.hold(lapsed_customers(tables, before)).toDF("_lapsed_id")
+        lapsed = scratch.hold(lapsed_customers(tables, as_of - timedelta(days))).toDF("_lapsed_id")
 
         def erase_from(name: str) -> tuple[str, int, int]:
             stored = warehouse.table(name)
@@ -87,23 +105,39 @@ def _write_drafts(warehouse: Warehouse, before: date) -> None:
             marked = stored.join(lapsed, F.expr(customer_id) == F.col("_lapsed_id"), "left")
             stays, deletes = F.isnull("_lapsed_id"), name in ROWS_DELETED_FROM
             if affected := marked.where(~stays).count():
-                anonymous = marked.withColumn("customer_id", F.when(stays, F.col("customer_id")))
-                rows = (marked.where(stays) if deletes else anonymous).drop("_lapsed_id")
-                by_month_of = warehouse.history(name)[0].details.get("by_month_of")
-                draft = warehouse.write_draft(name, rows, by_month_of=by_month_of)
+                erased = {column: F.when(stays, F.col(column)) for column in ERASED_COLUMNS if column in stored.columns}
+                rows = (marked.where(stays) if deletes else marked.withColumns(erased)).drop("_lapsed_id")
+                draft = warehouse.write_correction(name, rows)
                 drafts[name] = {"from": warehouse.batches(name), "folder": str(draft.folder), "details": draft.details}
             return name.removeprefix("raw."), affected * deletes, affected * (not deletes)
 
-        counts = run_for_each(warehouse.spark, erase_from, names)
+        counts = run_for_each(warehouse.spark, erase_from, _tables_to_search(warehouse, as_of))
     report = literal_rows(warehouse.spark, counts, "table_name string, deleted_rows long, erased_rows long")
-    warehouse.replace(ERASURE_REPORT, report.coalesce(1), source=drafts)
+    erased_at = started if drafts else _last_erasure(warehouse)["erased_at"]
+    warehouse.replace(ERASURE_REPORT, report.coalesce(1), source={"drafts": drafts, "erased_at": erased_at})
+
+
+def _tables_to_search(warehouse: Warehouse, as_of: date) -> list[str]:
+    rebuilt = {mart.full_name for mart in standard_marts(as_of)}
+    stored = (name for layer in warehouse.layers() for name in warehouse.names(layer, TABLE) if name not in rebuilt)
+    return sorted({*ACTIVITY_COLUMNS, *(name for name in stored if _has_ids(warehouse.current_version(name)))})
+
+
+def _has_ids(version: Version) -> bool:
+    return "customer_id" in StructType.fromDDL(version.details["columns"]).names
+
+
+def _last_erasure(warehouse: Warehouse) -> dict:
+    """Its `drafts`, and as `erased_at` the start of the last one that found anybody."""
+    if not warehouse.exists(ERASURE_REPORT):
+        return {"drafts": {}, "erased_at": None}
+    return warehouse.current_version(ERASURE_REPORT).source
 
 
 def _unpublished_drafts(warehouse: Warehouse) -> dict[str, Version]:
     """The drafts of the last erasure whose tables are still as it found them."""
-    drafts = warehouse.history(ERASURE_REPORT)[0].details["source"] if warehouse.exists(ERASURE_REPORT) else {}
     return {
         name: Version(SharedPath(warehouse.spark, draft["folder"]), draft["details"])
-        for name, draft in drafts.items()
+        for name, draft in _last_erasure(warehouse)["drafts"].items()
         if draft["from"] == warehouse.batches(name)
     }

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from retail_marts.concurrency import run_for_each
@@ -19,13 +21,15 @@ from retail_marts.functions.frames import literal_rows
 from retail_marts.functions.parsing import without_zero_fraction
 from retail_marts.functions.ranking import number_rows
 from retail_marts.operators import cleaning, export_audits
+from retail_marts.operators.digests import Digests, checksum_of, record_hash
 from retail_marts.operators.profiling import profile_columns, text_columns
+from retail_marts.plans.ledger import Entry, Ledger
 from retail_marts.plans.marts import Mart, mart_health_check, refresh_marts
-from retail_marts.sources.csv_export import FILE_ORDER, CsvExport, ExportError, read_export
+from retail_marts.sources.csv_export import FILE_ORDER, REPLACE, CsvExport, ExportError, read_export
 from retail_marts.sources.paths import ScratchFolder
 from retail_marts.sources.tables import DATE, LOAD_POSITION_COLUMNS, SCHEMAS, TEXT, WHOLE
 from retail_marts.sources.versions import Version
-from retail_marts.sources.warehouse import Warehouse
+from retail_marts.sources.warehouse import Warehouse, arranged_by_month
 
 log = logging.getLogger(__name__)
 
@@ -39,24 +43,21 @@ STORED_BY_MONTH = {"deal_uses": "date"}
 class ProfiledExport:
     """The cleaned text records of an export, with the row of `profile_cells` for each column in header order."""
 
-    name: str
+    export: CsvExport
     records: DataFrame
     columns: dict[str, Row]
+    digests: Digests
 
     @property
-    def record_count(self) -> int:
-        return next(iter(self.columns.values())).cells
+    def name(self) -> str:
+        return self.export.name
 
     @property
-    def identity(self) -> str:
-        """A digest of the name, the header and the records. New content under an old name is another export."""
-        content = [(name, column.cells, column.checksum) for name, column in self.columns.items()]
-        return hashlib.sha256(f"{self.name} {content}".encode()).hexdigest()[:32]
+    def record_count(self) -> int:
+        return next((column.cells for column in self.columns.values()), 0)
 
-    @property
-    def source(self) -> str:
-        """How the version of a table that this export made says so."""
-        return f"{self.name}#{self.identity}"
+    def entry(self) -> Entry:
+        return _ledger_entry(self.export, list(self.columns), self.record_count, self.digests)
 
     def unreadable_values(self, types: Mapping[str, DataType]) -> dict[str, int]:
         """Per column that has any, the values that do not read as its type."""
@@ -68,9 +69,7 @@ class ProfiledExport:
         return {name: count for name, count in counts.items() if count}
 
     def warn_of_unreadable_values(self, types: Mapping[str, DataType]) -> None:
-        for name, count in self.unreadable_values(types).items():
-            wanted = types[name].simpleString()
-            log.warning("%s: %d value(s) of '%s' do not read as %s and become null", self.name, count, name, wanted)
+        _warn_of_unreadable_values(self.export, types, self.unreadable_values(types))
 
 
 @dataclass(frozen=True)
@@ -93,24 +92,40 @@ class ImportReport:
         return literal_rows(spark, rows, schema)
 
 
-def profile_export(spark: SparkSession, export: CsvExport, *, allow_empty: bool = False) -> ProfiledExport:
-    """Read and clean an export and profile it in one pass. Raises `ExportError` if there is nothing to load."""
+def read_records(spark: SparkSession, export: CsvExport) -> DataFrame:
+    """The records of an export as text, without unnamed columns and blank lines."""
     records = read_export(spark, export).transform(cleaning.drop_unnamed_columns).transform(cleaning.drop_blank_records)
     names = text_columns(records)
     if not names:
         raise ExportError(f"export '{export.name}' has no named columns")
     if export.table == "deal_uses" and "customer_id" in names:
         records = records.withColumn("customer_id", without_zero_fraction("customer_id"))
-    try:
-        profiles = profile_columns(records, export.date_columns).drop("total").collect()
-    except SPARK_ERRORS as error:
-        if "FAILED_READ_FILE" not in first_line(error):
-            raise
-        raise ExportError(f"export '{export.name}' is unreadable: {first_line(error)}") from error
-    if not profiles and not allow_empty:
-        raise ExportError(f"export '{export.name}' has no records")
-    by_name = {profile.column_name: profile for profile in profiles}
-    return ProfiledExport(export.name, records, {name: by_name[name] for name in names if profiles})
+    return records
+
+
+def profile_export(spark: SparkSession, export: CsvExport, *, allow_empty: bool = False) -> ProfiledExport:
+    """Read and clean an export and profile it in one pass. Raises `ExportError` if there is nothing to load."""
+    return _profile_records(export, read_records(spark, export), allow_empty=allow_empty)
+
+
+def profile_exports(spark: SparkSession, exports: Sequence[CsvExport]) -> list[ProfiledExport | ExportError]:
+    """The profile of each export, or why it has none. They are read side by side."""
+
+    def profile(export: CsvExport) -> ProfiledExport | ExportError:
+        try:
+            return profile_export(spark, export)
+        except ExportError as error:
+            return error
+
+    return run_for_each(spark, profile, exports)
+
+
+def by_table(exports: Sequence[CsvExport]) -> list[list[CsvExport]]:
+    """The exports of each table, in the order given."""
+    per_table = defaultdict(list)
+    for export in exports:
+        per_table[export.table].append(export)
+    return list(per_table.values())
 
 
 def import_export(
@@ -120,39 +135,33 @@ def import_export(
 
     Date columns become dates, columns of nothing but numbers become numbers, and the rest stays
     text, as do codes with leading zeros. `types` overrides this; values that do not fit become null.
+    Where that leaves nothing to infer and the records need no numbering, the CSV is parsed only once.
+    The export is loaded whatever came before it, and is noted in the table's ledger.
     """
-    return _import_profiled(warehouse, export, profile_export(warehouse.spark, export), schema, types or {})
+    export, ledger = replace(export, load_mode=REPLACE), Ledger(warehouse, f"{schema}.{export.table}")
+    records, known = read_records(warehouse.spark, export), dict.fromkeys(export.date_columns, DATE) | dict(types or {})
+    if export.table in LOAD_POSITION_COLUMNS or not known.keys() >= set(text_columns(records)):
+        return import_profiled(ledger, _profile_records(export, records), types)
+    return _import_in_one_pass(ledger, export, records, {name: known[name] for name in text_columns(records)})
 
 
-def _import_profiled(
-    warehouse: Warehouse, export: CsvExport, profiled: ProfiledExport, schema: str, given: Mapping[str, DataType]
+def import_profiled(
+    ledger: Ledger, profiled: ProfiledExport, types: Mapping[str, DataType] | None = None
 ) -> ImportReport:
-    table = f"{schema}.{export.table}"
+    """`import_export` for an export that has been profiled, into the table of a ledger."""
+    warehouse, export, given = ledger.warehouse, profiled.export, types or {}
     types = {
         name: given.get(name) or cleaning.keeping_all_places(export.table, name, cleaning.inferred_type(column), column)
         for name, column in profiled.columns.items()
     }
-    report = ImportReport(
-        table=table,
-        records=profiled.record_count,
-        column_types={name: data_type.simpleString() for name, data_type in types.items()},
-        unreadable_values=profiled.unreadable_values(types),
-        absent_date_columns=[name for name in export.date_columns if name not in types],
-    )
-    profiled.warn_of_unreadable_values(types)
-    for name in report.absent_date_columns:
-        log.warning("%s: there is no date column '%s'", export.name, name)
-
     rows = cleaning.convert_columns(profiled.records, types)
     position_column = LOAD_POSITION_COLUMNS.get(export.table)
     with ScratchFolder(warehouse.spark, "import") as scratch:
         if position_column and position_column not in types:
             rows = with_load_position(rows, position_column, scratch)
-        month_column = STORED_BY_MONTH.get(export.table)
-        by_month_of = month_column if types.get(month_column) == DATE else None
-        warehouse.replace(table, rows.drop(FILE_ORDER), by_month_of=by_month_of, source=profiled.source)
-    log.info("%s now has %d records in %d columns: %s", table, report.records, len(types), report.column_types)
-    return report
+        draft = warehouse.write_draft(ledger.table, rows.drop(FILE_ORDER), by_month_of=_month_column(export, types))
+    _publish(ledger, profiled.entry(), draft)
+    return _report(ledger.table, export, profiled.record_count, types, profiled.unreadable_values(types))
 
 
 def import_and_refresh(
@@ -183,13 +192,15 @@ def fixed_types(table: str) -> dict[str, DataType]:
 def import_backlog(warehouse: Warehouse, backlog: Sequence[CsvExport]) -> DataFrame:
     """Import full exports in the order given, and report each attempt with the state of its table after it.
 
-    An export without records is refused and the work goes on. Different tables do not wait for each
-    other. A restart skips what an earlier run has loaded and gives the same report.
+    An export without records is 'refused' and the work goes on. Different tables do not wait for each
+    other. If a table came from one of these exports, all up to that one are skipped: a restart gives the
+    same report, and ends on the last export whether or not old versions have been removed. A skipped export
+    that was never loaded is 'outdated', and so is one received before the table's newest full export.
+    Tables that this run both stored and replaced are deleted.
     """
-    per_table = defaultdict(list)
-    for export in backlog:
-        per_table[export.table].append(export)
-    attempts = run_for_each(warehouse.spark, lambda exports: _import_in_turn(warehouse, exports), per_table.values())
+    per_table = by_table([replace(export, load_mode=REPLACE) for export in backlog])
+    with warehouse.dropping_interim_versions():
+        attempts = run_for_each(warehouse.spark, lambda exports: _import_in_turn(warehouse, exports), per_table)
     return literal_rows(
         warehouse.spark,
         [attempt for of_one_table in attempts for attempt in of_one_table],
@@ -211,36 +222,108 @@ def with_load_position(rows: DataFrame, name: str, scratch: ScratchFolder, after
     return number_rows(stored, FILE_ORDER).selectExpr(f"position + {after} AS {name}", "record.*")
 
 
+def _profile_records(export: CsvExport, records: DataFrame, *, allow_empty: bool = False) -> ProfiledExport:
+    with _refusing_unreadable_files(export):
+        columns, digests = profile_columns(records, export.date_columns)
+    if not columns and not allow_empty:
+        raise ExportError(f"export '{export.name}' has no records")
+    return ProfiledExport(export, records, columns, digests)
+
+
+def _import_in_one_pass(
+    ledger: Ledger, export: CsvExport, records: DataFrame, types: Mapping[str, DataType]
+) -> ImportReport:
+    """The write itself takes the counts and the checksum. It does so in its last stage, where a retry counts once."""
+    names, month_column, observation = list(types), _month_column(export, types), Observation()
+    filled = F.array(*(F.isnotnull(quoted(name)) for name in names))
+    marked = records.select(*map(quoted, names), filled.alias("_filled"), record_hash(names).alias("_hash"))
+    rows = cleaning.convert_columns(marked, types)
+    rows = arranged_by_month(rows, month_column) if month_column else rows
+    failures = (f"count_if(_filled[{at}] AND {quoted(name)} IS NULL) AS `{at}`" for at, name in enumerate(names))
+    rows = rows.observe(observation, F.count("*").alias("records"), checksum_of("_hash"), *map(F.expr, failures))
+    with _refusing_unreadable_files(export):
+        draft = ledger.warehouse.write_draft(ledger.table, rows.drop("_filled", "_hash"), by_month_of=month_column)
+
+    counted = observation.get
+    if not counted["records"]:
+        draft.folder.discard()
+        raise ExportError(f"export '{export.name}' has no records")
+    _publish(ledger, _ledger_entry(export, names, counted["records"], Digests(int(counted["checksum"]), None)), draft)
+    unreadable = {name: counted[str(at)] for at, name in enumerate(names) if counted[str(at)]}
+    return _report(ledger.table, export, counted["records"], types, unreadable)
+
+
+@contextmanager
+def _refusing_unreadable_files(export: CsvExport) -> Iterator[None]:
+    try:
+        yield
+    except SPARK_ERRORS as error:
+        if "FAILED_READ_FILE" not in first_line(error):
+            raise
+        raise ExportError(f"export '{export.name}' is unreadable: {first_line(error)}") from error
+
+
+def _month_column(export: CsvExport, types: Mapping[str, DataType]) -> str | None:
+    column = STORED_BY_MONTH.get(export.table)
+    return column if types.get(column) == DATE else None
+
+
+def _ledger_entry(export: CsvExport, header: list[str], records: int, digests: Digests) -> Entry:
+    content = hashlib.sha256(f"{header} {records} {digests.checksum}".encode()).hexdigest()[:32]
+    received = export.received and export.received.isoformat()
+    return Entry(export.name, export.load_mode, received, content, digests.order, records)
+
+
+def _publish(ledger: Ledger, entry: Entry, draft: Version) -> None:
+    with ledger.recording(entry) as receipt:
+        details = draft.details | {"source": f"{entry.export_name}#{receipt}"}
+        ledger.warehouse.publish(ledger.table, replace(draft, details=details))
+
+
+def _report(
+    table: str, export: CsvExport, records: int, types: Mapping[str, DataType], unreadable: dict[str, int]
+) -> ImportReport:
+    column_types = {name: data_type.simpleString() for name, data_type in types.items()}
+    absent_date_columns = [name for name in export.date_columns if name not in types]
+    _warn_of_unreadable_values(export, types, unreadable)
+    for name in absent_date_columns:
+        log.warning("%s: there is no date column '%s'", export.name, name)
+    log.info("%s now has %d records in %d columns: %s", table, records, len(types), column_types)
+    return ImportReport(table, records, column_types, unreadable, absent_date_columns)
+
+
+def _warn_of_unreadable_values(export: CsvExport, types: Mapping[str, DataType], counts: Mapping[str, int]) -> None:
+    for name, count in counts.items():
+        wanted = types[name].simpleString()
+        log.warning("%s: %d value(s) of '%s' do not read as %s and become null", export.name, count, name, wanted)
+
+
 def _import_in_turn(warehouse: Warehouse, exports: Sequence[CsvExport]) -> list[tuple]:
     """The rows of `import_backlog` for the exports of one table."""
     table = exports[0].table
-    history = warehouse.history(f"raw.{table}")
-    loaded = {version.details.get("source") for version in history}
-    profiled = run_for_each(warehouse.spark, lambda export: _profile_or_refuse(warehouse.spark, export), exports)
-    in_backlog = {export.source for export in profiled if export}
-
-    def size_of(version: Version) -> tuple[int, int]:
-        stored = warehouse.read_version(version)
-        return stored.count(), sum(name != LOAD_POSITION_COLUMNS.get(table) for name in stored.columns)
-
-    from_before = (version for version in history if version.details.get("source") not in in_backlog)
-    rows, columns = next(map(size_of, from_before), (None, None))
-    attempts = []
-    for export, profile in zip(exports, profiled, strict=True):
-        if profile is None:
-            attempts.append((export.name, table, "refused", 0, rows, columns))
-            continue
-        if profile.source not in loaded:
-            _import_profiled(warehouse, export, profile, "raw", {})
-            loaded.add(profile.source)
-        rows, columns = profile.record_count, len(profile.columns)
-        attempts.append((export.name, table, "loaded", rows, rows, columns))
+    ledger, profiles = Ledger(warehouse, f"raw.{table}"), profile_exports(warehouse.spark, exports)
+    entries = [isinstance(profile, ProfiledExport) and ledger.find(profile.entry()) for profile in profiles]
+    origin = ledger.last_full_export()
+    done = max((number + 1 for number, entry in enumerate(entries) if entry and entry == origin), default=0)
+
+    def size_of(versions: Iterable[Version]) -> tuple[int | None, int | None]:
+        for stored in map(warehouse.read_version, versions):
+            return stored.count(), sum(name != LOAD_POSITION_COLUMNS.get(table) for name in stored.columns)
+        return None, None
+
+    receipts = tuple(entry.receipt for entry in entries[:done] if entry)
+    from_before = [old for old in warehouse.history(ledger.table) if not str(old.source).endswith(receipts)]
+    attempts, size = [], None
+    for number, (export, profile, entry) in enumerate(zip(exports, profiles, entries, strict=True)):
+        if isinstance(profile, ExportError):
+            log.warning("refused: %s", profile)
+            status, records, size = "refused", 0, size or size_of(from_before)
+        elif (not entry) if number < done else ledger.has_later(profile.entry(), [REPLACE]):
+            log.warning("%s is not loaded, since %s comes from a later export", export.name, ledger.table)
+            status, records, size = "outdated", profile.record_count, size_of(warehouse.history(ledger.table))
+        else:
+            if number >= done:
+                import_profiled(ledger, profile)
+            status, records, size = "loaded", profile.record_count, (profile.record_count, len(profile.columns))
+        attempts.append((export.name, table, status, records, *size))
     return attempts
-
-
-def _profile_or_refuse(spark: SparkSession, export: CsvExport) -> ProfiledExport | None:
-    try:
-        return profile_export(spark, export)
-    except ExportError as error:
-        log.warning("refused: %s", error)
-        return None

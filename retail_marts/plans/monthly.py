@@ -48,7 +48,7 @@ def _state(batches: Iterable[str]) -> str:
 
 def _has_seen(warehouse: Warehouse, state: str) -> bool:
     return warehouse.exists(MONTHLY_TOTALS) and (
-        warehouse.history(REVISIONS)[0].details["source"] == state or warehouse.has_batch(REVISIONS, state)
+        warehouse.current_version(REVISIONS).source == state or warehouse.has_batch(REVISIONS, state)
     )
 
 

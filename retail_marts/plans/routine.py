@@ -2,27 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
-import logging
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from retail_marts.concurrency import run_for_each
-from retail_marts.functions.frames import literal_rows
-from retail_marts.plans import imports, updates
+from retail_marts.plans.intake import apply_exports
 from retail_marts.plans.marts import Mart, mart_health_check, refresh_marts
-from retail_marts.sources.csv_export import CsvExport, ExportError
-from retail_marts.sources.tables import TEXT, columns
+from retail_marts.sources.csv_export import APPEND, MERGE, REPLACE, CsvExport
 from retail_marts.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-JOURNAL = "review.applied_updates"
-JOURNAL_COLUMNS = columns(stage=TEXT, export_name=TEXT, target_table=TEXT)
-
 
 @dataclass(frozen=True)
 class Updates:
@@ -43,47 +33,17 @@ def update_and_refresh(
     """Apply the merges, the late deals and the backlog, and return each stage's `mart_health_check`.
 
     After each stage the marts are brought up to date, which stops with a `MartError` at the first that
-    fails, and then `after_stage` is called. An unreadable export is refused and changes nothing. A
-    finished stage is noted in `JOURNAL` by the content of its exports. So a restart does not apply it
-    again, not even where a later stage has since replaced its table, but does refresh what is stale.
+    fails, and then `after_stage` is called. An unreadable export is refused and changes nothing. Each
+    export is noted in its table's ledger. So neither a restart nor a later run with more exports applies it
+    again, even if its table has since been replaced, but either refreshes what is stale. The backlog comes
+    last here and yields only to newer full exports; `intake.process_inbox` goes by the day received instead.
     """
-    warehouse.create_if_missing(JOURNAL, JOURNAL_COLUMNS)
+    stages = {"merges": (MERGE, pending.merges), "late_deals": (APPEND, pending.late_deals)}
+    stages["backlog"] = REPLACE, pending.backlog
     findings = {}
-    for stage, exports, apply in _stages(pending):
-        entry = _journal_entry(warehouse, stage, exports)
-        if not warehouse.has_batch(JOURNAL, entry):
-            apply(warehouse, exports)
-            applied = [(stage, export.name, export.table) for export in exports]
-            warehouse.append(JOURNAL, literal_rows(warehouse.spark, applied, JOURNAL_COLUMNS), entry)
+    for stage, (load_mode, exports) in stages.items():
+        apply_exports(warehouse, [replace(export, load_mode=load_mode) for export in exports], outdated_by=[REPLACE])
         refresh_marts(warehouse, as_of, extra_marts, only_stale=True)
         findings[stage] = mart_health_check(warehouse)
         after_stage(stage)
     return findings
-
-
-def _stages(pending: Updates) -> Iterator[tuple[str, Sequence[CsvExport], Callable]]:
-    yield "merges", pending.merges, _one_by_one(updates.merge_export)
-    yield "late_deals", pending.late_deals, _one_by_one(updates.add_late_uses)
-    yield "backlog", pending.backlog, imports.import_backlog
-
-
-def _one_by_one(update: Callable[[Warehouse, CsvExport], object]) -> Callable:
-    def apply(warehouse: Warehouse, exports: Sequence[CsvExport]) -> None:
-        for export in exports:
-            try:
-                update(warehouse, export)
-            except ExportError as error:
-                log.warning("refused: %s", error)
-
-    return apply
-
-
-def _journal_entry(warehouse: Warehouse, stage: str, exports: Sequence[CsvExport]) -> str:
-    def identity(export: CsvExport) -> str:
-        try:
-            return imports.profile_export(warehouse.spark, export).identity
-        except ExportError:
-            return "refused"
-
-    identities = run_for_each(warehouse.spark, identity, exports)
-    return hashlib.sha256(" ".join([stage, *identities]).encode()).hexdigest()[:32]

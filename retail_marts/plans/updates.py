@@ -1,12 +1,11 @@
 """Routine updates: an export is appended to, or merged into, a raw table that keeps its columns.
 
-Each job can be run again after a stop without applying anything twice.
+Each job notes its export in the table's ledger, and can be run again after a stop without adding anything twice.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -20,10 +19,11 @@ from retail_marts.functions.columns import is_among, month_of, quoted
 from retail_marts.functions.parsing import parse
 from retail_marts.operators import merging
 from retail_marts.operators.cleaning import as_table_rows, keeping_all_places
-from retail_marts.plans.imports import ProfiledExport, profile_export, with_load_position
+from retail_marts.plans.imports import ProfiledExport, profile_export, profile_exports, with_load_position
+from retail_marts.plans.ledger import Ledger
 from retail_marts.plans.marts import Mart, refresh_marts
-from retail_marts.plans.monthly import MONTHLY_TOTALS, refresh_months
-from retail_marts.sources.csv_export import FILE_ORDER, CsvExport, ExportError
+from retail_marts.plans.monthly import DEAL_USES, MONTHLY_TOTALS, refresh_months
+from retail_marts.sources.csv_export import APPEND, FILE_ORDER, MERGE, CsvExport, ExportError
 from retail_marts.sources.paths import ScratchFolder
 from retail_marts.sources.tables import DATE, LOAD_POSITION_COLUMNS, WHOLE, columns
 from retail_marts.sources.warehouse import SchemaMismatchError, Warehouse
@@ -48,27 +48,64 @@ class AppendResult:
 def append_export(warehouse: Warehouse, export: CsvExport) -> AppendResult:
     """Append all records of an export, or none if its column names, their order or any value's type is off.
 
-    An export is appended once; other records under the same name are a new one. Amounts keep all
-    their places. Posts and follower counts come without their id and are numbered on from the
-    table's highest, and a bad date in those becomes null.
+    An export is appended once, even if its table has been replaced or erased from since. Other records
+    under the same name are a new export; see `refuse_mere_reordering` for the same ones in another order.
+    Amounts keep all their places. Posts and follower counts come without their id and are numbered on
+    from the table's highest, and a bad date in those becomes null.
     """
     return append_exports(warehouse, [export])[0]
 
 
 def append_exports(warehouse: Warehouse, exports: Sequence[CsvExport]) -> list[AppendResult]:
-    """`append_export` for several. They are checked side by side, and each table gets its own in the order given."""
-    checked = run_for_each(warehouse.spark, lambda export: _check_batch(warehouse, export), exports)
+    """`append_export` for several. They are read side by side, and each table gets its own in the order given."""
+    profiles = profile_exports(warehouse.spark, [_for_its_table(warehouse, export, APPEND) for export in exports])
     results = {}
 
+    def append_or_refuse(ledger: Ledger, name: str, profile: ProfiledExport | ExportError) -> AppendResult:
+        try:
+            if isinstance(profile, ExportError):
+                raise profile
+            return append_if_fitting(ledger, profile)
+        except (ExportError, SchemaMismatchError) as error:
+            log.warning("refused to append %s to %s: %s", name, ledger.table, error)
+            return AppendResult(name, "refused", str(error))
+
     def append_in_turn(table: str) -> None:
-        for number, (export, outcome) in enumerate(zip(exports, checked, strict=True)):
+        ledger = Ledger(warehouse, f"raw.{table}")
+        for number, (export, profile) in enumerate(zip(exports, profiles, strict=True)):
             if export.table == table:
-                results[number] = outcome if isinstance(outcome, AppendResult) else _append(warehouse, table, outcome)
+                results[number] = append_or_refuse(ledger, export.name, profile)
 
     run_for_each(warehouse.spark, append_in_turn, {export.table for export in exports})
     return [results[number] for number in range(len(exports))]
 
 
+def append_if_fitting(ledger: Ledger, profiled: ProfiledExport) -> AppendResult:
+    """`append_export` for a profiled export. A refusal is raised as `SchemaMismatchError` or `ExportError`."""
+    if not ledger.find(profiled.entry()):
+        table, position = ledger.warehouse.table(ledger.table), LOAD_POSITION_COLUMNS.get(profiled.export.table)
+        expected = [name for name in table.columns if name != position]
+        if list(profiled.columns) != expected:
+            raise SchemaMismatchError(f"its columns are {list(profiled.columns)}, not {expected}")
+        types = _widened(table, profiled)
+        strict = {name: data_type for name, data_type in types.items() if not (position and data_type == DATE)}
+        if unreadable := profiled.unreadable_values(strict):
+            raise SchemaMismatchError(f"it has values of the wrong type: {unreadable}")
+    return _append(ledger, profiled)
+
+
+def refuse_mere_reordering(ledger: Ledger, profiled: ProfiledExport) -> None:
+    """Raise `ExportError` for the records of an applied export in another order, unless their order has a meaning.
+
+    It has one where records are numbered as they come, and in a member merge, where the last record of an
+    id wins; there the export is a new one. Anywhere else it could only double rows or undo later changes.
+    """
+    export, entry = profiled.export, profiled.entry()
+    order_matters = export.table in LOAD_POSITION_COLUMNS or (export.table, export.load_mode) == ("members", MERGE)
+    if not order_matters and ledger.find(entry, in_any_order=True) and not ledger.find(entry):
+        raise ExportError(f"export '{export.name}' has been applied before, with the same records in another order")
+
+
 def append_and_rebuild(
     warehouse: Warehouse, batches: Sequence[CsvExport], as_of: date, extra_marts: Sequence[Mart] = ()
 ) -> list[AppendResult]:
@@ -78,12 +115,15 @@ def append_and_rebuild(
     return results
 
 
-def merge_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
+def merge_profiled(ledger: Ledger, profiled: ProfiledExport) -> None:
     """Merge an export of members or of appointments, each in its own way."""
-    merges = {"members": merge_member_export, "appointments": merge_appointment_export}
-    if export.table not in merges:
-        raise ExportError(f"export '{export.name}' is for {export.table}; only {list(merges)} can be merged")
-    return merges[export.table](warehouse, export)
+    merges, table = {"members": _merge_members, "appointments": _merge_appointments}, profiled.export.table
+    if table not in merges:
+        raise ExportError(f"export '{profiled.name}' is for {table}; only {list(merges)} can be merged")
+    stored = ledger.warehouse.table(ledger.table)
+    profiled.warn_of_unreadable_values(_types(stored))
+    with ledger.recording(profiled.entry()) as receipt:
+        merges[table](ledger.warehouse, stored, profiled, receipt)
 
 
 def merge_member_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
@@ -93,21 +133,10 @@ def merge_member_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
     all other rows are 'kept'. Records without a whole-number id go to `REJECTED_MEMBERS`, and the
     records that were applied to `MEMBER_CHANGES`.
     """
-    name, key = f"raw.{export.table}", "customer_id"
-    members = warehouse.table(name)
-    records = _lenient_profile(members, export).records
-    if key not in records.columns:
-        raise ExportError(f"export '{export.name}' has no column '{key}' to merge on")
-    rejected = records.where(parse(key, WHOLE).isNull()).drop(FILE_ORDER)
-    changes = merging.keyed_changes(members, as_table_rows(records, members.schema, [FILE_ORDER]), key, FILE_ORDER)
-    for_review = {REJECTED_MEMBERS: rejected, MEMBER_CHANGES: changes}
-    run_for_each(warehouse.spark, lambda table: warehouse.replace(table, for_review[table]), for_review)
-    if rejections := warehouse.table(REJECTED_MEMBERS).count():
-        log.warning("%s: rejected %d records without a valid id; see %s", export.name, rejections, REJECTED_MEMBERS)
-
-    changes = warehouse.table(MEMBER_CHANGES)
-    warehouse.replace(name, merging.apply_changes(members, changes, key))
-    return warehouse.table(name).join(changes.select(key, "action"), key, "left").fillna({"action": "kept"})
+    ledger = Ledger(warehouse, f"raw.{export.table}")
+    merge_profiled(ledger, _lenient_profile(warehouse, export, MERGE))
+    actions = warehouse.table(MEMBER_CHANGES).select("customer_id", "action")
+    return warehouse.table(ledger.table).join(actions, "customer_id", "left").fillna({"action": "kept"})
 
 
 def merge_appointment_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
@@ -116,66 +145,72 @@ def merge_appointment_export(warehouse: Warehouse, export: CsvExport) -> DataFra
     Equal rows can be different bookings, so each row ends up as often as the table or the export
     has it, whichever is more. What this run added is kept in `ADDED_BOOKINGS`.
     """
-    name = f"raw.{export.table}"
-    stored = warehouse.table(name)
-    records = as_table_rows(_lenient_profile(stored, export).records, stored.schema)
-    warehouse.replace(ADDED_BOOKINGS, merging.missing_copies(stored, records))
-    additions = warehouse.table(ADDED_BOOKINGS)
-    if not additions.isEmpty():
-        # The comparison already keeps a rerun from adding anything, and a grown export may come under its old name.
-        warehouse.append(name, merging.repeat_rows(additions, "added"), f"merge-{uuid.uuid4().hex}")
-    return merging.count_copies(warehouse.table(name), additions)
+    ledger = Ledger(warehouse, f"raw.{export.table}")
+    merge_profiled(ledger, _lenient_profile(warehouse, export, MERGE))
+    return merging.count_copies(warehouse.table(ledger.table), warehouse.table(ADDED_BOOKINGS))
 
 
 def add_late_uses(warehouse: Warehouse, export: CsvExport) -> DataFrame:
     """Append deal uses once, bad values as nulls, and return `MONTHLY_TOTALS` with their months `refreshed`."""
-    raw = "raw.deal_uses"
-    batch = _append(warehouse, "deal_uses", _lenient_profile(warehouse.table(raw), export)).batch
-    months = [row.month for row in warehouse.read_batch(raw, batch).select(month_of("date")).distinct().collect()]
-    refresh_months(warehouse, batch, months)
+    months = add_late_profiled(Ledger(warehouse, DEAL_USES), _lenient_profile(warehouse, export, APPEND))
     return warehouse.table(MONTHLY_TOTALS).withColumn("refreshed", is_among(F.col("month"), months))
 
 
-def _check_batch(warehouse: Warehouse, export: CsvExport) -> ProfiledExport | AppendResult:
-    """The profile of an export that fits its table, or else its refusal."""
-    table, position = warehouse.table(f"raw.{export.table}"), LOAD_POSITION_COLUMNS.get(export.table)
-    expected = [name for name in table.columns if name != position]
-    try:
-        profiled = _profile_for(table, export)
-        if list(profiled.columns) != expected:
-            raise SchemaMismatchError(f"its columns are {list(profiled.columns)}, not {expected}")
-        types = _widened(table, export.table, profiled)
-        strict = {name: data_type for name, data_type in types.items() if not (position and data_type == DATE)}
-        if unreadable := profiled.unreadable_values(strict):
-            raise SchemaMismatchError(f"it has values of the wrong type: {unreadable}")
-    except (ExportError, SchemaMismatchError) as error:
-        log.warning("refused to append %s to %s: %s", export.name, export.table, error)
-        return AppendResult(export.name, "refused", str(error))
-    profiled.warn_of_unreadable_values(types)
-    return profiled
+def add_late_profiled(ledger: Ledger, profiled: ProfiledExport) -> list[date | None]:
+    """`add_late_uses` for a profiled export. Returns the months that it has records in."""
+    batch = _append(ledger, profiled).batch
+    days = as_table_rows(profiled.records, columns(date=DATE))
+    months = [row.month for row in days.select(month_of("date")).distinct().collect()]
+    refresh_months(ledger.warehouse, batch, months)
+    return months
 
 
-def _append(warehouse: Warehouse, table: str, profiled: ProfiledExport) -> AppendResult:
-    name, position = f"raw.{table}", LOAD_POSITION_COLUMNS.get(table)
-    if warehouse.has_batch(name, profiled.identity):
+def _merge_members(warehouse: Warehouse, members: DataFrame, profiled: ProfiledExport, receipt: str) -> None:
+    records, key = profiled.records, "customer_id"
+    if key not in records.columns:
+        raise ExportError(f"export '{profiled.name}' has no column '{key}' to merge on")
+    rejected = records.where(parse(key, WHOLE).isNull()).drop(FILE_ORDER)
+    changes = merging.keyed_changes(members, as_table_rows(records, members.schema, [FILE_ORDER]), key, FILE_ORDER)
+    for_review = {REJECTED_MEMBERS: rejected, MEMBER_CHANGES: changes}
+    run_for_each(warehouse.spark, lambda table: warehouse.replace(table, for_review[table]), for_review)
+    if rejections := warehouse.table(REJECTED_MEMBERS).count():
+        log.warning("%s: rejected %d records without a valid id; see %s", profiled.name, rejections, REJECTED_MEMBERS)
+    merged = merging.apply_changes(members, warehouse.table(MEMBER_CHANGES), key)
+    warehouse.replace("raw.members", merged, source=f"{profiled.name}#{receipt}")
+
+
+def _merge_appointments(warehouse: Warehouse, stored: DataFrame, profiled: ProfiledExport, receipt: str) -> None:
+    warehouse.replace(ADDED_BOOKINGS, merging.missing_copies(stored, as_table_rows(profiled.records, stored.schema)))
+    additions = warehouse.table(ADDED_BOOKINGS)
+    if not additions.isEmpty():
+        warehouse.append("raw.appointments", merging.repeat_rows(additions, "added"), receipt)
+
+
+def _append(ledger: Ledger, profiled: ProfiledExport) -> AppendResult:
+    warehouse, name, position = ledger.warehouse, ledger.table, LOAD_POSITION_COLUMNS.get(profiled.export.table)
+    if known := ledger.find(profiled.entry()):
         log.info("%s has been appended to %s before, with the same records, and is skipped", profiled.name, name)
-        return AppendResult(profiled.name, "already_appended", batch=profiled.identity)
+        return AppendResult(profiled.name, "already_appended", batch=known.receipt)
+    refuse_mere_reordering(ledger, profiled)
+
     stored = warehouse.table(name)
-    rows = as_table_rows(profiled.records, columns(**_widened(stored, table, profiled)), [FILE_ORDER])
-    with ScratchFolder(warehouse.spark, "append") as scratch:
+    types = _widened(stored, profiled)
+    profiled.warn_of_unreadable_values(types)
+    rows = as_table_rows(profiled.records, columns(**types), [FILE_ORDER])
+    with ScratchFolder(warehouse.spark, "append") as scratch, ledger.recording(profiled.entry()) as receipt:
         if position in stored.columns:
             highest = stored.agg(F.max(position)).first()[0] or 0
             rows = with_load_position(rows.drop(position), position, scratch, after=highest)
-        warehouse.append(name, rows.select(*map(quoted, stored.columns)), profiled.identity)
+        warehouse.append(name, rows.select(*map(quoted, stored.columns)), receipt)
     log.info("appended %s to %s", profiled.name, name)
-    return AppendResult(profiled.name, "appended", batch=profiled.identity)
+    return AppendResult(profiled.name, "appended", batch=receipt)
 
 
-def _widened(stored: DataFrame, table: str, profiled: ProfiledExport) -> dict[str, DataType]:
+def _widened(stored: DataFrame, profiled: ProfiledExport) -> dict[str, DataType]:
     """The columns of a stored table, with room for all decimal places of an export."""
     types = _types(stored)
     for name in types.keys() & profiled.columns.keys():
-        types[name] = keeping_all_places(table, name, types[name], profiled.columns[name])
+        types[name] = keeping_all_places(profiled.export.table, name, types[name], profiled.columns[name])
     return types
 
 
@@ -183,14 +218,12 @@ def _types(table: DataFrame) -> dict[str, DataType]:
     return {field.name: field.dataType for field in table.schema}
 
 
-def _profile_for(table: DataFrame, export: CsvExport, *, allow_empty: bool = False) -> ProfiledExport:
-    """Profile an export whose date columns are those of the table it goes into."""
-    date_columns = [name for name, data_type in _types(table).items() if data_type == DATE]
-    return profile_export(table.sparkSession, replace(export, date_columns=date_columns), allow_empty=allow_empty)
+def _for_its_table(warehouse: Warehouse, export: CsvExport, load_mode: str) -> CsvExport:
+    """An export with the date columns of the table it goes into."""
+    types = _types(warehouse.table(f"raw.{export.table}"))
+    return replace(export, date_columns=[name for name in types if types[name] == DATE], load_mode=load_mode)
 
 
-def _lenient_profile(table: DataFrame, export: CsvExport) -> ProfiledExport:
-    """The profile of an export whose bad values are only reported. Having no records is no error: nothing changes."""
-    profiled = _profile_for(table, export, allow_empty=True)
-    profiled.warn_of_unreadable_values(_widened(table, export.table, profiled))
-    return profiled
+def _lenient_profile(warehouse: Warehouse, export: CsvExport, load_mode: str) -> ProfiledExport:
+    """Having no records is no error here: nothing changes."""
+    return profile_export(warehouse.spark, _for_its_table(warehouse, export, load_mode), allow_empty=True)

@@ -82,6 +82,11 @@ class SharedPath:
         rows.write.parquet(self.location)
         return self.spark.read.schema(rows.schema).parquet(self.location)
 
+    def discard(self) -> None:
+        """Remove a folder that this run has made, once nothing reads from it any more."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
     def _hidden_sibling(self) -> SharedPath:
         return self.sibling(f"_draft-{uuid.uuid4().hex}")
 
@@ -109,11 +114,6 @@ class ScratchFolder(SharedPath):
     def __exit__(self, *exception) -> None:
         self.discard()
 
-    def discard(self) -> None:
-        """Remove the folder once nothing reads from it any more."""
-        system, path = self._resolve()
-        system.delete(path, True)
-
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into scratch space. This cuts their lineage, for a job that reads them several times."""

@@ -29,6 +29,11 @@ class Version:
     def made_at(self) -> datetime:
         return datetime.fromisoformat(self.details["made_at"])
 
+    @property
+    def source(self) -> Any:
+        """What the writer noted about where the data came from."""
+        return self.details.get("source")
+
     def lineage(self) -> list[Version]:
         """This version and those it adds to, newest first. The detail `extends` names the folder of the next."""
         if "extends" not in self.details:

@@ -16,7 +16,8 @@ import hashlib
 import logging
 import re
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from urllib.parse import quote
 
@@ -55,6 +56,7 @@ class Warehouse:
         self.name = name or f"retail_{hashlib.sha256(str(self.root).encode()).hexdigest()[:12]}"
         self._catalog_change = threading.RLock()
         self._extending = threading.Lock()
+        self._own_versions: list[tuple[str, Version]] = []
         self._restore_catalog()
 
     def identifier(self, name: str) -> str:
@@ -65,6 +67,9 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self._versions(name).current() is not None
 
+    def layers(self) -> list[str]:
+        return [layer.name for layer in self.root.children()]
+
     def names(self, layer: str, kind: str | None = None) -> list[str]:
         """The objects of a layer, or only its tables or views."""
         found = {f"{layer}.{child.name}": VersionedFolder(child).current() for child in (self.root / layer).children()}
@@ -81,6 +86,12 @@ class Warehouse:
         month = F.col(MONTH_FOLDER) if version.details.get("by_month_of") == date_column else month_of(date_column)
         return rows.where(is_among(month, months)).drop(MONTH_FOLDER)
 
+    def current_version(self, name: str) -> Version:
+        version = self._versions(name).current()
+        if version is None:
+            raise MissingTableError(f"the warehouse at {self.root} has no {name}")
+        return version
+
     def history(self, name: str) -> list[Version]:
         """The versions of a table, newest first."""
         return list(self._versions(name).history())
@@ -97,6 +108,24 @@ class Warehouse:
         objects = (child for layer in self.root.children() for child in layer.children())
         return [str(folder) for child in objects for folder in VersionedFolder(child).superseded()]
 
+    def older_copies(self) -> list[str]:
+        """The `superseded_folders` that hold rows."""
+        return [folder for folder in self.superseded_folders() if SharedPath(self.spark, folder).children()]
+
+    @contextmanager
+    def dropping_interim_versions(self) -> Iterator[None]:
+        """On leaving this block, delete the versions that were both written and superseded inside it."""
+        written_before = len(self._own_versions)
+        try:
+            yield
+        finally:
+            written = self._own_versions[written_before:]
+            names = {name for name, _ in written}
+            superseded = {str(folder) for name in names for folder in self._versions(name).superseded()}
+            for _, version in written:
+                if str(version.folder) in superseded:
+                    version.folder.discard()
+
     def attach_raw_tables(self, data_dir: str, tables: Iterable[str]) -> Warehouse:
         """Take existing Parquet tables as raw tables where they lie. Their files are never changed."""
 
@@ -105,7 +134,7 @@ class Warehouse:
             if not location.exists():
                 raise MissingTableError(f"source table '{table}' is missing from {data_dir}")
             name, columns = f"raw.{table}", _column_list(self.spark.read.parquet(str(location)).schema)
-            self.publish(name, self._versions(name).draft(kind=TABLE, columns=columns, location=str(location)))
+            self.publish(name, self._draft(name, kind=TABLE, columns=columns, location=str(location)))
 
         run_for_each(self.spark, attach, tables)
         return self
@@ -113,12 +142,12 @@ class Warehouse:
     def create_if_missing(self, name: str, schema: StructType) -> None:
         """Start an empty table to append to."""
         if not self.exists(name):
-            draft = self._versions(name).draft(kind=TABLE, columns=_column_list(schema))
+            draft = self._draft(name, kind=TABLE, columns=_column_list(schema))
             draft.folder.mkdir()
             self.publish(name, draft)
 
     def define_view(self, name: str, query: str) -> None:
-        self.publish(name, self._versions(name).draft(kind=VIEW, query=query))
+        self.publish(name, self._draft(name, kind=VIEW, query=query))
 
     def replace(self, name: str, rows: DataFrame, *, by_month_of: str | None = None, source: object = None) -> None:
         """Store rows as a table; see `write_draft` for the options. An old table stays until they are all written."""
@@ -132,12 +161,14 @@ class Warehouse:
         `by_month_of` names a date column whose months each get a folder. `source` is kept with the
         version, as JSON, and says where the rows came from.
         """
-        columns = _column_list(rows.schema)
-        draft = self._versions(name).draft(kind=TABLE, columns=columns, by_month_of=by_month_of, source=source)
-        _writer(rows, draft).parquet(str(draft.folder / f"{BATCH_FOLDER}=base"))
-        if by_month_of:
-            _write_columns(rows, draft)
-        return draft
+        return self._write_base(name, rows, by_month_of=by_month_of, source=source)
+
+    def write_correction(self, name: str, rows: DataFrame) -> Version:
+        """`write_draft` for rows made from the table's own. It keeps their source, and their batches stay known."""
+        current = self.current_version(name)
+        kept = {detail: current.details.get(detail) for detail in ("by_month_of", "source")}
+        batches = [child.name for version in current.lineage() for child in version.folder.children()]
+        return self._write_base(name, rows, **kept, absorbed=sorted({*batches, *_absorbed_batches(current)}))
 
     def publish(self, name: str, draft: Version) -> None:
         """Make a draft the current version. If the catalog or the file system refuses, the old one stays."""
@@ -153,17 +184,20 @@ class Warehouse:
         """A name for each set of files that a table now consists of. The list grows with appends and changes else."""
         return sorted(
             f"{version.folder.name}/{batch}"
-            for version in self._current(name).lineage()
+            for version in self.current_version(name).lineage()
             for batch in ([child.name for child in version.folder.children()] or ["attached"])
             if batch != COLUMNS_BATCH
         )
 
     def has_batch(self, name: str, batch: str) -> bool:
         """Whether a batch has been appended since the table was last replaced."""
-        return self.exists(name) and self._holder_of(name, batch) is not None
+        if not self.exists(name):
+            return False
+        current = self.current_version(name)
+        return bool(self._holder_of(name, batch)) or _batch_folder(current, batch).name in _absorbed_batches(current)
 
     def read_batch(self, name: str, batch: str) -> DataFrame:
-        """The rows that one batch added to a table."""
+        """The rows that one batch added to a table that has not been rewritten since."""
         version = self._holder_of(name, batch)
         reader = self.spark.read.schema(version.details["columns"])
         return reader.parquet(str(_batch_folder(version, batch)), recursiveFileLookup=True)
@@ -174,7 +208,7 @@ class Warehouse:
         A number column of the batch may be wider than the table's, which then takes that type.
         """
         with self._extending:
-            table, version = self.table(name), self._current(name)
+            table, version = self.table(name), self.current_version(name)
             types = ((old.dataType, new.dataType) for old, new in zip(table.schema, rows.schema, strict=True))
             if rows.columns != table.columns or not all(_holds(new, old) for old, new in types):
                 raise SchemaMismatchError(f"{name} has columns {table.dtypes}, but batch '{batch}' has {rows.dtypes}")
@@ -187,9 +221,16 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.identifier(name))
         return True
 
+    def _write_base(self, name: str, rows: DataFrame, **details: object) -> Version:
+        draft = self._draft(name, kind=TABLE, columns=_column_list(rows.drop(MONTH_FOLDER).schema), **details)
+        _writer(rows, draft).parquet(str(draft.folder / f"{BATCH_FOLDER}=base"))
+        if details["by_month_of"]:
+            _write_columns(rows.drop(MONTH_FOLDER), draft)
+        return draft
+
     def _write_extension(self, name: str, base: Version, rows: DataFrame, batch: str) -> Version:
         kept = {detail: base.details.get(detail) for detail in ("kind", "by_month_of", "source")}
-        draft = self._versions(name).draft(**kept, columns=_column_list(rows.schema), extends=base.folder.name)
+        draft = self._draft(name, **kept, columns=_column_list(rows.schema), extends=base.folder.name)
         _batch_folder(draft, batch).write_parquet(_writer(rows, draft))
         if kept["by_month_of"]:
             _write_columns(rows, draft)
@@ -197,12 +238,13 @@ class Warehouse:
 
     def _declared(self, name: str) -> tuple[DataFrame, Version]:
         with self._catalog_change:
-            version = self._current(name)
+            version = self.current_version(name)
             self._declare(name, version)
             return self.spark.table(self.identifier(name)), version
 
     def _holder_of(self, name: str, batch: str) -> Version | None:
-        return next((part for part in self._current(name).lineage() if _batch_folder(part, batch).exists()), None)
+        parts = self.current_version(name).lineage()
+        return next((part for part in parts if _batch_folder(part, batch).exists()), None)
 
     def _database(self, layer: str) -> str:
         return quoted(f"{self.name}_{layer}")
@@ -211,22 +253,21 @@ class Warehouse:
         layer, short_name = _split(name)
         return VersionedFolder(self.root / layer / short_name)
 
-    def _current(self, name: str) -> Version:
-        version = self._versions(name).current()
-        if version is None:
-            raise MissingTableError(f"the warehouse at {self.root} has no {name}")
-        return version
+    def _draft(self, name: str, **details: object) -> Version:
+        draft = self._versions(name).draft(**details)
+        self._own_versions.append((name, draft))
+        return draft
 
     def _restore_catalog(self) -> None:
         """Declare all objects in the order they were made, which puts each view after the views it reads."""
-        current = {name: self._current(name) for layer in self.root.children() for name in self.names(layer.name)}
+        current = {name: self.current_version(name) for layer in self.layers() for name in self.names(layer)}
         for name in sorted(current, key=lambda name: (current[name].details["kind"] == VIEW, current[name].made_at)):
             self._restore(name)
 
     def _restore(self, name: str) -> None:
         try:
             if self.exists(name):
-                self._declare(name, self._current(name))
+                self._declare(name, self.current_version(name))
         except AnalysisException as error:
             log.warning("%s cannot be read: %s", name, first_line(error))
 
@@ -272,6 +313,11 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return warehouse
 
 
+def arranged_by_month(rows: DataFrame, date_column: str) -> DataFrame:
+    """The shuffle before a write by month, which splits large months. Rows that have had it are written as they are."""
+    return rows.withColumn(MONTH_FOLDER, month_of(date_column)).hint("rebalance", MONTH_FOLDER)
+
+
 def _split(name: str) -> tuple[str, str]:
     match = re.fullmatch(r"([a-z][a-z0-9_]*)\.([a-z][a-z0-9_]*)", name)
     if not match:
@@ -304,11 +350,16 @@ def _batch_folder(version: Version, batch: str) -> SharedPath:
     return version.folder / f"{BATCH_FOLDER}=added-{quote(batch, safe='')}"
 
 
+def _absorbed_batches(version: Version) -> list[str]:
+    """The folder names of the batches that a correction has merged into a table's base."""
+    return version.lineage()[-1].details.get("absorbed", [])
+
+
 def _writer(rows: DataFrame, version: Version) -> DataFrameWriter:
     date_column = version.details.get("by_month_of")
     if date_column is None:
         return rows.write
-    by_month = rows.withColumn(MONTH_FOLDER, month_of(date_column)).hint("rebalance", MONTH_FOLDER)
+    by_month = rows if MONTH_FOLDER in rows.columns else arranged_by_month(rows, date_column)
     return by_month.write.partitionBy(MONTH_FOLDER)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -57,6 +58,13 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, str(warehouse.root))
 
 
+def after_retention(warehouse: Warehouse) -> Warehouse:
+    """A test's own warehouse, reopened once its superseded folders have been deleted."""
+    for folder in warehouse.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    return reopened(warehouse)
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a folder as views."""
     connection = duckdb.connect()

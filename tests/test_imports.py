@@ -1,5 +1,6 @@
 """Full imports of CSV exports. All files here are made up, their mistakes included."""
 
+import gzip
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -7,10 +8,11 @@ from pathlib import Path
 import pytest
 
 from retail_marts.operators import cleaning
-from retail_marts.plans import imports
+from retail_marts.plans import imports, intake
 from retail_marts.queries import warehouse as jobs
 from retail_marts.sources.csv_export import FILE_ORDER, CsvExport, ExportError, read_export
 from retail_marts.sources.inbox import unpack_exports
+from retail_marts.sources.tables import DEAL_EXPORT_TYPES
 from retail_marts.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, reopened, stop, tuples, write_csv
 
@@ -140,3 +142,40 @@ def test_a_backlog_loads_new_content_under_a_name_it_has_loaded_before(warehouse
         imports.import_backlog(warehouse, [CsvExport(write_csv(tmp_path / "full.csv", "a", str(value)), "things")])
         assert tuples(warehouse.table("raw.things")) == [(value,)]
     assert len(warehouse.history("raw.things")) == 2
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_quoted_fields_neither_split_nor_merge_records(warehouse, tmp_path, line_end):
+    titles = ["\n\nfirst\n\n\nsecond\n", 'a;"b"\n"c";3', "\n", "plain", "title;views\n#", "\n"]
+    records = ['"{}";{}'.format(title.replace('"', '""'), len(title)) for title in titles]
+    (tmp_path / "export").mkdir()
+    for name, part in {"a.csv": records[:2], "b.csv": ["", '" ";', *records[2:]]}.items():
+        (tmp_path / "export" / name).write_bytes(line_end.join(["title;views", *part, ""]).encode("utf-8-sig"))
+    report = imports.import_export(warehouse, CsvExport(str(tmp_path / "export"), "posts"))
+    assert (report.records, report.column_types) == (6, {"title": "string", "views": "bigint"})
+    assert_same_rows(warehouse.table("raw.posts"), [(n, title, len(title)) for n, title in enumerate(titles, start=1)])
+
+
+def test_quotes_that_nothing_closes_do_not_swallow_the_next_records(warehouse, tmp_path, caplog):
+    path = write_csv(tmp_path / "export.csv", "n;name", '1;"open', '2;5" nail', '3;"open again', "4;last")
+    assert imports.import_export(warehouse, CsvExport(path, "things")).records == 4
+    assert "never closed" in caplog.text
+
+
+def test_an_export_with_known_types_is_checked_while_it_is_written(warehouse, tmp_path, monkeypatch):
+    lines = ["customer_id;date;revenue", "7,0;5-1-2025;1,234", "x;31-2-2025;", ";5-2-2025;n/a", ";;"]
+    export = CsvExport(write_csv(tmp_path / "deals.csv", *lines), "deal_uses", ["date"])
+    with monkeypatch.context() as patch:
+        patch.setattr(imports, "profile_columns", stop)
+        report = imports.import_export(warehouse, export, types=DEAL_EXPORT_TYPES)
+        # A made-up archive that is deliberately broken after its header.
+        archive = gzip.compress("\n".join(["date", *map(str, range(10**5))]).encode())
+        (tmp_path / "cut.csv.gz").write_bytes(archive[:-99])
+        for path in (write_csv(tmp_path / "blank.csv", lines[0], ";;"), str(tmp_path / "cut.csv.gz")):
+            with pytest.raises(ExportError, match="no records|unreadable"):
+                imports.import_export(warehouse, CsvExport(path, "deal_uses", multiline=False), types=DEAL_EXPORT_TYPES)
+    assert (report.records, report.unreadable_values) == (3, {"customer_id": 1, "date": 1, "revenue": 1})
+    expected = [(7, date(2025, 1, 5), 1.234), (None, None, None), (None, date(2025, 2, 5), None)]
+    assert_same_rows(warehouse.table("raw.deal_uses"), expected)
+    assert len(list(tmp_path.glob("warehouse/raw/deal_uses/*/*/stored_month=2025-*"))) == 2
+    assert [outcome.status for outcome in intake.apply_exports(warehouse, [export])] == ["known"]

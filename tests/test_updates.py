@@ -95,8 +95,8 @@ def test_late_uses_redo_only_their_months_also_after_a_stop(spark, warehouse, tm
 
 
 def test_the_monthly_mart_starts_afresh_when_its_raw_table_is_replaced(spark, warehouse, tmp_path):
-    export = CsvExport(write_csv(tmp_path / "late.csv", "date", "1-3-2025"), "deal_uses")
     for month in (date(2025, 1, 1), date(2025, 2, 1)):
+        export = CsvExport(write_csv(tmp_path / f"late after {month}.csv", "date", "1-3-2025"), "deal_uses")
         warehouse.replace("raw.deal_uses", frame(spark, "deal_uses", [{"date": month}]))
         totals = updates.add_late_uses(warehouse, export)
         assert_same_rows(totals.select("month", "uses"), [(month, 1), (date(2025, 3, 1), 1)])
