@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 import typing
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from retail_marts.functions.frames import stack
 from retail_marts.operators.display_lists import in_display_order
 from retail_marts.periods import Period, Pilot
-from retail_marts.plans import erasure, imports, marts, routine, snapshot, updates
+from retail_marts.plans import erasure, imports, intake, ledger, marts, preview, routine, snapshot, updates
 from retail_marts.queries.catalog import all_queries
 from retail_marts.session import build_session
-from retail_marts.sources.csv_export import CsvExport, ExportError
+from retail_marts.sources.csv_export import MERGE, CsvExport, ExportError
 from retail_marts.sources.inbox import unpack_exports
 from retail_marts.sources.paths import ScratchFolder, SharedPath
 from retail_marts.sources.tables import MissingTableError, read_table, read_tables
@@ -35,7 +35,7 @@ log = logging.getLogger("retail_marts")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if it stopped, refused an export or found a broken view."""
+    """Run a command. The exit status is 1 if it stopped, refused an export, found a broken view or left work undone."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -73,7 +73,7 @@ def attach(options: Namespace) -> bool:
 
 def import_csv(options: Namespace) -> bool:
     """Replace a table by a CSV export, rebuild all marts and check the mart views."""
-    warehouse, export = _warehouse(options), CsvExport(options.csv, options.table, options.date_columns, options.sep)
+    warehouse, export = _warehouse(options), _export(options, options.csv, date_columns=options.date_columns)
     if options.no_refresh:
         imports.import_export(warehouse, export, options.schema, imports.fixed_types(export.table))
         return True
@@ -81,6 +81,17 @@ def import_csv(options: Namespace) -> bool:
     return _all_ok(findings)
 
 
+def preview_csv(options: Namespace) -> bool:
+    """Show per month what importing a CSV export would keep, remove and add, without changing its table."""
+    months = preview.preview_imports(_warehouse(options), [_export(options, options.csv)])
+    months.orderBy("month").drop("export_name").show(1000, truncate=False)
+    stored, removed = months.agg(F.sum("stored_rows"), F.sum("removed")).first()
+    if stored is None:
+        return False
+    log.info("%d of %d rows would be removed; see %s", removed, stored, preview.changes_table(options.table))
+    return 100 * removed <= options.max_removed * stored
+
+
 def validate(options: Namespace) -> bool:
     """Check the inbox of waiting exports, and set malformed lines aside in the warehouse."""
     inbox = read_tables(_spark(options), options.data_dir, "export_files", "export_lines")
@@ -110,31 +121,51 @@ def update(options: Namespace) -> bool:
     return _all_ok(stack(*(of_stage.select(F.lit(stage).alias("stage"), "*") for stage, of_stage in findings.items())))
 
 
+def inbox(options: Namespace) -> bool:
+    """Apply the inbox's new exports in the order they were received, each once, and refresh the marts."""
+    warehouse = _warehouse(options)
+    with ScratchFolder(warehouse.spark, "exports") as folder:
+        waiting = _waiting(options, "true", folder)
+        report = intake.process_inbox(warehouse, waiting, options.as_of, _extra_marts(options))
+    report.exports.show(1000, truncate=80)
+    return _all_ok(report.health) and report.exports.where(F.col("status") == intake.REFUSED).isEmpty()
+
+
+def applied(options: Namespace) -> bool:
+    """List the exports that have been applied to each table."""
+    ledger.applied_exports(_warehouse(options)).orderBy("table_name", "step").show(options.rows, truncate=60)
+    return True
+
+
 def append_csv(options: Namespace) -> bool:
     """Append the CSV batches that fit a raw table, and rebuild all marts."""
-    batches = [CsvExport(path, options.table, sep=options.sep) for path in options.csv]
+    batches = [_export(options, path) for path in options.csv]
     results = updates.append_and_rebuild(_warehouse(options), batches, options.as_of, _extra_marts(options))
     return all(result.status != "refused" for result in results)
 
 
 def merge_csv(options: Namespace) -> bool:
-    """Merge a CSV export that overlaps the stored members or appointments, and refresh the marts."""
+    """Merge a CSV export that overlaps the stored members or appointments, once, and refresh the marts."""
     warehouse = _warehouse(options)
-    updates.merge_export(warehouse, CsvExport(options.csv, options.table, sep=options.sep))
-    return _refresh_stale(warehouse, options)
+    (outcome,) = intake.apply_exports(warehouse, [_export(options, options.csv, load_mode=MERGE)])
+    return outcome.status != intake.REFUSED and _refresh_stale(warehouse, options)
 
 
 def add_late_deals(options: Namespace) -> bool:
     """Append late deal uses, redo only their months of mart.monthly_totals, and refresh the other marts."""
-    warehouse, export = _warehouse(options), CsvExport(options.csv, "deal_uses", sep=options.sep)
+    warehouse, export = _warehouse(options), _export(options, options.csv)
     updates.add_late_uses(warehouse, export).where("refreshed").orderBy("month").show()
     return _refresh_stale(warehouse, options)
 
 
 def erase(options: Namespace) -> bool:
-    """Remove the ids of customers who have been inactive for long from all raw tables."""
-    erasure.erase_lapsed_customers(_warehouse(options), options.as_of, options.days).orderBy("table_name").show()
-    return True
+    """Remove the ids of long inactive customers from all tables. It fails while older copies still hold them."""
+    warehouse = _warehouse(options)
+    erasure.erase_lapsed_customers(warehouse, options.as_of, options.days).orderBy("table_name").show(100)
+    copies = erasure.remaining_copies(warehouse)
+    for folder in copies:
+        print(f"still to delete: {folder}")
+    return not copies
 
 
 def channel_daily(options: Namespace) -> bool:
@@ -224,23 +255,26 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    store, today, dialect, extras, preview = (ArgumentParser(add_help=False) for _ in range(5))
+    store, today, dialect, extras, printing = (ArgumentParser(add_help=False) for _ in range(5))
     store.add_argument("warehouse", help="the warehouse's folder")
     store.add_argument("--name", help="the prefix of its databases in the catalog")
     today.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DAY", help="today's date")
     dialect.add_argument("--sep", default=";", help="the field separator (default: %(default)s)")
+    dialect.add_argument(
+        "--multiline", action=BooleanOptionalAction, help="whether quoted fields hold line breaks (default: find out)"
+    )
     for kind in (TABLE, VIEW):
         extras.add_argument(
             f"--extra-{kind}", type=Path, action="append", default=[], metavar="FILE", help=f"SQL of a further {kind}"
         )
     refreshing = ArgumentParser(add_help=False, parents=[store, today, extras])
     refreshing.add_argument("--no-refresh", action="store_true", help="only load; leave the mart tables as they are")
-    preview.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    printing.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     command("list", list_queries)
     queries = command("query", run_query).add_subparsers(required=True, metavar="QUERY")
     for name, query in all_queries().items():
-        chosen = queries.add_parser(name, parents=[preview], description=query.__doc__)
+        chosen = queries.add_parser(name, parents=[printing], description=query.__doc__)
         chosen.set_defaults(query=query)
         chosen.add_argument("data_dir")
         chosen.add_argument("--output", help="write all rows as Parquet to this new folder")
@@ -256,21 +290,29 @@ def _parser() -> ArgumentParser:
     importing.add_argument("table")
     importing.add_argument("--schema", default="raw", help="the layer to load into (default: %(default)s)")
     importing.add_argument("--date-columns", nargs="*", default=[], metavar="COLUMN")
+    previewing = command("preview", preview_csv, store, dialect)
+    previewing.add_argument("csv")
+    previewing.add_argument("table")
+    previewing.add_argument("--max-removed", type=float, default=100, metavar="PERCENT", help="fail if more would go")
     command("validate", validate, store).add_argument("data_dir")
     command("backlog", backlog, refreshing).add_argument("data_dir")
     command("update", update, store, today, extras).add_argument("data_dir")
+    command("inbox", inbox, store, today, extras).add_argument("data_dir")
+    command("applied", applied, store, printing)
     appending = command("append", append_csv, store, today, dialect, extras)
     appending.add_argument("csv", nargs="+")
     appending.add_argument("table")
     merging = command("merge", merge_csv, refreshing, dialect)
     merging.add_argument("csv")
     merging.add_argument("table", choices=("members", "appointments"))
-    command("late-deals", add_late_deals, refreshing, dialect).add_argument("csv")
+    adding_late = command("late-deals", add_late_deals, refreshing, dialect)
+    adding_late.add_argument("csv")
+    adding_late.set_defaults(table="deal_uses")
     command("erase", erase, store, today).add_argument("--days", type=int, default=erasure.LAPSE_DAYS, metavar="N")
     command("channel-daily", channel_daily, store).add_argument("period", type=period, metavar=SETTING_TYPES[Period][1])
     command("refresh", refresh, store, today, extras)
     command("check", check, store)
-    command("show", show, store, preview).add_argument("object", help="such as mart.coupon_kpis")
+    command("show", show, store, printing).add_argument("object", help="such as mart.coupon_kpis")
     publishing = command("snapshot", publish, today)
     publishing.add_argument("data_dir")
     publishing.add_argument("output")
@@ -278,16 +320,16 @@ def _parser() -> ArgumentParser:
     publishing.add_argument("--name", help="the prefix of its databases in the catalog")
     publishing.add_argument("--pilot", type=pilot, required=True, metavar=SETTING_TYPES[Pilot][1])
     publishing.add_argument("--lists", nargs="+", default=[], choices=snapshot.DISPLAY_LISTS, help="also publish these")
-    listing = command("show-list", show_list, preview)
+    listing = command("show-list", show_list, printing)
     listing.add_argument("snapshot")
     listing.add_argument("list", choices=snapshot.DISPLAY_LISTS)
     listing.add_argument("--where", action="append", default=[], metavar="COLUMN=VALUE")
-    _add_stream_jobs(command("stream", stream), store, preview)
+    _add_stream_jobs(command("stream", stream), store, printing)
     return parser
 
 
-def _add_stream_jobs(parser: ArgumentParser, store: ArgumentParser, preview: ArgumentParser) -> None:
-    feed = ArgumentParser(add_help=False, parents=[preview])
+def _add_stream_jobs(parser: ArgumentParser, store: ArgumentParser, printing: ArgumentParser) -> None:
+    feed = ArgumentParser(add_help=False, parents=[printing])
     feed.add_argument("landing", help="the folder in which new files appear")
     feed.add_argument("folder", help="the job's own folder; give the same one to resume")
     feed.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
@@ -330,6 +372,10 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(_spark(options), options.warehouse, options.name)
 
 
+def _export(options: Namespace, path: str, **details: object) -> CsvExport:
+    return CsvExport(path, options.table, sep=options.sep, multiline=options.multiline, **details)
+
+
 def _waiting(options: Namespace, condition: str, folder: SharedPath) -> list[CsvExport]:
     listing, lines = read_tables(folder.spark, options.data_dir, "export_files", "export_lines").values()
     return unpack_exports(listing.where(condition), lines, str(folder))

@@ -10,6 +10,9 @@ LATEST_MONTH = Period(date(2025, 6, 1), TODAY)
 LATEST_QUARTER = Period(date(2025, 4, 1), TODAY)
 LAST_TWO_YEARS = Period(date(2023, 7, 1), TODAY)
 
+# The exports received before this day reach the inbox late, after its first run.
+FIRST_INBOX_DAY = date(2025, 7, 2)
+
 # The changed web shop went live on 28 May.
 SITE_PILOT = Pilot(
     before=Period(date(2025, 4, 28), date(2025, 5, 27)),

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.models import cancellations, clusters, dormancy, forecast, recommendations
+from retail_marts.models import cancellations, clusters, customer_value, dormancy, forecast, recommendations
 from retail_marts.periods import Period
 from retail_marts.queries.defaults import LATEST_MONTH, LATEST_QUARTER, TODAY
 from retail_marts.sources.tables import read_table, read_tables
@@ -17,6 +17,11 @@ def dormancy_prediction(spark: SparkSession, data_dir: str, period: Period = LAT
     return dormancy.dormancy_prediction(**read_tables(spark, data_dir, "deal_uses", "members"), period=period)
 
 
+def customer_value_prediction(spark: SparkSession, data_dir: str, period: Period = LATEST_QUARTER) -> DataFrame:
+    """Each customer's expected deal revenue in a quarter, so that offers go where they pay."""
+    return customer_value.customer_value_prediction(read_table(spark, data_dir, "deal_uses"), period)
+
+
 def customer_clusters(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Five kinds of customer, found from how recently, how often and how much they buy."""
     return clusters.customer_clusters(read_table(spark, data_dir, "deal_uses"), as_of)

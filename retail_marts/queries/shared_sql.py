@@ -42,6 +42,11 @@ def as_whole(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, ' *-?[0-9]+ *') THEN TRY_CAST({text} AS BIGINT) END"
 
 
+def whole_part(text: str) -> str:
+    """The digits of a number whose decimal places, if any, are all zero."""
+    return f"regexp_extract({text}, '^ *(-?[0-9]+)([.,]0*)? *$', 1)"
+
+
 def as_number(text: str, data_type: str = "DOUBLE") -> str:
     return f"""CASE WHEN regexp_full_match({text}, ' *-?[0-9]+([.,][0-9]*)? *')
         THEN TRY_CAST(replace(trim({text}, ' '), ',', '.') AS {data_type}) END"""
@@ -103,4 +108,4 @@ def deal_fields(customer_id: str = field("customer_id")) -> str:
 
 
 # An import also takes an id such as '12,0', which the stream sets aside for review.
-DEAL_FIELDS = deal_fields(f"regexp_extract({field('customer_id')}, '^ *(-?[0-9]+)([.,]0*)? *$', 1)")
+DEAL_FIELDS = deal_fields(whole_part(field("customer_id")))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from retail_marts.concurrency import JobPool
 from retail_marts.functions.columns import sums
 from retail_marts.functions.frames import stack
+from retail_marts.operators.cleaning import EXPORT_NAMES
 from retail_marts.periods import Period, Pilot
-from retail_marts.plans import erasure, imports, marts, monthly, routine, snapshot, updates
-from retail_marts.queries.defaults import LAST_TWO_YEARS, SITE_PILOT, TODAY
-from retail_marts.queries.shared_sql import DEAL_FIELDS, INBOX, as_date, as_number, as_whole, field, month
+from retail_marts.plans import erasure, imports, intake, marts, monthly, preview, routine, snapshot, updates
+from retail_marts.queries.defaults import FIRST_INBOX_DAY, LAST_TWO_YEARS, SITE_PILOT, TODAY
+from retail_marts.queries.shared_sql import DEAL_FIELDS, INBOX, as_date, as_number, as_whole, field, month, whole_part
 from retail_marts.sources.csv_export import CsvExport, ExportError
 from retail_marts.sources.inbox import unpack_exports
 from retail_marts.sources.paths import ScratchFolder
@@ -133,6 +134,49 @@ FROM attempts WINDOW so_far AS (PARTITION BY target_table ORDER BY received, exp
 """
 
 
+def import_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per waiting full export and month, the rows that importing it would keep, remove and add."""
+    exports = _waiting_exports(spark, data_dir, load_mode="replace")
+    warehouse = scratch_warehouse(spark).attach_raw_tables(data_dir, {export.table for export in exports})
+    return preview.preview_imports(warehouse, exports)
+
+
+def _compared_sql(table: str) -> str:
+    """The distinct rows of a table and of each of its full exports, with their counts on either side."""
+    readers = {"date": as_date, "bigint": lambda text: as_whole(whole_part(text)), "string": str}
+    stored, exported = [], []
+    for column in SCHEMAS[table].fields[table in LOAD_POSITION_COLUMNS :]:
+        name, kind = column.name, column.dataType.simpleString()
+        headers = [name, EXPORT_NAMES.get(table, {}).get(name, name)]
+        value = f"if(trim({name}, ' ') <> '', {name}, NULL)" if kind == "string" else name
+        value = value if kind in readers else f"{name}::DOUBLE"
+        stored.append(f"if(list_has_any(names, {headers}), {value}, NULL) AS {name}")
+        exported.append(readers.get(kind, as_number)(f"coalesce({', '.join(map(field, headers))})"))
+    return f"""
+        SELECT export_name, {month("date")} AS month, target_table, in_table, in_export FROM (
+            SELECT * EXCLUDE (is_stored), count_if(is_stored) AS in_table, count_if(NOT is_stored) AS in_export
+            FROM (
+                SELECT export_name, target_table, true AS is_stored, {", ".join(stored)}
+                FROM {table} JOIN (SELECT DISTINCT export_name, target_table, names FROM records)
+                    ON target_table = '{table}'
+                UNION ALL
+                SELECT export_name, target_table, false, {", ".join(exported)}
+                FROM records WHERE target_table = '{table}'
+            )
+            GROUP BY ALL
+        )"""
+
+
+_FULLY_EXPORTED = ("deal_uses", "newsletters", "appointments", "posts", "follower_counts")
+
+IMPORT_CHANGE_PREVIEW_SQL = f"""
+WITH {INBOX}, records AS MATERIALIZED (FROM lines WHERE load_mode = 'replace' AND is_record)
+SELECT export_name, month, target_table, sum(in_table)::BIGINT AS stored_rows, sum(in_export)::BIGINT AS export_rows,
+    sum(least(in_table, in_export))::BIGINT AS kept, stored_rows - kept AS removed, export_rows - kept AS added
+FROM ({" UNION ALL ".join(map(_compared_sql, _FULLY_EXPORTED))}) GROUP BY 1, 2, 3
+"""
+
+
 def append_and_rebuild(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Append the waiting coupon batches that fit, rebuild all marts, and read back the coupon totals."""
     warehouse = _stocked_warehouse(spark, data_dir, marts.standard_marts(as_of))
@@ -353,7 +397,7 @@ def update_and_refresh(spark: SparkSession, data_dir: str, as_of: date = TODAY)
     def note_figures(*_: str) -> None:
         stage = len(figures) // len(WATCHED_TOTALS)
         for mart, column in WATCHED_TOTALS.items():
-            stored = warehouse.read_version(warehouse.history(f"mart.{mart}")[0])
+            stored = warehouse.read_version(warehouse.current_version(f"mart.{mart}"))
             totals = stored.selectExpr(str(stage), f"'{mart}'", "count(*)", f"double(sum({column}))")
             figures.append(totals.toDF("stage", "mart", "row_count", "total"))
 
@@ -368,6 +412,21 @@ def update_and_refresh(spark: SparkSession, data_dir: str, as_of: date = TODAY)
     return stack(*figures)
 
 
+def process_export_inbox(
+    spark: SparkSession, data_dir: str, as_of: date = TODAY, first_run_from: date = FIRST_INBOX_DAY
+) -> DataFrame:
+    """Work through the inbox, erase lapsed customers, and work through it again once older exports have turned up."""
+    with JobPool(spark) as pool:
+        waiting = pool.submit(_waiting_exports, spark, data_dir)
+        warehouse = _stocked_warehouse(spark, data_dir, marts.standard_marts(as_of))
+        warehouse.attach_raw_tables(data_dir, ["web_events"])
+        inbox = waiting.result()
+    first = intake.process_inbox(warehouse, [export for export in inbox if export.received >= first_run_from], as_of)
+    erasure.erase_lapsed_customers(warehouse, as_of)
+    runs = enumerate((first, intake.process_inbox(warehouse, inbox, as_of)), start=1)
+    return stack(*(report.exports.select(F.lit(run).alias("run"), "*").drop("reason") for run, report in runs))
+
+
 def channel_daily_mart(spark: SparkSession, data_dir: str, period: Period = LAST_TWO_YEARS) -> DataFrame:
     """Store one daily table that sets revenue beside signups, mailings, posts, bookings, web traffic and followers."""
     return marts.refresh_channel_daily(_stocked_warehouse(spark, data_dir, [marts.channel_daily_mart(period)]), period)

@@ -6,7 +6,7 @@ import pytest
 
 from retail_marts.cli import main
 from retail_marts.sources.warehouse import Warehouse
-from tests.support import sql_rows, write_csv, write_table
+from tests.support import after_retention, sql_rows, write_csv, write_table
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -79,7 +79,7 @@ def test_updates_leave_the_marts_fresh(spark, empty_data, tmp_path, capsys):
     assert len(Warehouse(spark, root).history("mart.social_kpis")) == 1
 
 
-def test_the_update_erasure_and_channel_commands_work_on_one_warehouse(spark, small_data, tmp_path):
+def test_the_update_erasure_and_channel_commands_work_on_one_warehouse(spark, small_data, tmp_path, capsys):
     root, today = str(tmp_path / "warehouse"), ["--as-of", "2025-06-30"]
     assert main(["attach", root, small_data]) == main(["attach", root, small_data, "--tables", "web_events"]) == 0
     assert main(["update", root, small_data, *today]) == 0
@@ -90,6 +90,9 @@ def test_the_update_erasure_and_channel_commands_work_on_one_warehouse(spark, sm
         return warehouse.table("mart.customer_360").count(), total
 
     members, revenue = members_and_revenue()
+    assert main(["erase", root, *today]) == 1
+    assert "raw/members/v00000002" in capsys.readouterr().out
+    after_retention(Warehouse(spark, root))
     assert main(["erase", root, *today]) == main(["channel-daily", root, "2025-06-01..2025-06-07"]) == 0
     members_left, revenue_left = members_and_revenue()
     assert members_left < members and revenue_left == pytest.approx(revenue)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.models.cancellations import cancellation_prediction
 from retail_marts.models.clusters import MEASURES, customer_clusters
+from retail_marts.models.customer_value import customer_value_prediction
 from retail_marts.models.dormancy import dormancy_prediction
 from retail_marts.models.forecast import revenue_forecast
 from retail_marts.models.recommendations import deal_recommendations
@@ -68,6 +69,35 @@ def test_dormancy_risk_does_not_see_the_held_out_quarter(spark, awkward_data):
     assert sorted(tuples(with_hindsight.drop("dormant"))) == sorted(tuples(without.drop("dormant")))
 
 
+@pytest.mark.parametrize("copies", [0, 75_000])
+def test_predicted_revenue_beats_the_mean_and_the_previous_quarter(spark, large_data, copies):
+    revenues = f"""
+        SELECT customer_id, coalesce(sum(revenue) FILTER (date BETWEEN '2024-12-31' AND '2025-03-31'), 0)::DOUBLE,
+            coalesce(sum(revenue) FILTER (date BETWEEN '{CUTOFF}' AND '{TODAY}'), 0)::DOUBLE
+        FROM deal_uses WHERE customer_id IS NOT NULL GROUP BY 1 HAVING min(date) < '{CUTOFF}' ORDER BY count(*) DESC
+    """
+    (house_card, *_), *expected = sql_rows(revenues, large_data)
+    one_of_its_uses = f"customer_id = {house_card} AND date BETWEEN '2025-01-01' AND '2025-03-01' AND revenue > 0"
+    uses = with_copies(read_table(spark, large_data, "deal_uses"), one_of_its_uses, copies)
+    scored = customer_value_prediction(uses, LATEST_QUARTER).toPandas()
+    assert np.isfinite(scored.predicted).all() and scored.predicted.min() >= 0
+
+    scored = scored[scored.customer_id != house_card]
+    assert sorted(zip(scored.customer_id, scored.previous, scored.actual, strict=True)) == sorted(expected)
+    error = ((scored.predicted - scored.actual) ** 2).mean()
+    assert error <= 0.55 * scored.actual.var(ddof=0) and error <= 0.85 * ((scored.previous - scored.actual) ** 2).mean()
+
+
+def test_predicted_revenue_does_not_see_the_held_out_quarter_and_needs_no_history(spark, awkward_data):
+    uses = read_table(spark, awkward_data, "deal_uses")
+    with_hindsight = customer_value_prediction(uses, LATEST_QUARTER)
+    without = customer_value_prediction(uses.where(F.col("date") < CUTOFF).repartition(3), LATEST_QUARTER)
+    assert sorted(tuples(with_hindsight.drop("actual"))) == sorted(tuples(without.drop("actual")))
+
+    newcomer = frame(spark, "deal_uses", [{"customer_id": 1, "date": date(2025, 3, 31)}, {"customer_id": 2}])
+    assert tuples(customer_value_prediction(newcomer, LATEST_QUARTER)) == [(1, 0.0, 0.0, 0.0)]
+
+
 def test_cancellation_risk_ranks_and_fits_the_held_out_bookings(spark, large_data):
     groups = cancellation_prediction(read_table(spark, large_data, "appointments"), CUTOFF).collect()
     outcomes = f"""
