@@ -165,3 +165,159 @@ def test_a_recent_customer_is_at_risk_until_today_and_not_lost(report):
     segments = ["customer_id segment", (1, None), (1, None)]
     curve = report("repeat_purchase_curve", deal_uses=uses, customer_segments=segments)
     assert_same_rows(curve, [(None, 2, 4, 1, 1, 0.75), (None, 10, 2, 1, 0, 0.375), (None, 20, 1, 0, 1, 0.375)])
+
+
+def inbox_of(header: str, date_columns: list[str], *lines: str) -> dict[str, list]:
+    return {
+        "export_files": ["export_name sep header date_columns", ("e", ";", header, date_columns)],
+        "export_lines": ["line_id export_name line", *((n, "e", line) for n, line in enumerate(lines))],
+    }
+
+
+def test_only_real_days_with_four_digit_years_pass_the_date_audit(report):
+    days = [" 29-2-2024 ", "07-05-2025", "29-2-2025", "7-5-25", "2025-05-07", "7-5-2025 10:00", " "]
+    audit = report("date_parse_audit", **inbox_of("day;n", ["day", "Day", "day"], *(f"{day};1" for day in days)))
+    expected = [("day", True, 6, 4, date(2024, 2, 29), date(2025, 5, 7)), ("Day", False, 0, 0, None, None)]
+    assert_same_rows(audit, [("e", *row) for row in expected])
+
+
+def test_one_leading_zero_or_thousands_separator_keeps_a_column_text(report):
+    inbox = inbox_of("amount;code;grouped;blank;day", ["day"], "0,5;7;1;;1", " -2. ;07;1.234,5; ;2", "-01;0;+4;;3")
+    expected = [("amount", 3, 0, 0, True, -2.5), ("code", 3, 1, 0, False, None), ("grouped", 3, 0, 2, False, None)]
+    expected += [("blank", 0, 0, 0, False, None)]
+    assert_same_rows(report("numeric_column_profile", **inbox), [("e", *row) for row in expected])
+
+
+def test_the_code_list_keeps_the_empty_code_and_sorts_capitals_first(report):
+    codes = ["b", None, "B", "", "b", "a"]
+    assert report("coupon_codes", coupons=["coupon_code", *zip(codes)]) == [("",), ("B",), ("a",), ("b",)]
+
+
+def test_every_member_row_with_a_city_counts_for_it(report):
+    assert_same_rows(report("members_by_city", members=MEMBERS), [("ash", 1), ("Zell", 2), ("", 1), ("Nowhere", 1)])
+
+
+def test_a_post_with_a_missing_count_adds_views_but_no_engagement(report):
+    posts = ["date platform views likes comments shares saves", (date(2025, 1, 31), "kite", 700, 1, 0, 0, 0)]
+    posts += [(JANUARY, "kite", 100, 9, 9, 9, None), (FEBRUARY, "Kite", 0, 1, 1, 1, 1), (None, None, 5, None, 1, 1, 1)]
+    assert_same_rows(report("social_monthly", posts=posts), [(JANUARY, 800, 1), (FEBRUARY, 0, 4), (None, 5, None)])
+    accounts = [("kite", 2, 800, 1, 0.13), ("Kite", 1, 0, 4, None), (None, 1, 5, None, None)]
+    assert_same_rows(report("social_by_platform"), accounts)
+
+
+def test_cancelled_and_undated_bookings_count_and_a_null_service_loses_ties(report):
+    bookings = ["service date cancelled", *[(None, date(2025, 1, 31), "Nee")] * 6, *[("wash", FEBRUARY, "Ja")] * 6]
+    bookings += [*[("", None, None)] * 3, ("Wash", date(2030, 2, 9), None)]
+    ranking = [("wash", 6, 37.5, 1), (None, 6, 37.5, 2), ("", 3, 18.8, 3), ("Wash", 1, 6.2, 4)]
+    assert_same_rows(report("appointments_by_service", appointments=bookings), ranking)
+    assert_same_rows(report("appointments_monthly"), [(JANUARY, 6), (FEBRUARY, 6), (None, 3), (date(2030, 2, 1), 1)])
+    assert report("appointment_kpis") == [(16, 3, 4.0, "wash", 6)]
+
+
+def test_a_tie_for_tenth_place_goes_to_the_first_name(report):
+    names = "kjihgfedcba"
+    top = report("top_services", appointments=["service", *zip(names + "k")])
+    assert top == [(1, "k", 2), *((position, name, 1) for position, name in enumerate("abcdefghi", start=2))]
+
+    members, uses = ["customer_id city", *enumerate(names)], ["customer_id revenue", (0, "0.01"), (10, "-0.01")]
+    top = report("top_cities", members=members, deal_uses=uses)
+    assert [row[:2] for row in top] == list(enumerate("kbcdefghij", 1))
+    assert sorted((row[-1], row[0]) for row in report("revenue_by_city")) == list(enumerate("kbcdefghija", 1))
+
+
+def test_a_repeated_row_makes_a_returning_customer_and_the_latest_month_may_lie_ahead(report):
+    uses = ["customer_id", *zip([*range(16), 0, None, None])]
+    assert_same_rows(report("customer_types", deal_uses=uses), [("one_time", 15, 16), ("returning", 1, 16)])
+    members = ["signup_date", *zip([None, None, None, date(2025, 2, 28), MARCH, date(2025, 3, 31)])]
+    bookings = ["date", *zip([JANUARY, JANUARY, None, date(2030, 2, 9)])]
+    cards = report("retention_report", members=members, appointments=bookings)
+    assert cards == [(16, 1, 6.2, MARCH, 2, date(2030, 2, 1), 1)]
+
+
+def test_a_session_comes_from_the_source_of_its_first_event_within_the_period(report):
+    start, minute = datetime(2025, 5, 31), timedelta(minutes=1)
+    events = ["event_id user_id ts source", (1, 1, start - minute, "early"), (3, 1, start, "ad"), (2, 1, start, None)]
+    events += [(4, 1, start + 30 * minute, "ad"), (5, 1, start + 61 * minute, "mail"), (6, None, NOON, "ad")]
+    assert report("web_sources", web_events=events) == [(1, "mail", 1), (2, None, 1)]
+
+
+def test_the_pilot_reports_split_at_the_launch_and_count_a_session_under_each_device(report):
+    launch, minute = datetime(2025, 5, 28), timedelta(minutes=1)
+    events = ["event_id user_id ts event_name device", *[(1, 1, launch - minute, "page_view", "mobile")] * 2]
+    events += [(2, 1, launch, "page_view", "mobile"), (3, 1, launch + minute, "scroll", None)]
+    events += [(4, 2, launch, "purchase", "mobile"), (5, 3, launch, "Purchase", "mobile")]
+    events += [(6, None, launch, "page_view", "tablet"), (7, 4, datetime(2025, 4, 28) - minute, "page_view", "tablet")]
+    kpis = [("before", 30, 1, 1, 1, 0.0), ("after", 32, 3, 3, 2, 2 / 3)]
+    assert_same_rows(report("pilot_kpis", web_events=events), kpis)
+    steps = [("before", "page_view", 1), ("after", "page_view", 2), ("after", "purchase", 1)]
+    assert_same_rows(report("pilot_funnel"), steps)
+    devices = [("before", "mobile", 1, 100.0), ("after", "mobile", 3, 75.0), ("after", None, 1, 25.0)]
+    assert_same_rows(report("pilot_devices"), devices)
+
+
+def test_the_channel_mart_carries_followers_forward_and_nothing_else(report):
+    first, second, last = date(2023, 7, 1), date(2023, 7, 2), date(2025, 6, 30)
+    counts = ["seq date platform followers", (1, date(2020, 1, 1), "kite", 10), (3, second, " Kite", 7)]
+    counts += [(2, second, "kite", 99), (4, second, "kite", None), (5, last, "reel", 5), (6, first, None, 1000)]
+    late_evening = datetime(2025, 6, 30, 23, 59)
+    days = report(
+        "channel_daily_mart",
+        deal_uses=["customer_id date revenue", *[(1, first, "2.50")] * 2, (None, first, "1"), (2, None, "9")],
+        coupons=["date revenue", (" 1-7-2023 ", "3"), ("2023-07-01", "9"), ("30-6-2023", "9")],
+        members=["signup_date", (first,), (first,), (date(2025, 7, 1),)],
+        newsletters=["date sent", (second, 40), (second, None)],
+        posts=["date views", (second, 8)],
+        appointments=["date cancelled", (last, "Ja")],
+        web_events=["event_id user_id ts event_name", *((n, None, late_evening, "purchase") for n in (1, 1, 2))],
+        follower_counts=counts,
+    )
+    by_day = {day: figures for day, *figures in days}
+    assert len(days) == 731 and by_day[MARCH] == [0, 0, 0, 0, 0, 0, 0, 0, 0, 7]
+    assert by_day[first] == [6, 1, 3, 2, 0, 0, 0, 0, 0, 10]
+    assert by_day[second] == [0, 0, 0, 0, 40, 8, 0, 0, 0, 7]
+    assert by_day[last] == [0, 0, 0, 0, 0, 0, 1, 0, 2, 12]
+
+
+def test_display_lists_break_ties_by_label_detail_and_value_with_nulls_last(report):
+    deals = [("b", "x", "9"), ("B", None, "5"), ("a", "y", "5"), ("a", None, "5"), ("c", "x", "-1"), ("A", "x", None)]
+    mailings = [(MARCH, "z", 1), (JANUARY, "a", 1), (JANUARY, "a", 2), (JANUARY, "a", None), (JANUARY, None, 0)]
+    mailings += [(None, "a", 0)]
+    counts = [(9, JANUARY, "b", 1), (1, MARCH, "z", 2), (2, MARCH, "a", 3), (0, None, "a", 4)]
+    coupons = [("a", "9-1-2025", "1"), ("a", "10-1-2025", "2"), ("a", "soon", "3"), (None, "1-1-2020", "4")]
+    rows = report(
+        "publish_display_lists",
+        deal_uses=["pricing_code category revenue", *reversed(deals)],
+        newsletters=["date campaign sent", *reversed(mailings)],
+        follower_counts=["seq date platform followers", *reversed(counts)],
+        coupons=["coupon_code date revenue", *reversed(coupons)],
+        posts=[""],
+    )
+
+    def shown(name: str) -> list[tuple]:
+        return [row[2:] for row in sorted(row for row in rows if row[0] == name)]
+
+    assert [row[:2] for row in shown("deal_performance")] == [deal[:2] for deal in deals]
+    assert [(day, label, value) for label, _, day, value in shown("newsletters")] == mailings
+    assert [row[-1] for row in shown("follower_counts")] == [row[-1] for row in shown("coupons")] == [1, 2, 3, 4]
+
+
+def test_a_day_is_judged_against_the_median_of_its_eight_weekdays_before(report):
+    mondays = [date(2025, 5, 5) + timedelta(weeks=week) for week in range(9)]
+    history = ["100", "1", "2", "3", "4", "5", "6", "7"]
+    series = {None: [*history, "14.88"], "a": [*history, "14.87"]}
+    uses = [(label, *day) for label, amounts in series.items() for day in zip(mondays, amounts, strict=True)]
+    uses += [("a", date(2023, 6, 30), "1"), ("too young", mondays[0] + timedelta(1), "1")]
+    events = [(n, datetime.combine(mondays[week], NOON.time()), "scroll") for n, week in [(1, 0), (2, 8), (2, 8)]]
+    days = report(
+        "daily_anomalies",
+        deal_uses=["category date revenue", *uses],
+        appointments=["date", *zip(mondays[:8])],
+        web_events=["event_id ts event_name", *events],
+    )
+    expected = [
+        ("deal_revenue", None, mondays[8], 14.88, 4.5, 2.0, 10.38 / 2.9652, True),
+        ("deal_revenue", "a", mondays[8], 14.87, 4.5, 2.0, 10.37 / 2.9652, False),
+        ("bookings", None, mondays[8], 0.0, 1.0, 0.0, None, False),
+        ("web_events", "scroll", mondays[8], 1.0, 0.0, 0.0, None, False),
+    ]
+    assert_same_rows(days, expected)
