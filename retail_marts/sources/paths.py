@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class SharedPath:
     """A file or folder on any Hadoop file system, with the few `pathlib` operations the jobs need."""
@@ -107,6 +112,8 @@ class ScratchFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+        if scope := _scope.get():
+            scope.enter_context(self)
 
     def __enter__(self) -> ScratchFolder:
         return self
@@ -115,6 +122,14 @@ class ScratchFolder(SharedPath):
         self.discard()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving this block, discard the scratch folders that this thread made in it. Store its result elsewhere."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into scratch space. This cuts their lineage, for a job that reads them several times."""
     return ScratchFolder(rows.sparkSession, purpose).hold(rows)

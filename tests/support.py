@@ -68,9 +68,8 @@ def after_retention(warehouse: Warehouse) -> Warehouse:
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a folder as views."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        if (path := Path(data_dir) / f"{table}.parquet").exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

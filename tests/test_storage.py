@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from retail_marts.errors import SPARK_ERRORS
 from retail_marts.functions.frames import literal_rows
 from retail_marts.sources.keyed_table import REMOVED, KeyedTable
-from retail_marts.sources.paths import ScratchFolder, SharedPath, materialize
+from retail_marts.sources.paths import ScratchFolder, SharedPath, materialize, scratch_scope
 from retail_marts.sources.tables import MissingTableError, read_table
 from retail_marts.sources.versions import Version
 from retail_marts.sources.warehouse import VIEW, SchemaMismatchError
@@ -160,6 +160,14 @@ def test_scratch_space_lies_under_the_shared_checkpoint_folder(spark):
     assert Path(root).exists() and not folder.exists()
 
 
+def test_a_scope_frees_the_scratch_folders_made_inside_it_and_no_others(spark):
+    result = ScratchFolder(spark, "test")
+    with scratch_scope():
+        between = ScratchFolder(spark, "test")
+        rows = result.hold(between.hold(spark.range(3)))
+    assert rows.count() == 3 and not between.exists()
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
