@@ -19,6 +19,7 @@ SYLLABLES = ("an", "ble", "cor", "den", "é", "fi", "gü", "ho", "ing", "lo", "m
 CLASHING_COLUMNS = (
     *("row", "rest", "cell", "uniform", "digest", "salt", "wins", "copies", "label", "pivot", "v", "at", "dotted.name"),
     *("kept", "keep_id", "n_words", "rule", "quality", "probability", "topic", "n_tokens", "token_ids", "secrets"),
+    *("score", "passages", "features", "draw", "words", "part", "mask", "short", "terms", "round_trip", "decoded_text"),
 )
 
 
