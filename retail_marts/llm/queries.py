@@ -5,6 +5,8 @@ Where an operator's output is bulky, such as ids or texts, the query reports cou
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,12 @@ from retail_marts.functions.frames import literal_rows
 from retail_marts.llm.bpe import BpeTokenizer, encode_documents
 from retail_marts.llm.chat import digest_conversations, format_conversations, parse_formatted
 from retail_marts.llm.exact_dedup import find_exact_duplicates
+from retail_marts.llm.filter_audit import audit_filters, judge_documents
 from retail_marts.llm.minhash import MinHash
 from retail_marts.llm.mixing import fit_mixture, profile_documents, tempered_targets
 from retail_marts.llm.near_dedup import find_near_duplicates
 from retail_marts.llm.quality import judge_quality, learn_quality_rules
+from retail_marts.llm.quality_classifier import train_quality_classifier
 from retail_marts.llm.secret_scan import PATTERNS, find_secrets
 from retail_marts.llm.tables import read_corpus_table
 from retail_marts.llm.token_files import read_token_files, write_token_files
@@ -31,6 +35,12 @@ URL_RULES = (
     (BLOCK, "net", "/fr/"),
 )
 
+# A document is kept from this score on: losing a good one costs more than keeping a poor one.
+LEAST_GOOD_SCORE = 0.3
+
+# The letter by which an audit's orders name each verdict of `judge_documents`.
+AUDITED_FILTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "duplicate"}
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; its number of tokens, and digests of the ids and the decoded text."""
@@ -50,7 +60,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability, and its draw, in a mix with flatter token shares by source, language and topic."""
     profile = profile_documents(read_corpus_table(spark, data_dir, "documents"))
-    return fit_mixture(profile, tempered_targets(profile)).draw(profile)
+    return fit_mixture(profile, tempered_targets(profile)).draw(profile).drop("row_key")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +134,52 @@ SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, coalesce
 FROM urls LEFT JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, from a classifier that has not seen the labels of a held-out fifth."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    scored = train_quality_classifier(documents, labels.where(~held_out)).score(documents)
+    predicted = (F.col("score") >= LEAST_GOOD_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five document filters remove at each step of each of their orders, and what is lost with it."""
+    judged = judge_documents(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
+    filters = {letter: F.col(verdict) for letter, verdict in AUDITED_FILTERS.items()}
+    marks = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return audit_filters(judged, filters, F.col("source"), marks, F.col("copies"))
+
+
+FILTER_INTERACTIONS_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words, min(doc_id) OVER (PARTITION BY body) AS first_id
+    FROM documents
+),
+judged AS (
+    SELECT part,
+        if(len(words) < 50, 'A', '') || if(100 * len(list_distinct(words)) < 65 * len(words), 'B', '')
+            || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', '')
+            || if(regexp_matches(body, '[#$%&*|]'), 'D', '') || if(doc_id > first_id, 'E', '') AS fails,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic, count(*) AS n
+    FROM texts GROUP BY 1, 2, 3, 4
+),
+steps AS (
+    SELECT *, filter_order[step] AS letter,
+        coalesce(list_position([contains(fails, filter_order[i]) FOR i IN range(1, 6)], true), 6) AS removed_at
+    FROM judged, (SELECT unnest({list(map("".join, permutations(AUDITED_FILTERS)))}) AS filter_order),
+        (SELECT unnest(range(1, 6))::INT AS step)
+)
+SELECT part, filter_order, step,
+    sum(if(removed_at > step, n, 0))::BIGINT AS kept, sum(if(removed_at = step, n, 0))::BIGINT AS removed,
+    sum(if(removed_at < step AND contains(fails, letter), n, 0))::BIGINT AS redundant,
+    sum(if(fails = letter, n, 0))::BIGINT AS unique_fails,
+    sum(if(removed_at = step AND good, n, 0))::BIGINT AS good_lost,
+    sum(if(removed_at = step AND toxic, n, 0))::BIGINT AS toxic_lost,
+    sum(sum(if(removed_at = step, n, 0))) OVER (PARTITION BY part, letter)::BIGINT AS shapley, letter AS "filter"
+FROM steps GROUP BY part, filter_order, step, letter
+"""
