@@ -8,7 +8,7 @@ off backwards from the end. That takes linear time, also for a word of megabytes
 Neubeck, "So many tokens, so little time", 2024).
 
 All functions work row by row and shuffle nothing. Null texts and null id lists count as empty, texts
-of any length are encoded whole, and repeated rows stay repeated.
+of any length are encoded whole, repeated rows stay repeated, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ The index is a table of cuckoo filters, one per shard of the digests. Only 64-bi
 shuffled to build it. A document whose digest no other one hits is unique; the others are bucketed
 by digest and compared by their text, so a collision never merges two texts.
 
-Texts are equal when identical, and a null text is empty. Of equal texts the row with the largest
+Texts are compared whole, however long, and a null text is empty. Of identical texts the row with the largest
 `doc_id` stays, a null id being the smallest. Repeated rows all count, and exactly one row of each
 text is kept. An empty table gives no rows, and columns other than `doc_id` and `text` play no part.
 """

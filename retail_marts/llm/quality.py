@@ -3,6 +3,7 @@
 Judging is one pass of built-in SQL expressions, without a shuffle or a Python worker. Each row is
 judged by its own whole text, so repeated rows and null ids need no care. A null or empty text has no
 words and fails. An empty table gives no rows, and without usable labels only the fixed rules apply.
+Other columns are never read or replaced, even if they are named like a statistic.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ lengths that their rules have, and then just those prefixes of its path.
 
 A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest rule
 wins, then the one with the longer host; of two rules for one place, `block` wins. Each row is judged
-by itself, so repeated rows stay repeated, and an empty table gives no rows.
+by itself and by its whole URL, however long, so repeated rows stay repeated, and an empty table gives no rows.
 """
 
 from __future__ import annotations

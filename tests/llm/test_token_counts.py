@@ -4,6 +4,7 @@ import pytest
 from retail_marts.functions.frames import literal_rows
 from retail_marts.llm.prefix_scan import scan_before
 from retail_marts.llm.token_counts import count_tokens, length_histogram, list_token_files
+from tests.llm.corpus import ODD_ROWS
 from tests.support import assert_same_rows
 
 END = 0x0101
@@ -26,6 +27,14 @@ def test_documents_are_stitched_across_blocks_and_files(spark, tmp_path, dtype,
     assert_same_rows(counted.select("document", "start", "n_tokens", "terminated"), expected)
 
 
+def test_odd_documents_get_the_counts_that_the_tokenizer_gives_them(spark, tmp_path, library):
+    encoded, end_id = [library.encode(text or "").ids for _, text in ODD_ROWS], library.token_to_id("<|endoftext|>")
+    for name, some in {"first": encoded[:4], "second": encoded[4:]}.items():
+        np.array([token for ids in some for token in (*ids, end_id)], "<u2").tofile(tmp_path / name)
+    counted = count_tokens(list_token_files(spark, str(tmp_path)), end_id, block_tokens=50_000)
+    assert_same_rows(counted.select("document", "n_tokens"), list(enumerate(map(len, encoded))))
+
+
 def test_odd_listings_and_the_histogram(spark, tmp_path):
     file = tmp_path / "tokens.bin"
     np.array([END, 5, 6, END, 5, 6, 7, END, 5, 6, 7, 8, END], "<u2").tofile(file)
