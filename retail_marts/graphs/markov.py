@@ -6,18 +6,20 @@ times, each a join and a sum, and then takes the mix of those sweeps that leaves
 Only their inner products, a few dozen numbers, come back from the cluster.
 
 Plain sweeps would need millions of passes on two pages that lead to each other; the mix takes such
-a loop in one cycle. A long corridor of states with a single way on is slow for both, so after a
-cycle that gained little, moves are redirected past such states, which halves every corridor.
+a loop in one cycle. Long corridors and rings are slow for both. So after a cycle that gained little,
+moves are redirected past the states with one or two ways on, which doubles how far a move reaches
+there. Where that does not help, states with ever more ways are bypassed, if the residual lingers in them.
 """
 
 from __future__ import annotations
 
 import math
 from contextlib import ExitStack
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count, islice
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import not_null, sum_or_zero, sums
@@ -25,32 +27,35 @@ from retail_marts.functions.frames import stack
 from retail_marts.sources.paths import ScratchFolder, SharedPath, materialize
 
 SWEEPS_PER_CYCLE = 8
-MAX_CYCLES = 500
 
-# The share of its residual that a cycle may leave before corridors are shortened, and before its mix counts as stuck.
-SLOW, STUCK = 0.5, 0.999
+# The share of its residual that a cycle may leave before states are bypassed, before it counts towards bypassing
+# more of them, and before its mix counts as stuck.
+SLOW, STUBBORN, STUCK = 0.1, 0.5, 0.999
+# After so many stubborn cycles, twice as many ways on are allowed where a residual has this share of the largest.
+PATIENCE, LINGERING = 3, 0.01
 
 
 class NotConvergedError(ArithmeticError):
-    """The chain was not solved to the tolerance within the allowed number of cycles."""
+    """The chain was not solved within the number of cycles that the caller allowed."""
 
 
 class AbsorbingChain:
     """A Markov chain given as counted moves: rows of `state`, `next_state`, `success` and `moves`.
 
     A move without `next_state` ends its walk, and `success` tells how. Since the counts come from
-    finished walks, every state leads to an end. `tolerance` bounds the residual of every equation;
-    the error is that residual summed along a walk. States that cannot reach success get exactly 0.
+    finished walks, every state leads to an end. The error is the residual summed along a walk. It is
+    estimated from how far residuals have moved the values so far, and cycles go on until it is below
+    `accuracy`, without a limit unless `max_cycles` sets one. States that cannot reach success get exactly 0.
     """
 
-    def __init__(self, moves: DataFrame, tolerance: float = 1e-13, max_cycles: int = MAX_CYCLES):
+    def __init__(self, moves: DataFrame, accuracy: float = 1e-10, max_cycles: int | None = None):
         self.moves = materialize(moves, "moves")
-        self.tolerance, self.max_cycles = tolerance, max_cycles
-        count = F.col("moves")
+        self.accuracy, self.max_cycles = accuracy, max_cycles
+        times = F.col("moves")
         states = self.moves.groupBy("state").agg(
-            F.sum(count).alias("visits"),
-            sum_or_zero(F.when(F.col("success"), count)).alias("successes"),
-            F.sum(F.when(~F.col("state").eqNullSafe(F.col("next_state")), count)).alias("departures"),
+            F.sum(times).alias("visits"),
+            sum_or_zero(F.when(F.col("success"), times)).alias("successes"),
+            F.sum(F.when(~F.col("state").eqNullSafe(F.col("next_state")), times)).alias("departures"),
         )
         # Stored with a number each, since joining and summing by number is far cheaper than by a long name.
         self._states = materialize(states.withColumn("id", F.monotonically_increasing_id()), "states")
@@ -64,19 +69,29 @@ class AbsorbingChain:
         """Per `state`: its `visits`, and as `removal_effect` the share of successes lost if walks fail on entering it.
 
         The lost successes are the walks that ever enter the state times its success chance. Those
-        walks are its visits divided by the visits that one walk pays it once it is there, so the
-        chain need not be solved again without each state. This takes a row for every two states of
-        which one can reach the other.
+        walks are all stays in it divided by the stays that one walk makes once it is there, so the chain
+        need not be solved again without each state. Those stays are solved for only where a state is the
+        busier end of some move. Any other, such as a rare referrer, is entered from these states alone,
+        and its stays follow from theirs. So the rows are the states times the busier ones among them.
         """
-        own_visits = self._states.selectExpr("id AS goal", "id", "visits / departures AS reward")
-        solved = self._solve(stack(self._success_rewards(), own_visits))
+        onward = self._onward()
+        busier = onward.selectExpr("if(array(visits, id) > array(next_visits, next_id), id, next_id) AS goal")
+        own_stays = busier.distinct().selectExpr("goal", "goal AS id", "1D AS reward")
+        entries = onward.selectExpr("id AS goal", "next_id AS id", "chance")
+        solved = self._solve(stack(self._success_rewards(), own_stays)).join(entries, ["goal", "id"], "left")
         per_state = solved.groupBy("id").agg(
-            F.expr(f"max({_as_chance('value')}) FILTER (WHERE goal IS NULL) / max(value) FILTER (WHERE goal = id)")
+            F.expr(f"max({_as_chance('value')}) FILTER (WHERE goal IS NULL) AS success_chance"),
+            F.expr("coalesce(max(value) FILTER (WHERE goal = id), 1 + sum(value * chance), 1) AS stays"),
         )
         successes = self._states.agg(F.nullif(F.sum("successes"), F.lit(0))).scalar()
-        effect = F.col("visits") * F.col("lost_per_visit") / successes
-        states = self._states.join(per_state.toDF("id", "lost_per_visit"), "id")
-        return states.select("state", "visits", effect.alias("removal_effect"))
+        effect = F.expr("departures / stays * success_chance") / successes
+        return self._states.join(per_state, "id").select("state", "visits", effect.alias("removal_effect"))
+
+    def _onward(self) -> DataFrame:
+        """The `chance` that a stay in `id` is followed by one in `next_id`, and the visits of both."""
+        leaving = self.moves.where("state <> next_state").join(self._states, "state")
+        arriving = self._states.selectExpr("state AS next_state", "id AS next_id", "visits AS next_visits")
+        return leaving.join(arriving, "next_state").withColumn("chance", F.expr("moves / departures"))
 
     def _success_rewards(self) -> DataFrame:
         return self._states.selectExpr("bigint(NULL) AS goal", "id", "successes / departures AS reward")
@@ -86,31 +101,40 @@ class AbsorbingChain:
 
         A stay takes in the moves from a state to itself, so a page that is reloaded a lot slows nothing.
         """
-        leaving = self.moves.where("state <> next_state").join(self._states, "state")
-        arriving = self._states.selectExpr("state AS next_state", "id AS next_id")
-        onward = leaving.join(arriving, "next_state").selectExpr("id", "next_id", "moves / departures AS chance")
         estimate = rewards.selectExpr("goal", "id", "0D AS value", "reward AS r0")
+        tolerance, stubborn_cycles = self.accuracy, 0
         with ScratchFolder(rewards.sparkSession, "chain") as scratch, ExitStack() as last_cycle:
-            steps = self._store_steps(onward, scratch / "steps")
-            for cycle in range(self.max_cycles):
+            steps = self._store_steps(self._onward().select("id", "next_id", "chance"), scratch / "steps")
+            for number in islice(count(), self.max_cycles):
                 folder = ScratchFolder(rewards.sparkSession, "sweeps")
-                swept = folder.hold(_sweep(estimate, steps))
+                estimate, gain, movement, mean_residual = _best_mix(_sweep(estimate, steps), folder)
                 last_cycle.close()
                 last_cycle.enter_context(folder)
 
-                estimate, gain, largest = _best_mix(swept)
-                if largest <= self.tolerance:
+                tolerance = min(tolerance, self.accuracy / max(movement, 1))
+                if mean_residual <= tolerance and estimate.where(F.abs("r0") > tolerance).isEmpty():
                     return materialize(estimate.drop("r0"), "chain-values")
+                stubborn_cycles += gain > STUBBORN
                 if gain > SLOW:
-                    onward, estimate = _bypass_corridors(steps, estimate)
-                    steps = self._store_steps(onward, scratch / f"steps-{cycle}")
-        raise NotConvergedError(f"a residual of {largest:.3g} is left after {self.max_cycles} cycles")
+                    onward, estimate = _bypass(steps, estimate, most_ways=2 << stubborn_cycles // PATIENCE)
+                    steps = self._store_steps(onward, scratch / f"steps-{number}")
+                    estimate = (scratch / f"bypassed-{number}").hold(estimate)
+        raise NotConvergedError(f"the chain is not solved after {self.max_cycles} cycles")
 
     def _store_steps(self, onward: DataFrame, folder: SharedPath) -> DataFrame:
         """Each state also gets a step to itself without a chance, along which a sweep carries what it had before."""
         return folder.hold(stack(onward, self._states.selectExpr("id", "id AS next_id", "departures AS weight")))
 
 
+class _Cycle(NamedTuple):
+    """The next estimate; the length of its residual and of the change in its values, over that of the last residual."""
+
+    estimate: DataFrame
+    gain: float
+    movement: float
+    mean_residual: float
+
+
 def _as_chance(value: str) -> str:
     return f"least(greatest({value}, 0D), 1D) + 0D"
 
@@ -127,26 +151,29 @@ def _sweep(estimate: DataFrame, steps: DataFrame) -> DataFrame:
     return estimate
 
 
-def _best_mix(swept: DataFrame) -> tuple[DataFrame, float, float]:
-    """The next estimate, the share of the residual's length that it leaves, and its largest residual.
+def _best_mix(swept: DataFrame, folder: SharedPath) -> _Cycle:
+    """Store the sweeps, taking their inner products on the way, and mix them into the next estimate.
 
     Adding `r[k]` to the value takes `r[k] - r[k + 1]` off the residual. Weighted by departures, a sweep
     never lengthens a vector, so in that norm every cycle gains ground.
     """
-    sweeps = range(SWEEPS_PER_CYCLE)
+    sweeps, observation = range(SWEEPS_PER_CYCLE), Observation()
     effects = [f"(r{k} - r{k + 1})" for k in sweeps]
     vectors = [*effects, f"r{SWEEPS_PER_CYCLE}"]
-    pairs = combinations_with_replacement(vectors, 2)
-    start, *products = swept.selectExpr(*(f"sum(weight * {a} * {b})" for a, b in [("r0", "r0"), *pairs])).first()
+    pairs = [("1", "1"), ("r0", "r0"), *combinations_with_replacement(vectors, 2)]
+    inner_products = (F.expr(f"sum(weight * {a} * {b}) AS p{number}") for number, (a, b) in enumerate(pairs))
+    swept = folder.hold(swept.observe(observation, *inner_products))
+    observed = observation.get
+    total_weight, start, *products = (observed[f"p{number}"] for number in range(len(pairs)))
     if not start:
-        return swept.select("goal", "id", "value", "r0"), 0.0, 0.0
+        return _Cycle(swept.select("goal", "id", "value", "r0"), 0.0, 0.0, 0.0)
 
     gram = np.zeros((len(vectors), len(vectors)))
     gram[np.triu_indices(len(vectors))] = gram.T[np.triu_indices(len(vectors))] = products
     scales = 1 / np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))[:-1]
     extra = scales * np.linalg.lstsq(gram[:-1, :-1] * np.outer(scales, scales), gram[:-1, -1] * scales, 1e-14)[0]
-    gain = math.sqrt(max(gram[-1, -1] - extra @ gram[:-1, -1], 0) / start)
-    if gain > STUCK:
+    left = max(gram[-1, -1] - extra @ gram[:-1, -1], 0)
+    if left > STUCK**2 * start:
         extra[:] = 0
 
     estimate = swept.withColumn("extra", F.lit(extra.tolist())).selectExpr(
@@ -155,26 +182,29 @@ def _best_mix(swept: DataFrame) -> tuple[DataFrame, float, float]:
         "value" + "".join(f" + (1 + extra[{k}]) * r{k}" for k in sweeps) + " AS value",
         vectors[-1] + "".join(f" - extra[{k}] * {effects[k]}" for k in sweeps) + " AS r0",
     )
-    return estimate, gain, estimate.agg(F.max(F.abs("r0"))).first()[0]
+    # Each r[k] is the sum of the vectors from k on, which gives the change in the values in terms of those.
+    change = np.cumsum(np.append(1 + extra, 0))
+    return _Cycle(estimate, *map(math.sqrt, (left / start, abs(change @ gram @ change) / start, left / total_weight)))
 
 
-def _bypass_corridors(steps: DataFrame, estimate: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The same equations, with that of each state with a single way on put into those that lead to it."""
+def _bypass(steps: DataFrame, estimate: DataFrame, most_ways: int) -> tuple[DataFrame, DataFrame]:
+    """The same equations, with that of each state with few ways on put into those that lead to it."""
     onward = steps.where(not_null("chance")).drop("weight")
-    ways = onward.groupBy("id").agg(F.count("*"), F.max("next_id"), F.max("chance"))
-    corridors = ways.toDF("next_id", "ways", "beyond", "passing").where("ways = 1")
-    bypassing = onward.join(corridors, "next_id", "left")
-    redirected = bypassing.groupBy("id", F.coalesce("beyond", "next_id").alias("next_id")).agg(
-        F.expr("sum(chance * coalesce(passing, 1)) AS chance")
-    )
-    in_corridors = bypassing.where(not_null("beyond")).join(estimate.withColumnRenamed("id", "next_id"), "next_id")
-    picked_up = in_corridors.selectExpr("goal", "id", "chance * r0 AS r0")
-    estimate = stack(estimate, picked_up).groupBy("goal", "id").agg(*sums("value", "r0"))
+    states = stack(onward, estimate).groupBy("id").agg(F.count("chance"), F.max(F.abs("r0"))).toDF("id", "ways", "r0")
+    lingers = F.col("r0") >= LINGERING * estimate.agg(F.max(F.abs("r0"))).first()[0]
+    chosen = states.where(F.col("ways") <= F.when(lingers, most_ways).otherwise(2)).selectExpr("id AS next_id")
+
+    entering, passing = onward.join(chosen, "next_id"), onward.toDF("next_id", "beyond", "passing")
+    bypassing = entering.join(passing, "next_id").selectExpr("id", "beyond AS next_id", "chance * passing AS chance")
+    redirected = stack(onward.join(chosen, "next_id", "anti"), bypassing).groupBy("id", "next_id").agg(*sums("chance"))
+    picked_up = entering.join(estimate.withColumnRenamed("id", "next_id"), "next_id")
+    estimate = stack(estimate, picked_up.selectExpr("goal", "id", "chance * r0 AS r0"))
 
     loops = redirected.where("id = next_id").selectExpr("id", "1 - chance AS leaving")
     stays = 1 / F.coalesce("leaving", F.lit(1.0))
     onward = redirected.where("id <> next_id").join(loops, "id", "left")
+    estimate = estimate.groupBy("goal", "id").agg(*sums("value", "r0")).join(loops, "id", "left")
     return (
         onward.select("id", "next_id", (F.col("chance") * stays).alias("chance")),
-        estimate.join(loops, "id", "left").select("goal", "id", "value", (F.col("r0") * stays).alias("r0")),
+        estimate.select("goal", "id", "value", (F.col("r0") * stays).alias("r0")),
     )

@@ -2,8 +2,9 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise, permutations
+from itertools import combinations, pairwise, permutations, product
 
+import numpy as np
 import pytest
 
 from retail_marts.functions.frames import literal_rows
@@ -34,6 +35,37 @@ def test_walks_have_no_length_limit(spark):
     assert_same_rows(chances, [("x", 0.5), ("y", 0.5), *((f"step {n}", 0.25) for n in range(600))])
 
 
+def test_a_two_way_ring_with_hardly_an_exit_equals_the_direct_solution(spark):
+    moves, equations = [("0", None, True, 1), ("50", None, False, 1)], 2000 * np.eye(100)
+    equations[[0, 50], [0, 50]] += 1
+    for page, step in product(range(100), (1, -1)):
+        moves.append((str(page), str((page + step) % 100), False, 1000))
+        equations[page, (page + step) % 100] = -1000
+    chances = AbsorbingChain(literal_rows(spark, moves, MOVES), max_cycles=15).success_chances().drop("visits")
+    assert_same_rows(chances, list(zip(map(str, range(100)), np.linalg.solve(equations, np.eye(100)[0]).tolist())))
+
+
+def test_removal_effects_of_two_thousand_sources_equal_the_matrix_inverse(spark):
+    chance, counted, size = random.Random(0), Counter(), 2000
+    for rare in range(size):
+        walk = chance.choices(range(20), k=chance.randint(0, 3)) + [rare] * chance.randint(1, 2)
+        walk += [chance.randrange(size)] * (chance.random() < 0.02)
+        chance.shuffle(walk)
+        counted.update([*((a, b, False) for a, b in pairwise(walk)), (walk[-1], None, chance.random() < 0.2)])
+
+    onward, visits, successes = np.zeros((size, size)), np.zeros(size), np.zeros(size)
+    for (state, next_state, success), times in counted.items():
+        visits[state], successes[state] = visits[state] + times, successes[state] + success * times
+        if next_state is not None:
+            onward[state, next_state] = times
+    stays = np.linalg.inv(np.eye(size) - onward / visits[:, None])
+    effects = visits / stays.diagonal() * (stays @ (successes / visits)) / successes.sum()
+
+    moves = [(str(a), None if b is None else str(b), success, times) for (a, b, success), times in counted.items()]
+    found = AbsorbingChain(literal_rows(spark, moves, MOVES)).removal_effects().drop("visits")
+    assert_same_rows(found, list(zip(map(str, range(size)), effects.tolist(), strict=True)))
+
+
 def test_a_tight_loop_with_several_ways_on(spark):
     maze = [(a, b, False, 10**6) for a, b in permutations("xyz", 2)]
     maze += [(state, None, success, 1) for state in "xyz" for success in (True, False)]
