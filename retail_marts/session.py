@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Listing some thousand local folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # On a local disk, the default manager starts several processes for each checkpoint file it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -121,13 +121,10 @@ class KeyedTable:
         return reader.parquet(*(str(self.folder / name) for name in names))
 
     def _overlay(self, days: Sequence[Sequence[str]]) -> DataFrame:
-        copied = self._read([name for folders in days for name in folders[:1]]).where(~F.col(REMOVED))
-        later = [name for folders in days for name in folders[1:]]
-        if not later:
-            return copied
-        changes, keys = self._read(later), ["_day", *self.keys]
-        if not self.keys:
-            return copied.union(changes)
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_batch")))
-        latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(REMOVED)).drop("_age")
-        return copied.join(changes, [copied[key].eqNullSafe(changes[key]) for key in keys], "left_anti").union(latest)
+        """Every file is scanned once, and only the days that have changes are shuffled."""
+        changed = [name for folders in days if self.keys and len(folders) > 1 for name in folders]
+        rows = self._read(sorted({name for folders in days for name in folders}.difference(changed)))
+        if changed:
+            age = F.row_number().over(Window.partitionBy("_day", *self.keys).orderBy(F.desc("_batch")))
+            rows = rows.union(self._read(changed).withColumn("_age", age).where("_age = 1").drop("_age"))
+        return rows.where(~F.col(REMOVED))

@@ -67,6 +67,9 @@ class StreamJob(ABC):
             # The query's state only moves on if the batch is computed, even when its output is not needed.
             batch.write.format("noop").mode("append").save()
         else:
+            # A small batch may still write a file for each of many days, which one merged task would do in turn.
+            # The batch's session is the query's own copy.
+            batch.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
             self.store(batch, batch_id)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import interval, not_null, sums
-from retail_marts.functions.frames import stack
+from retail_marts.functions.frames import persisted, stack
 from retail_marts.operators.sessions import (
     FUNNEL_STEPS,
     count_events,
@@ -159,7 +159,8 @@ class AbandonedCarts(UpsertJob):
         # An open addition lies within a day of the latest event, so on the last stored day or its eve.
         affected = _around([*days, *self.table.days()[-1:]], -1, 0)
         purchases = self.purchase_days.read([None, *_around(affected, 0, 1), *self.purchase_days.days()[-1:]])
-        self.table.upsert(batch_id, _changed_additions(batch, self.table.read(affected), purchases))
+        with persisted(purchases):
+            self.table.upsert(batch_id, _changed_additions(batch, self.table.read(affected), purchases))
 
     def result(self) -> DataFrame:
         return self.table.read().where("abandoned").drop("abandoned")
