@@ -1,20 +1,23 @@
-"""Taking one layer of encoding off some bytes, keeping track of where each decoded stretch came from."""
+"""Taking one layer of encoding off some bytes, keeping track of where each decoded stretch came from.
+
+Only decompression makes bytes grow. Content that does not fit one window is handed on as overlapping
+windows, each of which can also stream what follows it. A compressed stream that starts in a window is so
+read to its end, through whatever layers lie between, and no layer is ever held whole.
+"""
 
 from __future__ import annotations
 
 import binascii
-import bz2
 import html
-import lzma
 import re
 import unicodedata
-import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
-import zstandard
+from retail_marts.llm.inflating import STREAM_HEADERS, Inflation, Opener, skipped
 
 Span = tuple[int, int]
 
@@ -30,23 +33,11 @@ ESCAPES = {
     "entity": rb"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|quot|apos|colon|equals|lowbar);",
     "folding": rb"(?:\n(?<=%b{60}\n)|\r\n(?<=%b{60}\r\n))(?=%b)" % ((BASE64_DIGIT,) * 3),
 }
+# No escape is longer, and none looks further back.
+ESCAPE_REACH = 64
 
-# How each kind of compressed stream begins.
-STREAM_HEADERS = {
-    "gzip": rb"\x1f\x8b\x08",
-    "zlib": rb"\x78[\x01\x5e\x9c\xda]",
-    "bzip2": rb"BZh[1-9]1AY&SY",
-    "xz": rb"\xfd7zXZ\x00",
-    "zstd": rb"\x28\xb5\x2f\xfd",
-}
-TRIAL_BYTES = 4096
-MAX_WINDOW_BYTES = 2**27
-DECOMPRESSORS = {
-    "gzip": partial(zlib.decompressobj, 31),
-    "zlib": zlib.decompressobj,
-    "bzip2": bz2.BZ2Decompressor,
-    "xz": partial(lzma.LZMADecompressor, memlimit=MAX_WINDOW_BYTES),
-}
+# A secret is found in a window that holds its name and its first characters.
+WINDOW_BYTES, OVERLAP_BYTES = 2**20, 2**15
 
 
 def _any_of(patterns: dict[str, bytes]) -> bytes:
@@ -56,40 +47,55 @@ def _any_of(patterns: dict[str, bytes]) -> bytes:
 _ESCAPE = re.compile(rb"(?=[%\\&\n\r\xc2\xe2\xef])(?:" + _any_of(ESCAPES) + b")")
 _STREAM = re.compile(_any_of(STREAM_HEADERS))
 _BASE64 = re.compile(rb"(%b{%d,})={0,2}" % (BASE64_DIGIT, MIN_BASE64_DIGITS))
+_LEADING_DIGITS = re.compile(BASE64_DIGIT + b"*")
 _MEANINGFUL = re.compile(rb"[\x20-\x7e]{12}|(?:[\x09-\x7e]|[\xc2-\xf4][\x80-\xbf]+){12}|" + _STREAM.pattern)
 _FROM_URL_SAFE = bytes.maketrans(b"-_", b"+/")
 
 
 @dataclass(frozen=True)
 class Decoded:
-    """Bytes found inside others by the decoder `name`; `locate` maps a span of them to one of the outer bytes."""
+    """Bytes found inside others by the decoder `name`; `locate` maps a span of them to one of the outer bytes.
+
+    If they are a window of something longer, `reopen` streams that from the window's start. `incomplete` says
+    that the decoder gave up before the end. `streams_read` are the starts of streams that were whole already
+    in the outer bytes; replacing what only looks like an escape in them would damage them.
+    """
 
     name: str
     data: bytes
     locate: Callable[[Span], Span]
-
-
-def unwrap(data: bytes, max_bytes: int) -> Iterator[Decoded]:
-    """Everything that one step of decoding reveals. A compressed stream is read up to just over `max_bytes`."""
-    yield from _unescaped(data)
-    yield from _base64_runs(data)
-    for header in _STREAM.finditer(data):
-        kind, stream = header.lastgroup, memoryview(data)[header.start() :]
-        # A failed attempt copies its input, and plain text such as "x^" looks like a header, so try a little first.
-        if _inflate(kind, stream[:TRIAL_BYTES], TRIAL_BYTES) and (inflated := _inflate(kind, stream, max_bytes + 1)):
-            content, unused = inflated
-            yield Decoded(kind, content, lambda _, whole=(header.start(), len(data) - unused): whole)
-
-
-def _unescaped(data: bytes) -> Iterator[Decoded]:
+    reopen: Opener | None = None
+    incomplete: bool = False
+    streams_read: frozenset[int] = frozenset()
+
+    def onward(self, start: int) -> Iterator[bytes]:
+        """All from `start` on, beyond the window too. Its last bytes are read anew, as an escape may be cut there."""
+        sure = max(start, len(self.data) - OVERLAP_BYTES // 2) if self.reopen else len(self.data)
+        yield memoryview(self.data)[start:sure]
+        if self.reopen:
+            yield from skipped(self.reopen(), sure)
+
+
+def unwrap(layer: Decoded) -> Iterator[Decoded]:
+    """Everything that one step of decoding reveals."""
+    yield from _base64_runs(layer)
+    streams_read, read_until = set(layer.streams_read), 0
+    for header in _STREAM.finditer(layer.data):
+        kind, start = header.lastgroup, header.start()
+        if start not in streams_read:
+            # Text such as "x^" begins like zlib, and the bytes of a sound stream can begin like anything.
+            stream, is_inside_another = Inflation(kind, partial(layer.onward, start)), start < read_until
+            yield from _inflated(stream, start, len(layer.data), may_be_none=kind == "zlib" or is_inside_another)
+            if stream.finished or is_inside_another:
+                streams_read.add(start)
+            if stream.finished:
+                read_until = max(read_until, start + stream.read)
+    yield from _unescaped(layer, streams_read)
+
+
+def _unescaped(layer: Decoded, streams_read: set[int]) -> Iterator[Decoded]:
     """All escapes are replaced where they stand, since a secret may be escaped only in part."""
-    decoded, inner, outer = bytearray(), [0], [0]
-    for escape in _ESCAPE.finditer(data):
-        decoded += data[outer[-1] : escape.start()]
-        inner.append(len(decoded))
-        decoded += _meaning(escape.lastgroup, escape[0])
-        inner.append(len(decoded))
-        outer += escape.span()
+    decoded, inner, outer = _replace_escapes(layer.data, 0, len(layer.data))
 
     def locate(span: Span) -> Span:
         # The stretches between the noted positions are copied and replaced ones in turn.
@@ -97,8 +103,38 @@ def _unescaped(data: bytes) -> Iterator[Decoded]:
         start = outer[first] + (0 if first % 2 else span[0] - inner[first])
         return start, outer[last + 1] if last % 2 else outer[last] + span[1] - inner[last]
 
+    def moved(position: int) -> int:
+        stretch = bisect_right(outer, position) - 1
+        return inner[stretch] + position - outer[stretch]
+
     if len(outer) > 1:
-        yield Decoded("escapes", bytes(decoded + data[outer[-1] :]), locate)
+        reopen = layer.reopen and partial(_unescaped_stream, layer.reopen)
+        yield Decoded("escapes", decoded, locate, reopen, streams_read=frozenset(map(moved, streams_read)))
+
+
+def _unescaped_stream(source: Opener) -> Iterator[bytes]:
+    data, start = b"", 0
+    for chunk in chain(source(), [None]):
+        data += chunk or b""
+        end = len(data) if chunk is None else max(len(data) - ESCAPE_REACH, start)
+        decoded, _, outer = _replace_escapes(data, start, end)
+        yield decoded
+        done = max(outer[-1], end)
+        data, start = data[max(done - ESCAPE_REACH, 0) :], min(done, ESCAPE_REACH)
+
+
+def _replace_escapes(data: bytes, start: int, end: int) -> tuple[bytes, list[int], list[int]]:
+    """A stretch with the escapes that begin in it replaced, and their borders in the result and in `data`."""
+    decoded, inner, outer = bytearray(), [0], [start]
+    for escape in _ESCAPE.finditer(data, start):
+        if escape.start() >= end:
+            break
+        decoded += data[outer[-1] : escape.start()]
+        inner.append(len(decoded))
+        decoded += _meaning(escape.lastgroup, escape[0])
+        inner.append(len(decoded))
+        outer += escape.span()
+    return bytes(decoded + data[outer[-1] : end]), inner, outer
 
 
 def _meaning(kind: str, escape: bytes) -> bytes:
@@ -113,27 +149,57 @@ def _meaning(kind: str, escape: bytes) -> bytes:
     return escape[1:] if len(escape) == 2 else chr(int(escape[2:], 16)).encode(errors="surrogatepass")
 
 
-def _base64_runs(data: bytes) -> Iterator[Decoded]:
+def _base64_runs(layer: Decoded) -> Iterator[Decoded]:
     """A run may begin with digits that are not part of the encoding, such as a path, so each alignment is tried."""
-    for run in _BASE64.finditer(data):
-        digits = run[1].translate(_FROM_URL_SAFE)
-        for skip in range(min(4, len(digits) - MIN_BASE64_DIGITS + 1)):
-            usable = digits[skip : len(digits) - ((len(digits) - skip) % 4 == 1)]
-            content = binascii.a2b_base64(usable + b"==")
+    for run in _BASE64.finditer(layer.data):
+        may_go_on = layer.reopen and run.end() > len(layer.data) - OVERLAP_BYTES // 2
+        for start in range(run.start(), min(run.start() + 4, run.end(1) - MIN_BASE64_DIGITS + 1)):
+            content = _from_base64(layer.data[start : run.end(1)])
             if _MEANINGFUL.search(content):
-                yield Decoded("base64", content, partial(_locate_in_base64, run.start() + skip, run.end()))
+                reopen = partial(_base64_stream, partial(layer.onward, start)) if may_go_on else None
+                yield Decoded("base64", content, partial(_locate_in_base64, start, run.end()), reopen)
+
+
+def _base64_stream(source: Opener) -> Iterator[bytes]:
+    digits = b""
+    for chunk in source():
+        run = _LEADING_DIGITS.match(chunk)
+        digits += run[0]
+        whole = len(digits) - len(digits) % 4
+        yield _from_base64(digits[:whole])
+        digits = digits[whole:]
+        if run.end() < len(chunk):
+            break
+    yield _from_base64(digits)
+
+
+def _from_base64(digits: bytes) -> bytes:
+    return binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)].translate(_FROM_URL_SAFE) + b"==")
 
 
 def _locate_in_base64(start: int, end: int, span: Span) -> Span:
     return start + span[0] * 4 // 3, min(start - (-span[1] * 4 // 3), end)
 
 
-def _inflate(kind: str, stream: memoryview, max_bytes: int) -> tuple[bytes, int] | None:
-    """The content of a stream and the number of bytes that follow it; None if it only began like one."""
-    try:
-        if kind == "zstd":
-            return zstandard.ZstdDecompressor().stream_reader(stream).read(max_bytes), 0
-        decompressor = DECOMPRESSORS[kind]()
-        return decompressor.decompress(stream, max_bytes), len(decompressor.unused_data)
-    except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-        return None
+def _inflated(stream: Inflation, start: int, outer_size: int, may_be_none: bool) -> Iterator[Decoded]:
+    """The windows of a stream. Whatever is found in them lies in the whole stream, so a first pass measures that."""
+    size = sum(map(len, stream))
+    span = start, min(start + stream.read + stream.failed, outer_size)
+
+    def reopen_at(offset: int) -> Iterator[bytes]:
+        return skipped(stream.again(), offset)
+
+    for offset, window in _windows(stream.again() if size else []):
+        reopen = partial(reopen_at, offset) if offset + len(window) < size else None
+        yield Decoded(stream.kind, window, lambda _: span, reopen, incomplete=stream.failed and not may_be_none)
+
+
+def _windows(pieces: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+    offset, held = 0, bytearray()
+    for piece in pieces:
+        held += piece
+        while len(held) > WINDOW_BYTES:
+            yield offset, bytes(held[:WINDOW_BYTES])
+            del held[: WINDOW_BYTES - OVERLAP_BYTES]
+            offset += WINDOW_BYTES - OVERLAP_BYTES
+    yield offset, bytes(held)

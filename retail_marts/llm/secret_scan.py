@@ -2,18 +2,20 @@
 
 A worklist starts with the text itself. Each layer is scanned and decoded further until nothing new
 appears; a layer seen before at the same place is not entered again, which ends any cycle. Every
-finding is mapped back through its layers to the span of the original text that holds it.
+finding is mapped back through its layers to the span of the original text that holds it. Nothing
+bounds the depth or the unpacked size. The worklist is taken depth first and holds a window or two per
+level, so a compression bomb costs time but no memory.
 
-Rows are scanned one by one and whole, without a shuffle, so repeated rows give repeated results. A
-null or empty text has no findings, and an empty table gives no rows.
+Rows are scanned one by one and whole, at any length and without a shuffle, so repeated rows give
+repeated results. A null or empty text has no findings, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,12 @@ PATTERNS = {
     "access": (rb"(AKIA[A-Z0-9]+)", 20),
     "hex": (rb"([0-9a-f]{24,})", 24),
 }
-# The kind of a stretch that unfolds to more than a text's budget, and so cannot be cleared.
+# The kind of a compressed stream that is damaged or claims too much memory, and so cannot be cleared.
 OPAQUE = "opaque"
 KINDS = (*PATTERNS, OPAQUE)
 
-BUDGET_BYTES = 2**24
-BUDGET_PER_BYTE = 32
+# After so many layers, all but the enclosing ones are forgotten. One that comes again is then scanned again.
+REMEMBERED_LAYERS = 100_000
 
 FINDINGS = "array<struct<kind: string, start: int, end: int, layers: string>>"
 
@@ -50,51 +52,68 @@ _WORTH_A_LOOK = b"|".join(
 ).decode()
 
 
-def find_secrets(documents: DataFrame, budget_bytes: int = BUDGET_BYTES) -> DataFrame:
+class _Step(NamedTuple):
+    """What is kept of an enclosing layer. Its `mark` is its digest and its span in the text."""
+
+    name: str
+    locate: Callable[[Span], Span]
+    mark: tuple[bytes, Span]
+
+
+def find_secrets(documents: DataFrame) -> DataFrame:
     """Add the findings of `secrets_in` for `text` as the column `secrets`, replacing one of that name."""
-    return documents.withColumn("secrets", secrets_in("text", budget_bytes))
+    return documents.withColumn("secrets", secrets_in("text"))
 
 
-def secrets_in(text: Column | str, budget_bytes: int = BUDGET_BYTES) -> Column:
+def secrets_in(text: Column | str) -> Column:
     """The findings in a text, by start and then in the order of `KINDS`.
 
     `start` and `end` (exclusive) count code points and enclose the secret itself, without the name
     it is assigned to. `layers` is empty for one in plain sight, and otherwise lists the decoders
-    that revealed it, like `base64>gzip`. All layers of a text together may take `budget_bytes` plus
-    `BUDGET_PER_BYTE` times its size; what goes beyond, such as a compression bomb, is reported as `OPAQUE`.
+    that revealed it, like `base64>gzip`. A stream that cannot be read to its end is scanned as far as it
+    goes, and is reported as `OPAQUE` besides.
     """
 
     def scan_batch(texts: pa.Array) -> pa.Array:
         data = texts.fill_null("").cast(pa.large_binary())
         findings = [[]] * len(data)
         for row in np.flatnonzero(pc.match_substring_regex(data, _WORTH_A_LOOK)):
-            findings[row] = scan(data[row].as_py(), budget_bytes)
+            findings[row] = scan(data[row].as_py())
         return pa.array(findings, pa.list_(_FINDING))
 
     return map_column(text, scan_batch, FINDINGS)
 
 
-def scan(text: bytes, budget_bytes: int = BUDGET_BYTES) -> list[tuple[str, int, int, str]]:
+def scan(text: bytes) -> list[tuple[str, int, int, str]]:
     """The findings of `secrets_in` for one text in UTF-8."""
-    budget = budget_bytes + BUDGET_PER_BYTE * len(text)
-    found: dict[tuple[str, Span], str] = {}
-    seen = {(xxhash.xxh3_128_digest(text), (0, len(text)))}
-    worklist: deque[tuple[bytes, tuple[Decoded, ...]]] = deque([(text, ())])
+    found: dict[tuple[str, Span], list[str]] = {}
+    for layer, path in _all_layers(text):
+        for kind, span in [*_matches(layer.data), *[(OPAQUE, (0, len(layer.data)))] * layer.incomplete]:
+            finding, names = (kind, _origin(span, path)), [step.name for step in path[1:]]
+            found[finding] = min(found.get(finding, names), names, key=len)
+    return _in_code_points(text, {finding: ">".join(names) for finding, names in found.items()})
+
+
+def _all_layers(text: bytes) -> Iterator[tuple[Decoded, tuple[_Step, ...]]]:
+    """The text and every layer in it, each with the steps that lead there."""
+    seen = set()
+    # An entry is a layer, the steps above it, and the layers that are still to come from the same parent.
+    worklist = [(Decoded("", text, lambda span: span), (), iter(()))]
     while worklist:
-        data, path = worklist.popleft()
-        for kind, span in _matches(data):
-            found.setdefault((kind, _origin(span, path)), _names(path))
-        for layer in unwrap(data, max(budget, 0)):
-            deeper = (*path, layer)
-            whole = layer.data and _origin((0, len(layer.data)), deeper)
-            if whole and (mark := (xxhash.xxh3_128_digest(layer.data), whole)) not in seen:
-                seen.add(mark)
-                budget -= len(layer.data) + len(deeper)
-                if budget >= 0:
-                    worklist.append((layer.data, deeper))
-                else:
-                    found.setdefault((OPAQUE, whole), _names(deeper))
-    return _in_code_points(text, found)
+        layer, above, siblings = worklist.pop()
+        if following := next(siblings, None):
+            worklist.append((following, above, siblings))
+        mark = xxhash.xxh3_128_digest(layer.data), _origin(layer.locate((0, len(layer.data))), above)
+        if mark in seen:
+            continue
+        path = (*above, _Step(layer.name, layer.locate, mark))
+        seen.add(mark)
+        if len(seen) > REMEMBERED_LAYERS:
+            seen = {step.mark for step in path}
+        yield layer, path
+        children = (child for child in unwrap(layer) if child.data or child.incomplete)
+        if first := next(children, None):
+            worklist.append((first, path, children))
 
 
 def _matches(data: bytes) -> Iterator[tuple[str, Span]]:
@@ -102,14 +121,10 @@ def _matches(data: bytes) -> Iterator[tuple[str, Span]]:
         yield from ((kind, match.span(1)) for match in pattern.finditer(data) if len(match[1]) >= least_length)
 
 
-def _origin(span: Span, path: tuple[Decoded, ...]) -> Span:
+def _origin(span: Span, path: tuple[_Step, ...]) -> Span:
     return reduce(lambda inner, layer: layer.locate(inner), reversed(path), span)
 
 
-def _names(path: tuple[Decoded, ...]) -> str:
-    return ">".join(layer.name for layer in path)
-
-
 def _in_code_points(text: bytes, found: dict[tuple[str, Span], str]) -> list[tuple[str, int, int, str]]:
     if not found:
         return []
