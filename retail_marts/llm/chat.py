@@ -12,6 +12,9 @@ An empty table gives no rows, and only the four columns named here are read.
 from __future__ import annotations
 
 import hashlib
+import math
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice
@@ -19,16 +22,19 @@ from itertools import groupby, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from retail_marts.functions.frames import broadcast_if_few
 from retail_marts.llm.batches import Batches, list_array, list_parts, map_batches, offsets_of, ranges, whole_groups
 from retail_marts.llm.bpe import BpeTokenizer
+from retail_marts.sources.paths import materialize
 
-TURNS_PER_PART = 4096
 BYTES_PER_PIECE = 2**23
+# What a turn weighs besides its role and text.
+BYTES_PER_TURN = 32
 DIGESTS_PER_BATCH = 10_000
 
 KEY = ("conv_id", "part", "piece")
@@ -73,24 +79,34 @@ def format_conversations(
     conversations: DataFrame,
     tokenizer: BpeTokenizer,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = TURNS_PER_PART,
     bytes_per_piece: int = BYTES_PER_PIECE,
 ) -> DataFrame:
     """A row per conversation with its `input_ids`, their `loss_mask`, and the formatted `text`.
 
-    A conversation too large for one task continues over several rows, in the order of `part` and
-    `piece`, both 0 for all others. Each run of `turns_per_part` turn numbers is a part and is formatted
-    by a task of its own; a part of more than `bytes_per_piece` is cut, between turns, into pieces.
+    A conversation of more than `bytes_per_piece` continues over several rows, in the order of `part`, from 1,
+    and `piece`. Both are 0 for all others. Its turns are dealt out to tasks by ranges of their order, which
+    also splits a mass of tied or equal ones. What a task gets is a part, and is cut between turns into pieces.
     """
     turns = conversations.selectExpr(
-        "bigint(conv_id) AS conv_id",
-        f"greatest(bigint(turn) div {turns_per_part}, 0) AS part",
-        "turn",
-        "coalesce(string(role), '') AS role",
-        "coalesce(string(text), '') AS text",
+        "bigint(conv_id) AS conv_id", "turn", "coalesce(string(role), '') AS role", "coalesce(string(text), '') AS text"
     )
-    ordered = turns.repartition("conv_id", "part").sortWithinPartitions(*turns.columns).drop("turn")
-    return map_batches(ordered, partial(_format, tokenizer, template, bytes_per_piece), FORMATTED)
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + BYTES_PER_TURN).alias("size")
+    sizes = turns.groupBy(F.col("conv_id").alias("large_id")).agg(size)
+    large = materialize(sizes.where(F.col("size") > bytes_per_piece).select("large_id"), "large-conversations")
+
+    def formatted(dealt: DataFrame, part: Column, max_bytes: float) -> DataFrame:
+        ordered = dealt.sortWithinPartitions(*turns.columns).withColumn("part", part.cast("bigint"))
+        rows = ordered.select("conv_id", "part", "role", "text")
+        return map_batches(rows, partial(_format, tokenizer, template, max_bytes), FORMATTED)
+
+    if large.isEmpty():
+        return formatted(turns.repartition("conv_id"), F.lit(0), math.inf)
+    is_large, large = F.expr("conv_id <=> large_id"), broadcast_if_few(large)
+    whole = turns.join(large, is_large, "anti").repartition("conv_id")
+    # Equal rows can stand in for each other, so any number will do to tell them apart.
+    numbered = turns.join(large, is_large, "semi").withColumn("number", F.monotonically_increasing_id())
+    split = formatted(numbered.repartitionByRange(*numbered.columns), F.spark_partition_id() + 1, bytes_per_piece)
+    return formatted(whole, F.lit(0), math.inf).union(split)
 
 
 def parse_formatted(
@@ -103,11 +119,18 @@ def parse_formatted(
 def digest_conversations(parsed: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests per conversation, to verify formatted data against its source.
 
-    `turns_sha256` covers role, newline, text, newline of each turn. A digest cannot be split over
-    tasks, so the rows of a conversation are streamed through it, in constant memory.
+    `turns_sha256` covers role, newline, text, newline of each turn. A conversation of one row is digested
+    where it lies, and its text is not shuffled. A digest cannot be split over tasks, so the rows of a
+    longer one are brought together and streamed through it, in constant memory.
     """
     lines = F.expr("concat_ws('', transform(turns, turn -> turn.role || '\n' || turn.text || '\n'))")
-    pieces = parsed.select(*KEY, F.size("turns").alias("n_turns"), lines.alias("lines"), "loss_text", "formatted_chars")
+    pieces = parsed.withColumn("lines", lines).selectExpr(
+        *KEY,
+        "size(turns) AS n_turns",
+        "length(loss_text) AS loss_chars",
+        "formatted_chars",
+        *(f"if(part = 0, sha2({text}, 256), {text}) AS {text}" for text in ("lines", "loss_text")),
+    )
     ordered = pieces.repartition("conv_id").sortWithinPartitions(*KEY)
     return map_batches(ordered, partial(_digest, to_arrow_schema(StructType.fromDDL(DIGESTS))), DIGESTS)
 
@@ -181,16 +204,17 @@ def _parse(tokenizer: BpeTokenizer, template: ChatTemplate, batches: Batches) ->
 
 
 def _digest(schema: pa.Schema, batches: Batches) -> Batches:
-    def summary(conv_id: int | None, pieces) -> dict:
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        counts = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    """Part 0 brings its digests in place of its texts."""
+
+    def summary(conv_id: int | None, pieces: Iterable[dict]) -> dict:
+        turns, loss, counts = hashlib.sha256(), hashlib.sha256(), Counter()
         for piece in pieces:
+            counts.update({name: piece[name] for name in ("n_turns", "loss_chars", "formatted_chars")})
+            if piece["part"] == 0:
+                return {"conv_id": conv_id, "turns_sha256": piece["lines"], "loss_sha256": piece["loss_text"], **counts}
             turns.update(piece["lines"].encode())
             loss.update(piece["loss_text"].encode())
-            counts["n_turns"] += piece["n_turns"]
-            counts["loss_chars"] += len(piece["loss_text"])
-            counts["formatted_chars"] += piece["formatted_chars"]
-        return counts | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+        return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
 
     rows = (row for batch in batches for row in batch.to_pylist())
     summaries = (summary(conv_id, pieces) for conv_id, pieces in groupby(rows, lambda row: row["conv_id"]))

@@ -73,11 +73,18 @@ def test_odd_rows(spark):
     assert chat_round_trip(clashing.where("false")).isEmpty()
 
 
-def test_a_huge_conversation_continues_over_several_rows(spark):
-    rows = [(1, min(turn, 300), ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(25_000)]
-    tokenizer = BpeTokenizer(spark)
-    formatted = format_conversations(conversations(spark, rows), tokenizer, turns_per_part=100, bytes_per_piece=10**5)
-    assert sorted(tuples(formatted.select("part", "piece"))) == [(0, 0), (1, 0), (2, 0), (3, 0), (3, 1), (3, 2)]
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_a_huge_conversation_with_a_mass_of_equal_turns_is_spread_over_tasks(spark, conv_id):
+    rows = [(conv_id, min(turn, 300), ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(5000)]
+    rows += [(conv_id, None, "assistant", "again")] * 40_000 + [(2, 10**9, "user", "late"), (2, 0, "assistant", "hi")]
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    tokenizer = BpeTokenizer(session)
+    formatted = format_conversations(conversations(session, rows), tokenizer, bytes_per_piece=10**5)
+    pieces = tuples(formatted.selectExpr("part", "piece", "regexp_count(text, '</s>')"))
+    assert sorted(piece[:2] for piece in pieces) == [(0, 0), (1, 0), (1, 1), (2, 0), (2, 1), (3, 0), (3, 1)]
+    assert max(turns for *_, turns in pieces) < len(rows) / 4
     digests = digest_conversations(parse_formatted(formatted, tokenizer))
     assert_same_rows(digests.drop("formatted_chars"), digested_plainly(rows))
 
