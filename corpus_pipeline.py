@@ -18,9 +18,8 @@ from retail_marts.llm.mixing import fit_mixture, profile_documents, tempered_tar
 from retail_marts.llm.near_dedup import drop_near_duplicates
 from retail_marts.llm.quality import keep_good_documents, learn_quality_rules
 from retail_marts.llm.tables import read_corpus_table
-from retail_marts.llm.topics import keyword_topic
 from retail_marts.session import build_session
-from retail_marts.sources.paths import ScratchFolder
+from retail_marts.sources.paths import ScratchFolder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,11 +40,14 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the largest sample whose token shares by source, language and topic meet the tempered targets."""
     profile = profile_documents(docs)
-    return fit_mixture(profile, tempered_targets(profile)).sample(docs, topic=keyword_topic("text"))
+    return fit_mixture(profile, tempered_targets(profile)).sample_profiled(docs, profile)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`; `round_trip` says that they decode to it again."""
+    """Replace each text by its `token_ids` and `n_tokens`; `round_trip` says that they decode to it again.
+
+    Columns of these three names are replaced, and one named `decoded_text` goes with the text.
+    """
     checked = encode_documents(docs).withColumn("round_trip", F.expr("decoded_text = coalesce(text, '')"))
     return checked.drop("text", "decoded_text")
 
@@ -63,12 +65,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's `documents` through all stages.
 
     Each result is written as Parquet under `spark.checkpoint.dir` and read back for the next stage.
-    It is removed once that stage's own result is stored.
+    It is removed once that stage's own result is stored, and so is what the stage stored on the way.
     """
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = ScratchFolder(spark, name)
-        docs = folder.hold(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = folder.hold(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
         previous = folder

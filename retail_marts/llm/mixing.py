@@ -4,16 +4,18 @@ Tokens are summed per cell, a combination of one value from each dimension. Iter
 fitting (Deming and Stephan, 1940) scales the cells to each dimension's targets in turn until all are
 met, and a cell's fitted tokens over its present ones is the probability of each document in it.
 
-Targets name their values; all other values of a dimension, null included, count together as `OTHER`.
-So the targets alone bound the number of cells, and documents are sampled without a shuffle. A null
-token count is 0. The draw depends on `doc_id` and the seed alone, so a retried task draws the same
-documents, and rows with an equal or null id share their draw. An empty table gives no rows.
+Every value needs a target: its own, or that of `OTHER`, which pools null and all values that are not named.
+Nothing is pooled unless the targets say so. The cells are raked in memory and broadcast, so documents are
+sampled without a shuffle; more than `MAX_CELLS` are refused. A null token count is 0, and texts of any length
+are counted whole. The draw depends on `doc_id` and the seed alone, so a retried task draws the same documents,
+and rows with an equal or null id share their draw. An empty table gives no rows, and other columns never clash.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -21,10 +23,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.functions.frames import literal_rows
+from retail_marts.functions.frames import broadcast_if_few, literal_rows
 from retail_marts.llm.encoding import broadcast_tokenizer, token_count
-from retail_marts.llm.topics import keyword_topic
-from retail_marts.sources.paths import materialize
+from retail_marts.llm.topics import N_TOPICS, learn_topics, term_vector
+from retail_marts.sources.paths import ScratchFolder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +41,8 @@ MAX_BOOST = 10
 # The scarcest cells, up to this share of the mixture, are taken whole instead of limiting its size.
 SCARCE_SHARE = 1e-3
 
-# For each dimension: the exponent that flattens its shares, and how many values get a target of their own.
-TEMPERING = {"source": (0.5, 400), "lang": (0.7, 100), "topic": (0.9, 10)}
+# For each dimension, the exponent that flattens its shares.
+TEMPERING = {"source": 0.5, "lang": 0.7, "topic": 0.9}
 
 Targets = Mapping[str, Mapping[str | None, float]]
 
@@ -66,43 +68,51 @@ class Mixture:
         """The rows that `draw` marks as sampled, with their own columns."""
         return self._draw(documents, seed, dimensions).where("sampled").select("row.*")
 
+    def sample_profiled(self, documents: DataFrame, profile: DataFrame, seed: int = 0) -> DataFrame:
+        """`sample` for documents that have a `profile_documents`, which spares working out their topics again."""
+        drawn = materialize(self.sample(profile, seed).select("row_key").distinct(), "sampled-rows")
+        keyed = documents.select(F.struct("*").alias("row"), _row_key())
+        return keyed.join(broadcast_if_few(drawn), "row_key", "semi").select("row.*")
+
     def _draw(self, documents: DataFrame, seed: int, dimensions: Mapping[str, Column]) -> DataFrame:
         uniform = F.shiftrightunsigned(F.xxhash64(F.lit(f"mixing {seed}"), "doc_id"), 11) / 2.0**53
-        rows = documents.select(F.struct("*").alias("row"), _cell(self.targets, dimensions), uniform.alias("uniform"))
+        rows = _with_cell(documents, self.targets, dimensions, F.struct("*").alias("row"), uniform.alias("uniform"))
         cells = literal_rows(rows.sparkSession, self.probabilities.items(), "cell array<string>, probability double")
         drawn = rows.join(F.broadcast(cells), "cell", "left").fillna({"probability": 0.0})
         return drawn.withColumn("sampled", F.expr("uniform < probability"))
 
 
-def profile_documents(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """A stored table of each row's `doc_id`, `source`, `lang`, keyword `topic` and `n_tokens`, to fit a mixture on."""
-    tokens = token_count("text", broadcast_tokenizer(documents.sparkSession, tokenizer_path))
-    profile = documents.select("doc_id", "source", "lang", keyword_topic("text"), tokens)
-    return materialize(profile.toDF("doc_id", "source", "lang", "topic", "n_tokens"), "token-profile")
+def profile_documents(documents: DataFrame, tokenizer_path: str | None = None, n_topics: int = N_TOPICS) -> DataFrame:
+    """A stored table of each row's `doc_id`, `source`, `lang`, learned `topic`, `n_tokens` and `row_key`.
+
+    The texts are read once. The topics are learned from the short vectors that this pass leaves.
+    """
+    spark = documents.sparkSession
+    tokens = token_count("text", broadcast_tokenizer(spark, tokenizer_path)).alias("n_tokens")
+    with ScratchFolder(spark, "term-vectors") as scratch:
+        described = documents.select("doc_id", "source", "lang", tokens, _row_key(), term_vector("text").alias("terms"))
+        measured = scratch.hold(described)
+        topic = learn_topics(measured, n_topics).topic("terms", "lang").alias("topic")
+        return materialize(measured.select("doc_id", "source", "lang", topic, "n_tokens", "row_key"), "token-profile")
 
 
 def tempered_targets(
-    profile: DataFrame, tempering: Mapping[str, tuple[float, int]] = TEMPERING, max_boost: float = MAX_BOOST
+    profile: DataFrame, tempering: Mapping[str, float] = TEMPERING, max_boost: float = MAX_BOOST
 ) -> Targets:
-    """Targets in proportion to a power of each value's `n_tokens`; see `TEMPERING`.
+    """A target for every value, in proportion to a power of its `n_tokens`; see `TEMPERING`.
 
-    An exponent of 1 keeps the shares and 0 makes them equal. The lightest values go into `OTHER` with
-    the sum of their weights. Without `max_boost`, a stray value with a few tokens would be owed thousands
-    of times its share, which a sample can only give it by leaving out nearly everything else.
+    An exponent of 1 keeps the shares and 0 makes them equal. Without `max_boost`, a stray value with a few
+    tokens would be owed thousands of times its share, which a sample can only give it by leaving out nearly
+    everything else.
     """
-    cells = materialize(profile.groupBy(*tempering).agg(F.sum("n_tokens").alias("n_tokens")), "token-cells")
-    targets = {}
-    for dimension, (exponent, most_values) in tempering.items():
-        tokens = cells.groupBy(F.col(dimension).cast("string").alias("value")).agg(F.sum("n_tokens").alias("tokens"))
-        tokens = tokens.where("tokens > 0")
-        heaviest = tokens.agg(F.max("tokens")).scalar()
-        boosted = max_boost * (F.col("tokens") / heaviest) * F.pow(heaviest, exponent)
-        weights = tokens.select("value", F.least(F.pow("tokens", exponent), boosted).alias("weight"))
-        named = dict(weights.orderBy(F.desc("weight"), "value").limit(most_values).collect())
-        if len(named) == most_values:
-            rest = weights.where(_named_or_other(F.col("value"), named).isNull())
-            named[OTHER] = rest.agg(F.sum("weight")).first()[0] or 0.0
-        targets[dimension] = named
+    cell = F.array(*(F.col(dimension).cast("string") for dimension in tempering)).alias("cell")
+    cells, targets = _tokens_per_cell(profile.select(cell, "n_tokens")), {}
+    for position, (dimension, exponent) in enumerate(tempering.items()):
+        totals = Counter()
+        for values, tokens in cells.items():
+            totals[values[position]] += tokens
+        most_per_token = max_boost * max(totals.values(), default=1) ** (exponent - 1)
+        targets[dimension] = {value: min(count**exponent, most_per_token * count) for value, count in totals.items()}
     return targets
 
 
@@ -113,22 +123,25 @@ def fit_mixture(
 
     The sample is expected to hold `token_budget` tokens, or as many as it can before cells with more than
     `scarce_share` of the mixture run out. Those that do are taken whole, and the others are raked again
-    to make up for them. A value without a target, or with weight 0, is left out; a target for a value
-    without tokens is ignored. Where empty or exhausted cells make the targets contradict each other,
-    the first dimension goes first, and a warning gives the `gap`.
+    to make up for them. A value with weight 0 is left out, one with tokens but no target is refused, and a
+    target for a value without tokens is ignored. Where empty or exhausted cells make the targets contradict
+    each other, the first dimension goes first, and a warning gives the `gap`.
     """
-    if not targets or math.prod(len({*weights, OTHER}) for weights in targets.values()) > MAX_CELLS:
-        raise ValueError(f"the targets must span from 1 to {MAX_CELLS} cells")
+    if not targets:
+        raise ValueError("the targets need at least one dimension")
     if not all(0 <= weight < math.inf for weights in targets.values() for weight in weights.values()):
         raise ValueError("target weights must be finite and not negative")
     if token_budget < 0 or not 0 <= scarce_share < 1:
         raise ValueError("token_budget must not be negative, and scarce_share must be from 0 to below 1")
 
-    totals = profile.groupBy(_cell(targets, {})).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
+    totals = _tokens_per_cell(_with_cell(profile, targets, {}, F.col("n_tokens")))
+    for (dimension, weights), values in zip(targets.items(), zip(*totals, strict=True), strict=False):
+        if OTHER in values and OTHER not in weights:
+            raise ValueError(f"some values of '{dimension}' have no target; name them or give OTHER a weight")
     present = {
-        tuple(cell): tokens
-        for cell, tokens in sorted(totals.collect(), key=repr)
-        if all(weights.get(value) for weights, value in zip(targets.values(), cell, strict=True))
+        cell: tokens
+        for cell, tokens in totals.items()
+        if all(weights[value] for weights, value in zip(targets.values(), cell, strict=True))
     }
     if not present or not token_budget:
         return Mixture(targets, {}, 0.0)
@@ -166,10 +179,26 @@ def _rake(
     return cells, float(gap)
 
 
-def _cell(targets: Targets, dimensions: Mapping[str, Column]) -> Column:
-    values = (dimensions.get(dimension, F.col(dimension)).cast("string") for dimension in targets)
-    return F.array(*map(_named_or_other, values, targets.values())).alias("cell")
+def _row_key() -> Column:
+    """Rows that agree in all that their cell and their draw depend on share a key."""
+    return F.xxhash64(F.to_json(F.struct("doc_id", "source", "lang")), "text").alias("row_key")
+
+
+def _with_cell(rows: DataFrame, targets: Targets, dimensions: Mapping[str, Column], *kept: Column) -> DataFrame:
+    """The `kept` columns and each row's `cell`, in which a value that the targets do not name is null."""
+    values = F.array(*(dimensions.get(dimension, F.col(dimension)).cast("string") for dimension in targets))
+    rows, named = rows.select(*kept, values.alias("cell")), [f"named_{at}" for at in range(len(targets))]
+    for position, weights in enumerate(targets.values()):
+        if len(weights) > MAX_CELLS:
+            raise ValueError(f"a dimension may have at most {MAX_CELLS} targets")
+        names = literal_rows(rows.sparkSession, zip(weights), f"{named[position]} string")
+        rows = rows.join(F.broadcast(names), F.col("cell")[position] == F.col(named[position]), "left")
+    return rows.withColumn("cell", F.array(*named)).drop(*named)
 
 
-def _named_or_other(value: Column, weights: Mapping[str | None, float]) -> Column:
-    return F.when(value.isin([name for name in weights if name is not OTHER]), value)
+def _tokens_per_cell(rows: DataFrame) -> dict[tuple[str | None, ...], int]:
+    totals = rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
+    cells = totals.orderBy("cell").limit(MAX_CELLS + 1).collect()
+    if len(cells) > MAX_CELLS:
+        raise ValueError(f"the corpus has over {MAX_CELLS} cells; give targets that pool its rare values as OTHER")
+    return {tuple(cell): tokens for cell, tokens in cells}

@@ -1,32 +1,140 @@
-"""Coarse topics from keywords, for mixing a corpus that comes without topic labels."""
+"""Topics learned from the texts themselves, for mixing a corpus that comes without topic labels.
+
+A text becomes a short vector by hashing its distinct longer words. The mean vector of its language is taken
+off, or the topics would only be the languages over again. Then k-means groups the vectors: it
+starts from the best of several runs on `SEEDING_DOCUMENTS`, and each of its passes sums over all documents.
+The sums are whole numbers, so the topics do not depend on how the corpus is partitioned.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from retail_marts.llm.batches import Batches, map_batches, map_column
+from retail_marts.llm.words import LETTERS, Words
+
+N_TOPICS = 8
+DIMENSIONS = 256
+SHORTEST_TERM = 4
+# Languages are told apart by their hash, which bounds the model however many there are.
+LANGUAGE_BUCKETS = 128
+
+SEEDING_DOCUMENTS, SEEDING_RUNS, SEEDING_PASSES = 4096, 10, 15
+MAX_PASSES = 4
+# The passes end early once the centres together have moved less than this share of their length.
+SETTLED = 0.1
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """The mean vector of each language bucket, and the centre of each topic as seen from there."""
+
+    language_means: np.ndarray
+    centres: np.ndarray
+
+    def topic(self, terms: Column | str, language: Column | str) -> Column:
+        """The name, such as `topic_3`, of the topic nearest to a `term_vector`. Ties go to the lowest number."""
+        names = pa.array([f"topic_{number}" for number in range(len(self.centres))])
+        return map_column(_point(terms, language), lambda points: names.take(self.nearest(*_parts(points))), "string")
+
+    def nearest(self, vectors: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        return _nearness(vectors - self.language_means[languages], self.centres).round(6).argmax(axis=1)
+
+
+def term_vector(text: Column | str) -> Column:
+    """`DIMENSIONS` signed bytes of the same length for any text; all 0 for one that is null or has no terms."""
+
+    def vectors_of(texts: pa.Array) -> pa.Array:
+        words = Words.of(texts, LETTERS)
+        terms = np.sort((words.text.astype(np.uint64) << 32 | words.hashes >> 32)[words.lengths >= SHORTEST_TERM])
+        terms = terms[np.diff(terms, prepend=~terms[:1]) > 0].astype(np.int64)
+        places, signs = (terms >> 32) * DIMENSIONS + (terms >> 1) % DIMENSIONS, (terms & 1) * 2 - 1
+        sums = np.bincount(places, signs, len(texts) * DIMENSIONS).reshape(-1, DIMENSIONS)
+        scaled = np.rint(127 * sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1))
+        return pa.array([row.tobytes() for row in scaled.astype(np.int8)], pa.binary())
+
+    return map_column(text, vectors_of, "binary")
+
+
+def learn_topics(documents: DataFrame, n_topics: int = N_TOPICS, max_passes: int = MAX_PASSES) -> TopicModel:
+    """Cluster a stored table of `doc_id`, `lang` and the `terms` of `term_vector`. Some topics may stay empty."""
+    points = documents.select("doc_id", _point("terms", "lang").alias("point"))
+    sample = points.orderBy(F.xxhash64("doc_id", "point")).limit(SEEDING_DOCUMENTS).toArrow()
+    model = _seeded(*_parts(sample["point"].combine_chunks()), n_topics)
+    for _ in range(max_passes):
+        partial_sums = map_batches(points.select("point"), partial(_sum_batches, model), "place bigint, total bigint")
+        found = partial_sums.groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+        totals = np.zeros((LANGUAGE_BUCKETS, n_topics, DIMENSIONS + 1), np.int64)
+        totals.flat[found["place"].to_numpy()] = found["total"].to_numpy()
+        before, model = model, _from_totals(totals)
+        if np.linalg.norm(model.centres - before.centres) <= SETTLED * np.linalg.norm(model.centres):
+            break
+    return model
+
+
+def _point(terms: Column | str, language: Column | str) -> Column:
+    bucket = F.pmod(F.xxhash64(language), F.lit(LANGUAGE_BUCKETS))
+    return F.named_struct(F.lit("terms"), terms, F.lit("language"), bucket)
+
+
+def _parts(points: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    vectors = np.frombuffer(b"".join(points.field("terms").to_pylist()), np.int8).reshape(-1, DIMENSIONS)
+    return vectors, points.field("language").to_numpy()
+
+
+def _nearness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """By how much each point's squared distance to each centre is less than its squared length."""
+    return 2 * points @ centres.T - (centres**2).sum(axis=1)
+
+
+def _totals(vectors: np.ndarray, languages: np.ndarray, topics: np.ndarray, n_topics: int) -> np.ndarray:
+    """Per language and topic, the sum of the vectors and after it their number."""
+    totals = np.zeros((LANGUAGE_BUCKETS * n_topics, DIMENSIONS + 1), np.int64)
+    groups = languages * n_topics + topics
+    for group, count in zip(*np.unique(groups, return_counts=True), strict=True):
+        totals[group] = np.append(vectors[groups == group].sum(axis=0), count)
+    return totals.reshape(LANGUAGE_BUCKETS, n_topics, -1)
+
 
-from retail_marts.llm.batches import map_column
+def _sum_batches(model: TopicModel, batches: Batches) -> Batches:
+    totals = np.zeros((LANGUAGE_BUCKETS, len(model.centres), DIMENSIONS + 1), np.int64)
+    for batch in batches:
+        vectors, languages = _parts(batch["point"])
+        totals += _totals(vectors, languages, model.nearest(vectors, languages), len(model.centres))
+    places = np.flatnonzero(totals)
+    yield pa.record_batch({"place": places, "total": totals.flat[places]})
 
-GENERAL = "general"
 
-# Each topic's pattern, in RE2 syntax and in order of precedence.
-TOPIC_PATTERNS = {
-    "legal": r"(?i)licen[cs]e|copyright|all rights reserved|terms of (use|service)|privacy policy",
-    "technical": r"(?i)password|token|api[ _]?key|source code|database|https?://",
-    "contact": r"[[:alnum:]]@[[:alnum:].-]+\.[a-z]{2}",
-}
+def _from_totals(totals: np.ndarray) -> TopicModel:
+    sums, counts = totals[..., :-1], totals[..., -1]
+    means = sums.sum(axis=1) / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return TopicModel(means, (sums.sum(axis=0) - counts.T @ means) / np.maximum(counts.sum(axis=0), 1)[:, None])
 
 
-def keyword_topic(text: Column | str, patterns: Mapping[str, str] = TOPIC_PATTERNS) -> Column:
-    """The first topic whose pattern occurs anywhere in the text; `GENERAL` if none does or the text is null."""
+def _seeded(vectors: np.ndarray, languages: np.ndarray, n_topics: int) -> TopicModel:
+    """The tightest of several runs in the sample's main components, where single documents are less noisy."""
+    model = _from_totals(_totals(vectors, languages, np.zeros_like(languages), n_topics))
+    if not len(vectors):
+        return model
+    centred = vectors - model.language_means[languages]
+    points, chance = centred @ np.linalg.eigh(centred.T @ centred)[1][:, -n_topics:], np.random.default_rng(0)
+    nearness = max((_run(points, n_topics, chance) for _ in range(SEEDING_RUNS)), key=lambda run: run.max(axis=1).sum())
+    return _from_totals(_totals(vectors, languages, nearness.argmax(axis=1), n_topics))
 
-    def topics_of(texts: pa.Array) -> pa.Array:
-        topics = pa.repeat(GENERAL, len(texts))
-        for topic, pattern in reversed(patterns.items()):
-            topics = pc.if_else(pc.match_substring_regex(texts, pattern).fill_null(False), topic, topics)
-        return topics
 
-    return map_column(text, topics_of, "string")
+def _run(points: np.ndarray, n_topics: int, chance: np.random.Generator) -> np.ndarray:
+    """k-means from k-means++ seeds; the `_nearness` of the points to the centres that it ends with."""
+    centres, squared_lengths = points[chance.integers(len(points), size=1)], (points**2).sum(axis=1)
+    while len(centres) < n_topics:
+        distances = np.maximum(squared_lengths - _nearness(points, centres).max(axis=1), 1e-9)
+        centres = np.vstack([centres, points[chance.choice(len(points), p=distances / distances.sum())]])
+    for _ in range(SEEDING_PASSES):
+        members = np.eye(n_topics)[:, _nearness(points, centres).argmax(axis=1)]
+        centres = members @ points / np.maximum(members.sum(axis=1, keepdims=True), 1)
+    return _nearness(points, centres)

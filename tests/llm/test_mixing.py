@@ -1,14 +1,14 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from retail_marts.functions.frames import literal_rows
-from retail_marts.llm import queries
+from retail_marts.llm import mixing, queries, topics
 from retail_marts.llm.mixing import OTHER, fit_mixture, profile_documents, tempered_targets
-from retail_marts.llm.topics import keyword_topic
-from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import assert_same_rows
+from tests.llm.corpus import ODD_ROWS, SYLLABLES
+from tests.support import assert_same_rows, tuples
 
 PROFILE = "doc_id long, source string, lang string, topic string, n_tokens long"
 TARGETS = {"source": {"web": 4, "books": 4, OTHER: 2}, "lang": {"en": 1, "fr": 1}, "topic": {"law": 0.3, "art": 0.7}}
@@ -31,6 +31,19 @@ def shares(rows, dimension: str, weight: str) -> dict:
     return {value: total / sum(totals.values()) for value, total in totals.items()}
 
 
+def raked_plainly(rows: list[dict], targets: dict) -> list[float]:
+    """Each row's probability in the largest sample that meets the targets."""
+    factors = [1.0] * len(rows)
+    for _ in range(60):
+        for dimension, weights in reversed(targets.items()):
+            totals = Counter()
+            for row, factor in zip(rows, factors, strict=True):
+                totals[row[dimension]] += factor * row["n_tokens"]
+            factors = [f * weights[row[dimension]] / totals[row[dimension]] for row, f in zip(rows, factors)]
+    largest = max(factors)
+    return [factor / largest for factor in factors]
+
+
 def test_expected_and_sampled_tokens_meet_all_targets(profile):
     drawn = fit_mixture(profile, TARGETS).draw(profile)
     wanted = {"nullif(source, 'forum')": {"web": 0.4, "books": 0.4, None: 0.2}, "lang": {"en": 0.5, "fr": 0.5}}
@@ -48,16 +61,35 @@ def test_a_budget_is_met_and_the_draw_depends_only_on_the_seed(profile):
     assert not sample.exceptAll(mixture.sample(profile, seed=1)).isEmpty()
 
 
-def test_tempering_pools_the_lightest_values(spark):
-    rows = [(n, source, "en", "art", tokens) for n, (source, tokens) in enumerate(zip("abcd", (100, 16, 9, 4)))]
-    profile = literal_rows(spark, [*rows, (9, None, "en", "art", 1)], PROFILE)
-    assert tempered_targets(profile, {"source": (0.5, 2)}) == {"source": {"a": 10, "b": 4, OTHER: 3 + 2 + 1}}
+def test_the_probabilities_equal_a_plain_loop_over_the_documents(profile):
+    rows = [row.asDict() for row in profile.limit(1500).collect()]
+    cells = [{**row, "source": row["source"] if row["source"] in TARGETS["source"] else OTHER} for row in rows]
+    drawn = fit_mixture(profile.limit(1500), TARGETS, scarce_share=0).draw(profile.limit(1500))
+    expected = dict(zip((row["doc_id"] for row in rows), raked_plainly(cells, TARGETS), strict=True))
+    assert dict(drawn["doc_id", "probability"].collect()) == pytest.approx(expected, abs=1e-7)
+
 
+def test_each_of_a_thousand_sources_meets_its_own_target(spark, monkeypatch):
+    chance = random.Random(0)
+    cells = [(f"site {n}", lang, topic) for n in range(1000) for lang in ("en", None) for topic in ("law", "art")]
+    profile = literal_rows(spark, [(n, *cell, chance.randint(20, 50 + n)) for n, cell in enumerate(cells)], PROFILE)
+    drawn = fit_mixture(profile, tempered_targets(profile), scarce_share=0).draw(profile)
+    roots = {source: share**0.5 for source, share in shares(profile, "source", "n_tokens").items()}
+    total = sum(roots.values())
+    assert shares(drawn, "source", "n_tokens * probability") == pytest.approx({s: roots[s] / total for s in roots})
 
-def test_unnamed_values_are_left_out_and_contradictions_reported(spark, caplog):
+    monkeypatch.setattr(mixing, "MAX_CELLS", 3999)
+    with pytest.raises(ValueError, match="pool its rare values"):
+        tempered_targets(profile)
+    assert fit_mixture(profile, {"source": {"site 999": 1, OTHER: 99}}).gap < 1e-9
+
+
+def test_values_without_a_target_are_refused_and_contradictions_reported(spark, caplog):
     rows = [(1, "a", "en", None, 10), (2, "b", "fr", None, 30), (3, "c", "en", None, 5), (4, "a", "en", None, None)]
     profile = literal_rows(spark, rows, PROFILE)
-    mixture = fit_mixture(profile, {"source": {"a": 1, "b": 1, "absent": 5}, "lang": {"en": 3, "fr": 1}})
+    with pytest.raises(ValueError, match="'source' have no target"):
+        fit_mixture(profile, {"source": {"a": 1, "b": 1}})
+    mixture = fit_mixture(profile, {"source": {"a": 1, "b": 1, "absent": 5, OTHER: 0}, "lang": {"en": 3, "fr": 1}})
     assert_same_rows(mixture.draw(profile).select("doc_id", "probability"), [(1, 1.0), (2, 1 / 3), (3, 0.0), (4, 1.0)])
     assert mixture.gap == pytest.approx(0.25) and "cannot all be met" in caplog.text
     with pytest.raises(ValueError, match="negative"):
@@ -66,7 +98,7 @@ def test_unnamed_values_are_left_out_and_contradictions_reported(spark, caplog):
 
 def test_tempering_bounds_how_much_a_rare_value_gains(spark):
     rows = [(1, "heavy", "en", "art", 1_000_000), (2, "light", "en", "art", 40_000), (3, "stray", "en", "art", 100)]
-    targets = tempered_targets(literal_rows(spark, rows, PROFILE), {"source": (0.5, 5)})
+    targets = tempered_targets(literal_rows(spark, rows, PROFILE), {"source": 0.5})
     assert targets["source"] == pytest.approx({"heavy": 1000, "light": 200, "stray": 10 * 100 / 1000})
 
 
@@ -93,20 +125,35 @@ def test_other_cells_make_up_for_one_that_runs_out(spark):
     assert fit_mixture(rows, targets, token_budget=0).sample(rows).isEmpty()
 
 
-def test_topics_go_by_precedence(spark):
-    texts = ["MIT License, see https://example.org", "our database", "write to someone@example.org", "prose", None]
-    topics = documents(spark, enumerate(texts)).select(keyword_topic("text")).collect()
-    assert [topic for (topic,) in topics] == ["legal", "technical", "contact", "general", "general"]
+def test_planted_topics_are_found_across_languages_and_partitionings(spark, monkeypatch):
+    chance = random.Random(0)
+    words = {name: ["".join(chance.choices(SYLLABLES, k=5)) for _ in range(150)] for name in ("en", "fr", *range(4))}
+    planted = {doc_id: chance.choices(range(4), [8, 4, 2, 1])[0] for doc_id in range(2000)}
+    rows = [
+        (doc_id, " ".join(chance.choices(words[lang], k=150) + chance.choices(words[topic], k=40)), lang, "web")
+        for doc_id, topic in planted.items()
+        for lang in [("en", "fr")[doc_id % 2]]
+    ]
+    corpus = literal_rows(spark, rows, "doc_id long, text string, lang string, source string")
+    monkeypatch.setattr(topics, "SEEDING_DOCUMENTS", len(rows) // 2)
+    profile = profile_documents(corpus, n_topics=4)
+    pairs = Counter((planted[doc_id], topic) for doc_id, topic in tuples(profile["doc_id", "topic"])).most_common(4)
+    assert len({topic for (_, topic), _ in pairs}) == 4 and sum(count for _, count in pairs) >= 0.99 * len(rows)
+    assert_same_rows(profile_documents(corpus.repartition(3), n_topics=4), profile)
 
 
 def test_odd_rows(odd_documents, no_documents, library):
     profile = profile_documents(odd_documents)
     assert_same_rows(profile.select("doc_id", "n_tokens"), [(n, len(library.encode(t or ""))) for n, t in ODD_ROWS])
-    mixture, topic = fit_mixture(profile, tempered_targets(profile)), keyword_topic("text")
-    drawn = mixture.draw(odd_documents, topic=topic).collect()
-    assert len(drawn) == len(ODD_ROWS) and all(0 <= row.probability <= 1 for row in drawn)
-    sample = mixture.sample(odd_documents, topic=topic)
-    assert sample.exceptAll(odd_documents).isEmpty() and sample.count() == sum(row.sampled for row in drawn)
+
+    targets = tempered_targets(profile, {"source": 0.5})
+    mixture, rows = fit_mixture(profile, targets, scarce_share=0), [row.asDict() for row in profile.collect()]
+    drawn = mixture.draw(odd_documents)
+    expected = [(row["doc_id"], chance) for row, chance in zip(rows, raked_plainly(rows, targets), strict=True)]
+    assert_same_rows(drawn["doc_id", "probability"], expected)
+    sampled = {row.doc_id for row in drawn.where("sampled").collect()}
+    for sample in (mixture.sample(odd_documents), mixture.sample_profiled(odd_documents, profile)):
+        assert_same_rows(sample, [row for row in tuples(odd_documents) if row[0] in sampled])
 
     nothing = profile_documents(no_documents)
     assert fit_mixture(nothing, tempered_targets(nothing)).draw(nothing).isEmpty()

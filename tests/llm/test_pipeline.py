@@ -1,12 +1,14 @@
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from retail_marts.functions.frames import broadcast_if_few, literal_rows
 from retail_marts.llm import exact_dedup, near_dedup
+from retail_marts.llm.mixing import fit_mixture, profile_documents, tempered_targets
 from retail_marts.llm.tables import SCHEMAS
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import assert_same_rows, tuples
 
 CLEAN = {n: prose(n, 200) for n in range(60)}
@@ -15,6 +17,13 @@ JUNK = {100 + n: prose(100 + n, 200).upper() for n in range(12)} | {120: "too sh
 COPIES = {200: CLEAN[0], 201: edited(CLEAN[1], 1, 2), 202: edited(CLEAN[2], 2, 30)}
 TEXTS = CLEAN | JUNK | COPIES
 
+# The positions in `ODD_ROWS` of what each filtering stage keeps of them.
+KEPT_ODD_ROWS = {
+    "quality_rules": [3, 4, 5, 6, 7, 8, 11],
+    "exact_dedup": [1, 2, 3, 4, 7, 8, 10, 11],
+    "near_dedup": [0, 1, 2, 3, 5, 6, 8, 9, 10, 11],
+}
+
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
@@ -35,17 +44,30 @@ def test_each_stage_removes_what_it_is_for(spark, folder, tmp_path, library):
     assert (everything - good, good - distinct, distinct - dissimilar) == (set(JUNK), {0}, {201})
     assert set() < encoded == mixed < dissimilar
     assert all(row.token_ids == library.encode(TEXTS[row.doc_id]).ids and row.round_trip for row in docs.collect())
+
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
     assert_same_rows(corpus_pipeline.run(spark, folder), docs)
+    assert [path.name.partition("-")[0] for path in set(scratch.iterdir()) - before] == ["bpe_encoding"]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, odd_documents, no_documents, name, stage):
+def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, odd_documents, no_documents, library, name, stage):
     result = stage(spark, odd_documents, folder)
     if name == "bpe_encoding":
-        assert result.where("round_trip").count() == odd_documents.count()
+        assert set(result.columns) == set(odd_documents.columns) - {"text", "decoded_text"}
+        expected = [(n, library.encode(text or "").ids, True) for n, text in ODD_ROWS]
+        assert_same_rows(result["doc_id", "token_ids", "round_trip"], expected)
     else:
         assert result.dtypes == odd_documents.dtypes
-        assert set() < set(result.collect()) <= set(odd_documents.collect())
+        assert set(result.collect()) <= set(odd_documents.collect())
+        if name == "source_mixing":
+            profile = profile_documents(odd_documents)
+            drawn = fit_mixture(profile, tempered_targets(profile)).sample(profile)
+            assert not drawn.isEmpty()
+            assert_same_rows(result.select("doc_id"), drawn.select("doc_id"))
+        else:
+            assert_same_rows(result["doc_id", "text"], [ODD_ROWS[at] for at in KEPT_ODD_ROWS[name]])
     assert stage(spark, no_documents, folder).isEmpty()
 
 
