@@ -61,13 +61,15 @@ class InboxReport:
 def process_inbox(
     warehouse: Warehouse, inbox: Sequence[CsvExport], as_of: date, extra_marts: Sequence[Mart] = ()
 ) -> InboxReport:
-    """Apply what is new among these exports, oldest first, and bring the marts up to date.
+    """Apply what is new among these exports and bring the marts up to date.
 
+    They are taken by the day `received` and then by name; those without that day come last, as they are listed.
     A table that this run both stored and replaced is deleted. Replaced tables from earlier runs may still
     have readers, so they are only reported, for the retention job. After a stop, simply run it again.
     """
+    in_order = sorted(inbox, key=lambda export: (export.received, export.name) if export.received else (date.max, ""))
     with warehouse.dropping_interim_versions():
-        outcomes = apply_exports(warehouse, inbox)
+        outcomes = apply_exports(warehouse, in_order)
         refresh_marts(warehouse, as_of, extra_marts, only_stale=True)
     if older_copies := warehouse.older_copies():
         log.warning("these older copies of tables remain: %s", older_copies)
