@@ -23,6 +23,11 @@ STREAM_HEADERS = {
     "xz": rb"\xfd7zXZ\x00",
     "zstd": rb"\x28\xb5\x2f\xfd",
 }
+# The beginnings that neither text, such as "x^" for zlib, nor random bytes have by chance.
+UNMISTAKABLE_HEADERS = (
+    STREAM_HEADERS["gzip"] + rb"[\x00-\x1f].{4}[\x00\x02\x04][\x00-\x13\xff]",
+    *(STREAM_HEADERS[kind] for kind in ("bzip2", "xz", "zstd")),
+)
 # The memory that one stream may claim for its dictionary. The highest presets of xz and zstd fit.
 MAX_DICTIONARY_BYTES = 2**27
 READ_BYTES, WRITE_BYTES = 2**12, 2**16

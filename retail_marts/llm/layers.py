@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
-from retail_marts.llm.inflating import STREAM_HEADERS, Inflation, Opener, skipped
+from retail_marts.llm.inflating import STREAM_HEADERS, UNMISTAKABLE_HEADERS, Inflation, Opener, skipped
 
 Span = tuple[int, int]
 
@@ -46,6 +46,7 @@ def _any_of(patterns: dict[str, bytes]) -> bytes:
 
 _ESCAPE = re.compile(rb"(?=[%\\&\n\r\xc2\xe2\xef])(?:" + _any_of(ESCAPES) + b")")
 _STREAM = re.compile(_any_of(STREAM_HEADERS))
+_UNMISTAKABLE = re.compile(b"|".join(UNMISTAKABLE_HEADERS), re.DOTALL)
 _BASE64 = re.compile(rb"(%b{%d,})={0,2}" % (BASE64_DIGIT, MIN_BASE64_DIGITS))
 _LEADING_DIGITS = re.compile(BASE64_DIGIT + b"*")
 _MEANINGFUL = re.compile(rb"[\x20-\x7e]{12}|(?:[\x09-\x7e]|[\xc2-\xf4][\x80-\xbf]+){12}|" + _STREAM.pattern)
@@ -83,9 +84,9 @@ def unwrap(layer: Decoded) -> Iterator[Decoded]:
     for header in _STREAM.finditer(layer.data):
         kind, start = header.lastgroup, header.start()
         if start not in streams_read:
-            # Text such as "x^" begins like zlib, and the bytes of a sound stream can begin like anything.
             stream, is_inside_another = Inflation(kind, partial(layer.onward, start)), start < read_until
-            yield from _inflated(stream, start, len(layer.data), may_be_none=kind == "zlib" or is_inside_another)
+            may_be_none = is_inside_another or not _UNMISTAKABLE.match(layer.data, start)
+            yield from _inflated(stream, start, len(layer.data), may_be_none)
             if stream.finished or is_inside_another:
                 streams_read.add(start)
             if stream.finished:
