@@ -92,7 +92,7 @@ def fit_gated_attention(
     centre, sizes = instances.mean(axis=0, dtype=float), np.diff(offsets)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, STEPS + 1):
-        bags = chance.integers(len(labels), size=BAGS_PER_STEP)
+        bags = chance.choice(len(labels), min(len(labels), BAGS_PER_STEP), replace=False)
         rows = (instances[ranges(offsets[bags], sizes[bags])] - centre) / scales
         gradient = network.gradient(rows, offsets_of(sizes[bags]), labels[bags])
         rate = LEARNING_RATE * (1 - (step - 1) / STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)

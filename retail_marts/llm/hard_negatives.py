@@ -6,8 +6,8 @@ task keeps only the best few rows per slot, however many positives share them. T
 and a window's answer is the head of the slots from its own on down, cut off at its lower limit.
 
 Scores are exact integer inner products of every anchor with every row. They are computed in tiles of an
-anchor block by a row block, both drawn by the hash of the id. So nothing is broadcast or collected, and a
-label or a vector that a third of the rows share is spread like any other.
+anchor block by a row block, both drawn by the hash of the id. So no table has to be broadcast or collected,
+and a label or a vector that a third of the rows share is spread like any other.
 
 Rows with a null id, label or vector, or with a null or non-finite component, take no part. Nor do vectors so
 long that a score might not fit a bigint. A shorter vector counts as padded with zeros. Rows that share an
