@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.llm.bpe import encode_documents
 from retail_marts.llm.exact_dedup import drop_exact_duplicates
-from retail_marts.llm.mixing import fit_mixture, profile_documents, tempered_targets
+from retail_marts.llm.mixing import mix_documents
 from retail_marts.llm.near_dedup import drop_near_duplicates
 from retail_marts.llm.quality import keep_good_documents, learn_quality_rules
 from retail_marts.llm.tables import read_corpus_table
@@ -39,8 +39,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the largest sample whose token shares by source, language and topic meet the tempered targets."""
-    profile = profile_documents(docs)
-    return fit_mixture(profile, tempered_targets(profile)).sample_profiled(docs, profile)
+    return mix_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

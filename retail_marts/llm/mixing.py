@@ -23,7 +23,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.functions.frames import broadcast_if_few, literal_rows
+from retail_marts.functions.columns import sums
+from retail_marts.functions.frames import literal_rows
 from retail_marts.llm.encoding import broadcast_tokenizer, token_count
 from retail_marts.llm.topics import N_TOPICS, learn_topics, term_vector
 from retail_marts.sources.paths import ScratchFolder, materialize
@@ -68,12 +69,6 @@ class Mixture:
         """The rows that `draw` marks as sampled, with their own columns."""
         return self._draw(documents, seed, dimensions).where("sampled").select("row.*")
 
-    def sample_profiled(self, documents: DataFrame, profile: DataFrame, seed: int = 0) -> DataFrame:
-        """`sample` for documents that have a `profile_documents`, which spares working out their topics again."""
-        drawn = materialize(self.sample(profile, seed).select("row_key").distinct(), "sampled-rows")
-        keyed = documents.select(F.struct("*").alias("row"), _row_key())
-        return keyed.join(broadcast_if_few(drawn), "row_key", "semi").select("row.*")
-
     def _draw(self, documents: DataFrame, seed: int, dimensions: Mapping[str, Column]) -> DataFrame:
         uniform = F.shiftrightunsigned(F.xxhash64(F.lit(f"mixing {seed}"), "doc_id"), 11) / 2.0**53
         rows = _with_cell(documents, self.targets, dimensions, F.struct("*").alias("row"), uniform.alias("uniform"))
@@ -82,18 +77,36 @@ class Mixture:
         return drawn.withColumn("sampled", F.expr("uniform < probability"))
 
 
+def mix_documents(
+    documents: DataFrame,
+    targets: Targets | None = None,
+    token_budget: float = math.inf,
+    tokenizer_path: str | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows, with all their columns, of a sample that meets `targets`, by default the `tempered_targets`.
+
+    Each text is counted and described once, and stored with its figures. So no text is shuffled, and no list
+    of drawn documents has to be joined back.
+    """
+    measured = materialize(_measured(documents, tokenizer_path, F.struct("*").alias("document")), "measured-documents")
+    topic = learn_topics(measured).topic("terms", "lang")
+    cells = measured.withColumn("topic", topic).groupBy("source", "lang", "topic").agg(*sums("n_tokens"))
+    with ScratchFolder(documents.sparkSession, "token-cells") as scratch:
+        cells = scratch.hold(cells)
+        mixture = fit_mixture(cells, targets or tempered_targets(cells), token_budget)
+    return mixture.sample(measured, seed, topic=topic).select("document.*")
+
+
 def profile_documents(documents: DataFrame, tokenizer_path: str | None = None, n_topics: int = N_TOPICS) -> DataFrame:
-    """A stored table of each row's `doc_id`, `source`, `lang`, learned `topic`, `n_tokens` and `row_key`.
+    """A stored table of each row's `doc_id`, `source`, `lang`, learned `topic` and `n_tokens`, to fit a mixture on.
 
     The texts are read once. The topics are learned from the short vectors that this pass leaves.
     """
-    spark = documents.sparkSession
-    tokens = token_count("text", broadcast_tokenizer(spark, tokenizer_path)).alias("n_tokens")
-    with ScratchFolder(spark, "term-vectors") as scratch:
-        described = documents.select("doc_id", "source", "lang", tokens, _row_key(), term_vector("text").alias("terms"))
-        measured = scratch.hold(described)
+    with ScratchFolder(documents.sparkSession, "term-vectors") as scratch:
+        measured = scratch.hold(_measured(documents, tokenizer_path))
         topic = learn_topics(measured, n_topics).topic("terms", "lang").alias("topic")
-        return materialize(measured.select("doc_id", "source", "lang", topic, "n_tokens", "row_key"), "token-profile")
+        return materialize(measured.select("doc_id", "source", "lang", topic, "n_tokens"), "token-profile")
 
 
 def tempered_targets(
@@ -179,9 +192,9 @@ def _rake(
     return cells, float(gap)
 
 
-def _row_key() -> Column:
-    """Rows that agree in all that their cell and their draw depend on share a key."""
-    return F.xxhash64(F.to_json(F.struct("doc_id", "source", "lang")), "text").alias("row_key")
+def _measured(documents: DataFrame, tokenizer_path: str | None, *kept: Column) -> DataFrame:
+    tokens = token_count("text", broadcast_tokenizer(documents.sparkSession, tokenizer_path)).alias("n_tokens")
+    return documents.select("doc_id", "source", "lang", tokens, term_vector("text").alias("terms"), *kept)
 
 
 def _with_cell(rows: DataFrame, targets: Targets, dimensions: Mapping[str, Column], *kept: Column) -> DataFrame:

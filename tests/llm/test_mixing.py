@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.frames import literal_rows
 from retail_marts.llm import mixing, queries, topics
-from retail_marts.llm.mixing import OTHER, fit_mixture, profile_documents, tempered_targets
+from retail_marts.llm.mixing import OTHER, fit_mixture, mix_documents, profile_documents, tempered_targets
 from tests.llm.corpus import ODD_ROWS, SYLLABLES
 from tests.support import assert_same_rows, tuples
 
@@ -151,9 +151,10 @@ def test_odd_rows(odd_documents, no_documents, library):
     drawn = mixture.draw(odd_documents)
     expected = [(row["doc_id"], chance) for row, chance in zip(rows, raked_plainly(rows, targets), strict=True)]
     assert_same_rows(drawn["doc_id", "probability"], expected)
-    sampled = {row.doc_id for row in drawn.where("sampled").collect()}
-    for sample in (mixture.sample(odd_documents), mixture.sample_profiled(odd_documents, profile)):
-        assert_same_rows(sample, [row for row in tuples(odd_documents) if row[0] in sampled])
+    marked = drawn.where("sampled").drop("probability", "sampled")
+    assert_same_rows(mixture.sample(odd_documents).drop("probability"), marked)
+    sampled = {row.doc_id for row in fit_mixture(profile, targets).sample(profile).collect()}
+    assert_same_rows(mix_documents(odd_documents, targets), [row for row in tuples(odd_documents) if row[0] in sampled])
 
     nothing = profile_documents(no_documents)
     assert fit_mixture(nothing, tempered_targets(nothing)).draw(nothing).isEmpty()
