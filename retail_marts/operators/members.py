@@ -17,6 +17,7 @@ from retail_marts.functions.frames import run_sql
 from retail_marts.functions.ranking import number_rows, top_n
 from retail_marts.functions.ratios import percent_change, rounded_ratio, rounded_ratio_sql
 from retail_marts.operators.deals import count_of_uses
+from retail_marts.sources.paths import materialize
 from retail_marts.sources.tables import MOST_PLACES
 
 # Days since the last purchase within which a member is active: on the member page, and in the yearly mart.
@@ -78,8 +79,8 @@ def member_cities(members: DataFrame) -> DataFrame:
 
 def revenue_by_city(profiles: DataFrame) -> DataFrame:
     """All home cities ranked by the deal revenue in the profiles of `customer_360`."""
-    # With every aggregate in the key, the passes of the numbering need the same sums and share one shuffle.
-    return number_rows(_city_revenue(profiles), "0 - revenue, city, customers")
+    # The numbering passes over its input three times, so the cities are summed once beforehand.
+    return number_rows(materialize(_city_revenue(profiles), "city-revenue"), "0 - revenue, city")
 
 
 def top_cities(profiles: DataFrame, n: int = 10) -> DataFrame:
