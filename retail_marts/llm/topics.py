@@ -65,7 +65,9 @@ def term_vector(text: Column | str) -> Column:
 def learn_topics(documents: DataFrame, n_topics: int = N_TOPICS, max_passes: int = MAX_PASSES) -> TopicModel:
     """Cluster a stored table of `doc_id`, `lang` and the `terms` of `term_vector`. Some topics may stay empty."""
     points = documents.select("doc_id", _point("terms", "lang").alias("point"))
-    sample = points.orderBy(F.xxhash64("doc_id", "point")).limit(SEEDING_DOCUMENTS).toArrow()
+    # Without the bound on the hash, every task would send as many rows as the whole sample needs.
+    draw, highest = F.xxhash64("doc_id", "point"), 2**65 * SEEDING_DOCUMENTS // max(points.count(), 1) - 2**63
+    sample = points.where(draw <= min(highest, 2**63 - 1)).orderBy(draw).limit(SEEDING_DOCUMENTS).toArrow()
     model = _seeded(*_parts(sample["point"].combine_chunks()), n_topics)
     for _ in range(max_passes):
         partial_sums = map_batches(points.select("point"), partial(_sum_batches, model), "place bigint, total bigint")
