@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from retail_marts.llm.batches import offsets_of
 from retail_marts.llm.words import Words, scrambled
@@ -38,6 +40,12 @@ class Passages(NamedTuple):
     starts: np.ndarray
 
 
+def passage_count(text: Column, words_per_passage: int = WORDS_PER_PASSAGE) -> Column:
+    """Into how many passages `describe_passages` cuts a text."""
+    words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    return F.greatest(F.ceil(words / words_per_passage), F.lit(1))
+
+
 def describe_passages(texts: pa.Array, words_per_passage: int = WORDS_PER_PASSAGE) -> Passages:
     """Cut each text between words into the fewest passages of about equal size, which together hold all of it.
 

@@ -11,16 +11,19 @@ but for those named like the results, which are replaced.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_marts.functions.frames import literal_rows
 from retail_marts.llm.attention import GatedAttention, fit_gated_attention
 from retail_marts.llm.batches import list_array, list_parts, map_column
-from retail_marts.llm.passages import N_FEATURES, N_STATISTICS, WORDS_PER_PASSAGE, describe_passages
+from retail_marts.llm.passages import N_FEATURES, N_STATISTICS, WORDS_PER_PASSAGE, describe_passages, passage_count
+from retail_marts.sources.paths import ScratchFolder, SharedPath
 
 MAX_EXAMPLES = 8_000
 MAX_PASSAGES = 120_000
@@ -37,6 +40,21 @@ class QualityClassifier:
     network: GatedAttention
     words_per_passage: int = WORDS_PER_PASSAGE
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """The classifier that `save` wrote, so that one training can serve every later crawl."""
+        saved = json.loads(SharedPath(spark, path).read_text())
+        network = GatedAttention(**{name: np.array(weights) for name, weights in saved["network"].items()})
+        if len(network.encoder) != N_FEATURES:
+            raise ValueError(f"the classifier in {path} takes {len(network.encoder)} features, not {N_FEATURES}")
+        return cls(network, saved["words_per_passage"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file on any file system that Spark reaches. An existing file is refused."""
+        network = {name: weights.tolist() for name, weights in self.network._asdict().items()}
+        saved = {"words_per_passage": self.words_per_passage, "network": network}
+        SharedPath(spark, path).write_text(json.dumps(saved))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add `score`, the chance that `text` is good, and its `passages`: where each starts, and its attention."""
         judged = map_column("text", self._score_batch, f"struct<score: double, passages: {PASSAGES}>")
@@ -61,8 +79,9 @@ def train_quality_classifier(
     """Learn to tell documents whose `quality` label is 1 from those where it is 0.
 
     The network is fitted on a sample of whole labelled documents, drawn by the hash of their id: at most
-    `max_examples`, and no more than have `max_passages` passages together. Null ids and other labels are
-    skipped, a document labelled twice counts with the lower label, and a repeated row counts once.
+    `max_examples`, with at most `max_passages` passages together. One that no longer fits, or would take over
+    half of those alone, is passed over. Null ids and other labels are skipped, a document labelled twice counts
+    with the lower label, and rows that share an id count once, with the text that sorts first.
     Without any example, every score is 0.5.
     """
 
@@ -70,21 +89,11 @@ def train_quality_classifier(
         offsets, features, _ = describe_passages(texts, words_per_passage)
         return list_array(offsets * N_FEATURES, features.ravel())
 
-    texts = documents.select("doc_id", "text")
-    grades = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    drawn = grades.join(texts.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    draw = F.struct(F.xxhash64("doc_id"), F.xxhash64("text")).alias("draw")
-    passages_so_far = F.sum(F.size("features") / N_FEATURES).over(Window.orderBy("draw"))
-    examples = (
-        texts.join(F.broadcast(drawn), "doc_id")
-        .distinct()
-        .select(draw, "quality", map_column("text", flat_features, "array<float>").alias("features"))
-        .orderBy("draw")
-        .limit(max_examples)
-        .withColumn("passages_so_far", passages_so_far)
-        .where(F.col("passages_so_far") <= max_passages)
-        .toArrow()
-    )
+    with ScratchFolder(documents.sparkSession, "examples") as scratch:
+        drawn = _draw(documents, labels, max_examples)
+        drawn = scratch.hold(drawn.withColumn("n_passages", passage_count(F.col("text"), words_per_passage)))
+        described = map_column("text", flat_features, "array<float>").alias("features")
+        examples = _within(max_passages, drawn).select("draw", "quality", described).toArrow().sort_by("draw")
 
     offsets, values = list_parts(examples["features"].combine_chunks())
     features = values.reshape(-1, N_FEATURES)
@@ -92,3 +101,22 @@ def train_quality_classifier(
     scales = spread + np.where(np.arange(N_FEATURES) < N_STATISTICS, STATISTICS_DAMPING, WORDS_DAMPING)
     network = fit_gated_attention(features, offsets // N_FEATURES, examples["quality"].to_numpy(), scales, seed)
     return QualityClassifier(network, words_per_passage)
+
+
+def _draw(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """At most `size` rows of `draw`, `quality` and `text`. They are chosen by their ids, so no other text moves."""
+    texts, draw = documents.select("doc_id", "text"), F.xxhash64("doc_id")
+    grades = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = grades.join(texts.select("doc_id").distinct(), "doc_id").orderBy(draw).limit(size)
+    per_id = texts.join(F.broadcast(chosen), "doc_id").groupBy(draw.alias("draw"), "quality")
+    return per_id.agg(F.min("text").alias("text"))
+
+
+def _within(max_passages: int, drawn: DataFrame) -> DataFrame:
+    """The examples that fit, judged by their sizes alone, so that no features beyond the bound are ever computed."""
+    room, fitting = max_passages, []
+    for draw, size in sorted(drawn.select("draw", "n_passages").collect()):
+        if size <= min(room, max_passages / 2):
+            room -= size
+            fitting.append((draw,))
+    return drawn.join(F.broadcast(literal_rows(drawn.sparkSession, fitting, "draw bigint")), "draw")

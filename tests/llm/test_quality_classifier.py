@@ -8,12 +8,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from retail_marts.functions.frames import literal_rows
 from retail_marts.llm import passages, quality_classifier, queries
 from retail_marts.llm.attention import GatedAttention
 from retail_marts.llm.passages import describe_passages
-from retail_marts.llm.quality_classifier import train_quality_classifier
+from retail_marts.llm.quality_classifier import QualityClassifier, train_quality_classifier
 from retail_marts.llm.tables import SCHEMAS, read_corpus_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, words_of
 from tests.support import assert_same_rows
@@ -112,6 +113,33 @@ def test_the_sample_keeps_to_its_bounds_and_does_not_depend_on_the_partitions(sp
     assert (fewer_features == features[:55]).all()
 
 
+def test_neither_huge_texts_nor_a_hot_id_crowd_the_others_out_of_the_sample(spark, labels, monkeypatch):
+    samples = []
+    monkeypatch.setattr(quality_classifier, "fit_gated_attention", lambda *sample: samples.append(sample))
+    usual, huge = [(n, prose(n, 100)) for n in range(20)], [(n, prose(n, 4000)) for n in range(20, 40)]
+    hot = [(40, prose(n, 100)) for n in range(100)]
+    train_quality_classifier(documents(spark, usual + huge + hot), labels, max_examples=50, max_passages=60)
+    assert np.diff(samples[0][1]).tolist() == [2] * 21
+
+
+def test_passages_are_counted_as_they_are_cut(odd_documents):
+    texts, counts = zip(*odd_documents.select("text", passages.passage_count(F.col("text"), 3)).collect(), strict=True)
+    assert np.diff(describe_passages(pa.array(texts, pa.string()), 3).offsets).tolist() == list(counts)
+
+
+def test_a_saved_classifier_gives_the_same_scores(spark, classifier, tmp_path):
+    path, finer = str(tmp_path / "quality.json"), QualityClassifier(classifier.network, words_per_passage=16)
+    finer.save(spark, path)
+    rows = documents(spark, list(TEXTS.items())[:5])
+    assert QualityClassifier.load(spark, path).score(rows).collect() == finer.score(rows).collect()
+    with pytest.raises(FileExistsError):
+        classifier.save(spark, path)
+
+    QualityClassifier(GatedAttention.untrained(3, np.random.default_rng(0))).save(spark, path + ".other")
+    with pytest.raises(ValueError, match="takes 3 features"):
+        QualityClassifier.load(spark, path + ".other")
+
+
 def test_odd_rows(spark, classifier, odd_documents, no_documents):
     scored = classifier.score(odd_documents)
     assert scored.columns == odd_documents.columns
