@@ -10,12 +10,19 @@ one pass, and so draws in all the others in the next.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.sources.paths import ScratchFolder, materialize
+from retail_marts.sources.paths import ScratchFolder, SharedPath, materialize
 
 PASSES_PER_ORDER = 3
+# A million edges, at the default size of an Arrow batch.
+BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,24 +32,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
     join is between stored tables, so that Spark can split the partition of a hub.
     """
     with ScratchFolder(edges.sparkSession, "contraction") as scratch:
-        edges = (scratch / "edges").hold(_simplify(edges.toDF("a", "b")))
-        contractions = []
-        while not contractions or not edges.isEmpty():
-            step = len(contractions)
-            leaders = (scratch / f"leaders-{step}").hold(_choose_leaders(edges, step // PASSES_PER_ORDER))
-            contractions.append(leaders)
-            led = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
-            edges = (scratch / f"edges-{step}").hold(_simplify(led.selectExpr("leader_a AS a", "leader_b AS b")))
-
-        roots = contractions.pop()
-        for leaders in reversed(contractions):
-            followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
-            roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
-        roots = (scratch / "roots").hold(roots)
+        roots = (scratch / "roots").hold(_contract(edges, scratch))
         names = (scratch / "names").hold(roots.groupBy("leader").agg(F.min("node").alias("component")))
         return materialize(roots.join(names, "leader").select("node", "component"), "components")
 
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """`connected_components`, but each is named after any one of its nodes, which spares a shuffle and a join."""
+    with ScratchFolder(edges.sparkSession, "contraction") as scratch:
+        return materialize(_contract(edges, scratch).toDF("node", "component"), "components")
+
+
+def local_stars(edges: DataFrame) -> DataFrame:
+    """No more edges than before, with the same components: what a task sees connected, it ties to its smallest node.
+
+    That takes the cycles and chains out of each partition without a shuffle, and so spares passes of contraction.
+    """
+
+    # A local function travels by value, so the executors need not have this package.
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, BATCHES_AT_ONCE)):
+            table = pa.Table.from_batches(some)
+            nodes, ends = np.unique(np.append(table["a"], table["b"]), return_inverse=True)
+            roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+            while (apart := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(roots, apart.max(axis=0), apart.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                ends = roots[apart]
+            yield pa.record_batch({"a": nodes[roots], "b": nodes}).filter(nodes[roots] != nodes)
+
+    return edges.toDF("a", "b").where("a <> b").mapInArrow(stars, "a bigint, b bigint")
+
+
+def _contract(edges: DataFrame, scratch: SharedPath) -> DataFrame:
+    """Each linked `node` with the `leader` that it ends up in."""
+    edges = (scratch / "edges").hold(_simplify(edges.toDF("a", "b")))
+    contractions = []
+    while not contractions or not edges.isEmpty():
+        step = len(contractions)
+        leaders = (scratch / f"leaders-{step}").hold(_choose_leaders(edges, step // PASSES_PER_ORDER))
+        contractions.append(leaders)
+        led = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
+        edges = (scratch / f"edges-{step}").hold(_simplify(led.selectExpr("leader_a AS a", "leader_b AS b")))
+
+    roots = contractions.pop()
+    for leaders in reversed(contractions):
+        followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
+        roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
+    return roots
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

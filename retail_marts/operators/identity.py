@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.columns import not_null, sums
 from retail_marts.functions.frames import stack
-from retail_marts.graphs.components import connected_components
+from retail_marts.graphs.components import component_labels, local_stars
 from retail_marts.sources.paths import materialize
 
 
@@ -22,8 +22,8 @@ def visitor_identity(web_events: DataFrame) -> DataFrame:
     seen = materialize(seen, "browsers")
     logins = seen.where(not_null("customer_id"))
     anchors = logins.groupBy("customer_id").agg(F.min("user_id").alias("anchor"))
-    links = logins.join(anchors, "customer_id").select("user_id", "anchor")
-    linked = connected_components(links).withColumnRenamed("node", "user_id")
+    links = logins.join(anchors, "customer_id").select("user_id", "anchor").where("user_id <> anchor")
+    linked = component_labels(local_stars(links.hint("rebalance", "anchor"))).withColumnRenamed("node", "user_id")
 
     browsers = (
         stack(seen.select("user_id"), anchors.withColumnRenamed("anchor", "user_id"), linked)

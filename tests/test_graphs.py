@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from retail_marts.functions.frames import literal_rows
-from retail_marts.graphs.components import connected_components
+from retail_marts.graphs.components import component_labels, connected_components, local_stars
 from retail_marts.graphs.cooccurrence import shared_owners
 from retail_marts.graphs.markov import AbsorbingChain, NotConvergedError
 from tests.support import assert_same_rows, tuples
@@ -91,6 +91,20 @@ def test_components_of_long_chains_and_stars(spark):
     assert all(component == min(group) for component, group in groups.items())
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_local_stars_keep_the_components(spark, partitions):
+    nodes = [2**63 - 1, *random.Random(0).sample(range(-500, 500), 228), -(2**63)]
+    chain, clique = nodes[:200], nodes[200:]
+    links = [*pairwise(chain), *permutations(clique, 2), (chain[0], None), (None, clique[0]), (900, 900)]
+    stars = local_stars(literal_rows(spark, links, "a long, b long").coalesce(partitions))
+    if partitions == 1:
+        assert set(tuples(stars)) == {(min(group), n) for group in (chain, clique) for n in group if n > min(group)}
+    groups = defaultdict(set)
+    for node, component in tuples(component_labels(stars)):
+        groups[component].add(node)
+    assert sorted(groups.values(), key=len) == [set(clique), set(chain)]
+
+
 @pytest.mark.parametrize("items_per_stretch", [4, 64])
 def test_shared_owners_equal_counting_every_pair(spark, items_per_stretch):
     chance, items = random.Random(0), [f"item {n}" for n in range(30)]
