@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,14 +13,14 @@ JOBS_AT_ONCE = 8
 
 
 class JobPool(ThreadPoolExecutor):
-    """Threads whose Spark jobs keep the caller's job group and tags. Leaving the pool drops what has not started."""
+    """Threads with the caller's job group, tags and scratch scope. Leaving the pool drops what has not started."""
 
     def __init__(self, spark: SparkSession, jobs_at_once: int = JOBS_AT_ONCE):
         super().__init__(jobs_at_once)
         self._spark = spark
 
     def submit(self, job: Callable, /, *args, **kwargs) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
+        return super().submit(copy_context().run, inheritable_thread_target(self._spark)(job), *args, **kwargs)
 
     def __exit__(self, *exception) -> None:
         self.shutdown(cancel_futures=True)

@@ -124,7 +124,7 @@ class ScratchFolder(SharedPath):
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving this block, discard the scratch folders that this thread made in it. Store its result elsewhere."""
+    """On leaving this block, discard the scratch folders that were made in it. Store its result elsewhere."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
