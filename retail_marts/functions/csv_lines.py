@@ -36,18 +36,20 @@ def blank_line_pattern(checked: Column, sep: Column) -> Column:
     return _pattern(F.concat(F.lit(r"\A"), F.array_join(fields, "")), sep)
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-
-
 def leaves_field_open(line: Column, sep: Column) -> Column:
-    """Whether a line with an unpaired quote ends in the middle of a quoted field."""
-    return F.rlike(line, _pattern(rf'(?:\A|\;)"{INSIDE_QUOTES}\z', sep))
+    """Whether a line that starts a record ends in the middle of a quoted field."""
+    whole_field = rf'(?:"{INSIDE_QUOTES}"|(?!"))[^\;]*+\;'
+    return line.contains('"') & F.rlike(line, _pattern(rf'\A(?:{whole_field})*+"{INSIDE_QUOTES}\z', sep))
+
 
+def closes_record(line: Column, sep: Column) -> Column:
+    """What a line does if it starts inside a quoted field: true if it ends the record, and null if that goes on.
 
-def closes_open_field(line: Column, sep: Column) -> Column:
-    """Whether a line with an unpaired quote starts with the rest of a quoted field."""
-    return F.rlike(line, _pattern(rf'\A{INSIDE_QUOTES}"(?:\;|\z)', sep))
+    It is false if the line cannot be part of such a field, since it has a lone quote that no separator follows.
+    """
+    fits = F.rlike(line, _pattern(rf'\A{INSIDE_QUOTES}(?:"\;|"?\z)', sep))
+    goes_on = leaves_field_open(F.concat(F.lit('"'), line), sep)
+    return F.when(line.contains('"'), F.when(~fits, False).when(~goes_on, True))
 
 
 def _pattern(with_semicolons: Column | str, sep: Column) -> Column:

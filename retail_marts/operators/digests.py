@@ -42,14 +42,13 @@ def checksum_of(hashes: str) -> Column:
 def hashed_record(records: DataFrame, names: Sequence[str]) -> Column:
     """What `split_sums` needs of a record with these text columns: a struct with its `split`.
 
-    Records without a `FILE_ORDER` are taken in the order of their partitions.
+    Their `FILE_ORDER` must have no gaps within a split. Records without one are taken in the order of their partitions.
     """
-    place = [f"{FILE_ORDER}.file", f"{FILE_ORDER}.block"] if FILE_ORDER in records.columns else [F.spark_partition_id()]
-    return F.struct(
-        F.struct(*place).alias("split"),
-        (F.monotonically_increasing_id() % 2**ROW_BITS).alias("row"),
-        record_hash(names).alias("hash"),
-    )
+    if FILE_ORDER in records.columns:
+        split, row = F.struct(f"{FILE_ORDER}.file", f"{FILE_ORDER}.block"), F.col(f"{FILE_ORDER}.row")
+    else:
+        split, row = F.struct(F.spark_partition_id()), F.monotonically_increasing_id()
+    return F.struct(split.alias("split"), (row % 2**ROW_BITS).alias("row"), record_hash(names).alias("hash"))
 
 
 def split_sums(record: str) -> Column:

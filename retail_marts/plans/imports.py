@@ -19,14 +19,13 @@ from retail_marts.errors import SPARK_ERRORS, first_line
 from retail_marts.functions.columns import quoted
 from retail_marts.functions.frames import literal_rows
 from retail_marts.functions.parsing import without_zero_fraction
-from retail_marts.functions.ranking import number_rows
 from retail_marts.operators import cleaning, export_audits
 from retail_marts.operators.digests import Digests, checksum_of, record_hash
 from retail_marts.operators.profiling import profile_columns, text_columns
 from retail_marts.plans.ledger import Entry, Ledger
 from retail_marts.plans.marts import Mart, mart_health_check, refresh_marts
-from retail_marts.sources.csv_export import FILE_ORDER, REPLACE, CsvExport, ExportError, read_export
-from retail_marts.sources.paths import ScratchFolder
+from retail_marts.sources.csv_export import FILE_ORDER, REPLACE, CsvExport, ExportError, read_export, spans_lines
+from retail_marts.sources.paths import materialize, scratch_scope
 from retail_marts.sources.tables import DATE, LOAD_POSITION_COLUMNS, SCHEMAS, TEXT, WHOLE
 from retail_marts.sources.versions import Version
 from retail_marts.sources.warehouse import Warehouse, arranged_by_month
@@ -93,14 +92,23 @@ class ImportReport:
 
 
 def read_records(spark: SparkSession, export: CsvExport) -> DataFrame:
-    """The records of an export as text, without unnamed columns and blank lines."""
+    """The records of an export as text, without unnamed columns and blank lines; `FILE_ORDER` has no gaps in a split.
+
+    They are stored in scratch space if they span lines, which is costly to read twice, or if they will be numbered.
+    """
+    export = replace(export, multiline=spans_lines(spark, export))
     records = read_export(spark, export).transform(cleaning.drop_unnamed_columns).transform(cleaning.drop_blank_records)
     names = text_columns(records)
     if not names:
         raise ExportError(f"export '{export.name}' has no named columns")
     if export.table == "deal_uses" and "customer_id" in names:
         records = records.withColumn("customer_id", without_zero_fraction("customer_id"))
-    return records
+    order = F.expr(f"struct({FILE_ORDER}.file, {FILE_ORDER}.block, monotonically_increasing_id() AS row)")
+    records = records.withColumn(FILE_ORDER, order)
+    if not (export.multiline or export.table in LOAD_POSITION_COLUMNS):
+        return records
+    with _refusing_unreadable_files(export):
+        return materialize(records, "csv-records")
 
 
 def profile_export(spark: SparkSession, export: CsvExport, *, allow_empty: bool = False) -> ProfiledExport:
@@ -128,6 +136,7 @@ def by_table(exports: Sequence[CsvExport]) -> list[list[CsvExport]]:
     return list(per_table.values())
 
 
+@scratch_scope()
 def import_export(
     warehouse: Warehouse, export: CsvExport, schema: str = "raw", types: Mapping[str, DataType] | None = None
 ) -> ImportReport:
@@ -135,7 +144,7 @@ def import_export(
 
     Date columns become dates, columns of nothing but numbers become numbers, and the rest stays
     text, as do codes with leading zeros. `types` overrides this; values that do not fit become null.
-    Where that leaves nothing to infer and the records need no numbering, the CSV is parsed only once.
+    The CSV is parsed only once where that leaves nothing to infer, and where `read_records` stores it.
     The export is loaded whatever came before it, and is noted in the table's ledger.
     """
     export, ledger = replace(export, load_mode=REPLACE), Ledger(warehouse, f"{schema}.{export.table}")
@@ -156,10 +165,9 @@ def import_profiled(
     }
     rows = cleaning.convert_columns(profiled.records, types)
     position_column = LOAD_POSITION_COLUMNS.get(export.table)
-    with ScratchFolder(warehouse.spark, "import") as scratch:
-        if position_column and position_column not in types:
-            rows = with_load_position(rows, position_column, scratch)
-        draft = warehouse.write_draft(ledger.table, rows.drop(FILE_ORDER), by_month_of=_month_column(export, types))
+    if position_column and position_column not in types:
+        rows = with_load_position(rows, position_column)
+    draft = warehouse.write_draft(ledger.table, rows.drop(FILE_ORDER), by_month_of=_month_column(export, types))
     _publish(ledger, profiled.entry(), draft)
     return _report(ledger.table, export, profiled.record_count, types, profiled.unreadable_values(types))
 
@@ -189,6 +197,7 @@ def fixed_types(table: str) -> dict[str, DataType]:
     return types | {alias: types[name] for name, alias in cleaning.EXPORT_NAMES.get(table, {}).items()}
 
 
+@scratch_scope()
 def import_backlog(warehouse: Warehouse, backlog: Sequence[CsvExport]) -> DataFrame:
     """Import full exports in the order given, and report each attempt with the state of its table after it.
 
@@ -214,12 +223,17 @@ def validate_exports(warehouse: Warehouse, export_files: DataFrame, export_lines
     return export_audits.structure_report(export_files, export_lines)
 
 
-def with_load_position(rows: DataFrame, name: str, scratch: ScratchFolder, after: int = 0) -> DataFrame:
-    """Put in place of `FILE_ORDER` a first column that numbers the records in that order, from `after` + 1 on."""
-    # Numbering reads its input more than once, and only stored rows are sure to keep their `FILE_ORDER`.
+def with_load_position(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Put in place of `FILE_ORDER` a first column that numbers stored `read_records` in order, from `after` + 1 on.
+
+    Each file split has counted its own, and is shifted by those of the splits before it. So no record is
+    shuffled, and what is sorted and broadcast is one row per split.
+    """
     columns = ", ".join(quoted(column) for column in rows.columns if column != FILE_ORDER)
-    stored = scratch.hold(rows.selectExpr(FILE_ORDER, f"struct({columns}) AS record"))
-    return number_rows(stored, FILE_ORDER).selectExpr(f"position + {after} AS {name}", "record.*")
+    placed = rows.selectExpr(f"{FILE_ORDER}.*", f"struct({columns}) AS record")
+    shift = F.expr("sum(count(*)) OVER (ORDER BY file, block) - count(*) - min(row) AS shift")
+    shifted = placed.join(F.broadcast(placed.groupBy("file", "block").agg(shift)), ["file", "block"])
+    return shifted.selectExpr(f"row + shift + {after + 1} AS {name}", "record.*")
 
 
 def _profile_records(export: CsvExport, records: DataFrame, *, allow_empty: bool = False) -> ProfiledExport:

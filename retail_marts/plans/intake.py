@@ -21,6 +21,7 @@ from retail_marts.plans.imports import ProfiledExport
 from retail_marts.plans.ledger import Ledger
 from retail_marts.plans.marts import Mart, mart_health_check, read_conformed, refresh_marts
 from retail_marts.sources.csv_export import APPEND, LOAD_MODES, MERGE, REPLACE, CsvExport, ExportError
+from retail_marts.sources.paths import scratch_scope
 from retail_marts.sources.tables import MissingTableError
 from retail_marts.sources.warehouse import SchemaMismatchError, Warehouse
 
@@ -83,6 +84,7 @@ def process_inbox(
     return InboxReport(exports, mart_health_check(warehouse), older_copies)
 
 
+@scratch_scope()
 def apply_exports(
     warehouse: Warehouse, exports: Sequence[CsvExport], outdated_by: Collection[str] = LOAD_MODES
 ) -> list[Outcome]:

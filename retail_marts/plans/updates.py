@@ -24,7 +24,7 @@ from retail_marts.plans.ledger import Ledger
 from retail_marts.plans.marts import Mart, refresh_marts
 from retail_marts.plans.monthly import DEAL_USES, MONTHLY_TOTALS, refresh_months
 from retail_marts.sources.csv_export import APPEND, FILE_ORDER, MERGE, CsvExport, ExportError
-from retail_marts.sources.paths import ScratchFolder
+from retail_marts.sources.paths import scratch_scope
 from retail_marts.sources.tables import DATE, LOAD_POSITION_COLUMNS, WHOLE, columns
 from retail_marts.sources.warehouse import SchemaMismatchError, Warehouse
 
@@ -56,6 +56,7 @@ def append_export(warehouse: Warehouse, export: CsvExport) -> AppendResult:
     return append_exports(warehouse, [export])[0]
 
 
+@scratch_scope()
 def append_exports(warehouse: Warehouse, exports: Sequence[CsvExport]) -> list[AppendResult]:
     """`append_export` for several. They are read side by side, and each table gets its own in the order given."""
     profiles = profile_exports(warehouse.spark, [_for_its_table(warehouse, export, APPEND) for export in exports])
@@ -126,6 +127,7 @@ def merge_profiled(ledger: Ledger, profiled: ProfiledExport) -> None:
         merges[table](ledger.warehouse, stored, profiled, receipt)
 
 
+@scratch_scope()
 def merge_member_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
     """Upsert new and changed members, and return the merged table with each row's `action`.
 
@@ -139,6 +141,7 @@ def merge_member_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
     return warehouse.table(ledger.table).join(actions, "customer_id", "left").fillna({"action": "kept"})
 
 
+@scratch_scope()
 def merge_appointment_export(warehouse: Warehouse, export: CsvExport) -> DataFrame:
     """Add the bookings of an overlapping export that are not stored yet, and return `count_copies` of the table.
 
@@ -150,6 +153,7 @@ def merge_appointment_export(warehouse: Warehouse, export: CsvExport) -> DataFra
     return merging.count_copies(warehouse.table(ledger.table), warehouse.table(ADDED_BOOKINGS))
 
 
+@scratch_scope()
 def add_late_uses(warehouse: Warehouse, export: CsvExport) -> DataFrame:
     """Append deal uses once, bad values as nulls, and return `MONTHLY_TOTALS` with their months `refreshed`."""
     months = add_late_profiled(Ledger(warehouse, DEAL_USES), _lenient_profile(warehouse, export, APPEND))
@@ -197,10 +201,10 @@ def _append(ledger: Ledger, profiled: ProfiledExport) -> AppendResult:
     types = _widened(stored, profiled)
     profiled.warn_of_unreadable_values(types)
     rows = as_table_rows(profiled.records, columns(**types), [FILE_ORDER])
-    with ScratchFolder(warehouse.spark, "append") as scratch, ledger.recording(profiled.entry()) as receipt:
+    with ledger.recording(profiled.entry()) as receipt:
         if position in stored.columns:
             highest = stored.agg(F.max(position)).first()[0] or 0
-            rows = with_load_position(rows.drop(position), position, scratch, after=highest)
+            rows = with_load_position(rows.drop(position), position, after=highest)
         warehouse.append(name, rows.select(*map(quoted, stored.columns)), receipt)
     log.info("appended %s to %s", profiled.name, name)
     return AppendResult(profiled.name, "appended", batch=receipt)
