@@ -6,13 +6,16 @@ versions. It holds names, digests and sizes, but none of an export's values.
 An entry is written ahead of its change, and the change is stored together with the entry's receipt. The
 entry counts once it is confirmed. If a job is stopped in between, the next one looks for the receipt in
 the table, so the ledger and the table agree wherever the stop came.
+
+An append that is tried again takes over the receipt of its unfinished entry. A table holds each receipt once,
+so the records are not doubled even if the first attempt was only slow, and is still running.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, astuple, dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -37,6 +40,10 @@ class Entry:
     records: int
     receipt: str = ""
 
+    @property
+    def identity(self) -> tuple:
+        return self.export_name, self.load_mode, self.content, self.order
+
     def is_later_than(self, other: Entry) -> bool:
         """By the day received, then by name. An export without that day is neither earlier nor later than any."""
         if not (self.received and other.received):
@@ -45,7 +52,7 @@ class Entry:
 
 
 class Ledger:
-    """The `entries` of one table, such as `raw.coupons`, in the order in which they were applied."""
+    """The `entries` of one table, such as `raw.coupons`, in the order in which they were taken up."""
 
     def __init__(self, warehouse: Warehouse, table: str):
         self.warehouse, self.table = warehouse, table
@@ -53,9 +60,15 @@ class Ledger:
         files = {file.name for file in self._folder.children()}
         numbers = sorted(name.removesuffix(ANNOUNCED) for name in files if name.endswith(ANNOUNCED))
         self._last_number = int(numbers[-1]) if numbers else 0
-        self.entries = [self._read(number) for number in numbers if number + CONFIRMED in files]
-        if numbers and numbers[-1] + CONFIRMED not in files and self._shows(stopped := self._read(numbers[-1])):
-            self._confirm(numbers[-1], stopped)
+        self.entries: list[Entry] = []
+        self._unfinished_appends: dict[tuple, str] = {}
+        for number, entry in zip(numbers, map(self._read, numbers), strict=True):
+            if number + CONFIRMED in files:
+                self.entries.append(entry)
+            elif self._shows(entry):
+                self._confirm(number, entry)
+            elif entry.load_mode == APPEND:
+                self._unfinished_appends[entry.identity] = number
 
     def find(self, export: Entry, *, in_any_order: bool = False) -> Entry | None:
         """The entry of an earlier application of this export, with the same name, mode and records.
@@ -84,18 +97,25 @@ class Ledger:
 
         The receipt is either the name of the appended batch or the end of the new version's `source`.
         """
+        number = self._unfinished_appends.pop(export.identity, None) or self._announce(export)
+        entry = self._read(number)
+        yield entry.receipt
+        self._confirm(number, entry)
+
+    def _announce(self, export: Entry) -> str:
+        """Raises `FileExistsError`, before anything has changed, if another job has announced an entry meanwhile."""
         self._last_number += 1
         number = f"{self._last_number:08d}"
         entry = replace(export, receipt=f"{number}-{export.content}")
         (self._folder / (number + ANNOUNCED)).write_text(json.dumps(asdict(entry), indent=2))
-        yield entry.receipt
-        self._confirm(number, entry)
+        return number
 
     def _read(self, number: str) -> Entry:
         return Entry(**json.loads((self._folder / (number + ANNOUNCED)).read_text()))
 
     def _confirm(self, number: str, entry: Entry) -> None:
-        (self._folder / (number + CONFIRMED)).write_text("")
+        with suppress(FileExistsError):
+            (self._folder / (number + CONFIRMED)).write_text("")
         self.entries.append(entry)
 
     def _shows(self, entry: Entry) -> bool:
@@ -106,7 +126,7 @@ class Ledger:
 
 
 def applied_exports(warehouse: Warehouse) -> DataFrame:
-    """The entries of all ledgers, by `table_name` and `step`, the order in which they were applied to it."""
+    """The entries of all ledgers, by `table_name` and `step`, the order in which they were taken up."""
     rows = [
         (folder.name, step, *astuple(entry))
         for folder in (warehouse.root / LEDGER_FOLDER).children()
