@@ -17,7 +17,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,6 +70,18 @@ def audit_filters(
     return map_batches(parts, partial(_audit_parts, list(filters), separator, to_arrow_schema(schema)), schema)
 
 
+def rank_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per `part` and `filter_order` of an audit: the `cost` of running it, and its `position` from the cheapest on.
+
+    All orders keep the same rows, but a filter only has to judge those that reach it. `costs` is what each
+    filter takes for one row, and is 1 for those that it does not name. Equal costs go by the order's name.
+    """
+    price = F.coalesce(*(F.when(F.col("filter") == name, float(cost)) for name, cost in costs.items()), F.lit(1.0))
+    priced = audit.groupBy("part", "filter_order").agg(F.sum(price * F.expr("kept + removed")).alias("cost"))
+    cheapest_first = Window.partitionBy("part").orderBy("cost", "filter_order")
+    return priced.withColumn("position", F.row_number().over(cheapest_first))
+
+
 def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct verdicts per `doc_id` and `source`, with their `copies`, of five usual document filters.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from retail_marts.functions.frames import literal_rows
 from retail_marts.llm import queries
 from retail_marts.llm.decision_diagram import CountDiagram, Node
-from retail_marts.llm.filter_audit import audit_filters, judge_documents
+from retail_marts.llm.filter_audit import audit_filters, judge_documents, rank_orders
 from retail_marts.llm.tables import SCHEMAS
 from tests.llm.corpus import documents
 from tests.support import assert_matches_sql, assert_same_rows
@@ -53,6 +53,16 @@ def test_two_filters_worked_out_by_hand(spark):
         audit_filters(rows, {}, F.lit(""))
 
 
+def test_a_dear_filter_goes_first_only_where_it_removes_enough(spark):
+    rows = [("web", True, False, 8), ("web", False, True, 1), ("web", False, False, 1)]
+    rows += [("books", True, False, 1), ("books", False, True, 1), ("books", False, False, 8), ("", False, False, 1)]
+    rows = literal_rows(spark, rows, "source string, m boolean, s boolean, n long")
+    audit = audit_filters(rows, {name: F.col(name) for name in "ms"}, F.col("source"), copies=F.col("n"))
+    expected = [("web", "ms", 32.0, 1), ("web", "sm", 37.0, 2), ("books", "sm", 37.0, 1), ("books", "ms", 39.0, 2)]
+    assert_same_rows(rank_orders(audit, {"m": 3}), [*expected, ("", "ms", 4.0, 1), ("", "sm", 4.0, 2)])
+    assert rank_orders(audit.where("false"), {}).isEmpty()
+
+
 def test_each_filter_on_both_sides_of_its_threshold(spark):
     def words(distinct: int, total: int, stem: str) -> str:
         return "\x0b".join(f"{stem}{n % distinct}" for n in range(total))
