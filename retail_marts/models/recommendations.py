@@ -3,20 +3,25 @@
 Each used deal votes for every other with the share of its customers who also used that one. Votes
 for popular deals are damped, because those go together with everything.
 
-Candidates are numbered by popularity and cut into tiles. A deal's votes for one tile are one row, so
-scoring is a join and a sum, and only the best few of a tile go on to a customer's final ranking.
+All votes for a candidate are one row. Candidates are dealt into tiles and customers into blocks, both by
+hash and of bounded size. A task scores one block against one tile as a sparse product, so no row is ever made
+for a use and a candidate, and only the best few of a tile go on to a customer's final ranking.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from retail_marts.functions.frames import stack
-from retail_marts.functions.ranking import number_rows
 from retail_marts.operators.affinity import customer_deals, customers_per_deal, deal_pairs
 from retail_marts.sources.paths import materialize
 
@@ -28,53 +33,100 @@ POPULARITY_EXPONENT = 0.3
 VOTE_UNITS = 10**9
 # A deal's vote against itself, which outweighs all votes for it.
 VETO = -(2**56)
-TILE = 32
 
+# The votes of a tile and the uses of a block, and the scores that a task holds at a time.
+ENTRIES_PER_TASK, SCORES_AT_ONCE = 2**20, 2**17
 
-def deal_recommendations(deal_uses: DataFrame, cutoff: date, n: int = 5) -> DataFrame:
+
+def deal_recommendations(
+    deal_uses: DataFrame, cutoff: date, n: int = 5, entries_per_task: int = ENTRIES_PER_TASK
+) -> DataFrame:
     """For each customer, the `n` best deals they have not used, by `position`, learned from uses before `cutoff`.
 
     Every unused deal is a candidate. Among equal scores, and for those without a vote, the deal
-    with the most customers comes first.
+    with the most customers comes first. `entries_per_task` sizes the tasks and does not change the result.
     """
-    used = customer_deals(deal_uses.where(F.col("date") < cutoff))
-    ranked = number_rows(customers_per_deal(used), "-customers, pricing_code")
-    candidates = materialize(ranked.selectExpr("pricing_code AS candidate", "position - 1 AS number"), "candidates")
+    used, observation = customer_deals(deal_uses.where(F.col("date") < cutoff)), Observation()
+    sizes = F.sum("customers").alias("uses"), F.sum(F.size("votes")).alias("votes")
+    candidates = materialize(_votes_by_candidate(used).observe(observation, *sizes), "votes")
+
+    uses, votes = (observation.get[name] or 1 for name in ("uses", "votes"))
+    partitions = int(used.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Sides of equal size need the fewest copies to give every partition a task.
+    side = min(entries_per_task, math.sqrt(uses * votes / partitions))
+    blocks, tiles = math.ceil(uses / side), math.ceil(votes / side)
+    in_blocks = used.select("*", _dealt("customer_id", blocks).alias("block"), _each_of(tiles).alias("tile"))
+    in_tiles = candidates.select("*", _each_of(blocks).alias("block"), _dealt("candidate", tiles).alias("tile"))
 
-    # A key holds a candidate's score and, below that, its place in the tile, so that sorting keys ranks the tile.
-    keys = ", ".join(f"coalesce(sum(votes[{place}]), 0) * {TILE} + {TILE - 1 - place}" for place in range(TILE))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "number")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("customers"), "candidate")
     return (
-        used.repartition(int(used.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id")
-        .join(materialize(_votes_by_tile(used, candidates, n), "votes"), "pricing_code")
-        .groupBy("customer_id", "tile")
-        .agg(F.expr(f"explode(slice(reverse(sort_array(array({keys}))), 1, {n})) AS key"))
-        .where("key >= 0")
-        .selectExpr("customer_id", f"key div {TILE} AS score", f"tile * {TILE} + {TILE - 1} - key % {TILE} AS number")
-        .withColumn("position", F.row_number().over(best_first))
+        in_blocks.groupBy("block", "tile")
+        .cogroup(in_tiles.groupBy("block", "tile"))
+        .applyInArrow(_tile_scorer(n), "candidate string, customers bigint, customer_id bigint, score bigint")
+        .select("customer_id", F.row_number().over(best_first).alias("position"), F.expr("candidate AS pricing_code"))
         .where(F.col("position") <= n)
-        .join(candidates, "number")
-        .selectExpr("customer_id", "position", "candidate AS pricing_code")
     )
 
 
-def _votes_by_tile(used: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
-    """Per `pricing_code` and `tile`, the array of its `votes`.
-
-    Most tiles without a vote are left out. Every deal has the first ones and those after its own, so
-    that each customer sees the most popular `n` deals they have not used.
-    """
-    vote = f"customers_both / (customers_a + {SMOOTHING}) / pow(customers_b + {SMOOTHING}, {POPULARITY_EXPONENT})"
+def _votes_by_candidate(used: DataFrame) -> DataFrame:
+    """Every deal as a `candidate`, with its `customers` and its `votes`: structs of a `voter` and a `vote`."""
+    vote = f"customers_both / (voter_customers + {SMOOTHING}) / pow(customers + {SMOOTHING}, {POPULARITY_EXPONENT})"
     both_ways = "stack(2, code_a, customers_a, code_b, customers_b, code_b, customers_b, code_a, customers_a)"
     votes = (
         deal_pairs(used)
-        .selectExpr("customers_both", f"{both_ways} AS (pricing_code, customers_a, candidate, customers_b)")
-        .join(candidates, "candidate")
-        .selectExpr("pricing_code", "number", f"bigint(rint({vote} * {VOTE_UNITS})) AS vote")
+        .selectExpr("customers_both", f"{both_ways} AS (voter, voter_customers, candidate, customers)")
+        .selectExpr("candidate", "customers", "voter", f"bigint(rint({vote} * {VOTE_UNITS})) AS vote")
     )
-    vetoes = candidates.selectExpr("candidate AS pricing_code", "number", f"{VETO} AS vote")
-    spare = [f"{TILE * step}, number + {TILE * (step + 1)}" for step in range(math.ceil(n / TILE))]
-    abstentions = candidates.selectExpr("candidate AS pricing_code", f"explode(array({', '.join(spare)})) AS number")
-    by_place = ", ".join(f"coalesce(sum(if(number % {TILE} = {place}, vote, 0)), 0)" for place in range(TILE))
-    tiles = stack(votes, vetoes, abstentions).groupBy("pricing_code", F.expr(f"number div {TILE} AS tile"))
-    return tiles.agg(F.expr(f"array({by_place}) AS votes"))
+    vetoes = customers_per_deal(used).selectExpr(
+        "pricing_code AS candidate", "customers", "pricing_code AS voter", f"{VETO} AS vote"
+    )
+    ballot = F.collect_list(F.struct("voter", "vote")).alias("votes")
+    return stack(votes, vetoes).repartition("candidate").groupBy("candidate", "customers").agg(ballot)
+
+
+def _dealt(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+
+def _tile_scorer(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """From a block of uses and a tile, each customer's `n` best candidates that they have not used."""
+
+    # Local functions travel by value, so the executors need not have this package.
+    def best_places(customers: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        rows, found = np.arange(len(customers)), [np.empty((3, 0), np.int64)]
+        for _ in range(min(n, scores.shape[1])):
+            places = scores.argmax(axis=1)
+            found.append(np.stack([customers, places, scores[rows, places].astype(np.int64)]))
+            scores[rows, places] = VETO
+        return np.hstack(found)
+
+    def score(uses: pa.Table, tile: pa.Table) -> pa.Table:
+        uses, tile = uses.sort_by("customer_id"), tile.sort_by([("customers", "descending"), ("candidate", "ascending")])
+        ballots, deals = tile["votes"].combine_chunks(), uses["pricing_code"].combine_chunks().dictionary_encode()
+        voters, votes = ballots.flatten().flatten()
+        voters = pc.index_in(voters, deals.dictionary).fill_null(-1).to_numpy()
+        order = np.argsort(voters)
+        places, votes = ballots.value_parent_indices().to_numpy()[order], votes.to_numpy()[order].astype(float)
+        offsets, deal = np.searchsorted(voters[order], np.arange(len(deals.dictionary) + 1)), deals.indices.to_numpy()
+        starts, lengths = offsets[deal], np.diff(offsets)[deal]
+
+        customers, firsts, owners = np.unique(uses["customer_id"].to_numpy(), return_index=True, return_inverse=True)
+        cuts = np.unique(firsts * len(tile) // SCORES_AT_ONCE, return_index=True)[1]
+        borders, found = np.append(firsts, len(uses)), [np.empty((3, 0), np.int64)]
+        for first, end in pairwise([*cuts, len(customers)]):
+            some, shape = slice(borders[first], borders[end]), (end - first, len(tile))
+            counts = lengths[some]
+            cast = np.repeat(starts[some] + counts - counts.cumsum(), counts) + np.arange(counts.sum())
+            cells = np.repeat((owners[some] - first) * len(tile), counts) + places[cast]
+            scores = np.bincount(cells, votes[cast], math.prod(shape)).reshape(shape)
+            found.append(best_places(customers[first:end], scores))
+
+        customer, place, total = np.hstack(found)
+        best = tile.select(["candidate", "customers"]).take(place)
+        return best.append_column("customer_id", [customer]).append_column("score", [total]).filter(total >= 0)
+
+    return score

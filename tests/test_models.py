@@ -197,6 +197,7 @@ def test_recommendations_equal_scoring_every_deal_also_with_a_customer_of_all(sp
         rows = [{"customer_id": n, "pricing_code": code} for n, basket in enumerate(owned) for code in basket]
         uses = frame(spark, "deal_uses", rows).withColumn("date", F.lit(date(2025, 1, 1)))
         assert_same_rows(deal_recommendations(uses, CUTOFF), expected)
+    assert_same_rows(deal_recommendations(uses, CUTOFF, entries_per_task=400), expected)
 
 
 def test_recommendations_fall_back_on_popularity_and_run_out(spark):
