@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return 0 if options.command(options) else 1
-    except (ExportError, MissingTableError, marts.MartError) as error:
+    except (ExportError, MissingTableError, marts.MartError, erasure.ErasureOvertakenError) as error:
         log.error("%s", error)
         return 1
 

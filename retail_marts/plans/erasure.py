@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 LAPSE_DAYS = 365
 ERASURE_REPORT = "review.erasure_report"
+# How often an erasure starts over because another job has changed a table under it.
+MAX_REDRAFTS = 3
 
 # The raw tables that hold customer ids, with the columns that show when a customer was active.
 ACTIVITY_COLUMNS = {
@@ -41,6 +43,10 @@ ROWS_DELETED_FROM = ("raw.members", "raw.customer_segments", MEMBER_CHANGES)
 ERASED_COLUMNS = ("customer_id", "line")
 
 
+class ErasureOvertakenError(RuntimeError):
+    """Another job keeps changing a table. Pause that job and erase again, which goes on with the same customers."""
+
+
 def lapsed_customers(tables: Mapping[str, DataFrame], before: date) -> DataFrame:
     """Each `customer_id` whose latest date in any table lies before a day. One without a date has not lapsed."""
     activity = (
@@ -58,15 +64,22 @@ def erase_lapsed_customers(warehouse: Warehouse, as_of: date, days: int = LAPSE_
     Besides the six raw tables that date a customer, every other stored table with a `customer_id` is erased
     from, such as streamed deal lines and what an import set aside. All are written before any is shown,
     and the report, which holds no ids, names those drafts. So a restart after a stop erases the same
-    customers from the tables that were left. A table without a lapsed id is not rewritten, and one that is
-    still knows its appended batches. The standard marts that read these tables are rebuilt.
+    customers from the tables that were left. If one of those has been updated meanwhile, its draft would lose the
+    update. Then the customers are read off the drafts, and erased from all tables as they are now.
+    A table without a lapsed id is not rewritten, and one that is still knows its appended batches.
+    The standard marts that read these tables are rebuilt.
 
     The erasure is complete once `remaining_copies` is empty. Malformed lines have no id and are not searched.
     """
     if not _unpublished_drafts(warehouse):
         _write_drafts(warehouse, as_of, days)
-    for name, draft in _unpublished_drafts(warehouse).items():
-        warehouse.publish(name, draft)
+    redrafts = 0
+    while overtaken := _publish_drafts(warehouse):
+        if redrafts == MAX_REDRAFTS:
+            raise ErasureOvertakenError(f"the erasure is incomplete, since {overtaken} changed during each attempt")
+        log.warning("%s changed since the erasure began, and will be erased from anew", overtaken)
+        _write_drafts(warehouse, as_of, days, overtaken)
+        redrafts += 1
 
     outdated = marts_reading(standard_marts(as_of), ACTIVITY_COLUMNS)
     build_marts(warehouse, [m for m in outdated if m.name == "customer_360" or warehouse.exists(m.full_name)])
@@ -91,25 +104,30 @@ def remaining_copies(warehouse: Warehouse) -> list[str]:
     return [folder for folder in copies if may_hold_erased_ids(SharedPath(warehouse.spark, folder))]
 
 
-def _write_drafts(warehouse: Warehouse, as_of: date, days: int) -> None:
+def _write_drafts(warehouse: Warehouse, as_of: date, days: int, overtaken: Sequence[str] = ()) -> None:
+    """With `overtaken` tables, this continues the last erasure: its customers go too, and its other counts stand."""
     started, drafts = datetime.now(UTC).isoformat(), {}
+    decided, reported = (_ids_left_out(warehouse), warehouse.table(ERASURE_REPORT).collect()) if overtaken else ([], [])
+    counted = {table: counts for table, *counts in reported}
     with ScratchFolder(warehouse.spark, "lapsed") as scratch:
         tables = {name: read_conformed(warehouse, name) for name in ACTIVITY_COLUMNS}
-        lapsed = scratch.hold(lapsed_customers(tables, as_of - timedelta(days))).toDF("_lapsed_id")
+        lapsed = stack(lapsed_customers(tables, as_of - timedelta(days)), *decided).distinct()
+        lapsed = scratch.hold(lapsed).toDF("_lapsed_id")
 
         def erase_from(name: str) -> tuple[str, int, int]:
-            stored = warehouse.table(name)
+            # Listed first, so that a batch which arrives during the rewrite counts as a change.
+            batches, stored, table = warehouse.batches(name), warehouse.table(name), name.removeprefix("raw.")
             if "customer_id" not in stored.columns:
-                return name.removeprefix("raw."), 0, 0
-            (customer_id,) = conforming_columns("members", stored.select("customer_id").schema)
-            marked = stored.join(lapsed, F.expr(customer_id) == F.col("_lapsed_id"), "left")
+                return table, 0, 0
+            marked = stored.join(lapsed, _customer_id(stored) == F.col("_lapsed_id"), "left")
             stays, deletes = F.isnull("_lapsed_id"), name in ROWS_DELETED_FROM
             if affected := marked.where(~stays).count():
                 erased = {column: F.when(stays, F.col(column)) for column in ERASED_COLUMNS if column in stored.columns}
                 rows = (marked.where(stays) if deletes else marked.withColumns(erased)).drop("_lapsed_id")
                 draft = warehouse.write_correction(name, rows)
-                drafts[name] = {"from": warehouse.batches(name), "folder": str(draft.folder), "details": draft.details}
-            return name.removeprefix("raw."), affected * deletes, affected * (not deletes)
+                drafts[name] = {"from": batches, "folder": str(draft.folder), "details": draft.details}
+            affected += 0 if name in overtaken else sum(counted.get(table, ()))
+            return table, affected * deletes, affected * (not deletes)
 
         counts = run_for_each(warehouse.spark, erase_from, _tables_to_search(warehouse, as_of))
     report = literal_rows(warehouse.spark, counts, "table_name string, deleted_rows long, erased_rows long")
@@ -117,6 +135,33 @@ def _write_drafts(warehouse: Warehouse, as_of: date, days: int) -> None:
     warehouse.replace(ERASURE_REPORT, report.coalesce(1), source={"drafts": drafts, "erased_at": erased_at})
 
 
+def _publish_drafts(warehouse: Warehouse) -> list[str]:
+    """Show the drafts whose tables are still as the erasure found them, and return the other tables."""
+    overtaken = []
+    for name, (draft, made_from) in _unpublished_drafts(warehouse).items():
+        if made_from == warehouse.batches(name) and draft.folder.exists():
+            warehouse.publish(name, draft)
+        else:
+            overtaken.append(name)
+    return overtaken
+
+
+def _ids_left_out(warehouse: Warehouse) -> Iterator[DataFrame]:
+    """Whom the last erasure chose. No list of them is kept, but they are the ids that its drafts no longer have."""
+
+    def ids(rows: DataFrame) -> DataFrame:
+        return rows.select(_customer_id(rows).alias("customer_id")).dropna()
+
+    for name, (draft, made_from) in _drafts(warehouse).items():
+        if draft.folder.exists() and (before := warehouse.read_batches(name, made_from)):
+            yield stack(*map(ids, before)).distinct().subtract(ids(warehouse.read_version(draft)).distinct())
+
+
+def _customer_id(rows: DataFrame) -> Column:
+    (as_number,) = conforming_columns("members", rows.select("customer_id").schema)
+    return F.expr(as_number)
+
+
 def _tables_to_search(warehouse: Warehouse, as_of: date) -> list[str]:
     rebuilt = {mart.full_name for mart in standard_marts(as_of)}
     stored = (name for layer in warehouse.layers() for name in warehouse.names(layer, TABLE) if name not in rebuilt)
@@ -134,10 +179,19 @@ def _last_erasure(warehouse: Warehouse) -> dict:
     return warehouse.current_version(ERASURE_REPORT).source
 
 
-def _unpublished_drafts(warehouse: Warehouse) -> dict[str, Version]:
-    """The drafts of the last erasure whose tables are still as it found them."""
+def _drafts(warehouse: Warehouse) -> dict[str, tuple[Version, list[str]]]:
+    """Per table, the draft of the last erasure and the batches that it was made from."""
     return {
-        name: Version(SharedPath(warehouse.spark, draft["folder"]), draft["details"])
+        name: (Version(SharedPath(warehouse.spark, draft["folder"]), draft["details"]), draft["from"])
         for name, draft in _last_erasure(warehouse)["drafts"].items()
-        if draft["from"] == warehouse.batches(name)
+    }
+
+
+def _unpublished_drafts(warehouse: Warehouse) -> dict[str, tuple[Version, list[str]]]:
+    """A draft that has been cleaned away was never shown if its table still has a batch from before it."""
+    return {
+        name: (draft, made_from)
+        for name, (draft, made_from) in _drafts(warehouse).items()
+        if not (draft.folder / MARKER).exists()
+        and (draft.folder.exists() or not set(made_from).isdisjoint(warehouse.batches(name)))
     }

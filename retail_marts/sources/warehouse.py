@@ -16,7 +16,7 @@ import hashlib
 import logging
 import re
 import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from urllib.parse import quote
@@ -189,6 +189,18 @@ class Warehouse:
             if batch != COLUMNS_BATCH
         )
 
+    def read_batches(self, name: str, batches: Collection[str]) -> list[DataFrame]:
+        """The rows that a table had when these were its `batches`: a frame per version that is not cleaned away."""
+        frames = []
+        for version in self.history(name):
+            folders = [str(version.folder.sibling(batch)) for batch in batches if batch.startswith(version.folder.name)]
+            if folders and _is_attached(version):
+                frames.append(self.read_version(version))
+            elif folders:
+                reader = self.spark.read.schema(version.details["columns"])
+                frames.append(reader.parquet(*folders, recursiveFileLookup=True))
+        return frames
+
     def has_batch(self, name: str, batch: str) -> bool:
         """Whether a batch has been appended since the table was last replaced."""
         if not self.exists(name):
