@@ -39,6 +39,13 @@ def checksum_of(hashes: str) -> Column:
     return F.sum(F.col(hashes).cast("decimal(20, 0)")).alias("checksum")
 
 
+def digest_records(records: DataFrame, names: Sequence[str]) -> tuple[int, Digests]:
+    """How many records with these text columns there are, and their digests. One row per split is collected."""
+    hashed = records.select(hashed_record(records, names).alias("record"))
+    splits = [sums for _, sums in sorted(hashed.groupBy("record.split").agg(split_sums("record")).collect())]
+    return sum(split.records for split in splits), combine_splits(splits)
+
+
 def hashed_record(records: DataFrame, names: Sequence[str]) -> Column:
     """What `split_sums` needs of a record with these text columns: a struct with its `split`.
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from retail_marts.functions.columns import quoted
 from retail_marts.functions.frames import literal_rows
 from retail_marts.functions.parsing import without_zero_fraction
 from retail_marts.operators import cleaning, export_audits
-from retail_marts.operators.digests import Digests, checksum_of, record_hash
+from retail_marts.operators.digests import Digests, checksum_of, digest_records, record_hash
 from retail_marts.operators.profiling import profile_columns, text_columns
 from retail_marts.plans.ledger import Entry, Ledger
 from retail_marts.plans.marts import Mart, mart_health_check, refresh_marts
@@ -40,23 +41,29 @@ STORED_BY_MONTH = {"deal_uses": "date"}
 
 @dataclass(frozen=True)
 class ProfiledExport:
-    """The cleaned text records of an export, with the row of `profile_cells` for each column in header order."""
+    """The cleaned text records of an export, with their digests and the means to profile their `columns`."""
 
     export: CsvExport
     records: DataFrame
-    columns: dict[str, Row]
+    record_count: int
     digests: Digests
+    profile: Callable[[], dict[str, Row]]
 
     @property
     def name(self) -> str:
         return self.export.name
 
+    @cached_property
+    def columns(self) -> dict[str, Row]:
+        """The row of `profile_cells` for each column, in header order."""
+        return self.profile()
+
     @property
-    def record_count(self) -> int:
-        return next((column.cells for column in self.columns.values()), 0)
+    def header(self) -> list[str]:
+        return text_columns(self.records)
 
     def entry(self) -> Entry:
-        return _ledger_entry(self.export, list(self.columns), self.record_count, self.digests)
+        return _ledger_entry(self.export, self.header, self.record_count, self.digests)
 
     def unreadable_values(self, types: Mapping[str, DataType]) -> dict[str, int]:
         """Per column that has any, the values that do not read as its type."""
@@ -116,12 +123,17 @@ def profile_export(spark: SparkSession, export: CsvExport, *, allow_empty: bool
     return _profile_records(export, read_records(spark, export), allow_empty=allow_empty)
 
 
-def profile_exports(spark: SparkSession, exports: Sequence[CsvExport]) -> list[ProfiledExport | ExportError]:
-    """The profile of each export, or why it has none. They are read side by side."""
+def profile_exports(ledger: Ledger, exports: Sequence[CsvExport]) -> list[ProfiledExport | ExportError]:
+    """The profile of each export for the table of a ledger, or why it has none. They are read side by side.
+
+    In an inbox that keeps its old exports, most have a name that the ledger knows. Those are only digested, which
+    still takes in every record. Their values are profiled in a second pass if they turn out to be new after all.
+    """
+    spark, known_names = ledger.warehouse.spark, {entry.export_name for entry in ledger.entries}
 
     def profile(export: CsvExport) -> ProfiledExport | ExportError:
         try:
-            return profile_export(spark, export)
+            return _digest_export(spark, export) if export.name in known_names else profile_export(spark, export)
         except ExportError as error:
             return error
 
@@ -241,7 +253,17 @@ def _profile_records(export: CsvExport, records: DataFrame, *, allow_empty: bool
         columns, digests = profile_columns(records, export.date_columns)
     if not columns and not allow_empty:
         raise ExportError(f"export '{export.name}' has no records")
-    return ProfiledExport(export, records, columns, digests)
+    record_count = next((column.cells for column in columns.values()), 0)
+    return ProfiledExport(export, records, record_count, digests, lambda: columns)
+
+
+def _digest_export(spark: SparkSession, export: CsvExport) -> ProfiledExport:
+    records = read_records(spark, export)
+    with _refusing_unreadable_files(export):
+        record_count, digests = digest_records(records, text_columns(records))
+    if not record_count:
+        raise ExportError(f"export '{export.name}' has no records")
+    return ProfiledExport(export, records, record_count, digests, lambda: _profile_records(export, records).columns)
 
 
 def _import_in_one_pass(
@@ -315,7 +337,8 @@ def _warn_of_unreadable_values(export: CsvExport, types: Mapping[str, DataType],
 def _import_in_turn(warehouse: Warehouse, exports: Sequence[CsvExport]) -> list[tuple]:
     """The rows of `import_backlog` for the exports of one table."""
     table = exports[0].table
-    ledger, profiles = Ledger(warehouse, f"raw.{table}"), profile_exports(warehouse.spark, exports)
+    ledger = Ledger(warehouse, f"raw.{table}")
+    profiles = profile_exports(ledger, exports)
     entries = [isinstance(profile, ProfiledExport) and ledger.find(profile.entry()) for profile in profiles]
     origin = ledger.last_full_export()
     done = max((number + 1 for number, entry in enumerate(entries) if entry and entry == origin), default=0)
@@ -338,6 +361,6 @@ def _import_in_turn(warehouse: Warehouse, exports: Sequence[CsvExport]) -> list[
         else:
             if number >= done:
                 import_profiled(ledger, profile)
-            status, records, size = "loaded", profile.record_count, (profile.record_count, len(profile.columns))
+            status, records, size = "loaded", profile.record_count, (profile.record_count, len(profile.header))
         attempts.append((export.name, table, status, records, *size))
     return attempts

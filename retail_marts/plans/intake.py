@@ -102,7 +102,7 @@ def apply_exports(
 
 def _apply_in_turn(warehouse: Warehouse, exports: Sequence[CsvExport], outdated_by: Collection[str]) -> list[Outcome]:
     ledger = Ledger(warehouse, f"raw.{exports[0].table}")
-    profiles = imports.profile_exports(warehouse.spark, _with_all_date_columns(ledger, exports))
+    profiles = imports.profile_exports(ledger, _with_all_date_columns(ledger, exports))
     is_known = [isinstance(profile, ProfiledExport) and bool(ledger.find(profile.entry())) for profile in profiles]
 
     def status_of(number: int, profile: ProfiledExport | ExportError) -> str:

@@ -59,8 +59,7 @@ def append_export(warehouse: Warehouse, export: CsvExport) -> AppendResult:
 @scratch_scope()
 def append_exports(warehouse: Warehouse, exports: Sequence[CsvExport]) -> list[AppendResult]:
     """`append_export` for several. They are read side by side, and each table gets its own in the order given."""
-    profiles = profile_exports(warehouse.spark, [_for_its_table(warehouse, export, APPEND) for export in exports])
-    results = {}
+    exports, results = [_for_its_table(warehouse, export, APPEND) for export in exports], {}
 
     def append_or_refuse(ledger: Ledger, name: str, profile: ProfiledExport | ExportError) -> AppendResult:
         try:
@@ -73,9 +72,9 @@ def append_exports(warehouse: Warehouse, exports: Sequence[CsvExport]) -> list[A
 
     def append_in_turn(table: str) -> None:
         ledger = Ledger(warehouse, f"raw.{table}")
-        for number, (export, profile) in enumerate(zip(exports, profiles, strict=True)):
-            if export.table == table:
-                results[number] = append_or_refuse(ledger, export.name, profile)
+        own = {number: export for number, export in enumerate(exports) if export.table == table}
+        for number, profile in zip(own, profile_exports(ledger, list(own.values())), strict=True):
+            results[number] = append_or_refuse(ledger, own[number].name, profile)
 
     run_for_each(warehouse.spark, append_in_turn, {export.table for export in exports})
     return [results[number] for number in range(len(exports))]
