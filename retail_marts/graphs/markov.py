@@ -27,6 +27,8 @@ from retail_marts.functions.frames import stack
 from retail_marts.sources.paths import ScratchFolder, SharedPath, materialize
 
 SWEEPS_PER_CYCLE = 8
+# The goal that is no state. It is not null, since a null key would keep every sweep out of Spark's fast hash map.
+SUCCESS = "-1L"
 
 # The share of its residual that a cycle may leave before states are bypassed, before it counts towards bypassing
 # more of them, and before its mix counts as stuck.
@@ -80,7 +82,7 @@ class AbsorbingChain:
         entries = onward.selectExpr("id AS goal", "next_id AS id", "chance")
         solved = self._solve(stack(self._success_rewards(), own_stays)).join(entries, ["goal", "id"], "left")
         per_state = solved.groupBy("id").agg(
-            F.expr(f"max({_as_chance('value')}) FILTER (WHERE goal IS NULL) AS success_chance"),
+            F.expr(f"max({_as_chance('value')}) FILTER (WHERE goal = {SUCCESS}) AS success_chance"),
             F.expr("coalesce(max(value) FILTER (WHERE goal = id), 1 + sum(value * chance), 1) AS stays"),
         )
         successes = self._states.agg(F.nullif(F.sum("successes"), F.lit(0))).scalar()
@@ -94,7 +96,7 @@ class AbsorbingChain:
         return leaving.join(arriving, "next_state").withColumn("chance", F.expr("moves / departures"))
 
     def _success_rewards(self) -> DataFrame:
-        return self._states.selectExpr("bigint(NULL) AS goal", "id", "successes / departures AS reward")
+        return self._states.selectExpr(f"{SUCCESS} AS goal", "id", "successes / departures AS reward")
 
     def _solve(self, rewards: DataFrame) -> DataFrame:
         """Per `goal` and state `id`, the `value` that a walk from there collects if each stay pays the `reward`.
