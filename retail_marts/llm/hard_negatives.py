@@ -9,10 +9,10 @@ Scores are exact integer inner products of every anchor with every row. They are
 anchor block by a row block, both drawn by the hash of the id. So no table has to be broadcast or collected,
 and a label or a vector that a third of the rows share is spread like any other.
 
-Rows with a null id, label or vector, or with a null or non-finite component, take no part. Nor do vectors so
-long that a score might not fit a bigint. A shorter vector counts as padded with zeros. Rows that share an
-id count once, as the smallest by label and vector. Equal scores go by the smaller id. An empty table gives
-no rows, and only the three columns named here are read.
+Rows with a null id, label or vector, or with a null or non-finite component, take no part. Nor does a pair whose
+score is beyond a bigint, or a vector whose scaled length is over 2^50. A vector with fewer components counts as
+padded with zeros. Rows that share an id count once, as the smallest by label and vector. Equal scores go by
+the smaller id. An empty table gives no rows, and only the three columns named here are read.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ from retail_marts.sources.paths import ScratchFolder, materialize
 
 VALUES_PER_BLOCK = 2**21
 SCORES_AT_ONCE = 2**20
-MAX_SQUARED_LENGTH = 2**62
+# Up to here, a product in doubles is close enough to tell whether the exact one fits a bigint.
+MAX_SQUARED_LENGTH = 2.0**100
 # Below every score. Integers up to the other bound add up exactly as doubles, which multiply far faster.
 NO_SCORE, EXACT_IN_DOUBLES = np.iinfo(np.int64).min, 2**52
 
@@ -126,29 +127,50 @@ def _in_tiles(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) ->
 
 
 def _search_tile(anchors: pa.Table, rows: pa.Table, select: Selector, k: int) -> pa.Table:
-    found = [np.empty((len(CANDIDATE_COLUMNS), 0), np.int64)]
+    found, rows = [np.empty((len(CANDIDATE_COLUMNS), 0), np.int64)], rows.sort_by("id")
     for some, scores in _scores(anchors, rows):
         anchor, row, slot = select(some, scores, rows)
-        score, row_id = scores[anchor, row], rows["id"].to_numpy()[row]
-        ranked = np.stack([some["id"].to_numpy()[anchor], slot, score, row_id])[:, np.lexsort((row_id, -score, anchor))]
-        # Slots follow the scores, so a candidate is among the best of its slot unless the k-th before it is in it too.
-        is_best = np.ones(len(score), bool)
-        is_best[k:] = (ranked[:2, k:] != ranked[:2, :-k]).any(axis=0)
-        found.append(ranked[:, is_best])
+        best = _best_of_groups(slot * some.num_rows + anchor, scores[anchor, row], k)
+        anchor, row, slot = anchor[best], row[best], slot[best]
+        found.append(np.stack([some["id"].to_numpy()[anchor], slot, scores[anchor, row], rows["id"].to_numpy()[row]]))
     return pa.table(list(np.hstack(found)), names=list(CANDIDATE_COLUMNS))
 
 
+def _best_of_groups(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Whether a score is among the `k` highest of its group; of equal ones, the first win.
+
+    Each pass takes the best that is left in every group, so a crowded slot is never sorted.
+    """
+    left, n_groups = scores.copy(), groups.max(initial=0) + 1
+    for _ in range(k):
+        highest, first = np.full(n_groups, NO_SCORE), np.full(n_groups, len(left))
+        np.maximum.at(highest, groups, left)
+        tied = np.flatnonzero(left == highest[groups])
+        np.minimum.at(first, groups[tied], tied)
+        left[first[first < len(left)]] = NO_SCORE
+    return left != scores
+
+
 def _scores(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """A few anchors at a time, with their inner products with all rows."""
+    """A few anchors at a time, with their inner products with all rows; `NO_SCORE` where one is beyond a bigint."""
     if not (anchors.num_rows and rows.num_rows):
         return
     left, right = _padded(anchors["vector"], 0), _padded(rows["vector"], 0)
     width = min(left.shape[1], right.shape[1])
-    largest = np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max()
-    left, right = (side[:, :width].astype(float if largest < EXACT_IN_DOUBLES else np.int64) for side in (left, right))
+    left, right = left[:, :width], right[:, :width].T
+    as_doubles, lengths = right.astype(float), np.linalg.norm(right, axis=0)
     step = max(SCORES_AT_ONCE // rows.num_rows, 1)
     for start in range(0, anchors.num_rows, step):
-        yield anchors.slice(start, step), (left[start : start + step] @ right.T).astype(np.int64)
+        some = left[start : start + step]
+        rounded = some.astype(float) @ as_doubles
+        long_rows = np.flatnonzero(np.linalg.norm(some, axis=1).max() * lengths >= EXACT_IN_DOUBLES)
+        # Integer sums wrap around. So they are exact if the true sum fits, and else far from the rounded one.
+        wrapped = some @ right[:, long_rows]
+        exact = np.where(np.abs(wrapped - rounded[:, long_rows]) < 2.0**63, wrapped, NO_SCORE)
+        rounded[:, long_rows] = 0
+        scores = rounded.astype(np.int64)
+        scores[:, long_rows] = exact
+        yield anchors.slice(start, step), scores
 
 
 def _same_label(k: int, anchors: pa.Table, scores: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, ...]:

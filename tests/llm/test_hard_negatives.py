@@ -21,6 +21,7 @@ def mined_plainly(rows, anchor_every: int, positives=5, negatives=5, lowest_perc
         if anchor_id % anchor_every:
             continue
         ranking = sorted((-sum(a * b for a, b in zip(anchor, vectors[n][0])), n) for n in vectors if n != anchor_id)
+        ranking = [(score, n) for score, n in ranking if abs(score) < 2**63]
         same = [(n, -score) for score, n in ranking if vectors[n][1] == label]
         others = [(n, -score) for score, n in ranking if vectors[n][1] != label]
         for positive, limit in same[:positives]:
@@ -57,6 +58,17 @@ def test_the_sample_embeddings_equal_all_pairs(spark, small_data):
     assert_same_rows(mine_hard_negatives(rows, F.col("vec_id") % 100 == 0), expected)
 
 
+def test_huge_components_take_part_with_every_score_that_fits_a_bigint(spark):
+    chance, values = random.Random(0), [0, 1, 2, 3, -1, 2**21, 2**31, -(2**31), 2**41, -(2**41)]
+    rows = [(n, [float(x) for x in chance.choices(values, k=3)], n % 3) for n in range(120)]
+    # The large terms of the first of these with either other cancel, and leave a score that doubles would lose.
+    large = 2.0**45
+    rows += [(200, [large, 1.0, large], 7), (201, [large, 9.0, -large], 7), (202, [large, 8.0, -large], 8)]
+    expected = mined_plainly(rows, 1, scale=1)
+    assert (200, 201, 1, 202, 9, 8) in expected and any(triple[4] > 2**62 for triple in expected)
+    assert_same_rows(mine_hard_negatives(embeddings(spark, rows), F.lit(True), scale=1), expected)
+
+
 def test_odd_rows(spark):
     usable = [(0, [1, 1], 0), (1, [1, 1], 0), (2, [2], 1), (3, [1, 0.9, 7], 1), (4, [], 1), (-(2**63), [0, 0], 2)]
     usable += [(10, [4e6, 0.004], 3), (11, [4e6, 0.008], 3), (12, [4e6, 0.004], 4), (13, [4e6, 0.012], 4)]
