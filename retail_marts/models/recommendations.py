@@ -105,7 +105,10 @@ def _tile_scorer(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         return np.hstack(found)
 
     def score(uses: pa.Table, tile: pa.Table) -> pa.Table:
-        uses, tile = uses.sort_by("customer_id"), tile.sort_by([("customers", "descending"), ("candidate", "ascending")])
+        uses = uses.sort_by("customer_id")
+        tile = tile.sort_by([("customers", "descending"), ("candidate", "ascending")])
+
+        # Ordered by voter, the votes that a use casts are one stretch.
         ballots, deals = tile["votes"].combine_chunks(), uses["pricing_code"].combine_chunks().dictionary_encode()
         voters, votes = ballots.flatten().flatten()
         voters = pc.index_in(voters, deals.dictionary).fill_null(-1).to_numpy()
@@ -114,6 +117,7 @@ def _tile_scorer(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         offsets, deal = np.searchsorted(voters[order], np.arange(len(deals.dictionary) + 1)), deals.indices.to_numpy()
         starts, lengths = offsets[deal], np.diff(offsets)[deal]
 
+        # A few whole customers at a time add up their stretches, each in a row with a place for every candidate.
         customers, firsts, owners = np.unique(uses["customer_id"].to_numpy(), return_index=True, return_inverse=True)
         cuts = np.unique(firsts * len(tile) // SCORES_AT_ONCE, return_index=True)[1]
         borders, found = np.append(firsts, len(uses)), [np.empty((3, 0), np.int64)]
