@@ -15,7 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A refresh or a snapshot runs dozens of queries; the default of 100 would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Equal stages, such as the passes of an iteration, then share one compiled class wherever they stand in a plan.
+    # Equal stages then share one compiled class, wherever they stand in their plans.
     "spark.sql.codegen.useIdInClassName": "false",
     # Bookkeeping that costs more than a small report itself: Python call sites, plan texts for the
     # web page, and a class loader per session.
@@ -24,21 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Huge pages speed up hash tables where the system has them. Room for Spark's classes spares full collections.
-JVM_OPTIONS = (
-    "-XX:+IgnoreUnrecognizedVMOptions",
-    "-XX:+UseParallelGC",
-    "-XX:+UseTransparentHugePages",
-    "-XX:MetaspaceSize=512m",
-    "-XX:ReservedCodeCacheSize=512m",
-)
-
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
-    "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
-    # Every aggregate and sort clears a page of its own, and every stage a broadcast block, however few its rows.
-    "spark.buffer.pageSize": "2m",
-    "spark.broadcast.blockSize": "512k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     # Listing some thousand local folders takes less time than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # On a local disk, the default manager starts several processes for each checkpoint file it renames.
