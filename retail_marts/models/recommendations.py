@@ -110,7 +110,7 @@ def _tile_scorer(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
         # Ordered by voter, the votes that a use casts are one stretch.
         ballots, deals = tile["votes"].combine_chunks(), uses["pricing_code"].combine_chunks().dictionary_encode()
-        voters, votes = ballots.flatten().flatten()
+        voters, votes = map(ballots.flatten().field, ("voter", "vote"))
         voters = pc.index_in(voters, deals.dictionary).fill_null(-1).to_numpy()
         order = np.argsort(voters)
         places, votes = ballots.value_parent_indices().to_numpy()[order], votes.to_numpy()[order].astype(float)
